@@ -10,7 +10,7 @@ from spanloom.functions.columns import named
 from spanloom.functions.spans import CONSUMER_GROUP, DESTINATION, attribute, end_us, failed, service
 from spanloom.functions.times import HOUR, SECOND, utc_date, window_start
 from spanloom.operators.deliveries import busy_parents, first_deliveries, is_pickup, parent_links, wait_us, with_parent
-from spanloom.plans.joins import lookup_join
+from spanloom.plans.joins import fits_broadcast, lookup_join
 from spanloom.plans.percentiles import exact_percentiles
 from spanloom.plans.scratch import materialize
 
@@ -44,11 +44,12 @@ def downstream_services(deliveries: DataFrame) -> DataFrame:
     links = parent_links(deliveries, "service_name", "start_us").where("service_name != parent.service_name")
     edge = named(edge_date=utc_date("start_us"), via=F.col("parent.service_name"), downstream=F.col("service_name"))
     edges = materialize(links.select(*edge).distinct())
+    fits = fits_broadcast(edges)
     pair = ["edge_date", "service_name", "downstream"]
     frontier = reached = edges.toDF(*pair).withColumn("hops", F.lit(1))
     while not frontier.isEmpty():
         ends = frontier.withColumnRenamed("downstream", "via")
-        extended = lookup_join(ends, edges, ["edge_date", "via"], "inner", ["service_name"])
+        extended = lookup_join(ends, edges, ["edge_date", "via"], "inner", ["service_name"], fits)
         further = extended.where("service_name != downstream").select(*pair, (F.col("hops") + 1).alias("hops"))
         frontier = materialize(further.join(reached, pair, "left_anti").distinct())
         reached = reached.unionByName(frontier)

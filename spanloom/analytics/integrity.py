@@ -19,11 +19,11 @@ def runaway_traces(deliveries: DataFrame, count: int = 100) -> DataFrame:
     broods = spans.groupBy(*PARENT_KEY).agg(*named(spans=F.count("*"), bytes=F.sum("bytes")))
     brood = F.struct(-F.col("spans"), *named(busiest_parent=F.col("parent_span_id"), fan_out=F.col("spans")))
     busiest = F.min(F.when(F.col("parent_span_id").isNotNull(), brood))
-    traces = materialize(
-        broods.groupBy("trace_id").agg(*named(span_count=F.sum("spans"), attribute_bytes=F.sum("bytes"), busiest=busiest))
-    )
+    totals = named(span_count=F.sum("spans"), attribute_bytes=F.sum("bytes"), busiest=busiest)
+    traces = materialize(broods.groupBy("trace_id").agg(*totals))
     by_size = [F.desc("span_count"), "trace_id"]
-    return traces.orderBy(*by_size).limit(count).select(
+    largest = traces.orderBy(*by_size).limit(count)
+    return largest.select(
         F.row_number().over(Window.orderBy(*by_size)).alias("size_rank"),
         "trace_id",
         "span_count",

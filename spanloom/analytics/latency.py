@@ -26,7 +26,8 @@ def latency_percentiles(deliveries: DataFrame) -> DataFrame:
 
     Durations are counted once per operation, and only those counts are rolled up to the coarser grains.
     """
-    counts = _timed_spans(deliveries, service(), "span_name").groupBy("service_name", "span_name", "duration_us").count()
+    spans = _timed_spans(deliveries, service(), "span_name")
+    counts = spans.groupBy("service_name", "span_name", "duration_us").count()
     grains = counts.selectExpr(
         """stack(3, 'operation', service_name, span_name, 'service', service_name, '*', 'total', '*', '*')
            AS (grain, service_name, span_name)""",
@@ -92,7 +93,8 @@ def release_changes(deliveries: DataFrame) -> DataFrame:
     keys = ["service_name", "span_name", "service_version"]
     spans = _timed_spans(deliveries, *keys, "start_us", failed()).dropna(subset=keys)
     sums = {"span_count": F.lit(1), "errors": F.col("failed").cast("int")}
-    measures = exact_percentiles(spans.select(*keys, "duration_us", "failed"), keys, "duration_us", {"p50_us": 50}, sums)
+    outcomes = spans.select(*keys, "duration_us", "failed")
+    measures = exact_percentiles(outcomes, keys, "duration_us", {"p50_us": 50}, sums)
     debuts = spans.groupBy(*keys).agg(F.min("start_us").alias("debut_us"))
     versions = null_safe_join(measures, debuts, keys).withColumn("error_rate", F.col("errors") / F.col("span_count"))
     in_release_order = Window.partitionBy("service_name", "span_name").orderBy("debut_us", "service_version")

@@ -55,7 +55,7 @@ class SpanMetrics(KeyedTable):
         def add(batch: DataFrame, write_id: str) -> None:
             self.upsert(_add_metrics(batch.groupBy(*self.keys)), write_id)
 
-        return run.start(singles, add, "update")
+        return run.start_updates(singles, add, self)
 
 
 class UnconsumedPublishes:
@@ -70,7 +70,7 @@ class UnconsumedPublishes:
         """List each new publish that has no answer yet, and strike it off when one arrives in time."""
         columns = ["service_name", "span_name", "arrival_ts", failed().alias("send_failed"), "kind", "parent_span_id"]
         spans = new_spans(deliveries, *columns, horizon=horizon)
-        return run.start(spans.where(F.col("kind").isin("PRODUCER", "CONSUMER")), self._match, "update")
+        return run.start_updates(spans.where(F.col("kind").isin("PRODUCER", "CONSUMER")), self._match, self.seen)
 
     def unanswered(self) -> DataFrame:
         """The publishes without an answer, including those whose time is not up yet."""
@@ -156,7 +156,7 @@ class ErrorAlerts:
             self.hours.upsert(_add_counts(batch.groupBy(*self.hours.keys)), write_id)
             self.alerts.replace(self.alerts.snapshot(), self.rule.alerts(self.hours.read()), write_id=write_id)
 
-        return run.start(spans.select(*self.hours.columns), update, "update")
+        return run.start_updates(spans.select(*self.hours.columns), update, self.hours)
 
 
 def _add_counts(rows: GroupedData) -> DataFrame:

@@ -55,7 +55,8 @@ def critical_paths(deliveries: DataFrame) -> DataFrame:
         return F.when(span["depth"].isNotNull(), F.struct(*named(earliness=earliness, span_id=span["span_id"])))
 
     forest = Forest.of(deliveries, "span_name", "start_us", "duration_us").with_depth()
-    path = forest.with_trace_min("last", lateness_rank).above_marks(lambda span: span["span_id"] == F.col("last.span_id"))
+    forest = forest.with_trace_min("last", lateness_rank)
+    path = forest.above_marks(lambda span: span["span_id"] == F.col("last.span_id"))
     # Each span also reports its start to the step above, so no path has to pass through one window.
     reports = path.withColumn("step_no", F.explode(F.array(F.col("depth"), F.col("depth") - 1))).where("step_no >= 0")
     is_own = F.col("step_no") == F.col("depth")

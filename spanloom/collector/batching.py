@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.collector.ingest import Quarantine
-from spanloom.operators.otlp_encode import pack_documents, reencode_spans
+from spanloom.operators.otlp_encode import pack_received, received_texts
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.streaming.runner import Run
 
@@ -22,7 +22,7 @@ def start_collector(
     """
 
     def forward(batch: DataFrame, write_id: str) -> None:
-        with quarantine.screening(batch, write_id) as spans:
-            output.append(pack_documents(reencode_spans(spans), max_spans), write_id)
+        with quarantine.screening(batch, received_texts(), write_id) as spans:
+            output.append(pack_received(spans, max_spans), write_id)
 
     return run.start(requests, forward, cache=False)

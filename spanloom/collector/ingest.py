@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom import schemas
-from spanloom.operators.otlp_decode import INVALID, MALFORMED, flatten_requests, valid_spans
+from spanloom.functions.columns import named
+from spanloom.operators.otlp_decode import VALID, flatten_requests, span_columns
+from spanloom.operators.otlp_encode import as_json
 from spanloom.plans.scratch import cached
 from spanloom.sources.table import Table
 from spanloom.streaming.runner import Run
 
-REJECT = "request_id bigint, received_ts timestamp, protocol string, reason string, content string"
+REJECT = "request_id bigint, received_ts timestamp, protocol string, outcome string, content string"
 
 
 class Quarantine(Table):
@@ -25,13 +27,16 @@ class Quarantine(Table):
         super().__init__(spark, path, REJECT)
 
     @contextmanager
-    def screening(self, requests: DataFrame, write_id: str | None = None) -> Iterator[DataFrame]:
-        """Keep what is bad in the requests and yield their valid spans. Payloads are parsed once for both."""
-        with cached(flatten_requests(requests)) as flattened:
-            rejects = flattened.where(F.col("outcome").isin(MALFORMED, INVALID))
-            details = {"reason": F.col("outcome"), "content": F.coalesce(F.to_json("span"), "payload")}
-            self.append(rejects.withColumns(details), write_id)
-            yield valid_spans(flattened)
+    def screening(
+        self, requests: DataFrame, columns: Mapping[str, Column], write_id: str | None = None
+    ) -> Iterator[DataFrame]:
+        """Keep what is bad in the requests, and yield ``columns`` of their valid spans, all from one parse."""
+        is_bad = F.col("outcome") != VALID
+        content = F.when(is_bad, F.coalesce(as_json("span"), "payload"))
+        rows = flatten_requests(requests).select(*self.columns[:-1], *named(content=content, **columns))
+        with cached(rows):
+            self.append(rows.where(is_bad), write_id)
+            yield rows.where(~is_bad).select("request_id", *columns)
 
 
 class SpanIngest:
@@ -43,7 +48,7 @@ class SpanIngest:
 
     def add(self, requests: DataFrame, write_id: str | None = None) -> None:
         """Ingest a table of requests."""
-        with self.quarantine.screening(requests, write_id) as spans:
+        with self.quarantine.screening(requests, span_columns(), write_id) as spans:
             self.spans.append(spans, write_id)
 
     def start(self, requests: DataFrame, run: Run) -> StreamingQuery:

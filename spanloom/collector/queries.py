@@ -10,7 +10,7 @@ from spanloom.collector.batching import start_collector
 from spanloom.collector.ingest import Quarantine, SpanIngest
 from spanloom.collector.verdicts import RequestVerdicts
 from spanloom.functions.entries import entry_count
-from spanloom.operators.otlp_decode import flatten_requests, typed_attributes, valid_spans
+from spanloom.operators.otlp_decode import typed_attributes, valid_spans
 from spanloom.plans.scratch import scratch_path
 from spanloom.sources.dataset import read_table, stream_table
 from spanloom.sources.otlp_files import OtlpFiles
@@ -55,7 +55,7 @@ def ingest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_span_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed attributes of all valid received spans, one row each."""
-    return typed_attributes(valid_spans(flatten_requests(read_table(spark, data_dir, "span_requests"))))
+    return typed_attributes(valid_spans(read_table(spark, data_dir, "span_requests")))
 
 
 def validate_span_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def span_collector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output, quarantine = OtlpFiles(spark, f"{folder}/documents"), Quarantine(spark, f"{folder}/quarantine")
     requests = stream_table(spark, data_dir, "span_requests")
     start_collector(requests, output, quarantine, Run(f"{folder}/checkpoint")).awaitTermination()
-    return valid_spans(flatten_requests(output.read_requests())).select(
+    return valid_spans(output.read_requests()).select(
         F.col("request_id").cast("string").alias("document_id"),
         "service_name",
         *schemas.SPAN_KEY,

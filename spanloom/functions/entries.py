@@ -5,6 +5,8 @@ They stay arrays, not maps, because a key may repeat. Where one value is needed,
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,15 @@ def entry_count(entries: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(entries), F.lit(0))
 
 
+def present_entries(values: Mapping[str, ColumnOrName]) -> Column:
+    """A list with one text entry for each key whose value is not null."""
+    entries = []
+    for key, value in values.items():
+        entry = F.struct(F.lit(key).alias("key"), column(value).cast("string").alias("value"))
+        entries.append(F.array_repeat(entry, column(value).isNotNull().cast("int")))
+    return F.concat(*entries)
+
+
 def append_header(headers: ColumnOrName, name: str, value: ColumnOrName) -> Column:
     """The headers with one more at the end."""
     header = F.struct(F.lit(name).alias("key"), as_bytes(value).alias("value"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.context import stable_id
 from spanloom.operators.messages import Step, apply_hooks
-from spanloom.operators.tracing import CONSUME_SPAN, PUBLISH_SPAN, Tracer
+from spanloom.operators.tracing import Tracer
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.topics import TopicSink, TopicSource, with_source
 from spanloom.streaming.runner import BatchHandler, Run
@@ -59,22 +59,25 @@ class Forwarder:
         no state and has no watermark, so no message is ever late.
         """
 
-        def forward(batch: DataFrame, write_id: str) -> None:
-            consumed = self.tracing.tracer.on_consume(batch, self.group, CLOCK) if self.tracing else batch
+        def forward(consumed: DataFrame, write_id: str) -> None:
             incoming = with_source(apply_hooks(consumed, self.read_hooks))
             if on_consumed:
                 on_consumed(incoming, write_id)
             inputs = [incoming.where(F.col("_input") == number) for number in range(len(topics))]
             outgoing = apply_hooks(self._as_new_messages(transform(*inputs)), self.write_hooks)
             if self.tracing:
-                outgoing = self.tracing.tracer.on_publish(outgoing)
-                spans = consumed.select(f"{CONSUME_SPAN}.*").unionByName(outgoing.select(f"{PUBLISH_SPAN}.*"))
+                tracer = self.tracing.tracer
+                outgoing = tracer.on_publish(outgoing)
+                spans = tracer.consumer_spans(consumed).unionByName(tracer.producer_spans(outgoing))
                 self.tracing.exporter.export(spans, write_id)
             self.sink.publish(outgoing, write_id)
 
         streams = [self.source.stream(topic).withColumn("_input", F.lit(n)) for n, topic in enumerate(topics)]
         clock = F.current_timestamp() if self.clock is None else self.clock
-        return run.start(reduce(DataFrame.unionByName, streams).withColumn(CLOCK, clock), forward)
+        messages = reduce(DataFrame.unionByName, streams).withColumn(CLOCK, clock)
+        if self.tracing:
+            messages = self.tracing.tracer.on_consume(messages, self.group, CLOCK)
+        return run.start(messages, forward)
 
     def _as_new_messages(self, messages: DataFrame) -> DataFrame:
         origin = [F.lit(self.group), "source_topic", "message_id"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,7 +13,7 @@ from spanloom.functions.columns import named
 from spanloom.messaging.offsets import GROUP_PARTITION, PARTITION, current_commits
 from spanloom.plans.joins import lookup_join
 from spanloom.sources.keyed_table import KeyedTable
-from spanloom.sources.table import Table
+from spanloom.sources.table import Table, fingerprint
 from spanloom.sources.topics import TopicSource
 from spanloom.streaming.runner import Run
 
@@ -48,7 +47,7 @@ class ConsumerGroups:
         That position is the one saved here, else the group's latest entry in ``commits``, else what its start
         policy says: everything for ``earliest``, otherwise the first message sent since the group joined.
         """
-        stream_name = _fingerprint(topics, subscriptions)
+        stream_name = fingerprint(subscriptions, "group_name", "topic", F.lit(sorted(topics)))
 
         def deliver(batch: DataFrame, write_id: str) -> None:
             if self.positions.find(write_id):
@@ -96,8 +95,3 @@ class ConsumerGroups:
 
 def _start(offset: Column, basis: Column) -> Column:
     return F.struct(*named(start_offset=offset, basis=basis))
-
-
-def _fingerprint(topics: Sequence[str], subscriptions: DataFrame) -> str:
-    members = subscriptions.agg(F.bit_xor(F.xxhash64("group_name", "topic"))).first()[0]
-    return hashlib.sha256(repr((sorted(topics), members)).encode()).hexdigest()[:16]

@@ -18,7 +18,7 @@ from spanloom.messaging import audit, cleaning, hot_keys, offsets, relay
 from spanloom.messaging.forwarder import Forwarder, Tracing
 from spanloom.messaging.groups import ConsumerGroups
 from spanloom.operators.messages import Step, decode_records, decode_values, serialize, with_interceptors
-from spanloom.operators.tracing import CONSUME_SPAN, PUBLISH_SPAN, Tracer
+from spanloom.operators.tracing import Tracer
 from spanloom.plans.scratch import scratch_path
 from spanloom.sources.dataset import read_table
 from spanloom.sources.otlp_files import OtlpFiles
@@ -26,10 +26,12 @@ from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics, TopicArchive, read_topics
 from spanloom.streaming.runner import Run
 
+_MESSAGE_SPAN = ("topic", "record_id", "span_name", "kind", "start_us")
+
 
 def read_topic_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of both sensor topics as text, as a reader that ignores keys sees them."""
-    messages = read_topics(TopicArchive.of_dataset(spark, data_dir), schemas.SENSOR_TOPICS)
+    messages = read_topics(TopicArchive(spark, data_dir), schemas.SENSOR_TOPICS)
     return decode_values(messages).select("topic", "record_id", "msg_value")
 
 
@@ -68,7 +70,7 @@ def message_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the input topic as an untraced consumer; returns its log."""
     folder = scratch_path(spark, "topic-log")
-    source, log = TopicArchive.of_dataset(spark, data_dir), TextLog(spark, f"{folder}/log")
+    source, log = TopicArchive(spark, data_dir), TextLog(spark, f"{folder}/log")
     run = Run(f"{folder}/checkpoint")
     relay.start_topic_log(source, schemas.INPUT_TOPIC, "consumer-group", log, run).awaitTermination()
     return log.read()
@@ -90,7 +92,7 @@ def resume_consumer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "groups")
     groups = ConsumerGroups(spark, folder)
     groups.resume(
-        TopicArchive.of_dataset(spark, data_dir),
+        TopicArchive(spark, data_dir),
         schemas.SOURCE_TOPICS,
         read_table(spark, data_dir, "topic_subscriptions"),
         read_table(spark, data_dir, "offset_commits"),
@@ -129,33 +131,19 @@ def intercept_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a trace for every message; returns its PRODUCER span and the header that names it."""
-    published = Tracer("message-feed").on_publish(_messages(spark, data_dir))
-    return published.select("*", f"{PUBLISH_SPAN}.*").select(
-        "topic",
-        "record_id",
-        "span_name",
-        "kind",
-        "start_us",
-        *named(header_count=entry_count("headers"), value_hex=F.hex("msg_value")),
-        *schemas.SPAN_KEY,
-        traceparent_of().alias("traceparent"),
-    )
+    tracer = Tracer("message-feed")
+    wire = named(header_count=entry_count("headers"), value_hex=F.hex("msg_value"), traceparent=traceparent_of())
+    spans = tracer.producer_spans(tracer.on_publish(_messages(spark, data_dir)), "topic", "record_id", *wire)
+    return spans.select(*_MESSAGE_SPAN, "header_count", "value_hex", *schemas.SPAN_KEY, "traceparent")
 
 
 def trace_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a CONSUMER span for every message, in the sender's trace if its header is valid."""
-    consumed = Tracer("message-reader").on_consume(_messages(spark, data_dir), "reader-group")
-    sender_trace_id = F.when(F.col("parent_span_id").isNotNull(), F.col("trace_id"))
-    return consumed.select("*", f"{CONSUME_SPAN}.*").select(
-        "topic",
-        "record_id",
-        "span_name",
-        "kind",
-        "start_us",
-        *named(message_key=as_text("msg_key"), sender_trace_id=sender_trace_id),
-        "parent_span_id",
-        *schemas.SPAN_KEY,
-    )
+    tracer = Tracer("message-reader")
+    consumed = tracer.on_consume(_messages(spark, data_dir), "reader-group")
+    spans = tracer.consumer_spans(consumed, "topic", "record_id", as_text("msg_key").alias("message_key"))
+    sender_trace_id = F.when(F.col("parent_span_id").isNotNull(), F.col("trace_id")).alias("sender_trace_id")
+    return spans.select(*_MESSAGE_SPAN, "message_key", sender_trace_id, "parent_span_id", *schemas.SPAN_KEY)
 
 
 def trace_context_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +181,7 @@ def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each input key's latest value; returns the keys that are not deleted at the end."""
     folder = scratch_path(spark, "latest-values")
     table = cleaning.LatestValues(spark, f"{folder}/table")
-    messages = TopicArchive.of_dataset(spark, data_dir).stream(schemas.INPUT_TOPIC)
+    messages = TopicArchive(spark, data_dir).stream(schemas.INPUT_TOPIC)
     table.follow(messages, Run(f"{folder}/checkpoint")).awaitTermination()
     return table.live().select(
         F.hex("msg_key").alias("key_hex"), "record_id", "ts", as_text("msg_value").alias("msg_value")
@@ -203,18 +191,17 @@ def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the topics without the repeats that producer retries left; returns the cleaned topics."""
     folder = scratch_path(spark, "drop-retries")
-    source, cleaned = TopicArchive.of_dataset(spark, data_dir), FileTopics(spark, f"{folder}/topics")
+    source, cleaned = TopicArchive(spark, data_dir), FileTopics(spark, f"{folder}/topics")
     run = Run(f"{folder}/checkpoint")
     cleaning.start_dropping_retries(source, schemas.SOURCE_TOPICS, cleaned, run).awaitTermination()
     wire = named(key_hex=F.hex("msg_key"), value_hex=F.hex("msg_value"))
-    partition_no = F.col("source_partition").alias("partition_no")
-    return read_topics(cleaned).select("topic", partition_no, "ts", *wire, "record_id")
+    return read_topics(cleaned).select("topic", "partition_no", "ts", *wire, "record_id")
 
 
 def replaying_forwarder(spark: SparkSession, data_dir: str, folder: str, service: str, group: str) -> Forwarder:
     """A traced forwarder from a dataset's topics into ``folder``, whose clock is each message's own time."""
     return Forwarder(
-        TopicArchive.of_dataset(spark, data_dir),
+        TopicArchive(spark, data_dir),
         FileTopics(spark, f"{folder}/topics"),
         group,
         Tracing(Tracer(service), OtlpFiles(spark, f"{folder}/spans")),
@@ -223,11 +210,11 @@ def replaying_forwarder(spark: SparkSession, data_dir: str, folder: str, service
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topics(TopicArchive.of_dataset(spark, data_dir))
+    return read_topics(TopicArchive(spark, data_dir))
 
 
 def _input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TopicArchive.of_dataset(spark, data_dir).read(schemas.INPUT_TOPIC)
+    return TopicArchive(spark, data_dir).read(schemas.INPUT_TOPIC)
 
 
 def _as_records(messages: DataFrame, *more: Column) -> DataFrame:

@@ -49,6 +49,6 @@ def _fit_centres(traces: DataFrame, point: Sequence[Column], clusters: int) -> l
         if not partitions:
             return [[0.0] * len(point)]
         laid_out = cells.repartition(partitions, "cell").sortWithinPartitions("cell")
-        means = KMeans(k=clusters, weightCol="count", maxIter=30, tol=0.01, seed=SEED)
+        means = KMeans(k=clusters, weightCol="count", maxIter=30, tol=0.01, solver="row", seed=SEED)
         model = means.fit(laid_out.withColumn("features", array_to_vector("cell")))
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -30,7 +30,8 @@ def failures_by_template(deliveries: DataFrame) -> DataFrame:
     stack = F.nullif(F.trim(F.regexp_replace(attribute(STACKTRACE), _FREE_NUMBER, WILDCARD)), F.lit(""))
     details = F.struct(service(), "start_us", "status_message", stack.alias("stack"))
     spans = first_deliveries(deliveries, F.when(failed(), details).alias("failure")).dropna(subset="failure")
-    text = F.coalesce(F.nullif(F.trim("status_message"), F.lit("")), F.substring_index("stack", "\n", 1), F.lit(NO_TEXT))
+    message = F.nullif(F.trim("status_message"), F.lit(""))
+    text = F.coalesce(message, F.substring_index("stack", "\n", 1), F.lit(NO_TEXT))
     pattern = F.trim(F.regexp_replace(F.regexp_replace(text, _WORD_WITH_DIGIT, WILDCARD), r"\s+", " "))
     failures = materialize(spans.select("trace_id", "span_id", "failure.*").withColumn("pattern", pattern))
 

@@ -18,6 +18,7 @@ from spanloom.plans.scratch import materialize
 from spanloom.plans.sessions import as_intervals, merge_sessions
 
 _INCIDENT = ["signal", "first_us", "last_us"]
+_SUSPECT = ["factor", "factor_value"]
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class IncidentRule:
 
 
 def rank_causes(deliveries: DataFrame, rule: IncidentRule = IncidentRule()) -> DataFrame:
-    """One row per incident and suspect: a service, operation, version, instance or attribute value.
+    """One row per incident and suspect: a service, operation, version, instance, span kind or attribute value.
 
     An incident is a run of unusual periods of one ``signal``: ``errors``, ``latency`` or ``queue_wait``. A
     suspect's ``score`` is the log-likelihood ratio that the incident's excess lies within its spans rather than
@@ -48,28 +49,21 @@ def rank_causes(deliveries: DataFrame, rule: IncidentRule = IncidentRule()) -> D
     observations = _observe(timings, rule)
     periods = materialize(_incident_periods(observations, rule))
     inside = lookup_join(observations, periods, ["signal", "period_us"], "inner", ["receipt_id"])
-
-    described = inside.join(deliveries.select("receipt_id", "service_version", "instance_name", "attributes"), "receipt_id")
-    traits = last_entries(described.withColumn("attributes", _traits()), "attributes", "factor", "factor_value")
-    suspects = traits.dropna(subset="factor_value").groupBy(*_INCIDENT, "factor", "factor_value").agg(*_tally())
-    suspects = suspects.where((F.col("affected") >= rule.min_affected) & (F.col("affected") > F.col("expected")))
-    totals = inside.groupBy(*_INCIDENT).agg(F.struct(*_tally()).alias("all"))
-    compared = lookup_join(suspects, materialize(totals), _INCIDENT, "inner", ["factor", "factor_value"])
+    totals = materialize(inside.groupBy(*_INCIDENT).agg(F.struct(*_tally()).alias("all")))
+    suspects = lookup_join(_suspects(inside, deliveries, rule), totals, _INCIDENT, "inner", _SUSPECT)
 
     affected, expected = F.col("affected"), F.col("expected")
     all_affected, all_expected = F.col("all.affected"), F.col("all.expected")
     elsewhere = _evidence(all_affected - affected, all_expected - expected)
     ratio = _evidence(affected, expected) + elsewhere - _evidence(all_affected, all_expected)
     score = F.round(F.when(affected * all_expected >= all_affected * expected, ratio).otherwise(-ratio), 6)
-    order = [F.desc("score"), "factor", "factor_value"]
-    ranked = top_rows(compared.withColumn("score", score).where("score >= 0"), _INCIDENT, order, rule.causes, "cause_rank")
-    return ranked.select(
+    scored = suspects.withColumn("score", score).where(F.col("score") >= 0)
+    return top_rows(scored, _INCIDENT, [F.desc("score"), *_SUSPECT], rule.causes, "cause_rank").select(
         "signal",
         F.timestamp_micros("first_us").alias("incident_start"),
         F.timestamp_micros(F.col("last_us") + micros(rule.period)).alias("incident_end"),
         "cause_rank",
-        "factor",
-        "factor_value",
+        *_SUSPECT,
         "span_count",
         *named(affected_spans=affected, expected_spans=F.round(expected, 3), affected_share=affected / all_affected),
         "score",
@@ -94,13 +88,25 @@ def _observe(timings: DataFrame, rule: IncidentRule) -> DataFrame:
 
 def _incident_periods(observations: DataFrame, rule: IncidentRule) -> DataFrame:
     affected, expected, period_us = F.col("affected"), F.col("expected"), micros(rule.period)
-    unusual = observations.groupBy("signal", "service_name", "period_us").agg(*_tally()).where(
+    poisson_deviance = 2 * (_evidence(affected, expected) - (affected - expected))
+    periods = observations.groupBy("signal", "service_name", "period_us").agg(*_tally())
+    unusual = periods.where(
         (affected >= rule.min_affected)
         & (affected >= rule.min_ratio * expected)
-        & (affected - expected >= rule.min_deviations * F.sqrt(expected))
+        & (poisson_deviance >= rule.min_deviations**2)
     )
     incidents = merge_sessions(as_intervals(unusual, "signal", F.col("period_us")), "signal", period_us)
-    return incidents.select(*_INCIDENT, F.explode(F.sequence("first_us", "last_us", F.lit(period_us))).alias("period_us"))
+    covered = F.sequence("first_us", "last_us", F.lit(period_us))
+    return incidents.select(*_INCIDENT, F.explode(covered).alias("period_us"))
+
+
+def _suspects(inside: DataFrame, deliveries: DataFrame, rule: IncidentRule) -> DataFrame:
+    """The traits whose spans were affected more than expected. Only spans within incidents have theirs exploded."""
+    descriptions = deliveries.select("receipt_id", "service_version", "instance_name", "kind", "attributes")
+    described = inside.join(descriptions, "receipt_id").withColumn("attributes", _traits())
+    traits = last_entries(described, "attributes", *_SUSPECT).dropna(subset="factor_value")
+    tallies = traits.groupBy(*_INCIDENT, *_SUSPECT).agg(*_tally())
+    return tallies.where((F.col("affected") >= rule.min_affected) & (F.col("affected") > F.col("expected")))
 
 
 def _traits() -> Column:
@@ -110,6 +116,7 @@ def _traits() -> Column:
         "operation": F.concat("service_name", F.lit(":"), "span_name"),
         "version": F.concat("service_name", F.lit("@"), "service_version"),
         "instance": F.col("instance_name"),
+        "kind": F.col("kind"),
     }
     entries = [F.struct(*named(key=F.lit(key), value=value)) for key, value in origin.items()]
     return F.concat(F.coalesce("attributes", F.array()), F.array(*entries))

@@ -1,4 +1,10 @@
-"""Forecasting each topic's hourly message count a day ahead."""
+"""Forecasting each topic's hourly message count a day ahead.
+
+The mean of each hour of the day is unbiased but noisy for a bursty topic. A sine wave fitted through the day is
+steady but blind to real peaks, such as a nightly job. The forecast moves each mean towards the wave by no more
+than a part of its own standard error (limited translation; Efron and Morris, 1972). So it evens out noise and
+leaves alone what repeats every day.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +18,7 @@ from spanloom.functions.times import HOUR, floor_div
 from spanloom.plans.scratch import materialize
 
 HOURS = 24
+MAX_MOVE_IN_ERRORS = 0.25
 
 
 def backtest_last_day(messages: DataFrame) -> DataFrame:
@@ -26,9 +33,8 @@ def forecast_next_day(messages: DataFrame) -> DataFrame:
 
 def _forecast(messages: DataFrame, days_ahead: int) -> DataFrame:
     epoch_hour = floor_div(F.unix_micros("ts"), HOUR)
-    counts = materialize(
-        messages.groupBy("topic", *named(day=floor_div(epoch_hour, HOURS), hour=F.pmod(epoch_hour, F.lit(HOURS)))).count()
-    )
+    when = named(day=floor_div(epoch_hour, HOURS), hour=F.pmod(epoch_hour, F.lit(HOURS)))
+    counts = materialize(messages.groupBy("topic", *when).count())
     first_day, last_day = (day or 0 for day in counts.agg(F.min("day"), F.max("day")).first())
     target_day = last_day + days_ahead
     days = max(1, target_day - first_day)
@@ -38,37 +44,20 @@ def _forecast(messages: DataFrame, days_ahead: int) -> DataFrame:
         *named(mean=F.sum(past) / days, mean_square=F.sum(past * past) / days),
         F.sum(F.when(F.col("day") == target_day, F.col("count"))).alias("actual"),
     )
-    all_hours = counts.select("topic").distinct().withColumn("hour", _each(0, HOURS - 1))
+    all_hours = counts.select("topic").distinct().withColumn("hour", F.explode(F.lit(list(range(HOURS)))))
     profile = all_hours.join(seen, ["topic", "hour"], "left").fillna(0)
-    return profile.join(_smoothed(profile, days), ["topic", "hour"]).select(
-        "topic", F.timestamp_micros((target_day * HOURS + F.col("hour")) * HOUR).alias("hour_start"), "actual", "forecast"
-    )
-
-
-def _smoothed(profile: DataFrame, days: int) -> DataFrame:
-    """Split the mean day into harmonics and keep of each only the share that rises above day-to-day noise.
-
-    A steady topic keeps its profile in full detail, and a bursty one is left with its broad daily wave.
-    """
-    harmonic, mean = F.col("harmonic"), F.col("mean")
-    angle = 2 * math.pi / HOURS * harmonic * F.col("hour")
-    variance_of_mean = (F.col("mean_square") - mean * mean) / max(1, days - 1)
-    waves = (
-        profile.withColumn("harmonic", _each(0, HOURS // 2))
-        .groupBy("topic", "harmonic")
-        .agg(*named(cosine=F.avg(mean * F.cos(angle)), sine=F.avg(mean * F.sin(angle)), noise=F.avg(variance_of_mean) / HOURS))
-    )
-    power = F.col("cosine") ** 2 + F.col("sine") ** 2
-    signal_share = F.when(harmonic == 0, 1.0).when(power > F.col("noise"), 1 - F.try_divide("noise", power)).otherwise(0.0)
-    mirrored = F.when(harmonic.isin(0, HOURS // 2), 1).otherwise(2)
-    height = signal_share * mirrored * (F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle))
-    curve = waves.withColumn("hour", _each(0, HOURS - 1)).groupBy("topic", "hour").agg(F.sum(height).alias("height"))
 
-    # Cutting off negative heights adds messages, so the day is scaled back to its total.
-    whole_day, positive = Window.partitionBy("topic"), F.greatest("height", F.lit(0.0))
-    forecast = positive * F.try_divide(F.sum("height").over(whole_day), F.sum(positive).over(whole_day))
-    return curve.select("topic", "hour", F.round(F.zeroifnull(forecast), 6).alias("forecast"))
+    mean = F.col("mean")
+    standard_error = F.sqrt(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0)) / max(1, days - 1))
+    leeway = MAX_MOVE_IN_ERRORS * standard_error
+    forecast = F.greatest(F.least(_daily_wave(), mean + leeway), mean - leeway)
+    hour_start = F.timestamp_micros((F.col("hour").cast("bigint") + target_day * HOURS) * HOUR)
+    return profile.select("topic", hour_start.alias("hour_start"), "actual", forecast.alias("forecast"))
 
 
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last)))
+def _daily_wave() -> Column:
+    """The least-squares sine wave through a topic's 24 hourly means, at each row's hour."""
+    mean, whole_day = F.col("mean"), Window.partitionBy("topic")
+    angle = 2 * math.pi / HOURS * F.col("hour")
+    swings = [2 * F.avg(mean * shape).over(whole_day) * shape for shape in (F.cos(angle), F.sin(angle))]
+    return sum(swings, F.avg(mean).over(whole_day))

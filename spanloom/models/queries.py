@@ -33,7 +33,7 @@ def cluster_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly load on the latest date, as it was and as forecast the day before."""
-    return load_forecast.backtest_last_day(read_topics(TopicArchive.of_dataset(spark, data_dir)))
+    return load_forecast.backtest_last_day(read_topics(TopicArchive(spark, data_dir)))
 
 
 def mine_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:

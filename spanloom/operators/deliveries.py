@@ -31,7 +31,9 @@ def first_deliveries(
     content = F.struct(*(columns or [name for name in deliveries.columns if name not in keys]))
     # Stating what a later join would infer keeps both sides of a self-join on one scan and one shuffle.
     identified = deliveries.where(F.col("trace_id").isNotNull() & F.col("span_id").isNotNull())
-    spans = identified.groupBy(*keys).agg(F.min_by(content, "receipt_id").alias("first"), *named(**over_copies))
+    # Span ids lead because sorts compare a prefix of the first key, and all rows of a large trace would tie.
+    copies = identified.withColumn("first", content).groupBy(*reversed(keys))
+    spans = copies.agg(F.min_by("first", "receipt_id").alias("first"), *named(**over_copies))
     return spans.select(*keys, "first.*", *over_copies)
 
 

@@ -62,7 +62,8 @@ class Forest:
 
     def rows(self) -> DataFrame:
         """One row per span."""
-        unpacked = self.packed.select(*self._trace_columns(), F.inline("spans"))
+        # No array is empty, and the inner form would make the planner compute each once more to test that.
+        unpacked = self.packed.select(*self._trace_columns(), F.inline_outer("spans"))
         return unpacked if self.spread is None else unpacked.unionByName(self.spread)
 
     def fold_down(self, name: str, step: Callable[[Column, Column], Column], combine: Combine) -> Forest:
@@ -121,18 +122,16 @@ class Forest:
         of them, as ``struct(hops, span_id)``; ties go to the lowest id.
         """
         spans = F.col("spans")
-        own_index = F.transform(spans, lambda _, index: F.array(index))
-        lineages = climb_in_array(F.col("parents"), own_index, lambda upper, lower: F.array_union(lower, upper))
 
-        def reports(mark: Column, lineage: Column) -> Column:
+        def reports(mark: Column, mark_index: Column) -> Column:
             def report(index: Column, hops: Column) -> Column:
                 origin = F.struct(*named(hops=hops, span_id=mark["span_id"]))
                 return F.struct(*named(span=F.get(spans, index), origin=origin))
 
-            return F.when(is_marked(mark), F.transform(lineage["value"], report))
+            return F.when(is_marked(mark), F.transform(_lineage(mark_index), report))
 
-        every_report = F.flatten(F.array_compact(F.zip_with(spans, lineages, reports)))
-        reported = self.packed.select("trace_id", F.inline(F.when(F.exists(spans, is_marked), every_report)))
+        every_report = F.flatten(F.array_compact(F.transform(spans, reports)))
+        reported = self.packed.select("trace_id", F.inline(every_report))
         above = (
             reported.select("trace_id", "span.*", "origin")
             .groupBy("trace_id", *self.fields)
@@ -165,6 +164,16 @@ class Forest:
         return [name for name in self.packed.columns if name not in ("spans", "parents")]
 
 
+def _lineage(index: Column) -> Column:
+    """The indexes from a packed span up to its root, or once around its cycle."""
+
+    def extend(path: Column, _: Column) -> Column:
+        up = F.get("parents", F.element_at(path, -1))
+        return F.when(~F.array_contains(path, up), F.array_append(path, up)).otherwise(path)
+
+    return F.aggregate("parents", F.array(index), extend)
+
+
 def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     oversized = rows.groupBy("trace_id").count().where(F.col("count") > PACK_LIMIT).select("trace_id")
     listed = [row.trace_id for row in oversized.take(MAX_LISTED_TRACES + 1)]

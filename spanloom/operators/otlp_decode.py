@@ -1,22 +1,24 @@
 """Reading OTLP JSON export requests.
 
-Only the three lists that give a request its shape are parsed against a schema. Resources, scopes and spans
-stay variants, so a span with an odd field spoils no other, and fields that nobody asks for cost nothing more.
+A payload is malformed if it is not one complete JSON object, or if one of its three lists is not a list of
+objects. Any other oddity costs only the field or the span that has it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.functions.columns import named
+from spanloom.functions.columns import ColumnOrName, named
 from spanloom.functions.context import SPAN_ID_DIGITS, TRACE_ID_DIGITS, is_hex_id
 from spanloom.functions.entries import last_entry
 from spanloom.functions.text import matches_wholly
 from spanloom.functions.times import floor_div
+from spanloom.operators import otlp_schema
+from spanloom.plans.layout import spread_out
 
 VALID, INVALID, MALFORMED = "valid", "invalid_span", "malformed"
 
@@ -26,127 +28,109 @@ RESOURCE_KEYS = {
     "instance_name": "service.instance.id",
 }
 
-# The parser stops after one JSON value and would overlook trailing text. A payload is therefore parsed as
-# the first of two list items, and is complete only if the marker turns up as the second.
+# The parser stops after one JSON value and would overlook trailing text. A payload is therefore parsed as the
+# first of two list items, and is complete only if the marker turns up as the second.
 _OPENING, _CLOSING = '{"items":[', ',{"endOfPayload":"here"}]}'
-_ENVELOPE = """
-    items array<struct<
-        resourceSpans: array<struct<
-            resource: variant, scopeSpans: array<struct<scope: variant, spans: array<variant>>>
-        >>,
-        endOfPayload: string
-    >>,
-    unreadable string
-"""
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": "unreadable",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-_ATTRIBUTES = "array<struct<key:string,value:map<string,string>>>"
-_RECEIPTS_PER_MILLISECOND = 2**20
+_STRICT_JSON = {"columnNameOfCorruptRecord": "unfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_outlines(requests: DataFrame) -> DataFrame:
+    """Add ``resources``: the payload's lists with only the ids and times of spans, or null if it is malformed."""
+    parsed = spread_out(requests).withColumn("_parsed", _parse(otlp_schema.OUTLINE))
+    return _with_resources(parsed, F.when(F.col("_parsed.unfit").isNull(), F.col("_parsed.items")))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add ``resources``, the payload's ``resourceSpans``; it is null exactly if the payload is malformed."""
-    parsed = F.from_json(F.concat(F.lit(_OPENING), "payload", F.lit(_CLOSING)), _ENVELOPE, _STRICT_JSON)
-    items = F.col("_parsed.items")
-    body, marker = F.get(items, 0), F.get(items, 1)
-    complete = (F.array_size(items) == 2) & body.isNotNull() & (marker["endOfPayload"] == "here")
-    well_formed = F.col("_parsed.unreadable").isNull() & complete & _holds_only_objects(body["resourceSpans"])
-    resources = F.when(well_formed, F.coalesce(body["resourceSpans"], F.array()))
-    return requests.withColumn("_parsed", parsed).withColumn("resources", resources).drop("_parsed")
+    """Add ``resources``: the payload's whole ``resourceSpans``, or null if it is malformed.
+
+    Nearly every payload fits the protocol's types and is parsed once. One that does not, but has the right
+    outline, is parsed again in a slower way that turns each unfit field into a null.
+    """
+    parsed = spread_out(requests).withColumn("_parsed", _parse(otlp_schema.REQUEST))
+    salvaged = F.try_variant_get(F.try_parse_json(_wrapped()), "$.items", _items(otlp_schema.REQUEST))
+    fits, has_outline = F.col("_parsed.unfit").isNull(), _parse(otlp_schema.OUTLINE)["unfit"].isNull()
+    return _with_resources(parsed, F.when(fits, F.col("_parsed.items")).when(has_outline, salvaged))
 
 
 def flatten_requests(requests: DataFrame) -> DataFrame:
-    """One row per span and one per malformed request, told apart by ``outcome``, from a single parse.
+    """One row per span and one per malformed request, told apart by ``outcome``.
 
-    A span's row has its ``position`` in the request, the variants ``resource``, ``scope`` and ``span``, and
-    the resource's service columns. ``payload`` is kept only for malformed requests. A request or list without
-    spans leaves a row whose outcome is null.
+    A span's row has its ``position`` in the request and the structs ``resource``, ``scope`` and ``span``.
+    ``payload`` is kept only for malformed requests. A list without spans leaves a row whose outcome is null.
     """
     parsed = parse_requests(requests).withColumn("payload", F.when(F.col("resources").isNull(), F.col("payload")))
-    # A malformed request explodes into one null resource. Judging that, rather than the parsed column, keeps
-    # a later filter on the outcome from being pushed down into a second parse.
-    resources = _explode(parsed, F.coalesce("resources", F.array(F.lit(None))), "resource_no").drop("resources")
-    resources = resources.withColumns(
-        {
-            "_malformed": F.col("resource_no").isNotNull() & F.col("_item").isNull(),
-            "resource": F.col("_item.resource"),
-            "_about": _field("_item.resource", "attributes", _ATTRIBUTES),
-        }
-    ).withColumns(
-        {name: last_entry("_about", key)["value"]["stringValue"] for name, key in RESOURCE_KEYS.items()}
-    )
-    scopes = _explode(resources, F.col("_item.scopeSpans"), "scope_no").withColumn("scope", F.col("_item.scope"))
-    spans = _explode(scopes, F.col("_item.spans"), "span_no").withColumnRenamed("_item", "span")
+    # A malformed request explodes into one null section. Telling it by that, rather than by the parsed column,
+    # keeps a later filter on the outcome from being pushed down into a second parse.
+    sections = _explode(parsed, F.coalesce("resources", F.array(F.lit(None))), "resource_no", "_section")
+    is_malformed = F.col("resource_no").isNotNull() & F.col("_section").isNull()
+    sections = sections.select("*", "_section.*", is_malformed.alias("_malformed"))
+    groups = _explode(sections, "scopeSpans", "scope_no", "_group").select("*", "_group.*")
+    spans = _explode(groups, "spans", "span_no", "span")
     outcome = (
-        F.when(F.col("_malformed"), MALFORMED)
-        .when(is_valid_span(F.col("span")), VALID)
+        F.when(is_valid_span(F.col("span")), VALID)
         .when(F.col("span_no").isNotNull(), INVALID)
+        .when(F.col("_malformed"), MALFORMED)
     )
-    return spans.select(
-        *requests.columns,
-        outcome.alias("outcome"),
-        F.struct("resource_no", "scope_no", "span_no").alias("position"),
-        *RESOURCE_KEYS,
-        "resource",
-        "scope",
-        "span",
-    )
+    position = F.struct("resource_no", "scope_no", "span_no")
+    return spans.select(*requests.columns, *named(outcome=outcome, position=position), "resource", "scope", "span")
 
 
 def is_valid_span(span: Column) -> Column:
     """Whether a span has well-formed ids and two non-negative 64-bit times; never null."""
-    ids = is_hex_id(_field(span, "traceId"), TRACE_ID_DIGITS) & is_hex_id(_field(span, "spanId"), SPAN_ID_DIGITS)
-    times = _nanos(span, "startTimeUnixNano").isNotNull() & _nanos(span, "endTimeUnixNano").isNotNull()
+    ids = is_hex_id(span["traceId"], TRACE_ID_DIGITS) & is_hex_id(span["spanId"], SPAN_ID_DIGITS)
+    times = _nanos(span["startTimeUnixNano"]).isNotNull() & _nanos(span["endTimeUnixNano"]).isNotNull()
     return (ids & times).eqNullSafe(True)
 
 
-def valid_spans(flattened: DataFrame) -> DataFrame:
-    """The valid spans among flattened rows, with the span table's columns, ``start_ns`` and ``end_ns``.
+def span_columns() -> dict[str, Column]:
+    """The span table's columns, and ``start_ns`` and ``end_ns``, as expressions over a flattened row.
 
-    ``receipt_id`` orders a span's deliveries: by the millisecond of arrival, then by a hash of where it stood.
+    ``receipt_id`` orders a span's deliveries: by the millisecond of arrival, then by a hash of where each stood.
     """
     span = F.col("span")
-    spans = flattened.where(F.col("outcome") == VALID).withColumns(
-        {"start_ns": _nanos(span, "startTimeUnixNano"), "end_ns": _nanos(span, "endTimeUnixNano")}
-    )
-    tiebreak = F.pmod(F.xxhash64("request_id", "position"), F.lit(_RECEIPTS_PER_MILLISECOND))
-    return spans.withColumns(
-        {
-            "receipt_id": F.unix_millis("received_ts") * _RECEIPTS_PER_MILLISECOND + tiebreak,
-            "trace_id": F.lower(_field(span, "traceId")),
-            "span_id": F.lower(_field(span, "spanId")),
-            "parent_span_id": F.nullif(F.lower(_field(span, "parentSpanId")), F.lit("")),
-            "span_name": F.coalesce(_field(span, "name"), F.lit("")),
-            "kind": _code_name(_field(span, "kind"), schemas.SPAN_KINDS),
-            "start_us": floor_div("start_ns", 1000),
-            "duration_us": floor_div("end_ns", 1000) - floor_div("start_ns", 1000),
-            "status_code": _code_name(_field(span, "status.code"), schemas.STATUS_CODES),
-            "status_message": _field(span, "status.message"),
-            "arrival_ts": F.col("received_ts"),
-            "attributes": F.transform(_field(span, "attributes", _ATTRIBUTES), _as_text_attribute),
-        }
-    )
+    start_ns, end_ns = _nanos(span["startTimeUnixNano"]), _nanos(span["endTimeUnixNano"])
+    tiebreak = F.pmod(F.xxhash64("request_id", "position"), F.lit(2**20))
+    return {
+        "receipt_id": F.shiftleft(F.unix_millis("received_ts"), 20) + tiebreak,
+        "trace_id": F.lower(span["traceId"]),
+        "span_id": F.lower(span["spanId"]),
+        "parent_span_id": F.lower(F.nullif(span["parentSpanId"], F.lit(""))),
+        **service_columns(),
+        "span_name": F.coalesce(span["name"], F.lit("")),
+        "kind": _code_name(span["kind"], schemas.SPAN_KINDS),
+        "start_us": floor_div(start_ns, 1000),
+        "duration_us": floor_div(end_ns, 1000) - floor_div(start_ns, 1000),
+        "status_code": _code_name(span["status"]["code"], schemas.STATUS_CODES),
+        "status_message": span["status"]["message"],
+        "arrival_ts": F.col("received_ts"),
+        "attributes": F.transform(span["attributes"], _as_text_attribute),
+        "start_ns": start_ns,
+        "end_ns": end_ns,
+    }
+
+
+def service_columns() -> dict[str, Column]:
+    """The columns that name the recording process, from the attributes of the column ``resource``."""
+    return {name: last_entry("resource.attributes", key)["value"]["stringValue"] for name, key in RESOURCE_KEYS.items()}
+
+
+def valid_spans(requests: DataFrame) -> DataFrame:
+    """The flattened rows of the requests' valid spans, with their ``span_columns``."""
+    return flatten_requests(requests).where(F.col("outcome") == VALID).withColumns(span_columns())
 
 
 def typed_attributes(spans: DataFrame) -> DataFrame:
     """One row per attribute of ``valid_spans`` rows, with the value in the one column of its type."""
-    entries = spans.select(
-        "request_id",
-        *schemas.SPAN_KEY,
-        F.posexplode(_field("span", "attributes", _ATTRIBUTES)).alias("index", "entry"),
-    )
+    entries = spans.select("request_id", *schemas.SPAN_KEY, F.posexplode("span.attributes").alias("index", "entry"))
     value = F.col("entry.value")
     candidates = {
         "string": value["stringValue"],
         "int": F.when(matches_wholly(value["intValue"], "-?[0-9]+"), value["intValue"].try_cast("bigint")),
-        "double": value["doubleValue"].try_cast("double"),
-        "bool": F.when(value["boolValue"].isin("true", "false"), value["boolValue"] == "true"),
+        "double": value["doubleValue"],
+        "bool": value["boolValue"],
     }
-    value_type = F.coalesce(*(F.when(typed.isNotNull(), name) for name, typed in candidates.items()), F.lit("other"))
-    return entries.withColumn("value_type", value_type).select(
+    found = [F.when(typed.isNotNull(), name) for name, typed in candidates.items()]
+    return entries.withColumn("value_type", F.coalesce(*found, F.lit("other"))).select(
         "request_id",
         *schemas.SPAN_KEY,
         *named(entry_no=F.col("index") + 1, attr_key=F.col("entry.key")),
@@ -155,33 +139,48 @@ def typed_attributes(spans: DataFrame) -> DataFrame:
     )
 
 
-def _holds_only_objects(resources: Column) -> Column:
-    def every(items: Column, holds: Callable[[Column], Column]) -> Column:
-        return F.coalesce(F.forall(items, lambda item: item.isNotNull() & holds(item)), F.lit(True))
+def _wrapped() -> Column:
+    return F.concat(F.lit(_OPENING), "payload", F.lit(_CLOSING))
+
+
+def _items(request: str) -> str:
+    return f"array<struct<{request}, endOfPayload: string>>"
+
+
+def _parse(request: str) -> Column:
+    return F.from_json(_wrapped(), f"items {_items(request)}, unfit string", _STRICT_JSON)
+
+
+def _with_resources(parsed: DataFrame, items: Column) -> DataFrame:
+    body, marker = F.get("_items", 0), F.get("_items", 1)
+    is_complete = (F.array_size("_items") == 2) & body.isNotNull() & (marker["endOfPayload"] == "here")
+    is_shaped = _all_objects(body["resourceSpans"], "scopeSpans", "spans")
+    resources = F.when(is_complete & is_shaped, F.coalesce(body["resourceSpans"], F.array()))
+    return parsed.withColumn("_items", items).withColumn("resources", resources).drop("_parsed", "_items")
 
-    def is_object(value: Column) -> Column:
-        return value.try_cast("struct<kind:string>").isNotNull()
 
-    return every(resources, lambda resource: every(resource["scopeSpans"], lambda s: every(s["spans"], is_object)))
+def _all_objects(items: Column, *nested: str) -> Column:
+    """Whether neither the list nor the lists nested in it under these names hold a null. No list at all is fine."""
 
+    def is_sound(item: Column) -> Column:
+        return item.isNotNull() & _all_objects(item[nested[0]], *nested[1:]) if nested else item.isNotNull()
 
-def _explode(rows: DataFrame, items: Column, number: str) -> DataFrame:
-    kept = [name for name in rows.columns if name != "_item"]
-    return rows.select(*kept, F.posexplode_outer(items).alias(number, "_item"))
+    return F.coalesce(F.forall(items, is_sound), F.lit(True))
 
 
-def _field(value: Column | str, path: str, data_type: str = "string") -> Column:
-    return F.try_variant_get(value, f"$.{path}", data_type)
+def _explode(rows: DataFrame, items: ColumnOrName, number: str, item: str) -> DataFrame:
+    return rows.select("*", F.posexplode_outer(items).alias(number, item))
 
 
-def _nanos(span: Column, name: str) -> Column:
-    return F.regexp_extract(_field(span, name), r"\A[0-9]+\z", 0).try_cast("bigint")
+def _nanos(text: Column) -> Column:
+    return F.when(matches_wholly(text, "[0-9]+"), text.try_cast("bigint"))
 
 
 def _code_name(code: Column, names: Sequence[str]) -> Column:
-    by_code = F.map_from_arrays(F.lit([str(number) for number in range(len(names))]), F.lit(list(names)))
-    return F.coalesce(by_code[code], F.lit(names[0]))
+    return F.coalesce(F.get(F.lit(list(names)), code), F.lit(names[0]))
 
 
 def _as_text_attribute(entry: Column) -> Column:
-    return F.struct(entry["key"].alias("key"), F.get(F.map_values(entry["value"]), 0).alias("value"))
+    kinds = ("stringValue", "intValue", "doubleValue", "boolValue", "bytesValue", "arrayValue", "kvlistValue")
+    text = F.coalesce(*(entry["value"][kind].cast("string") for kind in kinds))
+    return F.struct(*named(key=entry["key"], value=text))

@@ -8,37 +8,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.functions.columns import named
-from spanloom.functions.entries import last_entry
+from spanloom.functions.columns import ColumnOrName, named
+from spanloom.functions.entries import present_entries
 from spanloom.functions.spans import end_us
 from spanloom.functions.text import render
 from spanloom.functions.times import floor_div
-from spanloom.operators.otlp_decode import RESOURCE_KEYS
+from spanloom.operators.otlp_decode import RESOURCE_KEYS, service_columns
 
+_DOCUMENT = '{"resourceSpans":[{}]}'
+_SECTION = '{"resource":{},"scopeSpans":[{"scope":{},"spans":[{}]}]}'
 _OWN_SCOPE = '{"name":"spanloom"}'
-_WIRE_ATTRIBUTES = "array<struct<key:string,value:struct<stringValue:string>>>"
+
+_TEXT_ATTRIBUTES = "array<struct<key: string, value: struct<stringValue: string>>>"
 _OWN_DOCUMENT = f"""
     resourceSpans array<struct<
-        resource: struct<attributes: {_WIRE_ATTRIBUTES}>,
+        resource: struct<attributes: {_TEXT_ATTRIBUTES}>,
         scopeSpans: array<struct<spans: array<struct<
             traceId: string, spanId: string, parentSpanId: string, name: string, kind: int,
             startTimeUnixNano: string, endTimeUnixNano: string,
-            attributes: {_WIRE_ATTRIBUTES}, status: struct<code: int, message: string>
+            attributes: {_TEXT_ATTRIBUTES}, status: struct<code: int, message: string>
         >>>>
     >>
 """
 
 
-def encode_spans(spans: DataFrame) -> DataFrame:
-    """Span rows as the JSON texts ``resource``, ``scope`` and ``span``, beside their ``service_name``."""
-    about = F.array(
-        *(
-            F.struct(*named(key=F.lit(key), value=F.struct(F.col(name).alias("stringValue"))))
-            for name, key in RESOURCE_KEYS.items()
-        )
-    )
-    attributes = F.col("attributes")
-    span = _json(
+def pack_spans(spans: DataFrame, max_spans: int) -> DataFrame:
+    """Span rows as one-line documents (column ``payload``) of at most ``max_spans`` spans of one service."""
+    status = named(code=_code("status_code", schemas.STATUS_CODES), message=F.col("status_message"))
+    fields = named(
         traceId=F.col("trace_id"),
         spanId=F.col("span_id"),
         parentSpanId=F.col("parent_span_id"),
@@ -46,45 +43,30 @@ def encode_spans(spans: DataFrame) -> DataFrame:
         kind=_code("kind", schemas.SPAN_KINDS),
         startTimeUnixNano=(F.col("start_us") * 1000).cast("string"),
         endTimeUnixNano=(end_us() * 1000).cast("string"),
-        attributes=F.arrays_zip(attributes["key"], F.arrays_zip(attributes["value"])).cast(_WIRE_ATTRIBUTES),
-        status=F.struct(*named(code=_code("status_code", schemas.STATUS_CODES), message=F.col("status_message"))),
+        attributes=_wire_attributes(F.col("attributes")),
+        status=F.struct(*status),
     )
-    resource = _json(attributes=F.filter(about, lambda entry: entry["value"]["stringValue"].isNotNull()))
-    return spans.select("service_name", *named(resource=resource, scope=F.lit(_OWN_SCOPE), span=span))
+    about = present_entries({key: name for name, key in RESOURCE_KEYS.items()})
+    resource = as_json(F.struct(_wire_attributes(about).alias("attributes")))
+    encoded = spans.select(*RESOURCE_KEYS, as_json(F.struct(*fields)).alias("span"))
+    return _pack(encoded, resource, F.lit(_OWN_SCOPE), max_spans, separate_by=["service_name"])
 
 
-def reencode_spans(received: DataFrame) -> DataFrame:
-    """Received spans as JSON texts again, with every field they came with, known or not."""
-    parts = ("resource", "scope", "span")
-    return received.select(*(F.coalesce(F.to_json(name), F.lit("{}")).alias(name) for name in parts))
+def received_texts() -> dict[str, Column]:
+    """A flattened row's ``resource``, ``scope`` and ``span`` as JSON again, with every field of the protocol."""
+    return {name: F.coalesce(as_json(name), F.lit("{}")) for name in ("resource", "scope", "span")}
 
 
-def pack_documents(encoded: DataFrame, max_spans: int, separate_by: Sequence[str] = ()) -> DataFrame:
-    """Pack encoded spans into one-line documents (column ``payload``) of at most ``max_spans`` spans.
-
-    Spans that differ in ``separate_by`` never share a document. Each input partition is packed by itself, so
-    a service that sends most of the spans is spread over as many tasks as the input was.
-    """
-    if max_spans < 1:
-        raise ValueError("a document must have room for at least one span")
-    lane = [*separate_by, "_lane"]
-    number = F.row_number().over(Window.partitionBy(*lane).orderBy("resource", "scope"))
-    numbered = encoded.withColumn("_lane", F.spark_partition_id()).withColumn(
-        "_document", floor_div(number - 1, max_spans)
-    )
-    section = render('{"resource":{},"scopeSpans":[{"scope":{},"spans":[{}]}]}', "resource", "scope", _joined("span"))
-    sections = numbered.groupBy(*lane, "_document", "resource", "scope").agg(section.alias("section"))
-    payload = render('{"resourceSpans":[{}]}', _joined("section"))
-    return sections.groupBy(*lane, "_document").agg(payload.alias("payload")).select("payload")
+def pack_received(texts: DataFrame, max_spans: int) -> DataFrame:
+    """Rows of ``received_texts`` as one-line documents (column ``payload``) of at most ``max_spans`` spans."""
+    return _pack(texts.select("resource", "scope", "span"), F.col("resource"), F.col("scope"), max_spans)
 
 
-def unpack_documents(documents: DataFrame) -> DataFrame:
-    """The inverse of packing ``encode_spans`` rows, for checking an export. No span is tested or left out."""
+def unpack_spans(documents: DataFrame) -> DataFrame:
+    """The inverse of ``pack_spans``, in wire units, for checking an export. No span is tested or left out."""
     others = [name for name in documents.columns if name != "payload"]
     sections = documents.select(*others, F.inline(F.from_json("payload", _OWN_DOCUMENT)["resourceSpans"]))
-    about = [last_entry("resource.attributes", key)["value"]["stringValue"].alias(n) for n, key in RESOURCE_KEYS.items()]
-    spans = sections.select(*others, *about, "scopeSpans").select("*", F.inline(F.flatten("scopeSpans.spans")))
-    attributes = F.arrays_zip("attributes.key", "attributes.value.stringValue").cast(schemas.ATTRIBUTES)
+    spans = sections.withColumns(service_columns()).select("*", F.inline(F.flatten("scopeSpans.spans")))
     fields = named(
         trace_id=F.col("traceId"),
         span_id=F.col("spanId"),
@@ -95,18 +77,43 @@ def unpack_documents(documents: DataFrame) -> DataFrame:
         status_message=F.col("status.message"),
         start_ns=F.col("startTimeUnixNano").cast("bigint"),
         end_ns=F.col("endTimeUnixNano").cast("bigint"),
-        attributes=attributes,
+        attributes=F.arrays_zip("attributes.key", "attributes.value.stringValue").cast(schemas.ATTRIBUTES),
     )
     return spans.select(*others, *RESOURCE_KEYS, *fields)
 
 
-def _json(**fields: Column) -> Column:
-    return F.to_json(F.struct(*named(**fields)), {"ignoreNullFields": "true"})
+def as_json(value: ColumnOrName) -> Column:
+    """A struct as JSON text that leaves null fields out, as the protocol does."""
+    return F.to_json(value, {"ignoreNullFields": "true"})
+
+
+def _pack(
+    encoded: DataFrame, resource: Column, scope: Column, max_spans: int, separate_by: Sequence[str] = ()
+) -> DataFrame:
+    """Pack the JSON texts in ``span``; all other columns tell their resource and scope.
+
+    Each input partition is packed by itself, so a service that sends most of the spans stays spread over as many
+    tasks as the input was.
+    """
+    if max_spans < 1:
+        raise ValueError("a document must have room for at least one span")
+    lane = [*separate_by, "_lane"]
+    origin = [name for name in encoded.columns if name not in ("span", *separate_by)]
+    number = F.row_number().over(Window.partitionBy(*lane).orderBy(*origin))
+    laned = encoded.withColumn("_lane", F.spark_partition_id())
+    numbered = laned.withColumn("_document", floor_div(number - 1, max_spans))
+    sections = numbered.groupBy(*lane, "_document", *origin).agg(_joined("span").alias("spans"))
+    payload = render(_DOCUMENT, _joined(render(_SECTION, resource, scope, "spans")))
+    return sections.groupBy(*lane, "_document").agg(payload.alias("payload")).select("payload")
+
+
+def _wire_attributes(entries: Column) -> Column:
+    return F.arrays_zip(entries["key"], F.arrays_zip(entries["value"])).cast(_TEXT_ATTRIBUTES)
 
 
 def _code(name: str, names: Sequence[str]) -> Column:
     return F.greatest(F.array_position(F.lit(list(names)), F.col(name)) - 1, F.lit(0))
 
 
-def _joined(name: str) -> Column:
-    return F.concat_ws(",", F.collect_list(name))
+def _joined(texts: ColumnOrName) -> Column:
+    return F.concat_ws(",", F.collect_list(texts))

@@ -1,7 +1,7 @@
 """Recording a span for each message that is read or sent, and carrying its context across topics.
 
-A span rides along with its message as a struct column until the job exports it. Spark does not time single
-rows, so a span starts at the job's clock and lasts 0 microseconds.
+A span's ids ride along with its message as a small struct column, from which the full span is made when the job
+exports it. Spark does not time single rows, so a span starts at the job's clock and lasts 0 microseconds.
 """
 
 from __future__ import annotations
@@ -13,26 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions import spans
-from spanloom.functions.columns import ColumnOrName, column, named
-from spanloom.functions.context import (
-    SPAN_ID_DIGITS,
-    TRACEPARENT,
-    format_traceparent,
-    sender_context,
-    stable_id,
-)
-from spanloom.functions.entries import append_header, remove_header
+from spanloom.functions.columns import ColumnOrName, named
+from spanloom.functions.context import SPAN_ID_DIGITS, TRACEPARENT, format_traceparent, sender_context, stable_id
+from spanloom.functions.entries import append_header, present_entries, remove_header
 from spanloom.functions.text import as_text, render
 
 CONSUME_SPAN = "consume_span"
 PUBLISH_SPAN = "publish_span"
 
-_SPAN_NAMES = {"CONSUMER": "{} process", "PRODUCER": "{} publish"}
-
 
 @dataclass(frozen=True)
 class Tracer:
-    """The process that records spans. Messages need ``topic`` and a ``message_id`` unique within it."""
+    """The process that records spans. Messages need ``topic`` and a ``message_id`` that is unique within it."""
 
     service_name: str
     service_version: str | None = None
@@ -40,8 +32,7 @@ class Tracer:
 
     def on_consume(self, messages: DataFrame, group: str, clock: ColumnOrName = "ts") -> DataFrame:
         """Add ``consume_span``: a child of the sender's span, or a new trace if the header is unusable."""
-        sender = F.col("_sender")
-        span = self._span("CONSUMER", sender, clock, {spans.CONSUMER_GROUP: F.lit(group)})
+        span = self._start_span(F.col("_sender"), f"consumer {group}", clock).withField("group_name", F.lit(group))
         return messages.withColumn("_sender", sender_context()).withColumn(CONSUME_SPAN, span).drop("_sender")
 
     def on_publish(self, messages: DataFrame, clock: ColumnOrName = "ts") -> DataFrame:
@@ -51,43 +42,53 @@ class Tracer:
         """
         no_parent = F.lit(None).cast("struct<trace_id:string,span_id:string>")
         parent = F.col(CONSUME_SPAN) if CONSUME_SPAN in messages.columns else no_parent
-        traced = messages.withColumn(PUBLISH_SPAN, self._span("PRODUCER", parent, clock, {}))
+        traced = messages.withColumn(PUBLISH_SPAN, self._start_span(parent, "producer", clock))
         context = format_traceparent(f"{PUBLISH_SPAN}.trace_id", f"{PUBLISH_SPAN}.span_id")
-        headers = append_header(remove_header("headers", TRACEPARENT), TRACEPARENT, context)
-        return traced.withColumn("headers", headers)
-
-    def _span(self, kind: str, parent: Column, clock: ColumnOrName, owner: Mapping[str, Column]) -> Column:
-        identity = [F.lit(self.service_name), F.lit(kind), *owner.values(), "topic", "message_id"]
-        place = {spans.PARTITION: "partition_no", spans.OFFSET: "log_offset"} if kind == "CONSUMER" else {}
-        attributes = {
-            spans.DESTINATION: "topic",
-            **place,
-            spans.RECORD_ID: "record_id",
-            spans.MESSAGE_KEY: as_text("msg_key"),
-            spans.BODY_SIZE: F.octet_length("msg_value"),
-            **owner,
+        return traced.withColumn("headers", append_header(remove_header("headers", TRACEPARENT), TRACEPARENT, context))
+
+    def consumer_spans(self, consumed: DataFrame, *keep: ColumnOrName) -> DataFrame:
+        """The CONSUMER span of each message that went through ``on_consume``, beside the columns to ``keep``."""
+        place = {
+            spans.PARTITION: "partition_no",
+            spans.OFFSET: "log_offset",
+            spans.CONSUMER_GROUP: f"{CONSUME_SPAN}.group_name",
         }
+        return consumed.select(*keep, *self._span_columns(CONSUME_SPAN, "CONSUMER", "{} process", place))
+
+    def producer_spans(self, published: DataFrame, *keep: ColumnOrName) -> DataFrame:
+        """The PRODUCER span of each message that went through ``on_publish``, beside the columns to ``keep``."""
+        return published.select(*keep, *self._span_columns(PUBLISH_SPAN, "PRODUCER", "{} publish", {}))
+
+    def _start_span(self, parent: Column, role: str, clock: ColumnOrName) -> Column:
+        identity = [F.lit(self.service_name), F.lit(role), "topic", "message_id"]
         fields = named(
             trace_id=F.coalesce(parent["trace_id"], stable_id(F.lit("trace"), *identity)),
             span_id=stable_id(F.lit("span"), *identity, digits=SPAN_ID_DIGITS),
             parent_span_id=parent["span_id"],
-            service_name=F.lit(self.service_name),
-            service_version=F.lit(self.service_version).cast("string"),
-            instance_name=F.lit(self.instance_name).cast("string"),
-            span_name=render(_SPAN_NAMES[kind], "topic"),
-            kind=F.lit(kind),
             start_us=F.unix_micros(clock),
-            duration_us=F.lit(0).cast("bigint"),
-            status_code=F.lit("UNSET"),
-            status_message=F.lit(None).cast("string"),
-            attributes=_present_attributes(attributes),
         )
         return F.struct(*fields)
 
-
-def _present_attributes(values: Mapping[str, ColumnOrName]) -> Column:
-    entries = [
-        F.struct(F.lit(key).alias("key"), column(value).cast("string").alias("value"))
-        for key, value in values.items()
-    ]
-    return F.filter(F.array(*entries), lambda entry: entry["value"].isNotNull())
+    def _span_columns(self, started: str, kind: str, name: str, more: Mapping[str, ColumnOrName]) -> list[ColumnOrName]:
+        attributes = {
+            spans.DESTINATION: "topic",
+            spans.RECORD_ID: "record_id",
+            spans.MESSAGE_KEY: as_text("msg_key"),
+            spans.BODY_SIZE: F.octet_length("msg_value"),
+            **more,
+        }
+        texts = {
+            "service_name": self.service_name,
+            "service_version": self.service_version,
+            "instance_name": self.instance_name,
+            "kind": kind,
+            "status_code": "UNSET",
+            "status_message": None,
+        }
+        return [
+            *(f"{started}.{field}" for field in ("trace_id", "span_id", "parent_span_id", "start_us")),
+            *(F.lit(text).cast("string").alias(field) for field, text in texts.items()),
+            render(name, "topic").alias("span_name"),
+            F.lit(0).cast("bigint").alias("duration_us"),
+            present_entries(attributes).alias("attributes"),
+        ]

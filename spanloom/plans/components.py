@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.plans.joins import lookup_join
+from spanloom.plans.joins import fits_broadcast, lookup_join
 from spanloom.plans.jumping import climb
 from spanloom.plans.scratch import materialize
 
@@ -20,8 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = None
     while labels is None or not edges.isEmpty():
         roots = _roots(edges)
-        labels = roots if labels is None else materialize(_relabel(labels, "component", roots, "node"))
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", roots, "b"), "b", roots, "a")))
+        relabel = partial(_relabel, roots, fits_broadcast(roots))
+        labels = roots if labels is None else relabel(labels, "component", spread_by="node")
+        told_apart = edges.withColumn("edge", F.xxhash64("a", "b"))
+        edges = materialize(_simple(relabel(relabel(told_apart, "a", spread_by="edge"), "b", spread_by="edge")))
     return labels
 
 
@@ -37,7 +41,7 @@ def _roots(edges: DataFrame) -> DataFrame:
     return trees.rooted.select("node", F.col("value").alias("component"))
 
 
-def _relabel(rows: DataFrame, name: str, roots: DataFrame, spread_by: str) -> DataFrame:
+def _relabel(roots: DataFrame, fits: bool, rows: DataFrame, name: str, spread_by: str) -> DataFrame:
     renames = roots.select(F.col("node").alias(name), F.col("component").alias("_root"))
-    joined = lookup_join(rows, renames, [name], "left", [spread_by])
+    joined = lookup_join(rows, renames, [name], "left", [spread_by], fits)
     return joined.withColumn(name, F.coalesce("_root", name)).drop("_root")

@@ -79,13 +79,18 @@ def salted_join(
 
 
 def lookup_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join without shuffling ``many`` if ``one`` is measured to be small, and as a salted join if not.
 
-    Measuring evaluates ``one``, so it should be stored or cheap.
+    Measuring evaluates ``one``, so it should be stored or cheap. ``fits`` passes on an earlier measurement.
     """
-    if fits_broadcast(one):
+    if fits_broadcast(one) if fits is None else fits:
         return many.join(F.broadcast(one), list(keys), how)
     return salted_join(many, one, keys, how, spread_by)
 

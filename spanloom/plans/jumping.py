@@ -14,10 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.plans.joins import is_broadcast_size, row_bytes, salted_join
+from spanloom.functions.columns import named
+from spanloom.plans.joins import fits_broadcast, is_broadcast_size, row_bytes, salted_join
 from spanloom.plans.scratch import materialize
 
-# One broadcast serves any number of joins, so a small forest takes several jumps in a pass.
+# One broadcast serves any number of joins, so once few nodes are left they take several jumps in a pass.
 JUMPS_PER_BROADCAST = 7
 
 Combine = Callable[[Column, Column], Column]
@@ -49,6 +50,7 @@ def climb(nodes: DataFrame, scope: Sequence[str], combine: Combine, min_reach: i
     be associative. Stuck nodes keep climbing until they have covered ``min_reach`` links.
     """
     columns = nodes.columns
+    after_jump = _after_jump(columns, combine)
     state = materialize(nodes)
     finished, levels = [], []
     stride, finished_bytes = 1, 0
@@ -62,18 +64,20 @@ def climb(nodes: DataFrame, scope: Sequence[str], combine: Combine, min_reach: i
         if climbing == 0 or (arrived == 0 and stride >= min_reach):
             return Climb(rooted, active, climbing, levels)
 
-        targets = rooted.unionByName(active).select(
-            *scope, F.col("node").alias("up"), F.col("up").alias("_next"), F.col("value").alias("_upper")
-        )
         keys = [*scope, "up"]
+        targets = rooted.unionByName(active).selectExpr(*scope, "node AS up", "up AS _next", "value AS _upper")
+        is_small = is_broadcast_size(finished_bytes + climbing_bytes)
+        if not is_small and is_broadcast_size(climbing_bytes):
+            targets = materialize(targets.join(F.broadcast(active.select(*keys)), keys, "left_semi"))
+            is_small = fits_broadcast(targets)
         moved = active.withColumn("stops", F.array())
-        if is_broadcast_size(finished_bytes + climbing_bytes):
-            jumps = JUMPS_PER_BROADCAST
+        if is_small:
+            jumps, everywhere = JUMPS_PER_BROADCAST, F.broadcast(targets)
             for _ in range(jumps):
-                moved = _jump(moved.join(F.broadcast(targets), keys, "left"), combine)
+                moved = moved.join(everywhere, keys, "left").select(*after_jump)
         else:
             jumps = 1
-            moved = _jump(salted_join(moved, targets, keys, "inner", spread_by=["node"]), combine)
+            moved = salted_join(moved, targets, keys, "inner", spread_by=["node"]).select(*after_jump)
         state = materialize(moved)
         levels.append(Level(stride, state.select(*scope, "node", "stops")))
         stride *= jumps + 1
@@ -99,10 +103,10 @@ def climb_in_array(parents: Column, values: Column, combine: Combine) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), passes), start, jump)
 
 
-def _jump(joined: DataFrame, combine: Combine) -> DataFrame:
+def _after_jump(columns: Sequence[str], combine: Combine) -> list[Column]:
     value = F.when(F.col("up").isNull(), F.col("value")).otherwise(combine(F.col("_upper"), F.col("value")))
-    moved = {"value": value, "stops": F.concat("stops", F.array("up")), "up": F.col("_next")}
-    return joined.withColumns(moved).drop("_next", "_upper")
+    moved = named(value=value, stops=F.concat("stops", F.array("up")), up=F.col("_next"))
+    return [*(F.col(name) for name in columns if name not in ("up", "value")), *moved]
 
 
 def _progress(state: DataFrame) -> tuple[int, int, int, int]:

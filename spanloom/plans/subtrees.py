@@ -21,15 +21,16 @@ def tally_marks(ascent: Climb, marks: DataFrame, scope: Sequence[str], parent: s
     ``marks`` lists the marked nodes. ``parent`` names the column of the climbed nodes that holds their parent.
     """
     keys = [*scope, "node"]
-    if not ascent.stuck_count:
+    stuck_marks = marks.join(ascent.stuck, keys, "left_semi")
+    if not ascent.stuck_count or stuck_marks.isEmpty():
         return _hand_up(marks, ascent.levels, scope)
 
     in_trees = _hand_up(marks.join(ascent.stuck, keys, "left_anti"), ascent.levels, scope)
     links = ascent.stuck.select(*keys, F.col(parent).alias("up"))
     unrolled = climb(_unroll_cycles(links, ascent.stuck_count, scope), scope, lambda upper, _: upper)
-    stuck_marks = marks.join(links, keys, "left_semi").withColumn("node", F.struct("node", F.lit(0).alias("lap")))
+    on_first_lap = stuck_marks.withColumn("node", F.struct("node", F.lit(0).alias("lap")))
     in_cycles = (
-        _hand_up(stuck_marks, unrolled.levels, scope)
+        _hand_up(on_first_lap, unrolled.levels, scope)
         .groupBy(*scope, F.col("node.node").alias("node"))
         .agg(*named(marks=F.max("marks"), nearest=F.min(F.struct("nearest.hops", "nearest.node.node"))))
     )

@@ -14,7 +14,6 @@ from spanloom.functions.entries import append_header
 from spanloom.functions.text import render
 from spanloom.messaging.forwarder import Tracing
 from spanloom.operators.messages import serialize
-from spanloom.operators.tracing import PUBLISH_SPAN
 from spanloom.sensors.metrics import METRICS, SENSOR_HEADER, Metric
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import TopicSink
@@ -53,7 +52,7 @@ class SensorFeed:
         messages = route_readings(ticks)
         if self.tracing:
             messages = self.tracing.tracer.on_publish(messages)
-            self.tracing.exporter.export(messages.select(f"{PUBLISH_SPAN}.*"), write_id)
+            self.tracing.exporter.export(self.tracing.tracer.producer_spans(messages), write_id)
         if self.log:
             records = ticks.withColumnsRenamed({"tick_id": "record_id", "sensor_name": "msg_key"})
             self.log.log(records, render(SENT_ENTRY, "pressure", "temperature"), write_id)

@@ -17,6 +17,7 @@ from spanloom.plans.scratch import cached
 from spanloom.sensors.feed import SensorFeed
 from spanloom.sensors.merge import start_merge
 from spanloom.sources.otlp_files import OtlpFiles
+from spanloom.sources.table import fingerprint
 from spanloom.sources.topics import FileTopics, read_topics
 from spanloom.streaming.runner import Run
 
@@ -38,7 +39,7 @@ class ReadingFlow:
         """
         published = read_topics(self.topics, schemas.SENSOR_TOPICS).select(F.col("record_id").alias("tick_id"))
         with cached(ticks.distinct().join(published, "tick_id", "left_anti")) as fresh:
-            SensorFeed(self.topics, self._tracing("sensor-feed")).publish(fresh)
+            SensorFeed(self.topics, self._tracing("sensor-feed")).publish(fresh, fingerprint(fresh, "tick_id"))
         merger = Forwarder(self.topics, self.topics, "merge-group", self._tracing("sensor-merge"), F.col("ts"))
         start_merge(merger, self.checkpoints.part("merge")).awaitTermination()
         self.ingest.start(self.documents.stream_requests(), self.checkpoints.part("ingest")).awaitTermination()
@@ -51,8 +52,8 @@ class ReadingFlow:
         readings = messages.select(
             *named(tick_id=F.col("record_id")), "source_topic", as_text("msg_value").alias("msg_value"), "sender.*"
         )
-        traced = readings.join(spans, list(schemas.SPAN_KEY), "left")
-        return traced.select("tick_id", "source_topic", "msg_value", "trace_id", "span_count", F.col("path.labels").alias("path"))
+        traced = readings.join(spans, list(schemas.SPAN_KEY), "left").withColumn("path", F.col("path.labels"))
+        return traced.select("tick_id", "source_topic", "msg_value", "trace_id", "span_count", "path")
 
     def _tracing(self, service: str) -> Tracing:
         return Tracing(Tracer(service), self.documents)

@@ -57,7 +57,7 @@ class ReadingWindows(KeyedTable):
             mean_reading=F.avg("reading"),
         )
         windows = timed.groupBy("topic", "sensor_name", F.window("ts", length, slide)).agg(*statistics)
-        return run.start(windows.withColumn("window_start", F.col("window.start")), self.upsert, "update")
+        return run.start_updates(windows.withColumn("window_start", F.col("window.start")), self.upsert, self)
 
 
 class ReadingPairs:

@@ -219,12 +219,12 @@ def stream_sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topics(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    source = TopicArchive.of_dataset(spark, data_dir)
+    source = TopicArchive(spark, data_dir)
     return [source.read(metric.topic) for metric in METRICS]
 
 
 def _reading_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    source = TopicArchive.of_dataset(spark, data_dir)
+    source = TopicArchive(spark, data_dir)
     return [readings.named_readings(source.stream(metric.topic)) for metric in METRICS]
 
 

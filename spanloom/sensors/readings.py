@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.functions.columns import named
 from spanloom.functions.entries import last_entry
 from spanloom.functions.text import as_text, plain_integer
 from spanloom.functions.times import floor_div, micros

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.operators.otlp_encode import encode_spans, pack_documents, unpack_documents
+from spanloom.operators.otlp_encode import pack_spans, unpack_spans
 from spanloom.sources.dataset import stream_files
 from spanloom.sources.table import Table
 
@@ -20,11 +20,11 @@ class OtlpFiles(Table):
 
     def export(self, spans: DataFrame, write_id: str | None = None, max_spans: int = EXPORT_BATCH_SPANS) -> None:
         """Write span rows as documents that each hold up to ``max_spans`` spans of one service."""
-        self.append(pack_documents(encode_spans(spans), max_spans, separate_by=["service_name"]), write_id)
+        self.append(pack_spans(spans, max_spans), write_id)
 
     def read_spans(self) -> DataFrame:
         """The spans that ``export`` wrote, in their wire form, each with a ``document_id`` for this read."""
-        return unpack_documents(self.read().withColumn("document_id", F.monotonically_increasing_id().cast("string")))
+        return unpack_spans(self.read().withColumn("document_id", F.monotonically_increasing_id().cast("string")))
 
     def read_requests(self) -> DataFrame:
         """The documents as export requests that are received now, numbered for this read."""

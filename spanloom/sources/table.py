@@ -58,6 +58,12 @@ class Snapshot:
     hidden: Sequence[Column] = ()
 
 
+def fingerprint(rows: DataFrame, *keys: Column | str) -> str:
+    """A name for a set of distinct rows. As a write id, it makes a rerun on the same rows the same write."""
+    digest = rows.agg(F.bit_xor(F.xxhash64(*keys))).first()[0] or 0
+    return f"{digest % 2**64:016x}"
+
+
 class Table:
     """A folder of commits with one schema. Any number of jobs may append; rewrites need a single writer."""
 

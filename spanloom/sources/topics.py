@@ -7,7 +7,8 @@ for good. Trace and span ids are derived from that id, so they are the same howe
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
@@ -19,7 +20,7 @@ from spanloom.sources.dataset import stream_files, table_path
 from spanloom.sources.table import Table
 
 PUBLISHED_MESSAGE = f"""
-    message_id string, source_topic string, source_partition bigint, record_id bigint, ts timestamp,
+    message_id string, source_topic string, partition_no bigint, record_id bigint, ts timestamp,
     msg_key binary, msg_value binary, headers {schemas.HEADERS}
 """
 
@@ -54,44 +55,35 @@ def with_log_position_id(messages: DataFrame) -> DataFrame:
 
 def with_source(messages: DataFrame) -> DataFrame:
     """Note where consumed messages came from, for file topics to keep with whatever is made of them."""
-    return messages.withColumns({"source_topic": F.col("topic"), "source_partition": F.col("partition_no")})
+    return messages.withColumn("source_topic", F.col("topic"))
 
 
+@dataclass(frozen=True)
 class TopicArchive:
-    """Read-only Parquet copies of broker topics, with their partitions and offsets."""
+    """A dataset's read-only copies of broker topics, with their offsets; ``input-topic`` is ``input_topic``."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], files_per_batch: int | None = None):
-        self.spark = spark
-        self.paths = dict(paths)
-        self.files_per_batch = files_per_batch
-
-    @classmethod
-    def of_dataset(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        topics: Iterable[str] = schemas.SOURCE_TOPICS,
-        files_per_batch: int | None = None,
-    ) -> TopicArchive:
-        """The topics of a dataset, where ``input-topic`` is the table ``input_topic``."""
-        paths = {topic: table_path(data_dir, topic.replace("-", "_")) for topic in topics}
-        return cls(spark, paths, files_per_batch)
+    spark: SparkSession
+    data_dir: str
+    files_per_batch: int | None = None
 
     def read(self, topic: str) -> DataFrame:
         """The messages that the topic holds now."""
-        return with_log_position_id(self.spark.read.schema(schemas.MESSAGE).parquet(self.paths[topic]))
+        return with_log_position_id(self.spark.read.schema(schemas.MESSAGE).parquet(self._path_of(topic)))
 
     def stream(self, topic: str) -> DataFrame:
         """The topic's messages as a stream, from its start."""
-        messages = stream_files(self.spark, self.paths[topic], schemas.MESSAGE, self.files_per_batch)
+        messages = stream_files(self.spark, self._path_of(topic), schemas.MESSAGE, self.files_per_batch)
         return with_log_position_id(messages)
 
+    def _path_of(self, topic: str) -> str:
+        return table_path(self.data_dir, topic.replace("-", "_"))
+
 
 class FileTopics:
     """Topics kept as Parquet under one folder, for any number of publishers and readers.
 
-    A write reaches all of its topics at once, and only once per write id. Files have no partitions or
-    offsets; a message keeps ``source_topic``, ``source_partition`` and ``record_id`` of its origin instead.
+    A write reaches all of its topics at once, and only once per write id. Files have no offsets; a message keeps
+    the ``source_topic``, ``partition_no`` and ``record_id`` of the row it was made from instead.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
@@ -100,7 +92,7 @@ class FileTopics:
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Append each message to its topic. Only ``topic`` and ``msg_value`` are required."""
-        optional = ("source_topic", "source_partition", "record_id", "msg_key", "headers")
+        optional = ("source_topic", "partition_no", "record_id", "msg_key", "headers")
         defaults = {"message_id": F.uuid(), "ts": F.current_timestamp(), **dict.fromkeys(optional, F.lit(None))}
         present = messages.columns
         missing = {name: value for name, value in defaults.items() if name not in present}
@@ -120,5 +112,4 @@ class FileTopics:
 
     @staticmethod
     def _as_messages(rows: DataFrame, topic: str) -> DataFrame:
-        unplaced = F.lit(None).cast("bigint")
-        return rows.withColumns({"topic": F.lit(topic), "partition_no": unplaced, "log_offset": unplaced})
+        return rows.withColumns({"topic": F.lit(topic), "log_offset": F.lit(None).cast("bigint")})

@@ -7,6 +7,7 @@ What has arrived by then is a fragment; spans that come later form another.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from spanloom.functions.spans import arrival_us, end_us, failed
 from spanloom.functions.times import SECOND, floor_div, micros
 from spanloom.operators.deliveries import first_deliveries, trace_extent
 from spanloom.plans.joins import salted_join
-from spanloom.plans.sessions import as_intervals, merge_sessions, slots_with_pauses
+from spanloom.plans.layout import spread_out
+from spanloom.plans.sessions import as_intervals, slots_with_pauses
 from spanloom.sources.table import COMMIT, Snapshot, Table
 from spanloom.sources.time_log import Period, TimeLog, period_of
 from spanloom.streaming.runner import BatchHandler, Run
@@ -50,7 +52,7 @@ class TraceAssembler:
 
     def add(self, deliveries: DataFrame, write_id: str, close_all: bool = False) -> None:
         """Take in a batch and emit the fragments that are idle by its end, or all with ``close_all``."""
-        commit = self.arrivals.record(deliveries, write_id)
+        commit = self.arrivals.record(spread_out(deliveries), write_id)
         period = period_of(commit)
         if period is not None and not self.fragments.find(write_id):
             events = as_intervals(self.arrivals.read(Snapshot([commit])), "trace_id", arrival_us())
@@ -92,7 +94,7 @@ class TraceFragments:
 
     def follow(self, deliveries: DataFrame, run: Run, close_all: bool = False) -> StreamingQuery:
         """Assemble a stream. ``close_all`` keeps no fragment waiting, which suits a backlog read in one batch."""
-        return run.start(deliveries, lambda batch, write_id: self.assembler.add(batch, write_id, close_all), cache=False)
+        return run.start(deliveries, partial(self.assembler.add, close_all=close_all), cache=False)
 
     def summaries(self) -> DataFrame:
         """One row per closed fragment."""

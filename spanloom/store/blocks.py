@@ -23,7 +23,7 @@ BLOCK_PERIOD = timedelta(minutes=5)
 BLOCK_BYTES = 1_000_000
 SUPERSEDED_RETENTION = timedelta(hours=1)
 
-REWRITTEN_FILE_BYTES = 512 * 1024 * 1024
+SMALL_WRITE_BYTES = 128 * 1024 * 1024
 
 _PARTITIONS = ("arrival_date", "arrival_hour", "block")
 _BLOCK_START_SECONDS = "CAST(substring_index(block, '_', 1) AS bigint)"
@@ -53,13 +53,19 @@ class SpanBlocks(Table):
         return super().read(snapshot).withColumn("block_start", F.timestamp_seconds(F.expr(_BLOCK_START_SECONDS)))
 
     def add(self, deliveries: DataFrame, write_id: str | None = None) -> None:
-        """Store the deliveries unchanged. They are read more than once, so pass stored or cached rows."""
+        """Store the deliveries unchanged. They are read twice: to measure them, and to write them."""
         rows = _in_blocks(deliveries.select(*self.columns[: -len(_PARTITIONS)]), self.period_us)
-        self.append(_clustered(rows), write_id, _file_limit(rows, self.max_file_bytes))
+        size = row_bytes(rows.drop("attributes", *_PARTITIONS)) + attribute_bytes()
+        blocks = rows.groupBy("block").agg(*named(total=F.sum(size), mean=F.avg(size)))
+        bulkiest = F.max(F.when(F.col("total") > self.max_file_bytes, F.col("mean")))
+        total_bytes, mean_row_bytes = blocks.agg(F.zeroifnull(F.sum("total")), bulkiest).first()
+        # Spark cuts files by rows, so take the count that suits the bulkiest rows among the blocks that need a cut.
+        options = {"maxRecordsPerFile": max(1, int(self.max_file_bytes / mean_row_bytes))} if mean_row_bytes else {}
+        self.append(_clustered(rows, is_small=total_bytes <= SMALL_WRITE_BYTES), write_id, options)
 
     def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
         """Store a stream of deliveries. A late row joins the block of its own arrival time."""
-        return run.start(deliveries, self.add)
+        return run.start(deliveries, self.add, cache=False)
 
     def compact(self, before: datetime | None = None) -> None:
         """Replace the small blocks of each hour by one block that holds every span once, in one step.
@@ -74,12 +80,10 @@ class SpanBlocks(Table):
         if before is not None:
             small = small.where((F.expr(hour) + 1) * 3600 <= before.timestamp())
         hours = sorted(row[0] for row in small.selectExpr(hour).distinct().collect())
-        if not hours:
-            return
-        due = f"{hour} IN ({', '.join(map(str, hours))})"
-        rows = _in_blocks(stored.where(due), HOUR)
-        compacted = _clustered(first_deliveries(rows, within=_PARTITIONS))
-        self.replace(snapshot, compacted, due, options=_file_limit(rows, REWRITTEN_FILE_BYTES))
+        if hours:
+            due = f"{hour} IN ({', '.join(map(str, hours))})"
+            compacted = first_deliveries(_in_blocks(stored.where(due), HOUR), within=_PARTITIONS)
+            self.replace(snapshot, _clustered(compacted), due)
 
     def expire(self, retention: timedelta | None = None) -> None:
         """Drop each trace whose rows all arrived more than ``retention`` before the table's latest, in one step.
@@ -100,8 +104,7 @@ class SpanBlocks(Table):
             return
         due = f"arrival_date <= date_from_unix_date({cutoff_us // DAY})"
         rows = lookup_join(stored.where(due), old_traces.where("lives"), ["trace_id"], "left", ["receipt_id"])
-        kept = materialize(rows.where(F.col("lives") | (arrival_us() >= cutoff_us)).drop("lives"))
-        self.replace(snapshot, _clustered(kept), due, options=_file_limit(kept, REWRITTEN_FILE_BYTES))
+        self.replace(snapshot, _clustered(rows.where(F.col("lives") | (arrival_us() >= cutoff_us))), due)
 
     def removable_files(self, retention: timedelta = SUPERSEDED_RETENTION) -> list[str]:
         """The files that compaction or expiry replaced longer ago than ``retention``."""
@@ -126,15 +129,11 @@ def _in_blocks(deliveries: DataFrame, period_us: int) -> DataFrame:
     )
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Ranges split a crowded block, or one trace within it, over as many tasks as it needs."""
-    order = [*_PARTITIONS, *schemas.SPAN_KEY, "receipt_id"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
+def _clustered(rows: DataFrame, is_small: bool = False) -> DataFrame:
+    """Rebalancing gives an ordinary block to one task and splits a crowded one over as many as it needs.
 
-def _file_limit(rows: DataFrame, max_bytes: int) -> dict[str, int]:
-    """Spark cuts files by rows. Take the row count that suits the bulkiest of the blocks that need cutting."""
-    size = row_bytes(rows.drop("attributes", *_PARTITIONS)) + attribute_bytes()
-    blocks = rows.groupBy("block").agg(*named(total=F.sum(size), mean=F.avg(size)))
-    mean_bytes = blocks.where(F.col("total") > max_bytes).agg(F.max("mean")).first()[0]
-    return {"maxRecordsPerFile": max(1, int(max_bytes / mean_bytes))} if mean_bytes else {}
+    A small write costs by its number of files, not by its bytes, so its blocks are dealt out to all cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    grouped = rows.repartition(cores, *_PARTITIONS) if is_small else rows.hint("rebalance", *_PARTITIONS)
+    return grouped.sortWithinPartitions(*_PARTITIONS, "trace_id")

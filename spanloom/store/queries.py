@@ -20,7 +20,7 @@ from spanloom.sources.dataset import read_table, stream_table
 from spanloom.store import search
 from spanloom.store.assembly import MergedTraces, TraceFragments, sweep_idle_periods
 from spanloom.store.block_filters import BlockFilters
-from spanloom.store.blocks import REWRITTEN_FILE_BYTES, SpanBlocks, block_extent
+from spanloom.store.blocks import SpanBlocks, block_extent
 from spanloom.store.sampling import SampledTraces
 from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
@@ -83,7 +83,7 @@ def compact_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spans by day and expire traces older than 48 hours; returns what went and stayed per day."""
-    blocks = SpanBlocks(spark, scratch_path(spark, "span-table"), timedelta(days=1), REWRITTEN_FILE_BYTES)
+    blocks = SpanBlocks(spark, scratch_path(spark, "span-table"), timedelta(days=1), max_file_bytes=2**29)
     blocks.add(read_table(spark, data_dir, "spans"))
     before = blocks.read().groupBy("arrival_date").count()
     blocks.expire(timedelta(hours=48))

@@ -59,7 +59,8 @@ def search_traces(deliveries: DataFrame, searches: DataFrame) -> DataFrame:
         passed=F.collect_set("names"),
     )
     traces = lookup_join(offered, filters, ["names"], "left_semi", schemas.SPAN_KEY).groupBy("trace_id").agg(*extent)
-    candidates = lookup_join(traces.withColumn("names", F.explode("passed")), searches, ["names"], "inner", ["trace_id"])
+    by_filter = traces.withColumn("names", F.explode("passed"))
+    candidates = lookup_join(by_filter, searches, ["names"], "inner", ["trace_id"])
     results = _newest(candidates.where(_in_bounds()), searches, ["trace_id"])
     results = materialize(results.select("search_id", "result_no", "trace_id", "start_us", "duration_us", "span_count"))
     roots = _first_roots(deliveries, results.select("trace_id").distinct())

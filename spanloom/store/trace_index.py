@@ -45,7 +45,7 @@ class TraceIndex(KeyedTable):
         def upsert(batch: DataFrame, write_id: str) -> None:
             self.upsert(_combine(batch.groupBy("trace_id")), write_id)
 
-        return run.start(entries, upsert, "update")
+        return run.start_updates(entries, upsert, self)
 
 
 def _combine(entries: GroupedData) -> DataFrame:

@@ -12,6 +12,7 @@ from spanloom import schemas
 from spanloom.collector.ingest import Quarantine
 from spanloom.functions.columns import named
 from spanloom.functions.spans import end_us
+from spanloom.operators.otlp_decode import span_columns
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import Snapshot
 from spanloom.store.assembly import IDLE_PERIOD, TraceAssembler
@@ -43,7 +44,7 @@ class TraceStore:
         """Take in a stream. ``close_all`` keeps no fragment waiting, which suits a backlog read in one batch."""
 
         def take_in(batch: DataFrame, write_id: str) -> None:
-            with self.quarantine.screening(batch, write_id) as deliveries:
+            with self.quarantine.screening(batch, span_columns(), write_id) as deliveries:
                 self.assembler.add(deliveries, write_id, close_all)
             arrivals = self.assembler.arrivals
             self.blocks.add(arrivals.read(Snapshot([arrivals.find(write_id)])), write_id)

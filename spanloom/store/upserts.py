@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanloom import schemas
 from spanloom.functions.columns import named
-from spanloom.operators.otlp_decode import flatten_requests, valid_spans
+from spanloom.operators.otlp_decode import valid_spans
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import COMMIT, Snapshot, Table
 
@@ -44,7 +44,7 @@ class SpanLedger:
         fresh = requests.join(self._requests.read(applied), "request_id", "left_anti")
         write_id = uuid.uuid4().hex
         self._requests.append(fresh, write_id)
-        self._upsert(valid_spans(flatten_requests(fresh)), "inserted", F.struct("request_id", "position"), write_id)
+        self._upsert(valid_spans(fresh), "inserted", F.struct("request_id", "position"), write_id)
 
     def _upsert(self, deliveries: DataFrame, origin: str, order: Column, write_id: str) -> None:
         single = {"origin": F.lit(origin), "deliveries": F.lit(1), "last_arrival_ts": F.col("arrival_ts")}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -12,9 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.plans.scratch import cached
 from spanloom.sources.folder import Folder
+from spanloom.sources.table import Table
 
-# Used for a stream unless the session chooses otherwise. State lives on disk, so it can outgrow the heap.
+# Used for a stream unless the session chooses otherwise. State lives on disk, so it can outgrow the heap, and a
+# cached batch is gone too soon to be worth compressing.
 STREAM_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,6 +26,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_STARTING = threading.Lock()
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -40,34 +47,45 @@ class Run:
         """The same schedule with a position of its own, for one of several streams."""
         return Run(f"{self.checkpoint}/{name}", self.interval)
 
-    def start(
-        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append", cache: bool = True
-    ) -> StreamingQuery:
-        """Call ``handle(batch, write_id)`` for each micro-batch.
+    def start(self, stream: DataFrame, handle: BatchHandler, cache: bool = True) -> StreamingQuery:
+        """Call ``handle(batch, write_id)`` for each micro-batch of new rows.
 
-        A batch that is replayed after a failure gets the same rows and the same write id, which no other
-        stream uses. ``cache`` computes the batch exactly once up front. Turn it off only for a stateless
-        stream whose handler reads the batch once: a state store must see every batch, even a skipped one.
+        A batch that is replayed after a failure gets the same rows and the same write id, which no other stream
+        uses. ``cache`` computes the batch once up front; a stateless stream with one output can do without.
         """
+
+        def handle_cached(batch: DataFrame, write_id: str) -> None:
+            with cached(batch):
+                handle(batch, write_id)
+
+        return self._start(stream, handle_cached if cache else handle, "append")
+
+    def start_updates(self, aggregated: DataFrame, handle: BatchHandler, read_into: Table) -> StreamingQuery:
+        """Like ``start``, for the changed rows of an aggregation, which ``handle`` reads once into ``read_into``."""
+
+        def handle_updates(batch: DataFrame, write_id: str) -> None:
+            # The table skips a batch that it already has, but the state store must still see it.
+            if read_into.find(write_id):
+                batch.write.save(format="noop", mode="append")
+            handle(batch, write_id)
+
+        return self._start(aggregated, handle_updates, "update")
+
+    def _start(self, stream: DataFrame, handle: BatchHandler, output_mode: str) -> StreamingQuery:
         spark = stream.sparkSession
-        writer_id = self.writer_id(spark)
+        writer_id = self._writer_id(spark)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for the stream; the handler's plain batch jobs want it back.
-            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", spark.conf.get("spark.sql.adaptive.enabled"))
-            write_id = f"{writer_id}-{batch_id}"
-            if cache:
-                with cached(batch):
-                    handle(batch, write_id)
-            else:
-                handle(batch, write_id)
+            batch.sparkSession.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+            handle(batch, f"{writer_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
         with _defaults(spark, STREAM_SETTINGS):
             return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
 
-    def writer_id(self, spark: SparkSession) -> str:
+    def _writer_id(self, spark: SparkSession) -> str:
         """A name for the stream that lasts exactly as long as its checkpoint."""
         names = Folder(spark, f"{self.checkpoint}/writer")
         if not names.names():
@@ -78,11 +96,12 @@ class Run:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings just long enough for a starting stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

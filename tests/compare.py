@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spanloom import schemas
+from spanloom.catalog import Query
 from spanloom.sources.dataset import table_path
-from spanloom.sql import with_shared
+from spanloom.sql import sql_path, with_shared
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -26,6 +27,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(with_shared(statement)).to_arrow_table()
 
 
+def count_rows(data_dir: str, source: str) -> int:
+    """The number of rows in a table or subquery."""
+    return run_sql(data_dir, f"SELECT count(*) FROM {source}")[0][0].as_py()
+
+
 def plain_rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with timestamps as epoch microseconds."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -43,6 +49,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_matches_sql(actual: DataFrame, query: Query, data_dir: str) -> None:
+    """The rows are those of the query's plain SQL statement, and there are some."""
+    expected = run_sql(data_dir, sql_path(query).read_text(encoding="utf-8"))
+    assert len(expected) > 0, "the dataset does not exercise the query"
+    assert_same_rows(actual, expected)
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6)

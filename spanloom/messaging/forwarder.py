@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spanloom.functions.context import stable_id
 from spanloom.operators.messages import Step, apply_hooks
 from spanloom.operators.tracing import Tracer
+from spanloom.plans.layout import spread_out
+from spanloom.plans.scratch import cached
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.topics import TopicSink, TopicSource, with_source
 from spanloom.streaming.runner import BatchHandler, Run
@@ -59,6 +61,12 @@ class Forwarder:
         no state and has no watermark, so no message is ever late.
         """
 
+        def consume(batch: DataFrame, write_id: str) -> None:
+            if self.tracing:
+                batch = self.tracing.tracer.on_consume(spread_out(batch), self.group, CLOCK)
+            with cached(batch):
+                forward(batch, write_id)
+
         def forward(consumed: DataFrame, write_id: str) -> None:
             incoming = with_source(apply_hooks(consumed, self.read_hooks))
             if on_consumed:
@@ -74,10 +82,7 @@ class Forwarder:
 
         streams = [self.source.stream(topic).withColumn("_input", F.lit(n)) for n, topic in enumerate(topics)]
         clock = F.current_timestamp() if self.clock is None else self.clock
-        messages = reduce(DataFrame.unionByName, streams).withColumn(CLOCK, clock)
-        if self.tracing:
-            messages = self.tracing.tracer.on_consume(messages, self.group, CLOCK)
-        return run.start(messages, forward)
+        return run.start(reduce(DataFrame.unionByName, streams).withColumn(CLOCK, clock), consume, cache=False)
 
     def _as_new_messages(self, messages: DataFrame) -> DataFrame:
         origin = [F.lit(self.group), "source_topic", "message_id"]

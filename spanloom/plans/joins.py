@@ -20,7 +20,8 @@ SAMPLE_RATE = 0.001
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
-_SALT = "_salt"
+SALT = "_salt"
+
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -49,8 +50,17 @@ class HotKeys:
         """Whether a row's key is hot."""
         return F.xxhash64(*keys).isin(list(self.salts))
 
-    def salt_count(self, keys: Sequence[ColumnOrName]) -> Column:
-        """Over how many tasks a row's key is spread; 1 for an ordinary key."""
+    def spread(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+        """Add ``SALT``, which deals out each hot key's rows. Taken from the data, it is the same on a retry."""
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self._salt_count(keys)))
+
+    def copy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``SALT``, repeating each row of a hot key once for every value that ``spread`` can give."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), self._salt_count(keys) - 1)))
+
+    def _salt_count(self, keys: Sequence[str]) -> Column:
+        if not self.salts:
+            return F.lit(1)
         pairs = (F.lit(number).cast("bigint") for number in chain.from_iterable(self.salts.items()))
         return F.when(self.contains(keys), F.create_map(*pairs)[F.xxhash64(*keys)]).otherwise(1)
 
@@ -66,16 +76,12 @@ def salted_join(
     """An inner, left, semi or anti join on ``keys`` that spreads each hot key of ``many`` over many tasks.
 
     Only the rows of ``one`` that have a hot key are copied. ``spread_by`` names columns that tell the rows of
-    a key apart; a salt taken from the data sends a recomputed row where it went before. Pass ``hot`` when a
-    table cheaper than ``many`` shows the same skew.
+    a key apart. Pass ``hot`` when a table cheaper than ``many`` shows the same skew.
     """
     hot = HotKeys.find(many, keys) if hot is None else hot
     if not hot:
         return many.join(one, list(keys), how)
-    salts = hot.salt_count(keys)
-    spread = many.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return hot.spread(many, keys, spread_by).join(hot.copy(one, keys), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_join(

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Keeps a tiny batch on a large cluster from becoming thousands of tasks and files.
+MAX_FAN_OUT = 8
+
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process, if they come in fewer partitions than that.
+    """Split rows that are costly to process over more tasks, if they would leave half the cores idle.
 
     A micro-batch of one file is the usual case. Large inputs and streams are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, MAX_FAN_OUT * partitions)) if 0 < 2 * partitions <= cores else rows

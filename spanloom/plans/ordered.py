@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spanloom.functions.columns import ColumnOrName
-from spanloom.plans.joins import null_safe_join
+from spanloom.functions.times import floor_div
+from spanloom.plans.joins import HotKeys, null_safe_join
+from spanloom.plans.scratch import materialize
 
 # Up to this rank, Spark trims each group to its best rows before the shuffle.
 MAP_SIDE_RANK_LIMIT = 1_000
 
+ROWS_PER_PIECE = 50_000
+
 _CHUNK, _CARRY = "_chunk", "_carry"
 
 
@@ -64,6 +68,24 @@ class ChunkedOrder:
         return scanned.withColumn(name, combine(F.col(name), F.col(_CARRY))).drop(_CHUNK, _CARRY)
 
 
+def in_overlapping_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int) -> DataFrame:
+    """Add ``piece`` and ``is_copy``, so that a window looking back ``overlap`` rows can run per key and piece.
+
+    An ordinary key is one piece. A hot one is cut by rank, however its rows crowd in the order, and each piece
+    begins with copies of the rows just before it.
+    """
+    whole = rows.withColumns({"piece": F.lit(0), "is_copy": F.lit(False)})
+    hot = HotKeys.find(rows, keys)
+    if not hot:
+        return whole
+    is_hot = hot.contains(keys)
+    ranges = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranked = ChunkedOrder(keys, order, F.col("_range")).sum_before(materialize(ranges), F.lit(1), "_rank")
+    own, furthest = (floor_div(F.col("_rank") + ahead, ROWS_PER_PIECE) for ahead in (0, overlap))
+    pieces = ranked.withColumn("piece", F.explode(F.sequence(own, furthest)))
+    return whole.where(~is_hot).unionByName(pieces.withColumn("is_copy", F.col("piece") != own).drop("_range", "_rank"))
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
 ) -> DataFrame:

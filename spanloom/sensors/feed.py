@@ -14,6 +14,7 @@ from spanloom.functions.entries import append_header
 from spanloom.functions.text import render
 from spanloom.messaging.forwarder import Tracing
 from spanloom.operators.messages import serialize
+from spanloom.plans.layout import spread_out
 from spanloom.sensors.metrics import METRICS, SENSOR_HEADER, Metric
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import TopicSink
@@ -51,7 +52,7 @@ class SensorFeed:
         """Publish a table of ticks. Repeating a call with the same ``write_id`` finishes it and adds nothing."""
         messages = route_readings(ticks)
         if self.tracing:
-            messages = self.tracing.tracer.on_publish(messages)
+            messages = self.tracing.tracer.on_publish(spread_out(messages))
             self.tracing.exporter.export(self.tracing.tracer.producer_spans(messages), write_id)
         if self.log:
             records = ticks.withColumnsRenamed({"tick_id": "record_id", "sensor_name": "msg_key"})

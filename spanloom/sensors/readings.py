@@ -1,7 +1,8 @@
 """Typed readings: checking them, aligning the two metrics and finding spikes.
 
 Looking back is always limited in time, so a sensor's readings are processed in independent time slots, each
-with a copy of the readings just before it. Many devices under one name therefore overload no task.
+with a copy of the readings just before it. A slot that is still crowded, by many devices under one name or by a
+storm of retries, is split further.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from spanloom import schemas
 from spanloom.functions.entries import last_entry
 from spanloom.functions.text import as_text, plain_integer
 from spanloom.functions.times import floor_div, micros
+from spanloom.plans.joins import SALT, HotKeys
+from spanloom.plans.ordered import in_overlapping_pieces
 from spanloom.sensors.metrics import SENSOR_HEADER, Metric
 from spanloom.sources.table import Table
 
@@ -69,15 +72,16 @@ def align_readings(
     This as-of join sorts both kinds of reading together, so it never lists candidate pairs.
     """
     lookback_us = micros(max_age)
-    asked = pressure.withColumns({"slot": _slot(F.unix_micros("ts"), lookback_us), "asks": F.lit(True)})
-    offered = _in_slots_within_reach(temperature, lookback_us).withColumn("asks", F.lit(False))
-    so_far = (
-        Window.partitionBy("sensor_name", "slot")
-        .orderBy("ts", "asks", "record_id")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    latest = F.last(F.when(~F.col("asks"), F.struct("ts", "reading")), ignorenulls=True).over(so_far)
-    aligned = asked.unionByName(offered).withColumn("latest", latest).where("asks")
+    place = ["sensor_name", "slot"]
+    asked = pressure.withColumn("slot", _slot(F.unix_micros("ts"), lookback_us))
+    offer = F.max_by(F.struct("ts", "reading"), "record_id").alias("offer")
+    offered = _in_slots_within_reach(temperature.groupBy("sensor_name", "ts").agg(offer), lookback_us)
+    hot = HotKeys.find(asked, place)
+    timeline = hot.spread(asked, place, ["record_id"]).unionByName(hot.copy(offered, place), allowMissingColumns=True)
+
+    asks = F.col("offer").isNull()
+    so_far = Window.partitionBy(*place, SALT).orderBy("ts", asks).rowsBetween(Window.unboundedPreceding, 0)
+    aligned = timeline.withColumn("latest", F.last("offer", ignorenulls=True).over(so_far)).where(asks)
     age_us = F.unix_micros("ts") - F.unix_micros("latest.ts")
     return aligned.select(
         "record_id",
@@ -100,15 +104,17 @@ def find_spikes(
     if history < 1 or history % 2 == 0:
         raise ValueError("the history must be an odd number of readings, so that its median is one of them")
     lookback_us, at_us = micros(max_age), F.unix_micros("ts")
-    in_order = Window.partitionBy("topic", "sensor_name", "slot").orderBy("ts", "record_id")
-    windowed = _in_slots_within_reach(readings, lookback_us).withColumns(
+    place, order = ["topic", "sensor_name", "slot"], ["ts", "record_id"]
+    pieces = in_overlapping_pieces(_in_slots_within_reach(readings, lookback_us), place, order, history)
+    in_order = Window.partitionBy(*place, "piece").orderBy(*order)
+    windowed = pieces.withColumns(
         {
             "recent": F.array(*(F.lag("reading", back).over(in_order) for back in range(1, history + 1))),
             "oldest_us": F.lag(at_us, history).over(in_order),
         }
     )
-    in_own_slot = F.col("slot") == _slot(at_us, lookback_us)
-    assessed = windowed.where(in_own_slot & (at_us - F.col("oldest_us") <= lookback_us))
+    is_original = ~F.col("is_copy") & (F.col("slot") == _slot(at_us, lookback_us))
+    assessed = windowed.where(is_original & (at_us - F.col("oldest_us") <= lookback_us))
 
     def median(values: Column) -> Column:
         return F.sort_array(values)[history // 2]

@@ -27,7 +27,13 @@ class Folder:
         """The names directly inside, sorted; none if the folder does not exist."""
         if not self._files.exists(self._location):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
+        # Fetched as one text, "{path,path}", because a call into the JVM costs more than listing an entry does.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        if not len(paths):
+            return []
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
 
     def size(self) -> int:
         """The bytes in all files below."""

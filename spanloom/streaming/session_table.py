@@ -6,10 +6,13 @@ only each session's bounds, so a late event simply reopens, extends or joins the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.plans.sessions import merge_sessions
+from spanloom.sources.folder import Folder
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import Snapshot
 from spanloom.sources.time_log import Period
@@ -26,6 +29,10 @@ class SessionTable(KeyedTable):
         self.key = key
         self.gap_us = gap_us
 
+    def stage(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> Folder:
+        """Write in time order, so that reading the recent past skips the row groups of older sessions."""
+        return super().stage(rows.sortWithinPartitions("last_us"), options)
+
     def sessions(self) -> DataFrame:
         """The current sessions, without those that grew into another."""
         return self.read().where(F.col("status") != ABSORBED)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from spanloom.messaging import offsets
 from spanloom.operators import forest
-from spanloom.plans import joins
+from spanloom.plans import joins, ordered
 from spanloom.session import get_session
 from spanloom.store import blocks, search
 from tests import samples
@@ -55,6 +55,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(joins, "SAMPLE_RATE", 1.0)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
+    monkeypatch.setattr(ordered, "ROWS_PER_PIECE", 7)
     monkeypatch.setattr(forest, "PACK_LIMIT", 2)
     monkeypatch.setattr(forest, "MAX_LISTED_TRACES", 1)
     monkeypatch.setattr(offsets, "OFFSET_CHUNK", 8)

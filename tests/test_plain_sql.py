@@ -12,6 +12,7 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_path(query).exists()]
 # The queries that salt, chunk or spread their work once the data is large.
 SIZE_DEPENDENT = [
     "adjust_clock_skew",
+    "align_readings",
     "approx_hot_message_keys",
     "assemble_traces",
     "call_path_profile",
@@ -22,6 +23,7 @@ SIZE_DEPENDENT = [
     "message_delivery_audit",
     "offset_rewinds",
     "partition_health",
+    "reading_spikes",
     "resume_consumer_groups",
     "search_descendant_errors",
     "search_spans_by_attribute",

@@ -42,7 +42,8 @@ def sends_that_led_to_errors(deliveries: DataFrame) -> DataFrame:
     troubled = materialize(deliveries.where(failed()).select("trace_id").distinct())
     candidates = lookup_join(deliveries, troubled, ["trace_id"], "left_semi", ["receipt_id"])
     is_send = (F.col("kind") == "PRODUCER").alias("is_send")
-    above = Forest.of(candidates, "span_name", is_send, failed()).above_marks(lambda span: span["failed"])
+    forest = Forest.of(candidates, "span_name", is_send, failed(), quadratic=True)
+    above = forest.above_marks(lambda span: span["failed"])
     found = named(
         failed_descendants=F.col("marks"), nearest_hops=F.col("nearest.hops"), nearest_span_id=F.col("nearest.span_id")
     )

@@ -71,12 +71,12 @@ def critical_paths(deliveries: DataFrame) -> DataFrame:
 def call_paths(deliveries: DataFrame) -> DataFrame:
     """All traces summed into one call tree: a row per path of ``service:operation`` labels from a root."""
     label = F.concat(service(), F.lit(":"), "span_name").alias("label")
-    forest = Forest.of(deliveries, label, failed(), "duration_us").with_path("path", lambda span: span["label"])
+    forest = Forest.of(deliveries, label, failed(), "duration_us", quadratic=True)
     totals = named(
         span_count=F.count("*"),
         trace_count=F.count_distinct("trace_id"),
         error_spans=F.count_if("failed"),
         total_us=F.sum(F.greatest("duration_us", F.lit(0))),
     )
-    rooted = forest.rows().where(F.col("path").isNotNull())
+    rooted = forest.with_path("path", lambda span: span["label"]).rows().where(F.col("path").isNotNull())
     return rooted.groupBy(*named(call_path=F.col("path.labels"), depth=F.col("path.depth"))).agg(*totals)

@@ -23,7 +23,7 @@ _TOP = ""
 def shape_groups(deliveries: DataFrame) -> DataFrame:
     """One row per shape, with its lowest trace as an example. Traces with a parent cycle have no shape."""
     label = F.to_json(F.array("service_name", "span_name")).alias("label")
-    forest = Forest.of(deliveries, label, by_span_count=True).with_depth()
+    forest = Forest.of(deliveries, label, quadratic=True, by_span_count=True).with_depth()
     shapes = _packed_shapes(forest.packed)
     if forest.spread is not None:
         shapes = shapes.unionByName(_spread_shapes(forest.spread))

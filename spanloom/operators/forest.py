@@ -1,8 +1,8 @@
 """Computing along the parent links of every trace, whatever its size or depth.
 
 Nearly all traces are small. Each of those is packed into one array and walked in place, for a single shuffle.
-A trace beyond ``PACK_LIMIT`` stays spread over the cluster and is walked by joins. Both ways use pointer
-jumping with the caller's own expressions, so they give the same results.
+A trace beyond a limit stays spread over the cluster and is walked by joins. Both ways evaluate the caller's own
+expressions, so they give the same results.
 
 A root is a span whose parent is null or not in its trace. A span in or below a parent cycle has no root.
 """
@@ -23,7 +23,10 @@ from spanloom.plans.jumping import Climb, Combine, climb, climb_in_array
 from spanloom.plans.scratch import materialize
 from spanloom.plans.subtrees import tally_marks
 
-PACK_LIMIT = 512
+# A packed trace takes a few megabytes at most. Work that grows with size times depth needs the lower limit.
+PACK_LIMIT = 20_000
+QUADRATIC_PACK_LIMIT = 512
+
 MAX_LISTED_TRACES = 1_000
 
 OfSpan = Callable[[Column], Column]
@@ -44,9 +47,12 @@ class Forest:
     ascent: Climb | None = None
 
     @classmethod
-    def of(cls, deliveries: DataFrame, *columns: ColumnOrName, by_span_count: bool = False) -> Forest:
+    def of(
+        cls, deliveries: DataFrame, *columns: ColumnOrName, quadratic: bool = False, by_span_count: bool = False
+    ) -> Forest:
         """The forest of first deliveries, with their ids and the given columns.
 
+        Say ``quadratic`` for work that may touch every ancestor of every span, such as spelling out paths.
         Traces are sized by deliveries, which is cheap. ``by_span_count`` sizes them by distinct spans, for
         callers that need traces with equally many spans to be treated alike.
         """
@@ -54,7 +60,7 @@ class Forest:
         content = rows.columns[3:]
         if by_span_count:
             rows = materialize(first_deliveries(rows))
-        small, large = _split_by_size(rows)
+        small, large = _split_by_size(rows, QUADRATIC_PACK_LIMIT if quadratic else PACK_LIMIT)
         forest = cls(["span_id", *content], _pack(small, content))
         if large is None:
             return forest
@@ -174,8 +180,8 @@ def _lineage(index: Column) -> Column:
     return F.aggregate("parents", F.array(index), extend)
 
 
-def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    oversized = rows.groupBy("trace_id").count().where(F.col("count") > PACK_LIMIT).select("trace_id")
+def _split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    oversized = rows.groupBy("trace_id").count().where(F.col("count") > limit).select("trace_id")
     listed = [row.trace_id for row in oversized.take(MAX_LISTED_TRACES + 1)]
     if not listed:
         return rows, None
@@ -190,14 +196,26 @@ def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def _pack(deliveries: DataFrame, content: Sequence[str]) -> DataFrame:
-    copies = F.col("copies")
-    in_order = F.sort_array(F.collect_list(F.struct("span_id", "receipt_id", *content)))
-    firsts = F.filter(copies, lambda copy, index: ~F.get(copies, index - 1)["span_id"].eqNullSafe(copy["span_id"]))
-    traces = deliveries.groupBy("trace_id").agg(in_order.alias("copies"))
-    traces = traces.select("trace_id", F.transform(firsts, lambda copy: copy.dropFields("receipt_id")).alias("spans"))
+    """One row per trace. Sorting by span and receipt puts each span's first delivery before its copies."""
+
+    def is_first(copy: Column, index: Column) -> Column:
+        return ~F.get("copies", index - 1)["span_id"].eqNullSafe(copy["span_id"])
+
+    copies = F.sort_array(F.collect_list(F.struct("span_id", "receipt_id", *content)))
+    spans = F.transform(F.filter("copies", is_first), lambda copy: copy.dropFields("receipt_id"))
+    traces = deliveries.groupBy("trace_id").agg(copies.alias("copies")).select("trace_id", spans.alias("spans"))
+    return traces.withColumn("parents", F.transform("spans", lambda span: _index_of(span["parent_span_id"])))
+
+
+def _index_of(span_id: Column) -> Column:
+    """Binary search in the sorted ``spans``, by strides that halve; null if the id is not there."""
+
+    def id_at(index: Column) -> Column:
+        return F.get("spans", index)["span_id"]
 
-    def parent_index(span: Column) -> Column:
-        return F.nullif(F.array_position("ids", span["parent_span_id"]), F.lit(0)).cast("int") - 1
+    def advance(passed: Column, power: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), power)
+        return F.when(id_at(passed + stride - 1) < span_id, passed + stride).otherwise(passed)
 
-    identified = traces.withColumn("ids", F.col("spans.span_id"))
-    return identified.withColumn("parents", F.transform("spans", parent_index)).drop("ids")
+    powers = F.sequence(F.log2(F.array_size("spans")).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance, lambda index: F.when(id_at(index) == span_id, index))

@@ -46,8 +46,8 @@ class ReadingFlow:
 
     def traced_readings(self) -> DataFrame:
         """Each output message with the size of the stored trace that it names and the path to its own span."""
-        forest = Forest.of(self.ingest.spans.read(), "span_name").with_path("path", lambda span: span["span_name"])
-        spans = forest.with_span_count().rows()
+        forest = Forest.of(self.ingest.spans.read(), "span_name", quadratic=True)
+        spans = forest.with_path("path", lambda span: span["span_name"]).with_span_count().rows()
         messages = self.topics.read(schemas.OUTPUT_TOPIC).withColumn("sender", sender_context())
         readings = messages.select(
             *named(tick_id=F.col("record_id")), "source_topic", as_text("msg_value").alias("msg_value"), "sender.*"

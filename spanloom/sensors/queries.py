@@ -65,24 +65,25 @@ def serialize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged line of every sensor message, beside the message's topic and id."""
-    return merge.merge_readings(*_topics(spark, data_dir), clock="ts").select("topic", "record_id", "msg_value")
+    """The tagged line of every pressure message, beside the message's id."""
+    messages = TopicArchive(spark, data_dir).read(PRESSURE.topic)
+    return merge.tag_readings(messages, PRESSURE, clock="ts").select("record_id", "msg_value")
 
 
 def tag_readings_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged key/value record of every sensor message, beside the message's id."""
-    records = merge.merge_records(*_topics(spark, data_dir), clock="ts")
-    return records.select("record_id", "record_key", "msg_value")
+    """The tagged key/value record of every temperature message, beside the message's id."""
+    messages = TopicArchive(spark, data_dir).read(TEMPERATURE.topic)
+    return merge.tag_records(messages, TEMPERATURE, clock="ts").select("record_id", "record_key", "msg_value")
 
 
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed and merge in one pass without a shuffle: every tick routed, tagged and merged into lines."""
-    return merge.merge_readings(*_routed(spark, data_dir), clock="ts").select("msg_value")
+    """The merge as a batch: the tagged lines of both sensor topics."""
+    return merge.merge_readings(*_topics(spark, data_dir), clock="ts").select("msg_value")
 
 
 def merge_readings_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick routed, tagged and merged into key/value records."""
-    return merge.merge_records(*_routed(spark, data_dir), clock="ts").select("record_key", "msg_value")
+    """The record merge as a batch: the key/value records of both sensor topics."""
+    return merge.merge_records(*_topics(spark, data_dir), clock="ts").select("record_key", "msg_value")
 
 
 def write_sensor_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,11 +229,6 @@ def _reading_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [readings.named_readings(source.stream(metric.topic)) for metric in METRICS]
 
 
-def _routed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    ticks = read_table(spark, data_dir, "sensor_ticks")
-    return [feed.route_readings(ticks, [metric]) for metric in METRICS]
-
-
 def _tick_messages(messages: DataFrame, *more: str) -> DataFrame:
     records = decode_records(messages).withColumnRenamed("record_id", "tick_id")
     return records.select("tick_id", "topic", "msg_key", "msg_value", "ts", *more)

@@ -1 +1 @@
-SELECT concat_ws('|', upper(metric), reading, epoch_us(ts) // 1000) AS msg_value FROM tick_readings
+SELECT line AS msg_value FROM tagged_messages

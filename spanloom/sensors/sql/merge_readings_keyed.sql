@@ -1,2 +1 @@
-SELECT metric || '-key' AS record_key, concat_ws('|', upper(metric), reading, epoch_us(ts) // 1000) AS msg_value
-FROM tick_readings
+SELECT record_key, line AS msg_value FROM tagged_messages

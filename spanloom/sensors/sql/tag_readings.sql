@@ -1 +1 @@
-SELECT topic, record_id, line AS msg_value FROM tagged_messages
+SELECT record_id, line AS msg_value FROM tagged_messages WHERE topic = 'pressure-topic'

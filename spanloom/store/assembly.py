@@ -21,6 +21,7 @@ from spanloom.operators.deliveries import first_deliveries, trace_extent
 from spanloom.plans.joins import salted_join
 from spanloom.plans.layout import spread_out
 from spanloom.plans.sessions import as_intervals, slots_with_pauses
+from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import COMMIT, Snapshot, Table
 from spanloom.sources.time_log import Period, TimeLog, period_of
 from spanloom.streaming.runner import BatchHandler, Run
@@ -30,7 +31,7 @@ from spanloom.streaming.session_table import CLOSED, SessionTable
 IDLE_PERIOD = timedelta(seconds=10)
 
 FRAGMENT_KEY = ("trace_id", "first_us", "last_us", "events")
-_FRAGMENT_BOUNDS = "first_us bigint, last_us bigint, events bigint"
+_VERSION = "first_us bigint, last_us bigint, events bigint, write_id string"
 
 MERGED_TRACE = """
     trace_id string, fragments bigint, span_count bigint, repeats_removed bigint,
@@ -64,6 +65,10 @@ class TraceAssembler:
         if not waiting.isEmpty():
             self._apply(waiting.withColumn("status", F.lit(CLOSED)), f"flush-{len(self.fragments.history())}")
 
+    def closed_fragments(self) -> DataFrame:
+        """The bounds of the fragments that have been emitted and not reopened since."""
+        return self.fragments.sessions().where(F.col("status") == CLOSED)
+
     def _apply(self, changes: DataFrame, write_id: str) -> None:
         """The bounds are committed last, so a replay after a stop works out the very same fragments."""
         staged = self.fragments.stage(changes)
@@ -84,13 +89,13 @@ class TraceAssembler:
 
 
 class TraceFragments:
-    """Closed fragments, each written with its spans and a summary."""
+    """Closed fragments, each written with its spans and a summary. Readers see only a fragment's last version."""
 
     def __init__(self, spark: SparkSession, path: str, idle: timedelta = IDLE_PERIOD):
         self.assembler = TraceAssembler(spark, path, self._write, idle)
-        self._spans = Table(spark, f"{path}/fragment_spans", f"{schemas.SPAN}, {_FRAGMENT_BOUNDS}")
-        summary = f"trace_id string, {_FRAGMENT_BOUNDS}, span_count bigint, start_us bigint, end_us bigint"
-        self._summaries = Table(spark, f"{path}/fragment_summaries", summary)
+        self._spans = Table(spark, f"{path}/fragment_spans", f"{schemas.SPAN}, {_VERSION}")
+        summary = f"trace_id string, {_VERSION}, span_count bigint, start_us bigint, end_us bigint"
+        self._summaries = KeyedTable(spark, f"{path}/fragment_summaries", summary, FRAGMENT_KEY)
 
     def follow(self, deliveries: DataFrame, run: Run, close_all: bool = False) -> StreamingQuery:
         """Assemble a stream. ``close_all`` keeps no fragment waiting, which suits a backlog read in one batch."""
@@ -98,27 +103,27 @@ class TraceFragments:
 
     def summaries(self) -> DataFrame:
         """One row per closed fragment."""
-        return self._summaries.read().join(self._closed(), list(FRAGMENT_KEY), "left_semi").select(
-            "trace_id",
-            *named(first_arrival_ts=F.timestamp_micros("first_us"), last_arrival_ts=F.timestamp_micros("last_us")),
-            F.col("events").alias("deliveries"),
-            "span_count",
-            "start_us",
-            "end_us",
+        arrival = named(
+            first_arrival_ts=F.timestamp_micros("first_us"),
+            last_arrival_ts=F.timestamp_micros("last_us"),
+            deliveries=F.col("events"),
         )
+        return self._current().select("trace_id", *arrival, "span_count", "start_us", "end_us")
 
     def spans(self) -> DataFrame:
         """The deliveries of the closed fragments, each with its fragment's ``first_arrival_ts``."""
-        current = salted_join(self._spans.read(), self._closed(), FRAGMENT_KEY, "left_semi", ["receipt_id"])
-        return current.withColumn("first_arrival_ts", F.timestamp_micros("first_us")).drop(*FRAGMENT_KEY[1:])
+        version = [*FRAGMENT_KEY, "write_id"]
+        current = salted_join(self._spans.read(), self._current(), version, "left_semi", ["receipt_id"])
+        return current.withColumn("first_arrival_ts", F.timestamp_micros("first_us")).drop(*version[1:])
 
-    def _closed(self) -> DataFrame:
-        return self.assembler.fragments.sessions().where(F.col("status") == CLOSED)
+    def _current(self) -> DataFrame:
+        return self._summaries.read().join(self.assembler.closed_fragments(), list(FRAGMENT_KEY), "left_semi")
 
     def _write(self, deliveries: DataFrame, write_id: str) -> None:
-        written = self._spans.read(Snapshot([self._spans.append(deliveries, write_id)]))
+        commit = self._spans.append(deliveries.withColumn("write_id", F.lit(write_id)), write_id)
+        fragments = self._spans.read(Snapshot([commit])).groupBy(*FRAGMENT_KEY, "write_id")
         extent = named(span_count=F.count_distinct("span_id"), start_us=F.min("start_us"), end_us=F.max(end_us()))
-        self._summaries.append(written.groupBy(*FRAGMENT_KEY).agg(*extent), write_id)
+        self._summaries.upsert(fragments.agg(*extent), write_id)
 
 
 class MergedTraces:

@@ -18,7 +18,6 @@ from spanloom.sources.table import Snapshot
 from spanloom.store.assembly import IDLE_PERIOD, TraceAssembler
 from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SpanBlocks
 from spanloom.streaming.runner import Run
-from spanloom.streaming.session_table import CLOSED
 
 _OVER_COPIES = ("least_start_us", "greatest_end_us")
 
@@ -57,10 +56,8 @@ class TraceStore:
 
     def traces(self) -> DataFrame:
         """One row per stored trace: how it arrived, its number of spans, and its extent over all deliveries."""
-        closed = self.assembler.fragments.sessions().where(F.col("status") == CLOSED)
-        arrived = closed.groupBy("trace_id").agg(
-            *named(fragments=F.count("*"), deliveries=F.sum("events"), last_us=F.max("last_us"))
-        )
+        arrival = named(fragments=F.count("*"), deliveries=F.sum("events"), last_us=F.max("last_us"))
+        arrived = self.assembler.closed_fragments().groupBy("trace_id").agg(*arrival)
         extent = named(span_count=F.count("*"), start_us=F.min("least_start_us"), end_us=F.max("greatest_end_us"))
         traces = arrived.join(self._spans.read().groupBy("trace_id").agg(*extent), "trace_id")
         return traces.withColumn("last_arrival_ts", F.timestamp_micros("last_us")).drop("last_us")

@@ -57,6 +57,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     monkeypatch.setattr(ordered, "ROWS_PER_PIECE", 7)
     monkeypatch.setattr(forest, "PACK_LIMIT", 2)
+    monkeypatch.setattr(forest, "QUADRATIC_PACK_LIMIT", 2)
     monkeypatch.setattr(forest, "MAX_LISTED_TRACES", 1)
     monkeypatch.setattr(offsets, "OFFSET_CHUNK", 8)
     monkeypatch.setattr(search, "MAP_SIDE_RANK_LIMIT", 0)

@@ -29,6 +29,7 @@ SIZE_DEPENDENT = [
     "search_spans_by_attribute",
     "search_traces",
     "service_blast_radius",
+    "service_graph",
     "span_self_time",
     "stitch_broken_traces",
     "tail_sample_traces",

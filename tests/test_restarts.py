@@ -10,16 +10,21 @@ from functools import partialmethod
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spanloom import schemas
 from spanloom.catalog import Query, all_queries
 from spanloom.collector.ingest import Quarantine
 from spanloom.sensors.flow import ReadingFlow
+from spanloom.sources.dataset import stream_files, table_path
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.table import Table
 from spanloom.sources.text_log import TextLog
 from spanloom.store.assembly import TraceFragments
+from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
+from spanloom.streaming.runner import Run
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, count_rows, run_sql
 
@@ -93,6 +98,22 @@ def test_result_is_unchanged(run_in_pieces, tmp_path, name):
     assert_matches_sql(run_in_pieces(QUERIES[name]), QUERIES[name], tmp_path)
 
 
+def test_one_run_of_many_small_batches_gives_the_same_result(spark, tmp_path):
+    spans = samples.awkward_tables()["spans"]
+    for first in range(3):
+        samples.write_dataset(tmp_path, {"spans": spans[first::3]})
+    deliveries = stream_files(spark, table_path(tmp_path, "spans"), schemas.SPAN, files_per_batch=1)
+    index, fragments = TraceIndex(spark, tmp_path / "index"), TraceFragments(spark, tmp_path / "fragments")
+    for stream in [index.follow(deliveries, Run(tmp_path / "1")), fragments.follow(deliveries, Run(tmp_path / "2"))]:
+        stream.awaitTermination()
+    fragments.assembler.flush()
+
+    assert len(index.history()) == 3
+    entries = index.read().withColumn("services", F.concat_ws(",", "services"))
+    assert_matches_sql(entries, QUERIES["stream_trace_index"], tmp_path)
+    assert_matches_sql(fragments.summaries(), QUERIES["assemble_traces"], tmp_path)
+
+
 def test_merge_exports_each_span_once(spark, run_in_pieces, tmp_path):
     query = QUERIES["sensor_merge_job"]
     assert_matches_sql(run_in_pieces(query), query, tmp_path)

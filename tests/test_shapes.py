@@ -52,12 +52,12 @@ def test_shapes_of_a_dataset(spark, dataset):
 
 
 def test_repeated_deliveries_do_not_split_a_shape_at_the_size_limit(spark, monkeypatch):
-    monkeypatch.setattr(forest, "PACK_LIMIT", 12)
+    monkeypatch.setattr(forest, "QUADRATIC_PACK_LIMIT", 12)
     deliveries = look_alikes(spark)
     assert sorted(shape_groups(deliveries).collect()) == brute_force(deliveries)
 
 
 def test_large_traces_with_the_same_outline_are_told_apart(spark, monkeypatch):
-    monkeypatch.setattr(forest, "PACK_LIMIT", 2)
+    monkeypatch.setattr(forest, "QUADRATIC_PACK_LIMIT", 2)
     deliveries = look_alikes(spark)
     assert sorted(shape_groups(deliveries).collect()) == brute_force(deliveries)

@@ -35,6 +35,21 @@ def service_edges(deliveries: DataFrame) -> DataFrame:
     return calls.groupBy(*edge).agg(*measures)
 
 
+def topic_edges(deliveries: DataFrame) -> DataFrame:
+    """The lineage of topics: which service turns messages of one topic into messages of another, and how fast."""
+    topic = attribute(DESTINATION).alias("topic")
+    links = parent_links(deliveries, service(), "kind", topic, "start_us", "duration_us", failed())
+    forwards = links.where((F.col("kind") == "PRODUCER") & (F.col("parent.kind") == "CONSUMER"))
+    hop = named(from_topic=F.col("parent.topic"), to_topic=F.col("topic"), hop_us=end_us() - F.col("parent.start_us"))
+    return exact_percentiles(
+        forwards.select("service_name", "failed", *hop).dropna(),
+        ["from_topic", "service_name", "to_topic"],
+        "hop_us",
+        percents={"p50_hop_us": 50, "p99_hop_us": 99},
+        sums={"sends": F.lit(1), "failed_sends": F.col("failed").cast("int")},
+    )
+
+
 def downstream_services(deliveries: DataFrame) -> DataFrame:
     """For each day and service, every service that it reaches over that day's calls, and in how few ``hops``.
 

@@ -54,6 +54,11 @@ def service_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.service_edges(read_table(spark, data_dir, "spans"))
 
 
+def topic_flow_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics feed which, through what service, with the traffic and time of each hop."""
+    return dependencies.topic_edges(read_table(spark, data_dir, "spans"))
+
+
 def service_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, every service downstream of each other service."""
     return dependencies.downstream_services(read_table(spark, data_dir, "spans"))

@@ -13,6 +13,7 @@ from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.operators.otlp_decode import VALID, flatten_requests, span_columns
 from spanloom.operators.otlp_encode import as_json
+from spanloom.plans.layout import spread_out
 from spanloom.plans.scratch import cached
 from spanloom.sources.table import Table
 from spanloom.streaming.runner import Run
@@ -33,7 +34,7 @@ class Quarantine(Table):
         """Keep what is bad in the requests, and yield ``columns`` of their valid spans, all from one parse."""
         is_bad = F.col("outcome") != VALID
         content = F.when(is_bad, F.coalesce(as_json("span"), "payload"))
-        rows = flatten_requests(requests).select(*self.columns[:-1], *named(content=content, **columns))
+        rows = flatten_requests(spread_out(requests)).select(*self.columns[:-1], *named(content=content, **columns))
         with cached(rows):
             self.append(rows.where(is_bad), write_id)
             yield rows.where(~is_bad).select("request_id", *columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanloom import schemas
 from spanloom.operators.otlp_decode import is_valid_span, parse_outlines
+from spanloom.plans.layout import spread_out
 from spanloom.sources.table import Table
 
 QUARANTINED_VERDICTS = ("malformed", "rejected", "partial")
@@ -44,7 +45,7 @@ class RequestVerdicts(Table):
         """Check the requests and record the outcome."""
         is_bad = F.col("verdict").isin(*QUARANTINED_VERDICTS)
         kept = {"quarantined": is_bad, "payload": F.when(is_bad, F.col("payload"))}
-        self.append(with_verdict(requests).withColumns(kept), write_id)
+        self.append(with_verdict(spread_out(requests)).withColumns(kept), write_id)
 
     def quarantine(self) -> DataFrame:
         """The requests that lost at least one span, ready to be sent again once their exporter is mended."""

@@ -18,6 +18,11 @@ def as_bytes(value: ColumnOrName) -> Column:
     return column(value).cast("string").cast("binary")
 
 
+def upper_case(text: ColumnOrName) -> Column:
+    """Full Unicode upper case, so ß becomes SS. Plain ``upper`` would follow the locale of the executor's JVM."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def render(template: str, *values: ColumnOrName) -> Column:
     """Fill each ``{}`` of the template with one value, verbatim; a null is written as ``null``."""
     head, *tails = template.split("{}")

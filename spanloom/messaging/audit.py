@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from spanloom import schemas
 from spanloom.functions import spans
-from spanloom.functions.columns import named
+from spanloom.functions.columns import ColumnOrName, named
 from spanloom.functions.context import TRACEPARENT, sender_context
 from spanloom.functions.entries import last_entry
 from spanloom.functions.times import utc_date
 from spanloom.operators.deliveries import first_deliveries
 from spanloom.plans.joins import lookup_join
 
+_PLACE = ("topic", "partition_no", "log_offset", "record_id")
+_NAMED_PLACE = ("topic", "partition_text", "offset_text")
+
 
 def context_coverage(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per topic and day: messages whose context is missing, invalid or valid, and leads to a stored span.
@@ -41,26 +44,40 @@ def context_coverage(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def audit_deliveries(messages: DataFrame, subscriptions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The messages that a traced group owes and whose consumer spans show it never or repeatedly processed."""
-    named_message = named(
-        group_name=spans.attribute(spans.CONSUMER_GROUP),
-        topic=spans.attribute(spans.DESTINATION),
-        partition_text=spans.attribute(spans.PARTITION),
-        offset_text=spans.attribute(spans.OFFSET),
-    )
-    processed = F.when(F.col("kind") == "CONSUMER", F.struct(*named_message)).alias("processed")
-    processings = first_deliveries(deliveries, processed).select("processed.*").dropna()
-    counted = processings.groupBy(*processings.columns).count()
-
-    log = messages.select("topic", "partition_no", "log_offset", "record_id", "ts")
-    offered = lookup_join(log, subscriptions.where("traced"), ["topic"], "inner", ["record_id"])
+    counted = _processings(deliveries).groupBy("group_name", *_NAMED_PLACE).count()
+    offered = lookup_join(messages.select(*_PLACE, "ts"), subscriptions.where("traced"), ["topic"], "inner", _PLACE)
     owed = offered.where(F.col("start_policy").eqNullSafe("earliest") | (F.col("ts") >= F.col("joined_ts")))
-    owed = owed.withColumns(
-        {"partition_text": F.col("partition_no").cast("string"), "offset_text": F.col("log_offset").cast("string")}
-    )
+    audited = _as_spans_name_them(owed).join(counted, ["group_name", *_NAMED_PLACE], "left")
     times = F.zeroifnull("count")
     verdict = F.when(times == 0, "unseen").otherwise("repeated")
-    return (
-        owed.join(counted, processings.columns, "left")
-        .where(times != 1)
-        .select("group_name", *log.columns[:4], *named(times_processed=times, verdict=verdict))
+    return audited.where(times != 1).select("group_name", *_PLACE, *named(times_processed=times, verdict=verdict))
+
+
+def dead_letters(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The messages whose every consumer span of some group failed, with their bytes, ready to be sent again."""
+    last_error = F.max_by("status_message", F.struct("start_us", *schemas.SPAN_KEY))
+    outcomes = (
+        _processings(deliveries, spans.failed(), "status_message", "start_us")
+        .groupBy("group_name", *_NAMED_PLACE)
+        .agg(*named(attempts=F.count("*"), always_failed=F.bool_and("failed"), last_error=last_error))
     )
+    dead = _as_spans_name_them(messages).join(outcomes.where("always_failed"), list(_NAMED_PLACE))
+    return dead.select("group_name", *_PLACE, "attempts", "last_error", "msg_key", "msg_value")
+
+
+def _processings(deliveries: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The CONSUMER spans that name a group and a message."""
+    naming = {
+        "group_name": spans.CONSUMER_GROUP,
+        "topic": spans.DESTINATION,
+        "partition_text": spans.PARTITION,
+        "offset_text": spans.OFFSET,
+    }
+    details = F.struct(*(spans.attribute(key).alias(name) for name, key in naming.items()), *columns)
+    consumers = first_deliveries(deliveries, F.when(F.col("kind") == "CONSUMER", details).alias("details"))
+    return consumers.select(*schemas.SPAN_KEY, "details.*").dropna(subset=list(naming))
+
+
+def _as_spans_name_them(messages: DataFrame) -> DataFrame:
+    as_text = {"partition_text": F.col("partition_no"), "offset_text": F.col("log_offset")}
+    return messages.withColumns({name: number.cast("string") for name, number in as_text.items()})

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spanloom.functions.columns import named
 from spanloom.messaging.offsets import GROUP_PARTITION, PARTITION, current_commits
 from spanloom.plans.joins import lookup_join
+from spanloom.plans.scratch import materialize
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import Table, fingerprint
 from spanloom.sources.topics import TopicSource
@@ -48,11 +49,13 @@ class ConsumerGroups:
         policy says: everything for ``earliest``, otherwise the first message sent since the group joined.
         """
         stream_name = fingerprint(subscriptions, "group_name", "topic", F.lit(sorted(topics)))
+        from_commit = _start(F.col("next_offset"), F.lit("commit")).alias("committed")
+        committed = materialize(current_commits(commits).select(*GROUP_PARTITION, from_commit))
 
         def deliver(batch: DataFrame, write_id: str) -> None:
             if self.positions.find(write_id):
                 return
-            staged = self.positions.stage(self._advance(batch, subscriptions, commits, stream_name))
+            staged = self.positions.stage(self._advance(batch, subscriptions, committed, stream_name))
             starts = self.positions.read_staged(staged)
             offered = lookup_join(batch, starts, PARTITION, "inner", ["log_offset"])
             self.deliveries.append(offered.where(F.col("log_offset") >= F.col("start_offset")), write_id)
@@ -63,7 +66,7 @@ class ConsumerGroups:
         return run.part(stream_name).start(messages.select(*PARTITION, "log_offset", "record_id", "ts"), deliver)
 
     def _advance(
-        self, batch: DataFrame, subscriptions: DataFrame, commits: DataFrame, stream_name: str
+        self, batch: DataFrame, subscriptions: DataFrame, committed: DataFrame, stream_name: str
     ) -> DataFrame:
         """The positions after this batch, for every subscribed partition in it that has a starting point."""
         from_earliest = F.col("start_policy").eqNullSafe("earliest")
@@ -74,9 +77,6 @@ class ConsumerGroups:
             .groupBy(*GROUP_PARTITION)
             .agg(*named(by_policy=F.min(F.when(by_policy, policy_start)), end_offset=F.max("log_offset") + 1))
         )
-        committed = current_commits(commits).select(
-            *GROUP_PARTITION, _start(F.col("next_offset"), F.lit("commit")).alias("committed")
-        )
         # Within one stream the checkpoint prevents repeats, and files need not arrive in offset order.
         same_stream = F.col("stream_name") == stream_name
         resume_at = F.when(same_stream, F.col("start_offset")).otherwise(F.col("next_offset"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.columns import named
 from spanloom.functions.times import SECOND, floor_to
+from spanloom.plans.joins import lookup_join
 from spanloom.plans.ordered import ChunkedOrder
 from spanloom.plans.scratch import materialize
 
@@ -28,6 +29,16 @@ def current_commits(commits: DataFrame) -> DataFrame:
     return latest.select(*GROUP_PARTITION, "latest.*")
 
 
+def current_backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group and partition with a commit: the stored messages beyond it, which offset gaps do not inflate."""
+    positions = materialize(current_commits(commits))
+    log = messages.select(*PARTITION, "log_offset", "ts", F.zeroifnull(F.octet_length("msg_value")).alias("size"))
+    unread = lookup_join(log, positions, PARTITION, "inner", ["log_offset"]).where("log_offset >= next_offset")
+    totals = named(unread_messages=F.count("*"), unread_bytes=F.sum("size"), oldest_unread_ts=F.min("ts"))
+    backlog = positions.join(unread.groupBy(*GROUP_PARTITION).agg(*totals), list(GROUP_PARTITION), "left")
+    return backlog.fillna(0, ["unread_messages", "unread_bytes"])
+
+
 def lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each distinct commit with the log's ``end_offset`` at that time, the ``offset_lag`` and ``is_current``.
 

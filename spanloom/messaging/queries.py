@@ -13,14 +13,14 @@ from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.context import TRACEPARENT, sender_context, traceparent_of
 from spanloom.functions.entries import append_header, entry_count, last_entry, remove_header
-from spanloom.functions.text import as_text, render
+from spanloom.functions.text import as_text, render, upper_case
 from spanloom.messaging import audit, cleaning, hot_keys, offsets, relay
 from spanloom.messaging.forwarder import Forwarder, Tracing
 from spanloom.messaging.groups import ConsumerGroups
 from spanloom.operators.messages import Step, decode_records, decode_values, serialize, with_interceptors
 from spanloom.operators.tracing import Tracer
 from spanloom.plans.scratch import scratch_path
-from spanloom.sources.dataset import read_table
+from spanloom.sources.dataset import BACKLOG_FILES_PER_BATCH, read_table
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics, TopicArchive, read_topics
@@ -105,7 +105,7 @@ def intercept_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper-case the input between hooks that meter its size and strip its trace context."""
 
     def job(messages: DataFrame) -> DataFrame:
-        value = F.upper(as_text("msg_value"))
+        value = upper_case(as_text("msg_value"))
         return serialize(messages, schemas.OUTPUT_TOPIC, value, key="msg_key", headers="headers")
 
     def set_headers(headers: Column) -> Step:
@@ -157,6 +157,16 @@ def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_deliveries(_messages(spark, data_dir), subscriptions, read_table(spark, data_dir, "spans"))
 
 
+def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a group failed on at every attempt, with their content and the last error."""
+    return decode_records(audit.dead_letters(_messages(spark, data_dir), read_table(spark, data_dir, "spans")))
+
+
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group has yet to read beyond its latest commit, and since when the oldest of it has waited."""
+    return offsets.current_backlog(_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
+
+
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind the log's end each group was at each of its commits."""
     return offsets.lag_history(_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
@@ -191,7 +201,7 @@ def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the topics without the repeats that producer retries left; returns the cleaned topics."""
     folder = scratch_path(spark, "drop-retries")
-    source, cleaned = TopicArchive(spark, data_dir), FileTopics(spark, f"{folder}/topics")
+    source, cleaned = TopicArchive(spark, data_dir, BACKLOG_FILES_PER_BATCH), FileTopics(spark, f"{folder}/topics")
     run = Run(f"{folder}/checkpoint")
     cleaning.start_dropping_retries(source, schemas.SOURCE_TOPICS, cleaned, run).awaitTermination()
     wire = named(key_hex=F.hex("msg_key"), value_hex=F.hex("msg_value"))
@@ -201,7 +211,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def replaying_forwarder(spark: SparkSession, data_dir: str, folder: str, service: str, group: str) -> Forwarder:
     """A traced forwarder from a dataset's topics into ``folder``, whose clock is each message's own time."""
     return Forwarder(
-        TopicArchive(spark, data_dir),
+        TopicArchive(spark, data_dir, BACKLOG_FILES_PER_BATCH),
         FileTopics(spark, f"{folder}/topics"),
         group,
         Tracing(Tracer(service), OtlpFiles(spark, f"{folder}/spans")),

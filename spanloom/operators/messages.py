@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spanloom import schemas
 from spanloom.functions.columns import ColumnOrName, column
-from spanloom.functions.text import as_bytes, as_text
+from spanloom.functions.text import as_bytes, as_text, upper_case
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -52,8 +52,8 @@ def serialize(
 
 
 def uppercase(records: DataFrame) -> DataFrame:
-    """Decoded key and value in full Unicode upper case, so ß becomes SS; nulls stay null."""
-    return records.withColumns({"msg_key": F.upper("msg_key"), "msg_value": F.upper("msg_value")})
+    """Decoded key and value in upper case; nulls stay null."""
+    return records.withColumns({"msg_key": upper_case("msg_key"), "msg_value": upper_case("msg_value")})
 
 
 def co_flat_map(first: DataFrame, second: DataFrame, on_first: Step, on_second: Step) -> DataFrame:

@@ -18,7 +18,6 @@ from spanloom.functions.entries import last_entry
 from spanloom.functions.text import matches_wholly
 from spanloom.functions.times import floor_div
 from spanloom.operators import otlp_schema
-from spanloom.plans.layout import spread_out
 
 VALID, INVALID, MALFORMED = "valid", "invalid_span", "malformed"
 
@@ -36,7 +35,7 @@ _STRICT_JSON = {"columnNameOfCorruptRecord": "unfit", "allowSingleQuotes": "fals
 
 def parse_outlines(requests: DataFrame) -> DataFrame:
     """Add ``resources``: the payload's lists with only the ids and times of spans, or null if it is malformed."""
-    parsed = spread_out(requests).withColumn("_parsed", _parse(otlp_schema.OUTLINE))
+    parsed = requests.withColumn("_parsed", _parse(otlp_schema.OUTLINE))
     return _with_resources(parsed, F.when(F.col("_parsed.unfit").isNull(), F.col("_parsed.items")))
 
 
@@ -46,7 +45,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     Nearly every payload fits the protocol's types and is parsed once. One that does not, but has the right
     outline, is parsed again in a slower way that turns each unfit field into a null.
     """
-    parsed = spread_out(requests).withColumn("_parsed", _parse(otlp_schema.REQUEST))
+    parsed = requests.withColumn("_parsed", _parse(otlp_schema.REQUEST))
     salvaged = F.try_variant_get(F.try_parse_json(_wrapped()), "$.items", _items(otlp_schema.REQUEST))
     fits, has_outline = F.col("_parsed.unfit").isNull(), _parse(otlp_schema.OUTLINE)["unfit"].isNull()
     return _with_resources(parsed, F.when(fits, F.col("_parsed.items")).when(has_outline, salvaged))

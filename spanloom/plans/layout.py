@@ -11,7 +11,8 @@ MAX_FAN_OUT = 8
 def spread_out(rows: DataFrame) -> DataFrame:
     """Split rows that are costly to process over more tasks, if they would leave half the cores idle.
 
-    A micro-batch of one file is the usual case. Large inputs and streams are returned as they are.
+    A micro-batch of one file is the usual case. Large inputs and streams are returned as they are. Pass rows as
+    they were read: counting the partitions of a shuffled result would run the shuffle.
     """
     if rows.isStreaming:
         return rows

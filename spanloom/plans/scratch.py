@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from spanloom.session import is_local
+from spanloom.sources.folder import Folder, TemporaryFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folders: dict[str, TemporaryFolder] = {}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, in this application's part of the cluster's checkpoint folder."""
-    application = f"spanloom-{spark.sparkContext.applicationId}"
-    return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, in this application's part of the shared folder. What is written stays."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back.
+    """Compute the rows once and read them back. The files last until this process ends.
 
     This cuts the lineage, and unlike a cache it also tells the planner the true size of the result.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    parent = _application_folder(spark)
+    if parent not in _step_folders:
+        _step_folders[parent] = TemporaryFolder(Folder(spark, parent))
+    path = f"{_step_folders[parent].path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -40,11 +49,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/spanloom-{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spanloom-"))
     return context.getCheckpointDir()
+
+
+@atexit.register
+def _remove_step_folders() -> None:
+    # The JVM may be gone already, and leftovers do no harm.
+    with suppress(Py4JError, OSError):
+        for folder in _step_folders.values():
+            folder.remove()

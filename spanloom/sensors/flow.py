@@ -13,7 +13,7 @@ from spanloom.functions.text import as_text
 from spanloom.messaging.forwarder import Forwarder, Tracing
 from spanloom.operators.forest import Forest
 from spanloom.operators.tracing import Tracer
-from spanloom.plans.scratch import cached
+from spanloom.plans.scratch import materialize
 from spanloom.sensors.feed import SensorFeed
 from spanloom.sensors.merge import start_merge
 from spanloom.sources.otlp_files import OtlpFiles
@@ -38,8 +38,8 @@ class ReadingFlow:
         follow from ``tick_id``. So a rerun after a stop adds no message and forks no trace.
         """
         published = read_topics(self.topics, schemas.SENSOR_TOPICS).select(F.col("record_id").alias("tick_id"))
-        with cached(ticks.distinct().join(published, "tick_id", "left_anti")) as fresh:
-            SensorFeed(self.topics, self._tracing("sensor-feed")).publish(fresh, fingerprint(fresh, "tick_id"))
+        fresh = materialize(ticks.distinct().join(published, "tick_id", "left_anti"))
+        SensorFeed(self.topics, self._tracing("sensor-feed")).publish(fresh, fingerprint(fresh, "tick_id"))
         merger = Forwarder(self.topics, self.topics, "merge-group", self._tracing("sensor-merge"), F.col("ts"))
         start_merge(merger, self.checkpoints.part("merge")).awaitTermination()
         self.ingest.start(self.documents.stream_requests(), self.checkpoints.part("ingest")).awaitTermination()

@@ -17,6 +17,11 @@ DEFAULT_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def get_session(name: str = "spanloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and ``spark.checkpoint.dir`` come from the cluster.
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanloom import schemas
 
+# About a terabyte of input: a step in which a job that caches its batches can work a backlog off.
+BACKLOG_FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the dataset keeps a table."""
@@ -17,9 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of the dataset as a stream: what it holds now, then each file that is added."""
-    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], files_per_batch)
 
 
 def stream_files(

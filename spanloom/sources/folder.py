@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -64,3 +65,15 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A folder made under a fresh name. It can hold nobody else's files, so it is the only kind that is removed."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/temporary-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        self._files.delete(self._location, True)

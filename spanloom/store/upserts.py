@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.operators.otlp_decode import valid_spans
+from spanloom.plans.layout import spread_out
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import COMMIT, Snapshot, Table
 
@@ -41,7 +42,7 @@ class SpanLedger:
         """
         finished = {commit.write_id for commit in self.spans.history()}
         applied = Snapshot([commit for commit in self._requests.history() if commit.write_id in finished])
-        fresh = requests.join(self._requests.read(applied), "request_id", "left_anti")
+        fresh = spread_out(requests).join(self._requests.read(applied), "request_id", "left_anti")
         write_id = uuid.uuid4().hex
         self._requests.append(fresh, write_id)
         self._upsert(valid_spans(fresh), "inserted", F.struct("request_id", "position"), write_id)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.plans.scratch import cached
+from spanloom.session import is_local
 from spanloom.sources.folder import Folder
 from spanloom.sources.table import Table
 
@@ -82,7 +83,9 @@ class Run:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-        with _defaults(spark, STREAM_SETTINGS):
+        # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _defaults(spark, STREAM_SETTINGS | (one_per_core if is_local(spark) else {})):
             return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
 
     def _writer_id(self, spark: SparkSession) -> str:

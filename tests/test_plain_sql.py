@@ -16,6 +16,7 @@ SIZE_DEPENDENT = [
     "approx_hot_message_keys",
     "assemble_traces",
     "call_path_profile",
+    "consumer_backlog",
     "end_to_end_latency",
     "error_origins",
     "expire_traces",

@@ -101,14 +101,17 @@ class Forest:
         return self.fold_down("depth", lambda _, parent: parent.isNotNull().cast("int"), lambda a, b: a + b)
 
     def with_path(self, name: str, label: OfSpan, separator: str = " > ") -> Forest:
-        """Add the field ``name``: ``struct(labels, depth)``, with the labels from the root down to the span."""
+        """Add the field ``name``: a struct with the ``labels`` from the root down to the span, and its ``depth``."""
 
         def step(span: Column, _: Column) -> Column:
-            return F.struct(*named(labels=label(span), depth=F.lit(0)))
+            return F.struct(*named(labels=label(span), depth=F.lit(0), lowest=span["span_id"]))
 
         def combine(upper: Column, lower: Column) -> Column:
-            labels = F.concat(upper["labels"], F.lit(separator), lower["labels"])
-            return F.struct(*named(labels=labels, depth=upper["depth"] + lower["depth"] + 1))
+            # Stretches that share their lowest id have gone around a cycle; their text must not keep doubling.
+            is_simple = upper["lowest"] != lower["lowest"]
+            labels = F.when(is_simple, F.concat(upper["labels"], F.lit(separator), lower["labels"]))
+            depth, lowest = upper["depth"] + lower["depth"] + 1, F.least(upper["lowest"], lower["lowest"])
+            return F.struct(*named(labels=labels, depth=depth, lowest=lowest))
 
         return self.fold_down(name, step, combine)
 

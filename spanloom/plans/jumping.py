@@ -86,8 +86,7 @@ def climb(nodes: DataFrame, scope: Sequence[str], combine: Combine, min_reach: i
 def climb_in_array(parents: Column, values: Column, combine: Combine) -> Column:
     """``climb`` for a forest that fits in one array, where ``parents`` holds indexes, null for roots.
 
-    Gives ``struct(up, value)`` per node. ``up`` is null unless the node is stuck, in which case its value
-    covers at least as many links as there are nodes.
+    Gives ``struct(up, value)`` per node. ``up`` is null unless the node is stuck.
     """
 
     def jump(nodes: Column, _: Column) -> Column:

@@ -34,14 +34,8 @@ from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
 from spanloom.streaming.runner import Run
 
-SPAN_FOLLOWERS = {
-    "blocks": SpanBlocks,
-    "fragments": TraceFragments,
-    "index": TraceIndex,
-    "metrics": SpanMetrics,
-    "unconsumed": UnconsumedPublishes,
-    "alerts": ErrorAlerts,
-}
+SPAN_KEEPERS = {"blocks": SpanBlocks, "fragments": TraceFragments}
+SPAN_MONITORS = {"index": TraceIndex, "metrics": SpanMetrics, "unconsumed": UnconsumedPublishes, "alerts": ErrorAlerts}
 
 _KAFKA, _ARCHIVE, _OTLP = "kafka://", "archive:", "otlp:"
 
@@ -106,10 +100,16 @@ def store(spark: SparkSession, options: Namespace) -> None:
     traces.assembler.flush()
 
 
-def follow(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table up to date from a stream of span rows."""
-    deliveries = stream_files(spark, options.spans, schemas.SPAN, options.files_per_batch)
-    SPAN_FOLLOWERS[options.what](spark, options.table).follow(deliveries, _run(options)).awaitTermination()
+def keep(spark: SparkSession, options: Namespace) -> None:
+    """Store a stream of span rows in blocks, or as trace fragments."""
+    table = SPAN_KEEPERS[options.what](spark, options.table)
+    table.follow(_deliveries(spark, options), _run(options)).awaitTermination()
+
+
+def monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep a trace index, metrics or alerts up to date from a stream of span rows."""
+    table = SPAN_MONITORS[options.what](spark, options.table)
+    table.follow(_deliveries(spark, options), _run(options), options.horizon).awaitTermination()
 
 
 def tidy(spark: SparkSession, options: Namespace) -> None:
@@ -167,6 +167,10 @@ def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
     return stream_files(spark, options.requests, schemas.SPAN_REQUEST, options.files_per_batch)
 
 
+def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
+    return stream_files(spark, options.spans, schemas.SPAN, options.files_per_batch)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spanloom", description="Traced message streams on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -216,8 +220,12 @@ def _parser() -> ArgumentParser:
     own.add_argument("--block-period", type=_seconds, default=BLOCK_PERIOD, help="seconds that a block covers")
     own.add_argument("--block-bytes", type=int, default=BLOCK_BYTES, help="bytes at which a block's file is cut")
 
-    own = command(follow, _stream_options, spans="Parquet folder of span rows", table="folder of the table")
-    own.add_argument("what", choices=list(SPAN_FOLLOWERS))
+    own = command(keep, _stream_options, spans="Parquet folder of span rows", table="folder of the table")
+    own.add_argument("what", choices=list(SPAN_KEEPERS))
+
+    own = command(monitor, _stream_options, spans="Parquet folder of span rows", table="folder of the table")
+    own.add_argument("what", choices=list(SPAN_MONITORS))
+    own.add_argument("--horizon", help="such as '1 day': how long spans are remembered, and how late they may be")
 
     own = command(tidy, table="folder of the span table")
     own.add_argument("--retention", type=_seconds, help="seconds that a trace is kept after its last span")

@@ -1,4 +1,7 @@
-"""Turning export requests into span rows, with a quarantine for whatever cannot be used."""
+"""Turning export requests into span rows, with a quarantine for whatever cannot be used.
+
+Parsing is the costly part, so good and bad rows always come from the same pass over the payloads.
+"""
 
 from __future__ import annotations
 
@@ -18,40 +21,49 @@ from spanloom.plans.scratch import cached
 from spanloom.sources.table import Table
 from spanloom.streaming.runner import Run
 
+# ``content`` is a malformed payload, untouched, or an invalid span as JSON.
 REJECT = "request_id bigint, received_ts timestamp, protocol string, outcome string, content string"
+_REJECT_COLUMNS = ("request_id", "received_ts", "protocol", "outcome", "content")
 
 
-class Quarantine(Table):
-    """Malformed payloads, untouched, and invalid spans as JSON, each with the request that brought it."""
+class SpanIngest(Table):
+    """Received spans and their quarantine, as partitions of one table that a single write fills."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, REJECT)
+        super().__init__(spark, path, f"{REJECT}, {schemas.SPAN}", partition_by=["outcome"])
 
-    @contextmanager
-    def screening(
-        self, requests: DataFrame, columns: Mapping[str, Column], write_id: str | None = None
-    ) -> Iterator[DataFrame]:
-        """Keep what is bad in the requests, and yield ``columns`` of their valid spans, all from one parse."""
-        is_bad = F.col("outcome") != VALID
-        content = F.when(is_bad, F.coalesce(as_json("span"), "payload"))
-        rows = flatten_requests(spread_out(requests)).select(*self.columns[:-1], *named(content=content, **columns))
-        with cached(rows):
-            self.append(rows.where(is_bad), write_id)
-            yield rows.where(~is_bad).select("request_id", *columns)
+    def add(self, requests: DataFrame, write_id: str | None = None) -> None:
+        """Ingest a table of requests."""
+        self.append(_screen(requests, span_columns()), write_id)
+
+    def follow(self, requests: DataFrame, run: Run) -> StreamingQuery:
+        """Ingest a stream of requests."""
+        return run.start(requests, self.add, cache=False)
+
+    def spans(self) -> DataFrame:
+        """The valid spans, one row per delivery, each with its ``request_id``."""
+        return self.read().where(F.col("outcome") == VALID).drop(*_REJECT_COLUMNS[1:])
 
+    def quarantine(self) -> DataFrame:
+        """The malformed payloads and invalid spans, each with the request that brought it."""
+        return self.read().where(F.col("outcome") != VALID).select(*_REJECT_COLUMNS)
 
-class SpanIngest:
-    """A span table filled from export requests, one row per delivery, and its quarantine."""
+
+class Quarantine(Table):
+    """A quarantine of its own, for jobs that pass the valid spans on."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spans = Table(spark, f"{path}/spans", f"request_id bigint, {schemas.SPAN}")
-        self.quarantine = Quarantine(spark, f"{path}/quarantine")
+        super().__init__(spark, path, REJECT)
 
-    def add(self, requests: DataFrame, write_id: str | None = None) -> None:
-        """Ingest a table of requests."""
-        with self.quarantine.screening(requests, span_columns(), write_id) as spans:
-            self.spans.append(spans, write_id)
+    @contextmanager
+    def screening(self, batch: DataFrame, columns: Mapping[str, Column], write_id: str) -> Iterator[DataFrame]:
+        """Keep what is bad in a batch of requests, and yield ``columns`` of its valid spans."""
+        with cached(_screen(batch, columns)) as rows:
+            self.append(rows.where(F.col("outcome") != VALID), write_id)
+            yield rows.where(F.col("outcome") == VALID).select(*columns)
 
-    def start(self, requests: DataFrame, run: Run) -> StreamingQuery:
-        """Ingest a stream of requests."""
-        return run.start(requests, self.add, cache=False)
+
+def _screen(requests: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    content = F.when(F.col("outcome") != VALID, F.coalesce(as_json("span"), "payload"))
+    rows = flatten_requests(spread_out(requests)).withColumn("content", content)
+    return rows.select(*_REJECT_COLUMNS, *named(**columns))

@@ -40,7 +40,7 @@ def ingest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the export requests into span rows, and quarantine what is malformed."""
     ingest = SpanIngest(spark, scratch_path(spark, "ingest"))
     ingest.add(read_table(spark, data_dir, "span_requests"))
-    return ingest.spans.read().select(
+    return ingest.spans().select(
         "request_id",
         *schemas.SPAN_KEY,
         "parent_span_id",

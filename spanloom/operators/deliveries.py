@@ -37,6 +37,13 @@ def first_deliveries(
     return spans.select(*keys, "first.*", *over_copies)
 
 
+def save_by_span(deliveries: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Store deliveries as a new bucketed table, over which ``first_deliveries`` needs no shuffle."""
+    keys = list(reversed(schemas.SPAN_KEY))
+    deliveries.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table, path=path)
+    return deliveries.sparkSession.table(table)
+
+
 def busy_parents(deliveries: DataFrame) -> HotKeys:
     """The parents that have too many children for one task."""
     return HotKeys.find(deliveries, PARENT_KEY)

@@ -55,7 +55,7 @@ def flatten_requests(requests: DataFrame) -> DataFrame:
     """One row per span and one per malformed request, told apart by ``outcome``.
 
     A span's row has its ``position`` in the request and the structs ``resource``, ``scope`` and ``span``.
-    ``payload`` is kept only for malformed requests. A list without spans leaves a row whose outcome is null.
+    ``payload`` is kept only for malformed requests.
     """
     parsed = parse_requests(requests).withColumn("payload", F.when(F.col("resources").isNull(), F.col("payload")))
     # A malformed request explodes into one null section. Telling it by that, rather than by the parsed column,
@@ -64,12 +64,8 @@ def flatten_requests(requests: DataFrame) -> DataFrame:
     is_malformed = F.col("resource_no").isNotNull() & F.col("_section").isNull()
     sections = sections.select("*", "_section.*", is_malformed.alias("_malformed"))
     groups = _explode(sections, "scopeSpans", "scope_no", "_group").select("*", "_group.*")
-    spans = _explode(groups, "spans", "span_no", "span")
-    outcome = (
-        F.when(is_valid_span(F.col("span")), VALID)
-        .when(F.col("span_no").isNotNull(), INVALID)
-        .when(F.col("_malformed"), MALFORMED)
-    )
+    spans = _explode(groups, "spans", "span_no", "span").where(F.col("_malformed") | F.col("span_no").isNotNull())
+    outcome = F.when(F.col("_malformed"), MALFORMED).when(is_valid_span(F.col("span")), VALID).otherwise(INVALID)
     position = F.struct("resource_no", "scope_no", "span_no")
     return spans.select(*requests.columns, *named(outcome=outcome, position=position), "resource", "scope", "span")
 

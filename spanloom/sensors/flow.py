@@ -42,11 +42,11 @@ class ReadingFlow:
         SensorFeed(self.topics, self._tracing("sensor-feed")).publish(fresh, fingerprint(fresh, "tick_id"))
         merger = Forwarder(self.topics, self.topics, "merge-group", self._tracing("sensor-merge"), F.col("ts"))
         start_merge(merger, self.checkpoints.part("merge")).awaitTermination()
-        self.ingest.start(self.documents.stream_requests(), self.checkpoints.part("ingest")).awaitTermination()
+        self.ingest.follow(self.documents.stream_requests(), self.checkpoints.part("ingest")).awaitTermination()
 
     def traced_readings(self) -> DataFrame:
         """Each output message with the size of the stored trace that it names and the path to its own span."""
-        forest = Forest.of(self.ingest.spans.read(), "span_name", quadratic=True)
+        forest = Forest.of(self.ingest.spans(), "span_name", quadratic=True)
         spans = forest.with_path("path", lambda span: span["span_name"]).with_span_count().rows()
         messages = self.topics.read(schemas.OUTPUT_TOPIC).withColumn("sender", sender_context())
         readings = messages.select(

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.spans import end_us, failed
 from spanloom.sources.keyed_table import KeyedTable
-from spanloom.streaming.copies import track_keys
+from spanloom.streaming.copies import new_spans
 from spanloom.streaming.runner import Run
 
 INDEX_ENTRY = """
@@ -22,25 +21,25 @@ INDEX_ENTRY = """
 class TraceIndex(KeyedTable):
     """What a search needs to know of each trace, over all its deliveries however late they come.
 
-    State is kept per span, not per trace, so a trace without end makes no state row grow. It tells which spans
-    are new; every other column is a minimum, maximum or set, which repeats cannot change.
+    State is kept per span, not per trace, so a trace without end makes no state row grow. It is needed only to
+    count spans; every other column is a minimum, maximum or set, which repeats cannot change.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, INDEX_ENTRY, ["trace_id"], merge=_combine)
 
-    def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
-        """Upsert the traces that each batch touches."""
-        over_copies = named(
-            start_us=F.min("start_us"),
-            end_us=F.max(end_us()),
-            has_error=F.bool_or(failed()),
-            has_first_span=F.bool_or(F.col("parent_span_id").isNull()),
-            last_arrival_ts=F.max("arrival_ts"),
-            services=F.collect_set("service_name"),
+    def follow(self, deliveries: DataFrame, run: Run, horizon: str | None = None) -> StreamingQuery:
+        """Upsert the traces that each batch touches. ``horizon`` bounds the memory of spans already counted."""
+        facts = named(
+            end_us=end_us(),
+            has_error=failed(),
+            has_first_span=F.col("parent_span_id").isNull(),
+            last_arrival_ts=F.col("arrival_ts"),
+            services=F.when(F.col("service_name").isNotNull(), F.array("service_name")),
         )
-        spans = track_keys(deliveries, schemas.SPAN_KEY, *over_copies)
-        entries = spans.withColumn("span_count", F.col("is_new").cast("bigint")).select(*self.columns)
+        counted = new_spans(deliveries, "receipt_id", horizon=horizon).select("trace_id", F.lit(1).alias("span_count"))
+        described = deliveries.select("trace_id", "start_us", *facts, F.lit(0).alias("span_count"))
+        entries = described.unionByName(counted, allowMissingColumns=True)
 
         def upsert(batch: DataFrame, write_id: str) -> None:
             self.upsert(_combine(batch.groupBy("trace_id")), write_id)

@@ -9,24 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.functions.columns import ColumnOrName
+from spanloom.functions.columns import ColumnOrName, named
 
 COPY_SALTS = 256
 
 
-def track_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by key, adding ``is_new`` for the batch that first brings a key. Run it in update mode.
-
-    Copies are combined before the shuffle, so a key that is repeated without end overloads no task.
-    """
-    stamped = stream.withColumn("_batch_ts", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(*aggregates, (F.min("_batch_ts") == F.max("_batch_ts")).alias("is_new"))
-
-
 def new_spans(deliveries: DataFrame, *columns: ColumnOrName, horizon: str | None = None) -> DataFrame:
     """Each span's ids and chosen columns, once. Run it in update mode.
 
@@ -37,7 +28,11 @@ def new_spans(deliveries: DataFrame, *columns: ColumnOrName, horizon: str | None
     if horizon:
         first = drop_copies(rows, schemas.SPAN_KEY, "receipt_id", "arrival_ts", horizon)
     else:
-        first = track_keys(rows, schemas.SPAN_KEY, F.min_by("span", "receipt_id").alias("span")).where("is_new")
+        # An aggregation can pick the lowest receipt, and combines copies before the shuffle. It reports a span
+        # again when another copy arrives, but then the span has been seen at two different batch times.
+        copies = rows.withColumn("batch_ts", F.current_timestamp()).groupBy(*reversed(schemas.SPAN_KEY))
+        seen = copies.agg(*named(span=F.min_by("span", "receipt_id"), is_new=F.min("batch_ts") == F.max("batch_ts")))
+        first = seen.where("is_new")
     return first.select(*schemas.SPAN_KEY, "span.*")
 
 

@@ -16,7 +16,7 @@ from tests import samples
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone that is not whole hours from UTC, since no result may depend on the zone."""
     settings = {
         "spark.master": "local[*]",
@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = get_session("spanloom-tests", settings)
     session.sparkContext.setLogLevel("OFF")

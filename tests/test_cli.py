@@ -1,5 +1,7 @@
 """The command line, with the jobs chained through their folders as a user would chain them."""
 
+import shlex
+
 import pytest
 
 from spanloom.analytics.dependencies import service_edges
@@ -18,7 +20,7 @@ TICK = {"tick_id": 1, "sensor_name": "roof", "ts": at(0), "pressure": 1013, "tem
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for the test's folder."""
-    return lambda line: main(line.replace("@", f"{tmp_path}/").split())
+    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
 
 
 def test_from_ticks_to_a_tidy_trace_store(spark, tmp_path, run):
@@ -53,9 +55,10 @@ def test_publish_relay_and_consume(spark, tmp_path, run):
     assert plain_rows(TextLog(spark, tmp_path / "consumed").read()) == [(0, "KEY-0", "Consumed: MESSAGE-0")] * 2
 
 
-def test_query_and_follow(spark, tmp_path, run):
+def test_query_keep_and_monitor(spark, tmp_path, run):
     write_dataset(tmp_path, {"spans": numbered([span(1, 1), span(1, 2, 1)])})
     run("query span_latency_histogram --data @ --output @report")
-    run("follow index --spans @spans.parquet --table @index --checkpoint @1")
+    run("keep blocks --spans @spans.parquet --table @blocks --checkpoint @1")
+    run("monitor index --spans @blocks --table @index --horizon '1 day' --checkpoint @2")
     assert spark.read.parquet(str(tmp_path / "report")).first().span_count == 2
     assert TraceIndex(spark, tmp_path / "index").read().first().span_count == 2

@@ -99,8 +99,8 @@ def test_bad_input_is_quarantined_without_harm_to_its_neighbours(spark, tmp_path
     cut = payload(wire_span())[:40]
     ingest = SpanIngest(spark, tmp_path)
     ingest.add(requests(spark, cut, payload(wire_span(1, 1), {"spanId": "nope"}, wire_span(1, 2)), None, "{}"))
-    assert plain_rows(ingest.spans.read().select("request_id")) == [(1,), (1,)]
-    assert plain_rows(ingest.quarantine.read().select("request_id", "outcome", "content")) == [
+    assert plain_rows(ingest.spans().select("request_id")) == [(1,), (1,)]
+    assert plain_rows(ingest.quarantine().select("request_id", "outcome", "content")) == [
         (0, "malformed", cut),
         (1, "invalid_span", '{"spanId":"nope"}'),
         (2, "malformed", None),

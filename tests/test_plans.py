@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom.catalog import all_queries
+from spanloom.operators.deliveries import first_deliveries, save_by_span
 from spanloom.plans import joins
 from spanloom.plans.components import connected_components
 from spanloom.plans.jumping import climb
 from spanloom.plans.ordered import ChunkedOrder
 from spanloom.plans.percentiles import exact_percentiles
+from spanloom.sources.dataset import read_table
 from tests.compare import assert_same_rows, plain_rows
 
 QUERIES = all_queries()
@@ -118,6 +120,13 @@ def test_reports_read_only_their_columns_and_trim_groups_before_the_shuffle(spar
     assert "row_number(), 3, Partial" in plan
 
 
+def test_a_table_bucketed_by_span_needs_no_shuffle_to_find_first_deliveries(spark, awkward_dir, tmp_path, plan_of):
+    deliveries = read_table(spark, awkward_dir, "spans")
+    spans = first_deliveries(save_by_span(deliveries, "spans_by_span", str(tmp_path / "table"), buckets=4))
+    assert "Exchange" not in plan_of(spans)
+    assert_same_rows(spans, first_deliveries(deliveries))
+
+
 def test_a_payload_is_parsed_in_one_place(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["ingest_span_attributes"](spark, data_dir))
     assert not any("from_json" in line for line in plan.splitlines() if "Filter" in line)

@@ -170,6 +170,6 @@ def test_whole_flow_adds_no_message_and_forks_no_trace(spark, run_in_pieces, tmp
         FROM tick_readings
     """
     assert_same_rows(traced.drop_columns("trace_id"), run_sql(tmp_path, expected))
-    stored = ReadingFlow(spark, tmp_path / "job").ingest.spans.read()
+    stored = ReadingFlow(spark, tmp_path / "job").ingest.spans()
     assert_same_rows(stored.select("trace_id").distinct(), traced.select(["trace_id"]))
     assert stored.count() == 3 * len(traced)

@@ -25,6 +25,9 @@ SUPERSEDED_RETENTION = timedelta(hours=1)
 
 SMALL_WRITE_BYTES = 128 * 1024 * 1024
 
+# Parquet's default page is as large as a whole block file, and is allocated anew for each.
+PAGE_BYTES = 64 * 1024
+
 _PARTITIONS = ("arrival_date", "arrival_hour", "block")
 _BLOCK_START_SECONDS = "CAST(substring_index(block, '_', 1) AS bigint)"
 _BLOCK_SECONDS = "CAST(substring_index(block, '_', -1) AS bigint)"
@@ -60,7 +63,10 @@ class SpanBlocks(Table):
         bulkiest = F.max(F.when(F.col("total") > self.max_file_bytes, F.col("mean")))
         total_bytes, mean_row_bytes = blocks.agg(F.zeroifnull(F.sum("total")), bulkiest).first()
         # Spark cuts files by rows, so take the count that suits the bulkiest rows among the blocks that need a cut.
-        options = {"maxRecordsPerFile": max(1, int(self.max_file_bytes / mean_row_bytes))} if mean_row_bytes else {}
+        options = {
+            "maxRecordsPerFile": max(1, int(self.max_file_bytes / mean_row_bytes)) if mean_row_bytes else 0,
+            "parquet.page.size": PAGE_BYTES,
+        }
         self.append(_clustered(rows, is_small=total_bytes <= SMALL_WRITE_BYTES), write_id, options)
 
     def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:

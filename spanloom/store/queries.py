@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.entries import entry_count
-from spanloom.functions.spans import end_us
-from spanloom.functions.times import HOUR, window_start
+from spanloom.functions.spans import arrival_us, end_us
+from spanloom.functions.times import HOUR, floor_to, window_start
 from spanloom.plans.scratch import scratch_path
 from spanloom.sources.dataset import read_table, stream_table
 from spanloom.store import search
@@ -73,12 +73,13 @@ def write_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spans in five-minute blocks and compact those; returns each hour before and after."""
     blocks = SpanBlocks(spark, scratch_path(spark, "span-table"))
-    blocks.add(read_table(spark, data_dir, "spans"))
-    hour = window_start(F.unix_micros("block_start"), HOUR).alias("hour_start")
-    before = blocks.read().groupBy(hour).agg(*named(blocks_before=F.count_distinct("block"), rows_before=F.count("*")))
+    deliveries = read_table(spark, data_dir, "spans")
+    blocks.add(deliveries)
     blocks.compact()
-    after = blocks.read().groupBy(hour).agg(F.count("*").alias("rows_after"), *block_extent())
-    return before.join(after, "hour_start")
+    stored = named(blocks_before=F.count_distinct(floor_to(arrival_us(), blocks.period_us)), rows_before=F.count("*"))
+    before = deliveries.groupBy(window_start(arrival_us(), HOUR).alias("hour_start")).agg(*stored)
+    after = blocks.read().groupBy(F.col("block_start").alias("hour_start"))
+    return before.join(after.agg(F.count("*").alias("rows_after"), *block_extent()), "hour_start")
 
 
 def expire_traces(spark: SparkSession, data_dir: str) -> DataFrame:

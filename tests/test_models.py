@@ -13,7 +13,19 @@ from spanloom.functions.times import DAY, HOUR, MINUTE
 from spanloom.models import clusters, error_templates, faults, incidents, load_forecast, queries
 from spanloom.sources.dataset import read_table
 from tests.compare import assert_same_rows, plain_rows, run_sql
-from tests.samples import START_US, at, frame, message, message_frame, span, span_frame, trace_id
+from tests.samples import (
+    START_US,
+    at,
+    awkward_tables,
+    frame,
+    message,
+    message_frame,
+    numbered,
+    span,
+    span_frame,
+    trace_id,
+    write_dataset,
+)
 
 TRACES = """
     SELECT trace_id, count(*) AS span_count, max(end_us) - min(start_us) AS duration_us,
@@ -22,6 +34,39 @@ TRACES = """
 """
 
 
+@pytest.fixture
+def planted_faults(spark, tmp_path) -> tuple[str, dict[str, str]]:
+    """A dataset of two-span traces, each with one fault or none, beside awkward traces without a label."""
+    draw, rows, faults_of = random.Random(6), [], {}
+    for trace in range(1000, 1400):
+        fault = faults_of[trace_id(trace)] = draw.choice(["healthy"] * 7 + ["backlog", "slow_consumer", "poison"])
+        consumer = {
+            "service_name": draw.choice(["merge", "merge", None]),
+            "start_us": START_US + draw.randrange(1000, 2000) * (500 if fault == "backlog" else 1),
+            "duration_us": draw.randrange(100, 200) * (300 if fault == "slow_consumer" else 1),
+            "status_code": "ERROR" if fault == "poison" else "OK",
+        }
+        rows += [span(trace, 1, kind="PRODUCER"), span(trace, 2, 1, kind="CONSUMER", **consumer)]
+    labels = [{"trace_id": trace, "labelled_ts": at(1), "fault": fault} for trace, fault in faults_of.items()]
+    overruled = [{**label, "labelled_ts": at(0), "fault": "backlog"} for label in labels[::2]]
+    tables = {"spans": numbered(rows + rows[::5] + awkward_tables()["spans"]), "trace_labels": labels * 2 + overruled}
+    return write_dataset(tmp_path, tables), faults_of
+
+
+def test_planted_faults_are_named_on_held_out_traces(spark, planted_faults):
+    dataset, faults_of = planted_faults
+    held_out = queries.classify_trace_faults(spark, dataset).where("held_out AND known_fault IS NOT NULL").collect()
+    assert len(held_out) == 100 and all(row.predicted_fault == faults_of[row.trace_id] for row in held_out)
+
+
+def test_planted_faults_score_above_every_healthy_trace(spark, planted_faults):
+    dataset, faults_of = planted_faults
+    scores = {row.trace_id: row.score for row in queries.score_trace_anomalies(spark, dataset).collect()}
+    healthy = [scores[trace] for trace, fault in faults_of.items() if fault == "healthy"]
+    faulty = [scores[trace] for trace, fault in faults_of.items() if fault != "healthy"]
+    assert np.isfinite(list(scores.values())).all() and max(healthy) < min(faulty)
+
+
 def test_faults_are_recalled_on_held_out_traces_whose_labels_change_nothing(spark, data_dir, tmp_path):
     classified = queries.classify_trace_faults(spark, data_dir)
     known = """
@@ -141,6 +186,8 @@ def test_planted_incidents_are_found_and_blamed_on_their_causes(spark):
             "attributes": [("region", region), ("request", str(number))],
         }
         rows.append(span(number, 1, instance_name=instance, **columns))
+    odd = {"service_name": None, "duration_us": -5, "attributes": [(None, "x"), ("region", None)]}
+    rows += [span(7000, 1, 1, start_us=START_US + 5 * HOUR, **odd), *[span(7001, 1, status_code="ERROR")] * 50]
     prime_suspects = incidents.rank_causes(span_frame(spark, rows)).where("cause_rank = 1")
     assert plain_rows(prime_suspects.select("signal", "incident_start", "incident_end", "factor", "factor_value")) == [
         ("errors", START_US + 5 * HOUR, START_US + 6 * HOUR, "instance", "b"),

@@ -1,7 +1,8 @@
 WITH copies AS (
     SELECT trace_id, span_id, 'stored' AS origin, span_name, start_us, arrival_ts, [0, receipt_id] AS turn FROM spans
     UNION ALL
-    SELECT trace_id, span_id, 'inserted', span_name, start_ns // 1000, received_ts, [1, request_id, resource_no, span_no]
+    SELECT trace_id, span_id, 'inserted', span_name, start_ns // 1000, received_ts,
+        [1, request_id, resource_no, span_no]
     FROM received_spans
 )
 SELECT trace_id, span_id, origin, span_name, start_us,

@@ -93,10 +93,14 @@ def top_rows(
 
     Every task passes on at most ``count`` rows per key, so a key's size does not matter.
     """
+
+    def best(among: DataFrame, groups: Sequence[str]) -> DataFrame:
+        ranked = among.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return ranked.where(F.col(name) <= count)
+
     if count > MAP_SIDE_RANK_LIMIT:
-        raise ValueError(f"rank more than {MAP_SIDE_RANK_LIMIT} rows per key with ChunkedOrder.sum_before")
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(name) <= count)
+        rows = best(rows.withColumn(_CHUNK, F.spark_partition_id()), [*keys, _CHUNK]).drop(_CHUNK, name)
+    return best(rows, keys)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

@@ -60,9 +60,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file inside; fails rather than overwrite one."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file inside; fails rather than overwrite one."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -62,6 +62,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that say what an element is about or has beside it, not what it is.
+_INDIRECT_HINT = re.compile(r"(?<![\w-])(?:tag|category|no|with)-\S*")
+# Python refuses to read numbers of thousands of digits, and eight are already beyond Unicode.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 def extract_main_text(pages: DataFrame, html: ColumnOrName = "html") -> DataFrame:
@@ -106,13 +110,15 @@ class _Element:
     has_landmark: bool = False
     chars: int = 0
     link_chars: int = 0
+    link_excess: float = 0.0
     points: float = 0.0
 
     def link_density(self) -> float:
         return min(1, self.link_chars / max(self.chars, 1))
 
     def is_menu(self) -> bool:
-        return self.tag not in PARAGRAPH_TAGS | {"td", "th", "tr"} and self.link_density() > MAX_LINK_DENSITY
+        """Whether this is a container of mostly links, not counting the menus within it."""
+        return self.link_excess > 0 and self.tag not in PARAGRAPH_TAGS and self.tag not in ("td", "th", "tr")
 
     def score(self) -> float:
         return self.points and (self.points + CONTENT_BONUS * self.is_content) * (1 - self.link_density())
@@ -132,7 +138,7 @@ class _Page:
         self.elements, self.blocks = [_Element("")], []
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._run, self._link_chars, self._in_link = [], 0, False
-        self._skipped, self._skipped_depth = "", 0
+        self._skipped, self._skipped_depth, self._skipped_within = "", 0, None
         at = 0
         while markup := _MARKUP.search(html, at):
             self._text(html[at : markup.start()])
@@ -148,7 +154,7 @@ class _Page:
 
     def _text(self, raw: str) -> None:
         if raw and not self._skipped_depth:
-            self._run.append(unescape(raw))
+            self._run.append(unescape(_NUMERIC_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._link_chars += len(self._run[-1].strip()) if self._in_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -213,7 +219,7 @@ def _hints(attributes: str) -> set[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(map(str.lower, _WORD.findall(value)))
+            words.update(map(str.lower, _WORD.findall(_INDIRECT_HINT.sub("", value))))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.add("popup")
     return words
@@ -225,13 +231,15 @@ def _is_clutter(tag: str, words: set[str]) -> bool:
 
 def _measure(page: _Page, blocks: list[_Block]) -> None:
     for element in page.elements:
-        element.chars = element.link_chars = 0
+        element.chars = element.link_chars = element.link_excess = 0
     for block in blocks:
         block.owner.chars += len(block.text)
         block.owner.link_chars += block.link_chars
+        block.owner.link_excess += block.link_chars - MAX_LINK_DENSITY * len(block.text)
     for element in page.elements[:0:-1]:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.link_excess += 0 if element.is_menu() else element.link_excess
         element.parent.has_landmark |= element.has_landmark or element.tag in ("h1", "main")
 
 

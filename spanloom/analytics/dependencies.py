@@ -16,6 +16,9 @@ from spanloom.plans.scratch import materialize
 
 ON_TIME_US = SECOND
 
+# Stands for a topic or group that a span does not name.
+UNKNOWN = "unknown"
+
 
 def service_edges(deliveries: DataFrame) -> DataFrame:
     """One row per calling service, called service and kind of link, with its traffic, failures and latency."""
@@ -37,12 +40,12 @@ def service_edges(deliveries: DataFrame) -> DataFrame:
 
 def topic_edges(deliveries: DataFrame) -> DataFrame:
     """The lineage of topics: which service turns messages of one topic into messages of another, and how fast."""
-    topic = attribute(DESTINATION).alias("topic")
+    topic = F.coalesce(attribute(DESTINATION), F.lit(UNKNOWN)).alias("topic")
     links = parent_links(deliveries, service(), "kind", topic, "start_us", "duration_us", failed())
     forwards = links.where((F.col("kind") == "PRODUCER") & (F.col("parent.kind") == "CONSUMER"))
     hop = named(from_topic=F.col("parent.topic"), to_topic=F.col("topic"), hop_us=end_us() - F.col("parent.start_us"))
     return exact_percentiles(
-        forwards.select("service_name", "failed", *hop).dropna(),
+        forwards.select("service_name", "failed", *hop),
         ["from_topic", "service_name", "to_topic"],
         "hop_us",
         percents={"p50_hop_us": 50, "p99_hop_us": 99},
@@ -74,7 +77,7 @@ def downstream_services(deliveries: DataFrame) -> DataFrame:
 def queue_waits(deliveries: DataFrame) -> DataFrame:
     """Per topic, consumer group and hour: how long messages lay between the end of sending and their pickup."""
     place = {"topic": DESTINATION, "group_name": CONSUMER_GROUP}
-    labels = [F.coalesce(attribute(key), F.lit("unknown")).alias(name) for name, key in place.items()]
+    labels = [F.coalesce(attribute(key), F.lit(UNKNOWN)).alias(name) for name, key in place.items()]
     pickups = parent_links(deliveries, "kind", "start_us", "duration_us", *labels).where(is_pickup())
     return exact_percentiles(
         pickups.select(*place, *named(hour_start=window_start("start_us", HOUR), wait_us=wait_us())),

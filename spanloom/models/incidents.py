@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanloom import schemas
 from spanloom.functions.columns import named
+from spanloom.functions.context import stable_id
 from spanloom.functions.entries import last_entries
 from spanloom.functions.times import floor_to, micros
 from spanloom.models.timings import OPERATION, level, span_timings, usual_levels
@@ -17,7 +19,7 @@ from spanloom.plans.ordered import top_rows
 from spanloom.plans.scratch import materialize
 from spanloom.plans.sessions import as_intervals, merge_sessions
 
-_INCIDENT = ["signal", "first_us", "last_us"]
+_INCIDENT = ["signal", "service_name", "first_us", "last_us"]
 _SUSPECT = ["factor", "factor_value"]
 
 
@@ -39,33 +41,32 @@ class IncidentRule:
 
 
 def rank_causes(deliveries: DataFrame, rule: IncidentRule = IncidentRule()) -> DataFrame:
-    """One row per incident and suspect: a service, operation, version, instance, span kind or attribute value.
+    """One row per incident and suspect: the service, or an operation, version, instance, kind or attribute value.
 
-    An incident is a run of unusual periods of one ``signal``: ``errors``, ``latency`` or ``queue_wait``. A
-    suspect's ``score`` is the log-likelihood ratio that the incident's excess lies within its spans rather than
-    evenly everywhere (Kulldorff, 1997). That favours suspects that hold most of the excess and little else.
+    An incident is a service's run of unusual periods of one ``signal``: ``errors``, ``latency`` or ``queue_wait``.
+    A suspect's ``score`` is the log-likelihood ratio of its affected spans against those expected (Neill, 2005),
+    which favours suspects that hold most of the excess and little else. Suspects with the same affected spans are
+    listed once. Incidents that touch in time and have the same prime suspect share an ``outage_id``.
     """
-    timings = materialize(span_timings(deliveries, "receipt_id").drop("trace_id", "span_id"))
+    timings = materialize(span_timings(deliveries, "receipt_id"))
     observations = _observe(timings, rule)
     periods = materialize(_incident_periods(observations, rule))
-    inside = lookup_join(observations, periods, ["signal", "period_us"], "inner", ["receipt_id"])
-    totals = materialize(inside.groupBy(*_INCIDENT).agg(F.struct(*_tally()).alias("all")))
-    suspects = lookup_join(_suspects(inside, deliveries, rule), totals, _INCIDENT, "inner", _SUSPECT)
-
-    affected, expected = F.col("affected"), F.col("expected")
-    all_affected, all_expected = F.col("all.affected"), F.col("all.expected")
-    elsewhere = _evidence(all_affected - affected, all_expected - expected)
-    ratio = _evidence(affected, expected) + elsewhere - _evidence(all_affected, all_expected)
-    score = F.round(F.when(affected * all_expected >= all_affected * expected, ratio).otherwise(-ratio), 6)
-    scored = suspects.withColumn("score", score).where(F.col("score") >= 0)
-    return top_rows(scored, _INCIDENT, [F.desc("score"), *_SUSPECT], rule.causes, "cause_rank").select(
+    inside = lookup_join(observations, periods, ["signal", "service_name", "period_us"], "inner", ["receipt_id"])
+    suspects = _suspects(inside, deliveries, rule)
+    causes = top_rows(suspects, _INCIDENT, [F.desc("score"), *_SUSPECT], rule.causes, "cause_rank")
+    totals = inside.groupBy(*_INCIDENT).agg(F.count_if("hit").alias("all_affected"))
+    affected = F.col("affected")
+    return _with_outage(causes.join(totals, _INCIDENT), rule).select(
         "signal",
+        "service_name",
         F.timestamp_micros("first_us").alias("incident_start"),
         F.timestamp_micros(F.col("last_us") + micros(rule.period)).alias("incident_end"),
+        "outage_id",
         "cause_rank",
         *_SUSPECT,
         "span_count",
-        *named(affected_spans=affected, expected_spans=F.round(expected, 3), affected_share=affected / all_affected),
+        *named(affected_spans=affected, expected_spans=F.round("expected", 3)),
+        (affected / F.col("all_affected")).alias("affected_share"),
         "score",
     )
 
@@ -78,7 +79,7 @@ def _observe(timings: DataFrame, rule: IncidentRule) -> DataFrame:
         latency=level("duration_us") > F.col("usual_duration.limit"),
         queue_wait=level("wait_us") > F.col("usual_wait.limit"),
     )
-    kept = [*OPERATION, "receipt_id", "period_us"]
+    kept = [*OPERATION, *schemas.DELIVERY_KEY, "period_us"]
     compared = lookup_join(timings, limits, OPERATION, "inner", ["receipt_id"])
     flagged = compared.withColumn("period_us", floor_to("start_us", micros(rule.period))).select(*kept, *signals)
     hits = flagged.unpivot(kept, None, "signal", "hit").dropna(subset="hit")
@@ -88,43 +89,60 @@ def _observe(timings: DataFrame, rule: IncidentRule) -> DataFrame:
 
 def _incident_periods(observations: DataFrame, rule: IncidentRule) -> DataFrame:
     affected, expected, period_us = F.col("affected"), F.col("expected"), micros(rule.period)
-    poisson_deviance = 2 * (_evidence(affected, expected) - (affected - expected))
     periods = observations.groupBy("signal", "service_name", "period_us").agg(*_tally())
     unusual = periods.where(
         (affected >= rule.min_affected)
         & (affected >= rule.min_ratio * expected)
-        & (poisson_deviance >= rule.min_deviations**2)
+        & (2 * _evidence() >= rule.min_deviations**2)
     )
-    incidents = merge_sessions(as_intervals(unusual, "signal", F.col("period_us")), "signal", period_us)
-    covered = F.sequence("first_us", "last_us", F.lit(period_us))
-    return incidents.select(*_INCIDENT, F.explode(covered).alias("period_us"))
+    events = as_intervals(unusual.withColumn("of", F.struct("signal", "service_name")), "of", F.col("period_us"))
+    covered = F.explode(F.sequence("first_us", "last_us", F.lit(period_us))).alias("period_us")
+    return merge_sessions(events, "of", period_us).select("of.*", "first_us", "last_us", covered)
 
 
 def _suspects(inside: DataFrame, deliveries: DataFrame, rule: IncidentRule) -> DataFrame:
-    """The traits whose spans were affected more than expected. Only spans within incidents have theirs exploded."""
-    descriptions = deliveries.select("receipt_id", "service_version", "instance_name", "kind", "attributes")
-    described = inside.join(descriptions, "receipt_id").withColumn("attributes", _traits())
-    traits = last_entries(described, "attributes", *_SUSPECT).dropna(subset="factor_value")
-    tallies = traits.groupBy(*_INCIDENT, *_SUSPECT).agg(*_tally())
-    return tallies.where((F.col("affected") >= rule.min_affected) & (F.col("affected") > F.col("expected")))
+    """The traits whose spans were affected more than expected. Only spans within incidents have theirs exploded.
 
-
-def _traits() -> Column:
-    """A span's attributes, followed by the process and operation that it belongs to."""
+    Of traits with the same affected spans, that with the best score stays, and of equally good ones the broadest.
+    """
     origin = {
         "service": F.col("service_name"),
-        "operation": F.concat("service_name", F.lit(":"), "span_name"),
-        "version": F.concat("service_name", F.lit("@"), "service_version"),
+        "operation": F.col("span_name"),
+        "version": F.col("service_version"),
         "instance": F.col("instance_name"),
         "kind": F.col("kind"),
     }
-    entries = [F.struct(*named(key=F.lit(key), value=value)) for key, value in origin.items()]
-    return F.concat(F.coalesce("attributes", F.array()), F.array(*entries))
+    entries = F.array(*(F.struct(*named(key=F.lit(key), value=value)) for key, value in origin.items()))
+    descriptions = deliveries.select(*schemas.DELIVERY_KEY, "service_version", "instance_name", "kind", "attributes")
+    described = inside.join(descriptions, list(schemas.DELIVERY_KEY))
+    described = described.withColumn("attributes", F.concat(F.coalesce("attributes", F.array()), entries))
+    traits = last_entries(described, "attributes", *_SUSPECT).dropna(subset="factor_value")
+
+    victims = F.bit_xor(F.when(F.col("hit"), F.xxhash64(*schemas.SPAN_KEY))).alias("victims")
+    tallies = traits.groupBy(*_INCIDENT, *_SUSPECT).agg(*_tally(), victims)
+    raised = tallies.where((F.col("affected") >= rule.min_affected) & (F.col("affected") > F.col("expected")))
+    breadth = F.array_position(F.lit(list(reversed(origin))), F.col("factor"))
+    scored = raised.withColumn("score", F.round(_evidence(), 6))
+    details = F.struct(*_SUSPECT, "span_count", "affected", "expected", "score")
+    best = F.min_by(details, F.struct(-F.col("score"), -breadth, *_SUSPECT)).alias("best")
+    return scored.groupBy(*_INCIDENT, "victims").agg(best).select(*_INCIDENT, "best.*")
+
+
+def _with_outage(causes: DataFrame, rule: IncidentRule) -> DataFrame:
+    """Versions, operations and kinds of two services have nothing in common, even under one name."""
+    owner = F.when(F.col("factor").isin("operation", "version", "kind"), F.col("service_name"))
+    prime = F.min_by(stable_id("signal", owner, *_SUSPECT), "cause_rank").over(Window.partitionBy(*_INCIDENT))
+    in_time = Window.partitionBy("prime").orderBy("first_us")
+    reached_us = F.max("last_us").over(in_time.rangeBetween(Window.unboundedPreceding, -1)) + micros(rule.period)
+    marked = causes.withColumn("prime", prime).withColumn("continues", F.col("first_us") <= reached_us)
+    began_us = F.max(F.when(~F.col("continues").eqNullSafe(True), F.col("first_us"))).over(in_time)
+    return marked.withColumn("outage_id", stable_id("prime", began_us, digits=12))
 
 
 def _tally() -> list[Column]:
     return named(span_count=F.count("*"), affected=F.count_if("hit"), expected=F.sum("chance"))
 
 
-def _evidence(observed: Column, expected: Column) -> Column:
-    return F.zeroifnull(observed * F.log(F.try_divide(observed, expected)))
+def _evidence() -> Column:
+    affected, expected = F.col("affected"), F.col("expected")
+    return F.zeroifnull(affected * F.log(F.try_divide(affected, expected))) - (affected - expected)

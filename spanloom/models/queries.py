@@ -42,5 +42,5 @@ def mine_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_incident_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of unusual errors, latency or queue waits, each with its five likeliest causes."""
+    """Each service's periods of unusual errors, latency or queue waits, with the five likeliest causes of each."""
     return incidents.rank_causes(read_table(spark, data_dir, "spans"))

@@ -27,6 +27,7 @@ SPAN = f"""
     arrival_ts timestamp, attributes {ATTRIBUTES}
 """
 SPAN_KEY = ("trace_id", "span_id")
+DELIVERY_KEY = (*SPAN_KEY, "receipt_id")
 
 SPAN_REQUEST = "request_id bigint, received_ts timestamp, protocol string, payload string"
 

@@ -195,6 +195,29 @@ def test_planted_incidents_are_found_and_blamed_on_their_causes(spark):
     ]
 
 
+def test_outages_that_touch_or_overlap_each_get_their_own_causes(spark):
+    outages = {"big": (5, 7), "small": (7, 8), "overlapping": (6, 8), "left": (20, 22), "right": (21, 23)}
+    rows = []
+    for name, (first, last) in outages.items():
+        for time in range(0, 40 * HOUR, MINUTE // 2 if name == "big" else MINUTE):
+            broker = "ab"[time // MINUTE % 2]
+            is_down = first * HOUR <= time < last * HOUR and (name not in ("left", "right") or broker == "a")
+            columns = {"status_code": "ERROR" if is_down else "OK", "attributes": [("broker", broker), ("zone", "z")]}
+            rows.append(span(len(rows), 1, service_name=name, start_us=START_US + time, **columns))
+    causes = incidents.rank_causes(span_frame(spark, rows)).collect()
+
+    prime = {row.service_name: row for row in causes if row.cause_rank == 1}
+    assert {name: (row.factor_value, row.affected_spans) for name, row in prime.items()} == {
+        "big": ("big", 240),
+        "small": ("small", 60),
+        "overlapping": ("overlapping", 120),
+        "left": ("a", 60),
+        "right": ("a", 60),
+    }
+    assert {row.factor for row in causes} == {"service", "broker"}
+    assert prime["left"].outage_id == prime["right"].outage_id and len({row.outage_id for row in causes}) == 4
+
+
 def test_real_traffic_has_incidents_of_every_signal(spark, data_dir):
     causes = queries.rank_incident_causes(spark, data_dir).collect()
     assert {row.signal for row in causes} == {"errors", "latency", "queue_wait"}

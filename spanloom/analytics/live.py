@@ -1,7 +1,7 @@
 """Metrics and alerts that follow the span stream.
 
 Each job counts a span once, however often it is delivered, and keeps a table that is right for everything seen
-so far. ``horizon`` bounds the memory of seen spans; see ``spanloom.streaming.copies``.
+so far.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from spanloom.functions.times import HOUR, floor_div, micros, window_start
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import COMMIT, Table
 from spanloom.sources.time_log import TimeLog, period_of
-from spanloom.streaming.copies import new_spans
+from spanloom.streaming.copies import follow_new_spans
 from spanloom.streaming.runner import Run
 
 SPAN_METRIC = """
@@ -42,20 +42,20 @@ class SpanMetrics(KeyedTable):
         super().__init__(spark, path, SPAN_METRIC, keys, merge=_add_metrics)
         self.window_us = micros(window)
 
-    def follow(self, deliveries: DataFrame, run: Run, horizon: str | None = None) -> StreamingQuery:
+    def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
         """Add each batch's new spans to their windows."""
         measures = named(
             window_start=window_start("start_us", self.window_us),
             error_spans=failed().cast("int"),
             total_us=F.col("duration_us"),
+            max_us=F.col("duration_us"),
+            span_count=F.lit(1),
         )
-        spans = new_spans(deliveries, service(), "span_name", "kind", *measures, horizon=horizon)
-        singles = spans.withColumns({"span_count": F.lit(1), "max_us": F.col("total_us")}).select(*self.columns)
 
-        def add(batch: DataFrame, write_id: str) -> None:
-            self.upsert(_add_metrics(batch.groupBy(*self.keys)), write_id)
+        def add(spans: DataFrame, write_id: str) -> None:
+            self.upsert(_add_metrics(spans.groupBy(*self.keys)), write_id)
 
-        return run.start_updates(singles, add, self)
+        return follow_new_spans(deliveries, [service(), "span_name", "kind", *measures], run, add, self)
 
 
 class UnconsumedPublishes:
@@ -66,11 +66,10 @@ class UnconsumedPublishes:
         self.seen = TimeLog(spark, f"{path}/seen", f"{PUBLISH}, kind string, parent_span_id string", arrival_us())
         self.table = KeyedTable(spark, f"{path}/publishes", f"{PUBLISH}, answered boolean", schemas.SPAN_KEY)
 
-    def follow(self, deliveries: DataFrame, run: Run, horizon: str | None = None) -> StreamingQuery:
+    def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
         """List each new publish that has no answer yet, and strike it off when one arrives in time."""
         columns = ["service_name", "span_name", "arrival_ts", failed().alias("send_failed"), "kind", "parent_span_id"]
-        spans = new_spans(deliveries, *columns, horizon=horizon)
-        return run.start_updates(spans.where(F.col("kind").isin("PRODUCER", "CONSUMER")), self._match, self.seen)
+        return follow_new_spans(deliveries, columns, run, self._match, self.seen)
 
     def unanswered(self) -> DataFrame:
         """The publishes without an answer, including those whose time is not up yet."""
@@ -83,7 +82,7 @@ class UnconsumedPublishes:
         return self.unanswered().where(arrival_us() + self.patience_us < now_us)
 
     def _match(self, batch: DataFrame, write_id: str) -> None:
-        commit = self.seen.record(batch, write_id)
+        commit = self.seen.record(batch.where(F.col("kind").isin("PRODUCER", "CONSUMER")), write_id)
         period = period_of(commit)
         if period is None:
             return
@@ -147,16 +146,15 @@ class ErrorAlerts:
         self.alerts = Table(spark, f"{path}/alerts", ALERT)
         self.rule = rule
 
-    def follow(self, deliveries: DataFrame, run: Run, horizon: str | None = None) -> StreamingQuery:
+    def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
         """Count each batch's new spans by hour of arrival, and bring the alerts up to date."""
         measures = named(hour_start=window_start(arrival_us(), HOUR), error_spans=failed().cast("int"))
-        spans = new_spans(deliveries, service(), *measures, horizon=horizon).withColumn("span_count", F.lit(1))
 
-        def update(batch: DataFrame, write_id: str) -> None:
-            self.hours.upsert(_add_counts(batch.groupBy(*self.hours.keys)), write_id)
+        def update(spans: DataFrame, write_id: str) -> None:
+            self.hours.upsert(_add_counts(spans.withColumn("span_count", F.lit(1)).groupBy(*self.hours.keys)), write_id)
             self.alerts.replace(self.alerts.snapshot(), self.rule.alerts(self.hours.read()), write_id=write_id)
 
-        return run.start_updates(spans.select(*self.hours.columns), update, self.hours)
+        return follow_new_spans(deliveries, [service(), *measures], run, update, self.hours)
 
 
 def _add_counts(rows: GroupedData) -> DataFrame:

@@ -39,16 +39,14 @@ class LatestValues(KeyedTable):
         return self.read().where(F.col("msg_value").isNotNull())
 
 
-def start_dropping_retries(
-    source: TopicSource, topics: Sequence[str], sink: TopicSink, run: Run, horizon: str | None = None
-) -> StreamingQuery:
+def start_dropping_retries(source: TopicSource, topics: Sequence[str], sink: TopicSink, run: Run) -> StreamingQuery:
     """Copy topics to ``sink`` with one message of each set that agrees in partition, time, key and value.
 
-    The state holds digests, not payloads. Without a ``horizon`` it finds copies however far apart they are.
+    The state holds digests, not payloads, and finds copies however far apart they are.
     """
     digests = {f"{name}_digest": F.unhex(F.sha2(name, 256)) for name in ("msg_key", "msg_value")}
     messages = reduce(DataFrame.unionByName, map(source.stream, topics)).withColumns(digests)
-    once = drop_copies(messages, ["topic", "partition_no", "ts", *digests], "message_id", "ts", horizon)
+    once = drop_copies(messages, ["topic", "partition_no", "ts", *digests], "message_id")
     return run.start(with_source(once.drop(*digests)), sink.publish)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from spanloom.streaming.session_table import SessionTable
 
 READING_WINDOW = """
     topic string, sensor_name string, window_start timestamp,
-    readings bigint, min_reading int, max_reading int, mean_reading double
+    readings bigint, min_reading int, max_reading int, total bigint
 """
 PAIR = """
     sensor_name string, pressure_id bigint, temperature_id bigint, pressure int, temperature int, ts timestamp
@@ -35,29 +35,29 @@ class ReadingWindows(KeyedTable):
     """Statistics of each sensor's readings over sliding windows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, READING_WINDOW, ["topic", "sensor_name", "window_start"])
+        super().__init__(spark, path, READING_WINDOW, ["topic", "sensor_name", "window_start"], _add_windows)
 
     def follow(
-        self,
-        readings: DataFrame,
-        run: Run,
-        length: str = "10 minutes",
-        slide: str = "5 minutes",
-        horizon: str | None = None,
+        self, readings: DataFrame, run: Run, length: str = "10 minutes", slide: str = "5 minutes"
     ) -> StreamingQuery:
-        """Update the windows that each batch touches.
-
-        A ``horizon`` frees the state of windows that far behind the newest reading, and drops their late rows.
-        """
-        timed = readings.withWatermark("ts", horizon) if horizon else readings
+        """Add each batch to the windows that it touches. The table is the only state, so no reading is too late."""
         statistics = named(
             readings=F.count("*"),
             min_reading=F.min("reading"),
             max_reading=F.max("reading"),
-            mean_reading=F.avg("reading"),
+            total=F.sum("reading"),
         )
-        windows = timed.groupBy("topic", "sensor_name", F.window("ts", length, slide)).agg(*statistics)
-        return run.start_updates(windows.withColumn("window_start", F.col("window.start")), self.upsert, self)
+        window_start = F.col("window.start").alias("window_start")
+
+        def add(batch: DataFrame, write_id: str) -> None:
+            windowed = batch.withColumn("window", F.window("ts", length, slide))
+            self.upsert(windowed.groupBy("topic", "sensor_name", window_start).agg(*statistics), write_id)
+
+        return run.start(readings, add, cache=False)
+
+    def statistics(self) -> DataFrame:
+        """One row per topic, sensor and window, with the mean in place of the total."""
+        return self.read().withColumn("mean_reading", F.col("total") / F.col("readings")).drop("total")
 
 
 class ReadingPairs:
@@ -154,6 +154,11 @@ class SensorActivity(SessionTable):
         return pauses.where(F.col("silent_us") > self.gap_us)
 
 
+def _add_windows(parts: GroupedData) -> DataFrame:
+    extremes = named(min_reading=F.min("min_reading"), max_reading=F.max("max_reading"))
+    return parts.agg(*named(readings=F.sum("readings"), total=F.sum("total")), *extremes)
+
+
 def _changed_singles(readings: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
     """New readings that found no partner, and withdrawals for earlier ones that just did."""
     new = readings.where(f"{side}.is_new").withColumn("paired", F.lit(False))

@@ -200,7 +200,7 @@ def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = monitors.ReadingWindows(spark, f"{folder}/table")
     pressure, temperature = _reading_streams(spark, data_dir)
     windows.follow(pressure.unionByName(temperature), Run(f"{folder}/checkpoint")).awaitTermination()
-    return windows.read()
+    return windows.statistics()
 
 
 def stream_pair_readings(spark: SparkSession, data_dir: str) -> DataFrame:

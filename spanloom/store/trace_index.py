@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.spans import end_us, failed
 from spanloom.sources.keyed_table import KeyedTable
-from spanloom.streaming.copies import new_spans
+from spanloom.streaming.copies import drop_copies
 from spanloom.streaming.runner import Run
 
 INDEX_ENTRY = """
@@ -28,8 +29,8 @@ class TraceIndex(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, INDEX_ENTRY, ["trace_id"], merge=_combine)
 
-    def follow(self, deliveries: DataFrame, run: Run, horizon: str | None = None) -> StreamingQuery:
-        """Upsert the traces that each batch touches. ``horizon`` bounds the memory of spans already counted."""
+    def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
+        """Upsert the traces that each batch touches."""
         facts = named(
             end_us=end_us(),
             has_error=failed(),
@@ -37,7 +38,8 @@ class TraceIndex(KeyedTable):
             last_arrival_ts=F.col("arrival_ts"),
             services=F.when(F.col("service_name").isNotNull(), F.array("service_name")),
         )
-        counted = new_spans(deliveries, "receipt_id", horizon=horizon).select("trace_id", F.lit(1).alias("span_count"))
+        once = drop_copies(deliveries.select(*schemas.DELIVERY_KEY), schemas.SPAN_KEY, "receipt_id")
+        counted = once.select("trace_id", F.lit(1).alias("span_count"))
         described = deliveries.select("trace_id", "start_us", *facts, F.lit(0).alias("span_count"))
         entries = described.unionByName(counted, allowMissingColumns=True)
 

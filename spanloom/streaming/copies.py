@@ -1,8 +1,6 @@
-"""Removing copies from a stream.
+"""Removing copies from a stream, however far apart they arrive.
 
-Finding copies however far apart they arrive means remembering every key, in the on-disk state store. A
-``horizon`` bounds that state instead: keys are forgotten, and rows are dropped as late, once event time has
-moved on by that much.
+That means remembering every key, in the on-disk state store. No content is kept there, and no row is ever late.
 """
 
 from __future__ import annotations
@@ -11,40 +9,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spanloom import schemas
-from spanloom.functions.columns import ColumnOrName, named
+from spanloom.functions.columns import ColumnOrName
+from spanloom.operators.deliveries import first_deliveries
+from spanloom.sources.table import Table
+from spanloom.streaming.runner import BatchHandler, Run
 
 COPY_SALTS = 256
 
 
-def new_spans(deliveries: DataFrame, *columns: ColumnOrName, horizon: str | None = None) -> DataFrame:
-    """Each span's ids and chosen columns, once. Run it in update mode.
+def follow_new_spans(
+    deliveries: DataFrame, columns: Sequence[ColumnOrName], run: Run, handle: BatchHandler, read_into: Table
+) -> StreamingQuery:
+    """Hand each span's ids and ``columns`` to ``handle`` once, which reads them into ``read_into``.
 
-    The lowest ``receipt_id`` of the first batch that holds the span counts; with a ``horizon`` on
-    ``arrival_ts``, any copy in that batch.
+    The lowest ``receipt_id`` of the first batch that holds the span counts. The state is each span's number of
+    deliveries so far, and a span is new if all of those are in the batch.
     """
-    rows = deliveries.select(*schemas.SPAN_KEY, "receipt_id", "arrival_ts", F.struct(*columns).alias("span"))
-    if horizon:
-        first = drop_copies(rows, schemas.SPAN_KEY, "receipt_id", "arrival_ts", horizon)
-    else:
-        # An aggregation can pick the lowest receipt, and combines copies before the shuffle. It reports a span
-        # again when another copy arrives, but then the span has been seen at two different batch times.
-        copies = rows.withColumn("batch_ts", F.current_timestamp()).groupBy(*reversed(schemas.SPAN_KEY))
-        seen = copies.agg(*named(span=F.min_by("span", "receipt_id"), is_new=F.min("batch_ts") == F.max("batch_ts")))
-        first = seen.where("is_new")
-    return first.select(*schemas.SPAN_KEY, "span.*")
-
-
-def drop_copies(
-    stream: DataFrame, keys: Sequence[str], spread_by: str, event_time: str, horizon: str | None = None
-) -> DataFrame:
-    """Pass on any one row per key, keeping only keys in the state.
+    totals = deliveries.groupBy(*reversed(schemas.SPAN_KEY)).agg(F.count("*").alias("so_far"))
+    contents = deliveries.select(*schemas.DELIVERY_KEY, F.struct(*columns).alias("span"))
+
+    def handle_new(batch: DataFrame, write_id: str) -> None:
+        spans = first_deliveries(batch, "span", is_new=F.count("receipt_id") == F.max("so_far"))
+        handle(spans.where("is_new").select(*schemas.SPAN_KEY, "span.*"), write_id)
+
+    return run.start_updates(contents.unionByName(totals, allowMissingColumns=True), handle_new, read_into)
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Pass on any one row per key.
 
     A salted first stage thins each key to ``COPY_SALTS`` rows before they meet in one task.
     """
     salted = stream.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(COPY_SALTS)))
-    if horizon is None:
-        return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")
-    thinned = salted.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([*keys, "_salt"])
-    return thinned.dropDuplicatesWithinWatermark(list(keys)).drop("_salt")
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")

@@ -59,6 +59,6 @@ def test_query_keep_and_monitor(spark, tmp_path, run):
     write_dataset(tmp_path, {"spans": numbered([span(1, 1), span(1, 2, 1)])})
     run("query span_latency_histogram --data @ --output @report")
     run("keep blocks --spans @spans.parquet --table @blocks --checkpoint @1")
-    run("monitor index --spans @blocks --table @index --horizon '1 day' --checkpoint @2")
+    run("monitor index --spans @blocks --table @index --checkpoint @2")
     assert spark.read.parquet(str(tmp_path / "report")).first().span_count == 2
     assert TraceIndex(spark, tmp_path / "index").read().first().span_count == 2

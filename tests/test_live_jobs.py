@@ -1,4 +1,4 @@
-"""How the continuous jobs behave over time: changing groups, horizons, deadlines and backfills."""
+"""How the continuous jobs behave over time: changing groups, late rows, deadlines and backfills."""
 
 from datetime import timedelta
 
@@ -46,14 +46,16 @@ def test_dropping_retries_from_cleaned_topics_removes_nothing(spark, tmp_path):
         source = cleaned
 
 
-def test_a_horizon_still_removes_copies_and_drops_only_what_is_later(spark, tmp_path):
+def test_a_span_counts_once_as_its_lowest_receipt_however_late_it_comes(spark, tmp_path):
     metrics = SpanMetrics(spark, tmp_path / "metrics")
-    batches = [[(1, 0), (1, 0)], [(1, MINUTE), (2, DAY)], [(3, DAY)], [(4, 0)]]
+    batches = [[(1, 0, 1), (1, 0, 9_000), (2, DAY, 10)], [(1, MINUTE, 9_000), (3, -DAY, 100)]]
     for number, batch in enumerate(batches):
-        rows = numbered([span(1, n, arrival_ts=at(time)) for n, time in batch], 10 * number)
-        deliveries = stream_table(spark, write_dataset(tmp_path, {"spans": rows}), "spans")
-        metrics.follow(deliveries, Run(tmp_path / "run"), horizon="1 hour").awaitTermination()
-    assert metrics.read().first().span_count == 3
+        rows = numbered([span(1, n, arrival_ts=at(time), duration_us=length) for n, time, length in batch], 10 * number)
+        deliveries = stream_table(spark, write_dataset(tmp_path, {"spans": rows[::-1]}), "spans")
+        metrics.follow(deliveries, Run(tmp_path / "run")).awaitTermination()
+    assert plain_rows(metrics.read().select("span_count", "total_us")) == [(3, 111)]
+    state = spark.read.load(str(tmp_path / "run/stream"), "statestore").schema
+    assert (set(state["key"].dataType.names), state["value"].dataType.names) == (set(schemas.SPAN_KEY), ["count"])
 
 
 def test_a_running_stream_alerts_on_a_publish_only_after_its_deadline(spark, tmp_path):

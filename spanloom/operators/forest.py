@@ -25,7 +25,7 @@ from spanloom.plans.subtrees import tally_marks
 
 # A packed trace takes a few megabytes at most. Work that grows with size times depth needs the lower limit.
 PACK_LIMIT = 20_000
-QUADRATIC_PACK_LIMIT = 512
+QUADRATIC_PACK_LIMIT = 64
 
 MAX_LISTED_TRACES = 1_000
 
@@ -174,13 +174,17 @@ class Forest:
 
 
 def _lineage(index: Column) -> Column:
-    """The indexes from a packed span up to its root, or once around its cycle."""
+    """The indexes from a packed span up to its root, or once around its cycle. Each pass doubles the path."""
 
-    def extend(path: Column, _: Column) -> Column:
-        up = F.get("parents", F.element_at(path, -1))
-        return F.when(~F.array_contains(path, up), F.array_append(path, up)).otherwise(path)
+    def double(walk: Column, _: Column) -> Column:
+        def jumped(indexes: Column) -> Column:
+            return F.transform(indexes, lambda start: F.get(walk["jumps"], start))
 
-    return F.aggregate("parents", F.array(index), extend)
+        return F.struct(*named(path=F.concat(walk["path"], jumped(walk["path"])), jumps=jumped(walk["jumps"])))
+
+    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.array_size("parents"))).cast("int"))
+    start = F.struct(*named(path=F.array(index).cast("array<int>"), jumps=F.col("parents")))
+    return F.aggregate(passes, start, double, lambda walk: F.array_compact(F.array_distinct(walk["path"])))
 
 
 def _split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:

@@ -37,10 +37,18 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
         """Profile the key columns. A key beyond the ``MAX_HOT_KEYS`` heaviest has under 0.1% of the rows."""
-        per_salt = ROWS_PER_SALT * SAMPLE_RATE
         sampled = rows.sample(SAMPLE_RATE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-        counted = sampled.groupBy("key_hash").count().where(F.col("count") > per_salt)
-        heaviest = counted.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        return cls._heaviest(sampled.groupBy("key_hash").count(), ROWS_PER_SALT * SAMPLE_RATE)
+
+    @classmethod
+    def of_counts(cls, groups: DataFrame, keys: Sequence[str], per_salt: int) -> HotKeys:
+        """Spread each key widely enough for the greatest ``count`` among its ``groups``."""
+        crowded = groups.where(F.col("count") > per_salt).groupBy(F.xxhash64(*keys))
+        return cls._heaviest(crowded.agg(F.max("count").alias("count")), per_salt)
+
+    @classmethod
+    def _heaviest(cls, counted: DataFrame, per_salt: float) -> HotKeys:
+        heaviest = counted.where(F.col("count") > per_salt).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
         return cls({key_hash: min(MAX_SALTS, math.ceil(count / per_salt)) for key_hash, count in heaviest})
 
     def __bool__(self) -> bool:

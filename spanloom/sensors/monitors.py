@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.columns import named
 from spanloom.functions.times import floor_div, micros
+from spanloom.plans.joins import SALT, HotKeys
 from spanloom.plans.scratch import cached
 from spanloom.plans.sessions import as_intervals
 from spanloom.sources.keyed_table import KeyedTable
@@ -30,6 +31,9 @@ PAIR = """
 """
 _SIDES = ("pressure", "temperature")
 
+# Each reading of a slot pairs with most others, so a task gets far fewer than in a many-to-one join.
+READINGS_PER_SALT = 100
+
 
 class ReadingWindows(KeyedTable):
     """Statistics of each sensor's readings over sliding windows."""
@@ -112,15 +116,22 @@ class ReadingPairs:
             self.table.upsert(changes.select("sensor_name", *flat, "withdrawn"), write_id)
 
     def _new_pairs(self, pressure: DataFrame, temperature: DataFrame) -> DataFrame:
-        """Joining on a time slot as well keeps a busy sensor's readings from all meeting each other."""
+        """Join by sensor and time slot. Where many devices share a name, each slot is spread over several tasks.
+
+        A new pressure reading looks for old and new partners, and an old one only for new.
+        """
         reach, width = self.tolerance_us, max(1, 2 * self.tolerance_us)
         left_us, right_us = F.col("pressure.at_us"), F.col("temperature.at_us")
         slots = F.sequence(floor_div(left_us - reach, width), floor_div(left_us + reach, width))
-        candidates = pressure.withColumn("slot", F.explode(slots)).join(
-            temperature.withColumn("slot", floor_div(right_us, width)), ["sensor_name", "slot"]
-        )
-        is_new = F.col("pressure.is_new") | F.col("temperature.is_new")
-        return candidates.where(is_new & (F.abs(left_us - right_us) <= reach)).drop("slot")
+        seeking = pressure.withColumn("slot", F.explode(slots))
+        crowds = seeking.groupBy("sensor_name", "slot").count()
+        hot = HotKeys.of_counts(crowds, ["sensor_name"], READINGS_PER_SALT)
+
+        ages = F.when(F.col("pressure.is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+        seeking = hot.spread(seeking, ["sensor_name"], ["pressure.record_id"]).withColumn("is_new", F.explode(ages))
+        offered = temperature.withColumns({"slot": floor_div(right_us, width), "is_new": F.col("temperature.is_new")})
+        candidates = seeking.join(hot.copy(offered, ["sensor_name"]), ["sensor_name", "slot", "is_new", SALT])
+        return candidates.where(F.abs(left_us - right_us) <= reach).select("sensor_name", *_SIDES)
 
 
 class SensorActivity(SessionTable):

@@ -65,15 +65,15 @@ def serialize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged line of every pressure message, beside the message's id."""
-    messages = TopicArchive(spark, data_dir).read(PRESSURE.topic)
-    return merge.tag_readings(messages, PRESSURE, clock="ts").select("record_id", "msg_value")
+    """The tagged line of every sensor message, beside the message's topic and id."""
+    tagged = (merge.tag_readings(*source, clock="ts") for source in zip(_topics(spark, data_dir), METRICS))
+    return DataFrame.unionByName(*tagged).select("topic", "record_id", "msg_value")
 
 
 def tag_readings_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged key/value record of every temperature message, beside the message's id."""
-    messages = TopicArchive(spark, data_dir).read(TEMPERATURE.topic)
-    return merge.tag_records(messages, TEMPERATURE, clock="ts").select("record_id", "record_key", "msg_value")
+    """The tagged key/value record of every sensor message, beside the message's topic and id."""
+    tagged = (merge.tag_records(*source, clock="ts") for source in zip(_topics(spark, data_dir), METRICS))
+    return DataFrame.unionByName(*tagged).select("topic", "record_id", "record_key", "msg_value")
 
 
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT record_id, record_key, line AS msg_value FROM tagged_messages WHERE topic = 'temperature-topic'
+SELECT topic, record_id, record_key, line AS msg_value FROM tagged_messages

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from spanloom.messaging import offsets
 from spanloom.operators import forest
 from spanloom.plans import joins, ordered
+from spanloom.sensors import monitors
 from spanloom.session import get_session
 from spanloom.store import blocks, search
 from tests import samples
@@ -64,3 +65,4 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(offsets, "OFFSET_CHUNK", 8)
     monkeypatch.setattr(search, "MAP_SIDE_RANK_LIMIT", 0)
     monkeypatch.setattr(blocks, "SMALL_WRITE_BYTES", 0)
+    monkeypatch.setattr(monitors, "READINGS_PER_SALT", 1)

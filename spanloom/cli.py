@@ -23,7 +23,7 @@ from spanloom.sensors.feed import SensorFeed
 from spanloom.sensors.flow import ReadingFlow
 from spanloom.sensors.merge import start_merge, start_record_merge
 from spanloom.session import get_session
-from spanloom.sources.dataset import stream_files
+from spanloom.sources.dataset import Pace, stream_files
 from spanloom.sources.kafka import KafkaTopics
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
@@ -58,7 +58,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def feed(spark: SparkSession, options: Namespace) -> None:
     """Publish sensor ticks as one message per metric."""
     log = TextLog(spark, options.log) if options.log else None
-    ticks = stream_files(spark, options.ticks, schemas.SENSOR_TICK, options.files_per_batch)
+    ticks = stream_files(spark, options.ticks, schemas.SENSOR_TICK, _pace(spark, options))
     SensorFeed(_sink(spark, options), _tracing(spark, options), log).start(ticks, _run(options)).awaitTermination()
 
 
@@ -138,12 +138,16 @@ def _run(options: Namespace) -> Run:
     return Run(options.checkpoint, options.interval)
 
 
+def _pace(spark: SparkSession, options: Namespace) -> Pace:
+    return Pace(files=options.batch_limit) if options.batch_limit else Pace.cacheable(spark)
+
+
 def _source(spark: SparkSession, options: Namespace) -> TopicSource:
     if options.source.startswith(_KAFKA):
         return KafkaTopics(spark, options.source.removeprefix(_KAFKA), options.start)
     if options.source.startswith(_ARCHIVE):
-        return TopicArchive(spark, options.source.removeprefix(_ARCHIVE), options.files_per_batch)
-    return FileTopics(spark, options.source, options.files_per_batch)
+        return TopicArchive(spark, options.source.removeprefix(_ARCHIVE), _pace(spark, options))
+    return FileTopics(spark, options.source, _pace(spark, options))
 
 
 def _sink(spark: SparkSession, options: Namespace) -> FileTopics | KafkaTopics:
@@ -163,12 +167,12 @@ def _forwarder(spark: SparkSession, options: Namespace) -> Forwarder:
 
 def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.requests.startswith(_OTLP):
-        return OtlpFiles(spark, options.requests.removeprefix(_OTLP)).stream_requests(options.files_per_batch)
-    return stream_files(spark, options.requests, schemas.SPAN_REQUEST, options.files_per_batch)
+        return OtlpFiles(spark, options.requests.removeprefix(_OTLP)).stream_requests(_pace(spark, options))
+    return stream_files(spark, options.requests, schemas.SPAN_REQUEST, _pace(spark, options))
 
 
 def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
-    return stream_files(spark, options.spans, schemas.SPAN, options.files_per_batch)
+    return stream_files(spark, options.spans, schemas.SPAN, _pace(spark, options))
 
 
 def _parser() -> ArgumentParser:
@@ -180,7 +184,7 @@ def _parser() -> ArgumentParser:
         layout = argparse.ArgumentDefaultsHelpFormatter
         summary = function.__doc__
         own = commands.add_parser(function.__name__, help=summary, description=summary, formatter_class=layout)
-        own.set_defaults(command=function, files_per_batch=None)
+        own.set_defaults(command=function, batch_limit=None)
         for name, meaning in paths.items():
             own.add_argument(f"--{name}", required=True, help=meaning)
         for add_options in shared:
@@ -265,7 +269,7 @@ def _tracing_options(parser: ArgumentParser) -> None:
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder in which the job keeps its position")
     parser.add_argument("--interval", help="such as '10 seconds'; without it the job ends once it has caught up")
-    parser.add_argument("--files-per-batch", type=int, help="most input files in a micro-batch")
+    parser.add_argument("--batch-limit", type=int, help="most input files, or Kafka messages, in a micro-batch")
 
 
 def _seconds(text: str) -> timedelta:

@@ -13,7 +13,7 @@ from spanloom.functions.entries import entry_count
 from spanloom.operators.otlp_decode import typed_attributes, valid_spans
 from spanloom.plans.layout import spread_out
 from spanloom.plans.scratch import scratch_path
-from spanloom.sources.dataset import BACKLOG_FILES_PER_BATCH, read_table, stream_table
+from spanloom.sources.dataset import Pace, read_table, stream_table
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.streaming.runner import Run
 
@@ -70,7 +70,7 @@ def span_collector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector; returns the spans that the next receiver finds in the forwarded documents."""
     folder = scratch_path(spark, "collector")
     output, quarantine = OtlpFiles(spark, f"{folder}/documents"), Quarantine(spark, f"{folder}/quarantine")
-    requests = stream_table(spark, data_dir, "span_requests", BACKLOG_FILES_PER_BATCH)
+    requests = stream_table(spark, data_dir, "span_requests", Pace.cacheable(spark))
     start_collector(requests, output, quarantine, Run(f"{folder}/checkpoint")).awaitTermination()
     return valid_spans(output.read_requests()).select(
         F.col("request_id").cast("string").alias("document_id"),

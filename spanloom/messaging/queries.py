@@ -20,7 +20,7 @@ from spanloom.messaging.groups import ConsumerGroups
 from spanloom.operators.messages import Step, decode_records, decode_values, serialize, with_interceptors
 from spanloom.operators.tracing import Tracer
 from spanloom.plans.scratch import scratch_path
-from spanloom.sources.dataset import BACKLOG_FILES_PER_BATCH, read_table
+from spanloom.sources.dataset import Pace, read_table
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics, TopicArchive, read_topics
@@ -201,7 +201,7 @@ def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the topics without the repeats that producer retries left; returns the cleaned topics."""
     folder = scratch_path(spark, "drop-retries")
-    source, cleaned = TopicArchive(spark, data_dir, BACKLOG_FILES_PER_BATCH), FileTopics(spark, f"{folder}/topics")
+    source, cleaned = TopicArchive(spark, data_dir, Pace.cacheable(spark)), FileTopics(spark, f"{folder}/topics")
     run = Run(f"{folder}/checkpoint")
     cleaning.start_dropping_retries(source, schemas.SOURCE_TOPICS, cleaned, run).awaitTermination()
     wire = named(key_hex=F.hex("msg_key"), value_hex=F.hex("msg_value"))
@@ -211,7 +211,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def replaying_forwarder(spark: SparkSession, data_dir: str, folder: str, service: str, group: str) -> Forwarder:
     """A traced forwarder from a dataset's topics into ``folder``, whose clock is each message's own time."""
     return Forwarder(
-        TopicArchive(spark, data_dir, BACKLOG_FILES_PER_BATCH),
+        TopicArchive(spark, data_dir, Pace.cacheable(spark)),
         FileTopics(spark, f"{folder}/topics"),
         group,
         Tracing(Tracer(service), OtlpFiles(spark, f"{folder}/spans")),

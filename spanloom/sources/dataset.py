@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom import schemas
 
-# About a terabyte of input: a step in which a job that caches its batches can work a backlog off.
-BACKLOG_FILES_PER_BATCH = 10_000
+CACHEABLE_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Pace:
+    """The most ``files``, or else ``bytes`` of files, that a stream takes in one batch. By default it takes all."""
+
+    files: int | None = None
+    bytes: int | None = None
+
+    @classmethod
+    def cacheable(cls, spark: SparkSession) -> Pace:
+        """The steps in which a job that caches its batches can work a backlog off on this cluster."""
+        return cls(bytes=CACHEABLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+    def options(self) -> dict[str, int]:
+        """The options for Spark's file source."""
+        if self.files:
+            return {"maxFilesPerTrigger": self.files}
+        return {"maxBytesPerTrigger": self.bytes} if self.bytes else {}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,20 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
     """A table of the dataset as a stream: what it holds now, then each file that is added."""
-    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], files_per_batch)
+    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], pace)
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    files_per_batch: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, path: str, schema: str, pace: Pace = Pace(), file_format: str = "parquet"
 ) -> DataFrame:
-    """Follow a file, folder tree or glob. ``files_per_batch`` works a backlog off in smaller steps."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(path))
+    """Follow a file, folder tree or glob. No file is too old to be taken."""
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **pace.options()}
+    return spark.readStream.load(str(path), file_format, schema, **options)

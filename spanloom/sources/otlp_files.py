@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.operators.otlp_encode import pack_spans, unpack_spans
-from spanloom.sources.dataset import stream_files
+from spanloom.sources.dataset import Pace, stream_files
 from spanloom.sources.table import Table
 
 EXPORT_BATCH_SPANS = 512
@@ -30,9 +30,9 @@ class OtlpFiles(Table):
         """The documents as export requests that are received now, numbered for this read."""
         return _as_requests(self.read(), F.monotonically_increasing_id(), F.current_timestamp())
 
-    def stream_requests(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream_requests(self, pace: Pace = Pace()) -> DataFrame:
         """The documents as a stream of export requests, each received when its file was written."""
-        lines = stream_files(self.spark, f"{self.folder.path}/commit=*", self.schema, files_per_batch, "text")
+        lines = stream_files(self.spark, f"{self.folder.path}/commit=*", self.schema, pace, "text")
         request_id = F.xxhash64("_metadata.file_name", "payload")
         return _as_requests(lines, request_id, F.col("_metadata.file_modification_time"))
 

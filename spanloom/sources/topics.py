@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.sources.dataset import stream_files, table_path
+from spanloom.sources.dataset import Pace, stream_files, table_path
 from spanloom.sources.table import Table
 
 PUBLISHED_MESSAGE = f"""
@@ -64,7 +64,7 @@ class TopicArchive:
 
     spark: SparkSession
     data_dir: str
-    files_per_batch: int | None = None
+    pace: Pace = Pace()
 
     def read(self, topic: str) -> DataFrame:
         """The messages that the topic holds now."""
@@ -72,7 +72,7 @@ class TopicArchive:
 
     def stream(self, topic: str) -> DataFrame:
         """The topic's messages as a stream, from its start."""
-        messages = stream_files(self.spark, self._path_of(topic), schemas.MESSAGE, self.files_per_batch)
+        messages = stream_files(self.spark, self._path_of(topic), schemas.MESSAGE, self.pace)
         return with_log_position_id(messages)
 
     def _path_of(self, topic: str) -> str:
@@ -86,9 +86,9 @@ class FileTopics:
     the ``source_topic``, ``partition_no`` and ``record_id`` of the row it was made from instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, pace: Pace = Pace()):
         self.table = Table(spark, path, f"{PUBLISHED_MESSAGE}, topic string", partition_by=["topic"])
-        self.files_per_batch = files_per_batch
+        self.pace = pace
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Append each message to its topic. Only ``topic`` and ``msg_value`` are required."""
@@ -107,7 +107,7 @@ class FileTopics:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", topic):
             raise ValueError(f"a topic name may hold only letters, digits, '.', '_' and '-': {topic!r}")
         files = f"{self.table.folder.path}/commit=*/topic={topic}"
-        messages = stream_files(self.table.spark, files, PUBLISHED_MESSAGE, self.files_per_batch)
+        messages = stream_files(self.table.spark, files, PUBLISHED_MESSAGE, self.pace)
         return self._as_messages(messages, topic)
 
     @staticmethod

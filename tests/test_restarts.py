@@ -16,7 +16,7 @@ from spanloom import schemas
 from spanloom.catalog import Query, all_queries
 from spanloom.collector.ingest import Quarantine
 from spanloom.sensors.flow import ReadingFlow
-from spanloom.sources.dataset import stream_files, table_path
+from spanloom.sources.dataset import Pace, stream_files, table_path
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.table import Table
@@ -102,7 +102,7 @@ def test_one_run_of_many_small_batches_gives_the_same_result(spark, tmp_path):
     spans = samples.awkward_tables()["spans"]
     for first in range(3):
         samples.write_dataset(tmp_path, {"spans": spans[first::3]})
-    deliveries = stream_files(spark, table_path(tmp_path, "spans"), schemas.SPAN, files_per_batch=1)
+    deliveries = stream_files(spark, table_path(tmp_path, "spans"), schemas.SPAN, Pace(files=1))
     index, fragments = TraceIndex(spark, tmp_path / "index"), TraceFragments(spark, tmp_path / "fragments")
     for stream in [index.follow(deliveries, Run(tmp_path / "1")), fragments.follow(deliveries, Run(tmp_path / "2"))]:
         stream.awaitTermination()

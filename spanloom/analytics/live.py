@@ -63,7 +63,7 @@ class UnconsumedPublishes:
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(minutes=5)):
         self.patience_us = micros(patience)
-        self.seen = TimeLog(spark, f"{path}/seen", f"{PUBLISH}, kind string, parent_span_id string", arrival_us())
+        self.seen = TimeLog(spark, f"{path}/seen", f"{PUBLISH}, kind string, parent_span_id string", "arrival_ts")
         self.table = KeyedTable(spark, f"{path}/publishes", f"{PUBLISH}, answered boolean", schemas.SPAN_KEY)
 
     def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:

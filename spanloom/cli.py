@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics, TopicArchive, TopicSource, with_log_position_id
 from spanloom.store.assembly import IDLE_PERIOD, TraceFragments
-from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SpanBlocks
+from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SUPERSEDED_RETENTION, SpanBlocks
+from spanloom.store.search import asked_traces
 from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
 from spanloom.streaming.runner import Run
@@ -97,13 +98,29 @@ def store(spark: SparkSession, options: Namespace) -> None:
     """Turn span export requests into a trace store."""
     traces = TraceStore(spark, options.store, options.idle, options.block_period, options.block_bytes)
     traces.follow(_requests(spark, options), _run(options)).awaitTermination()
-    traces.assembler.flush()
+    traces.flush()
+
+
+def explore(spark: SparkSession, options: Namespace) -> None:
+    """Show the traces of a store that have the given ids, or else the newest that pass a filter."""
+    lookups = spark.createDataFrame([(text,) for text in options.trace], "trace_text string")
+    bounds = (options.min_duration_us, options.since, options.until, options.limit)
+    search = (0, options.service, options.operation, None, None, *bounds)
+    searches = spark.createDataFrame([] if options.trace else [search], schemas.SAVED_SEARCH)
+    spans = TraceStore(spark, options.store).explore(asked_traces(lookups), searches)
+    if options.output:
+        spans.write.parquet(options.output)
+    else:
+        shown = ["parent_span_id", "service_name", "span_name", "offset_us", "duration_us", "status_code"]
+        spans.orderBy("trace_id", "offset_us").select(*schemas.SPAN_KEY, *shown).show(options.rows, truncate=False)
 
 
 def keep(spark: SparkSession, options: Namespace) -> None:
     """Store a stream of span rows in blocks, or as trace fragments."""
     table = SPAN_KEEPERS[options.what](spark, options.table)
     table.follow(_deliveries(spark, options), _run(options)).awaitTermination()
+    if isinstance(table, TraceFragments):
+        table.flush()
 
 
 def monitor(spark: SparkSession, options: Namespace) -> None:
@@ -114,11 +131,11 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
 
 def tidy(spark: SparkSession, options: Namespace) -> None:
     """Compact a span table, expire old traces if asked to, and list the files that can now be deleted."""
-    blocks = SpanBlocks(spark, options.table)
+    blocks = SpanBlocks(spark, options.table, max_file_bytes=options.block_bytes)
     blocks.compact()
     blocks.expire(options.retention)
-    for name in blocks.removable_files():
-        print(name)
+    for file in blocks.superseded_files(SUPERSEDED_RETENTION).toLocalIterator():
+        print(file.path)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -172,6 +189,10 @@ def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
+    blocks = SpanBlocks(spark, options.spans)
+    if history := blocks.history():
+        first_commits = int(_run(options).remember(spark, "first-commits", str(len(history))))
+        return blocks.stream(first_commits, _pace(spark, options))
     return stream_files(spark, options.spans, schemas.SPAN, _pace(spark, options))
 
 
@@ -193,6 +214,7 @@ def _parser() -> ArgumentParser:
 
     forwarding = (_source_options, _sink_options, _forwarding_options, _tracing_options, _stream_options)
     ticks, log = "Parquet file or folder of sensor ticks", "folder of the text log"
+    spans = "Parquet folder of span rows, or a table of blocks"
     requests = f"Parquet folder of export requests, or {_OTLP}FOLDER of exported documents"
 
     own = command(query, data="dataset folder")
@@ -224,13 +246,25 @@ def _parser() -> ArgumentParser:
     own.add_argument("--block-period", type=_seconds, default=BLOCK_PERIOD, help="seconds that a block covers")
     own.add_argument("--block-bytes", type=int, default=BLOCK_BYTES, help="bytes at which a block's file is cut")
 
-    own = command(keep, _stream_options, spans="Parquet folder of span rows", table="folder of the table")
+    own = command(explore, store="folder of the trace store")
+    own.add_argument("--trace", nargs="+", default=[], help="trace ids; case and leading zeros do not matter")
+    own.add_argument("--service", help="service of one of the trace's spans")
+    own.add_argument("--operation", help="name of that span")
+    own.add_argument("--min-duration-us", type=int, help="least length of the trace")
+    own.add_argument("--since", type=_instant, help="earliest start, in ISO form; UTC unless it names a zone")
+    own.add_argument("--until", type=_instant, help="time before which the trace starts")
+    own.add_argument("--limit", type=int, default=20, help="most traces that the filter lists")
+    own.add_argument("--rows", type=int, default=200, help="most spans to print")
+    own.add_argument("--output", help="new Parquet folder for all the spans, instead of printing")
+
+    own = command(keep, _stream_options, spans=spans, table="folder of the table")
     own.add_argument("what", choices=list(SPAN_KEEPERS))
 
-    own = command(monitor, _stream_options, spans="Parquet folder of span rows", table="folder of the table")
+    own = command(monitor, _stream_options, spans=spans, table="folder of the table")
     own.add_argument("what", choices=list(SPAN_MONITORS))
 
     own = command(tidy, table="folder of the span table")
+    own.add_argument("--block-bytes", type=int, default=BLOCK_BYTES, help="bytes at which a block's file is cut")
     own.add_argument("--retention", type=_seconds, help="seconds that a trace is kept after its last span")
 
     own = command(backfill, _source_options, _sensor_options, table="folder of the merged output")
@@ -274,3 +308,8 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=timezone.utc)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.collector.ingest import Quarantine
-from spanloom.operators.otlp_encode import pack_received, received_texts
+from spanloom.operators.otlp_decode import flatten_requests
+from spanloom.operators.otlp_encode import RECEIVED_TEXTS, pack_received
+from spanloom.plans.layout import spread_out
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.streaming.runner import Run
 
@@ -22,7 +24,8 @@ def start_collector(
     """
 
     def forward(batch: DataFrame, write_id: str) -> None:
-        with quarantine.screening(batch, received_texts(), write_id) as spans:
+        flattened = flatten_requests(spread_out(batch), in_full=False)
+        with quarantine.screening(flattened, RECEIVED_TEXTS, write_id) as spans:
             output.append(pack_received(spans, max_spans), write_id)
 
     return run.start(requests, forward, cache=False)

@@ -5,18 +5,16 @@ Parsing is the costly part, so good and bad rows always come from the same pass
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom import schemas
-from spanloom.functions.columns import named
-from spanloom.operators.otlp_decode import VALID, flatten_requests, span_columns
-from spanloom.operators.otlp_encode import as_json
-from spanloom.plans.layout import spread_out
+from spanloom.collector.receipts import receive_next
+from spanloom.operators.otlp_decode import VALID
 from spanloom.plans.scratch import cached
 from spanloom.sources.table import Table
 from spanloom.streaming.runner import Run
@@ -27,14 +25,15 @@ _REJECT_COLUMNS = ("request_id", "received_ts", "protocol", "outcome", "content"
 
 
 class SpanIngest(Table):
-    """Received spans and their quarantine, as partitions of one table that a single write fills."""
+    """Received spans and their quarantine, as partitions of one table that a single job fills."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{REJECT}, {schemas.SPAN}", partition_by=["outcome"])
 
     def add(self, requests: DataFrame, write_id: str | None = None) -> None:
         """Ingest a table of requests."""
-        self.append(_screen(requests, span_columns()), write_id)
+        flattened, receipts = receive_next(requests, self, write_id)
+        self.append(_with_content(flattened), write_id, tag=receipts)
 
     def follow(self, requests: DataFrame, run: Run) -> StreamingQuery:
         """Ingest a stream of requests."""
@@ -56,14 +55,14 @@ class Quarantine(Table):
         super().__init__(spark, path, REJECT)
 
     @contextmanager
-    def screening(self, batch: DataFrame, columns: Mapping[str, Column], write_id: str) -> Iterator[DataFrame]:
-        """Keep what is bad in a batch of requests, and yield ``columns`` of its valid spans."""
-        with cached(_screen(batch, columns)) as rows:
-            self.append(rows.where(F.col("outcome") != VALID), write_id)
+    def screening(
+        self, flattened: DataFrame, columns: Sequence[str], write_id: str, tag: str = ""
+    ) -> Iterator[DataFrame]:
+        """Keep what is bad in a batch of flattened requests, and yield ``columns`` of its valid spans."""
+        with cached(_with_content(flattened).select(*_REJECT_COLUMNS, *columns)) as rows:
+            self.append(rows.where(F.col("outcome") != VALID), write_id, tag=tag)
             yield rows.where(F.col("outcome") == VALID).select(*columns)
 
 
-def _screen(requests: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    content = F.when(F.col("outcome") != VALID, F.coalesce(as_json("span"), "payload"))
-    rows = flatten_requests(spread_out(requests)).withColumn("content", content)
-    return rows.select(*_REJECT_COLUMNS, *named(**columns))
+def _with_content(flattened: DataFrame) -> DataFrame:
+    return flattened.withColumn("content", F.when(F.col("outcome") != VALID, F.coalesce("span_json", "payload")))

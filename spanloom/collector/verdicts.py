@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.operators.otlp_decode import is_valid_span, parse_outlines
+from spanloom.operators.otlp_decode import is_valid_span, parse_requests
+from spanloom.operators.otlp_schema import REQUIRED_SPAN
 from spanloom.plans.layout import spread_out
 from spanloom.sources.table import Table
 
@@ -16,8 +17,8 @@ QUARANTINED_VERDICTS = ("malformed", "rejected", "partial")
 def with_verdict(requests: DataFrame) -> DataFrame:
     """Add the counts of ``accepted`` and ``rejected`` spans and the ``verdict``, row by row."""
     scopes = _all_items(F.col("resources"), "scopeSpans")
-    validity = F.transform(_all_items(scopes, "spans"), is_valid_span)
-    checked = parse_outlines(requests).withColumn("validity", validity)
+    spans = F.transform(_all_items(scopes, "spans"), lambda text: F.from_json(text, REQUIRED_SPAN))
+    checked = parse_requests(requests).withColumn("validity", F.transform(spans, is_valid_span))
     counted = checked.withColumns(
         {
             "accepted": F.zeroifnull(F.array_size(F.array_remove("validity", False))).cast("bigint"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,3 +16,8 @@ def column(value: ColumnOrName) -> Column:
 def named(**expressions: Column) -> list[Column]:
     """The expressions, each under the name it was passed by."""
     return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator. Spark would otherwise compute it again for each filter on it."""
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))

@@ -1,7 +1,7 @@
 """Reading OTLP JSON export requests.
 
 A payload is malformed if it is not one complete JSON object, or if one of its three lists is not a list of
-objects. Any other oddity costs only the field or the span that has it.
+objects. Each span is then decoded from its own text, so any other oddity costs only the field or span that has it.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from spanloom import schemas
-from spanloom.functions.columns import ColumnOrName, named
+from spanloom.functions.columns import ColumnOrName, computed_once, named
 from spanloom.functions.context import SPAN_ID_DIGITS, TRACE_ID_DIGITS, is_hex_id
 from spanloom.functions.entries import last_entry
 from spanloom.functions.text import matches_wholly
@@ -27,66 +28,66 @@ RESOURCE_KEYS = {
     "instance_name": "service.instance.id",
 }
 
-# The parser stops after one JSON value and would overlook trailing text. A payload is therefore parsed as the
-# first of two list items, and is complete only if the marker turns up as the second.
-_OPENING, _CLOSING = '{"items":[', ',{"endOfPayload":"here"}]}'
 _STRICT_JSON = {"columnNameOfCorruptRecord": "unfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def parse_outlines(requests: DataFrame) -> DataFrame:
-    """Add ``resources``: the payload's lists with only the ids and times of spans, or null if it is malformed."""
-    parsed = requests.withColumn("_parsed", _parse(otlp_schema.OUTLINE))
-    return _with_resources(parsed, F.when(F.col("_parsed.unfit").isNull(), F.col("_parsed.items")))
+_NUMBER = r"NaN|-?(?:Infinity|[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add ``resources``: the payload's whole ``resourceSpans``, or null if it is malformed.
-
-    Nearly every payload fits the protocol's types and is parsed once. One that does not, but has the right
-    outline, is parsed again in a slower way that turns each unfit field into a null.
-    """
-    parsed = requests.withColumn("_parsed", _parse(otlp_schema.REQUEST))
-    salvaged = F.try_variant_get(F.try_parse_json(_wrapped()), "$.items", _items(otlp_schema.REQUEST))
-    fits, has_outline = F.col("_parsed.unfit").isNull(), _parse(otlp_schema.OUTLINE)["unfit"].isNull()
-    return _with_resources(parsed, F.when(fits, F.col("_parsed.items")).when(has_outline, salvaged))
-
-
-def flatten_requests(requests: DataFrame) -> DataFrame:
+    """Add ``resources``: the payload's three lists with resources, scopes and spans as JSON, or null if malformed."""
+    # The parser stops after one JSON value and would overlook trailing text. A payload is therefore parsed as the
+    # first of two list items, and is complete only if the second holds its hash, which it cannot contain itself.
+    marker = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit('{"items":['), "payload", F.lit(',{"marker":'), marker, F.lit("}]}"))
+    items = f"items array<struct<{otlp_schema.REQUEST}, marker: string>>, unfit string"
+    parsed = requests.withColumn("_parsed", F.from_json(wrapped, items, _STRICT_JSON))
+
+    body, last = F.get("_parsed.items", 0), F.get("_parsed.items", 1)
+    is_complete = F.col("_parsed.unfit").isNull() & body.isNotNull() & (last["marker"] == marker)
+    # A quoted text that begins with a brace reads like an object. The few payloads that have one get a second look.
+    may_deceive = F.col("payload").contains('"{') | F.col("payload").contains(r'"\u007')
+    outline = F.from_json(wrapped, f"items array<struct<{otlp_schema.OUTLINE}>>, unfit string", _STRICT_JSON)
+    is_shaped = _all_objects(body["resourceSpans"], "scopeSpans", "spans") & (~may_deceive | outline["unfit"].isNull())
+    resources = F.when(is_complete, F.when(is_shaped, F.coalesce(body["resourceSpans"], F.array())))
+    return parsed.withColumn("resources", resources).drop("_parsed")
+
+
+def flatten_requests(requests: DataFrame, in_full: bool = True) -> DataFrame:
     """One row per span and one per malformed request, told apart by ``outcome``.
 
-    A span's row has its ``position`` in the request and the structs ``resource``, ``scope`` and ``span``.
-    ``payload`` is kept only for malformed requests.
+    A span's row has its ``position`` in the request, the one-line texts ``resource_json``, ``scope_json`` and
+    ``span_json``, and the structs ``resource`` and ``span``. Unless ``in_full``, the span has only its ids and
+    times. ``payload`` is kept only for malformed requests.
     """
     parsed = parse_requests(requests).withColumn("payload", F.when(F.col("resources").isNull(), F.col("payload")))
     # A malformed request explodes into one null section. Telling it by that, rather than by the parsed column,
     # keeps a later filter on the outcome from being pushed down into a second parse.
     sections = _explode(parsed, F.coalesce("resources", F.array(F.lit(None))), "resource_no", "_section")
     is_malformed = F.col("resource_no").isNotNull() & F.col("_section").isNull()
-    sections = sections.select("*", "_section.*", is_malformed.alias("_malformed"))
-    groups = _explode(sections, "scopeSpans", "scope_no", "_group").select("*", "_group.*")
-    spans = _explode(groups, "spans", "span_no", "span").where(F.col("_malformed") | F.col("span_no").isNotNull())
+    sections = sections.withColumns({"_malformed": is_malformed, "resource_json": _object("_section.resource")})
+    sections = _decode(sections, "resource_json", otlp_schema.RESOURCE, "resource") if in_full else sections
+    groups = _explode(sections, "_section.scopeSpans", "scope_no", "_group")
+    texts = _explode(groups.withColumn("scope_json", _object("_group.scope")), "_group.spans", "span_no", "span_json")
+    texts = texts.where(F.col("_malformed") | F.col("span_no").isNotNull())
+    spans = _decode(texts, "span_json", otlp_schema.SPAN if in_full else otlp_schema.REQUIRED_SPAN, "span")
+
     outcome = F.when(F.col("_malformed"), MALFORMED).when(is_valid_span(F.col("span")), VALID).otherwise(INVALID)
-    position = F.struct("resource_no", "scope_no", "span_no")
-    return spans.select(*requests.columns, *named(outcome=outcome, position=position), "resource", "scope", "span")
+    position = ["resource_no", "scope_no", "span_no"]
+    judged = spans.withColumns({"outcome": outcome, "position": F.struct(*position)})
+    return judged.drop("resources", "_section", "_malformed", "_group", *position)
 
 
 def is_valid_span(span: Column) -> Column:
     """Whether a span has well-formed ids and two non-negative 64-bit times; never null."""
     ids = is_hex_id(span["traceId"], TRACE_ID_DIGITS) & is_hex_id(span["spanId"], SPAN_ID_DIGITS)
-    times = _nanos(span["startTimeUnixNano"]).isNotNull() & _nanos(span["endTimeUnixNano"]).isNotNull()
+    times = _natural(span["startTimeUnixNano"]).isNotNull() & _natural(span["endTimeUnixNano"]).isNotNull()
     return (ids & times).eqNullSafe(True)
 
 
 def span_columns() -> dict[str, Column]:
-    """The span table's columns, and ``start_ns`` and ``end_ns``, as expressions over a flattened row.
-
-    ``receipt_id`` orders a span's deliveries: by the millisecond of arrival, then by a hash of where each stood.
-    """
+    """The span table's columns but ``receipt_id``, and ``start_ns`` and ``end_ns``, over a flattened row."""
     span = F.col("span")
-    start_ns, end_ns = _nanos(span["startTimeUnixNano"]), _nanos(span["endTimeUnixNano"])
-    tiebreak = F.pmod(F.xxhash64("request_id", "position"), F.lit(2**20))
+    start_ns, end_ns = _natural(span["startTimeUnixNano"]), _natural(span["endTimeUnixNano"])
     return {
-        "receipt_id": F.shiftleft(F.unix_millis("received_ts"), 20) + tiebreak,
         "trace_id": F.lower(span["traceId"]),
         "span_id": F.lower(span["spanId"]),
         "parent_span_id": F.lower(F.nullif(span["parentSpanId"], F.lit(""))),
@@ -121,8 +122,8 @@ def typed_attributes(spans: DataFrame) -> DataFrame:
     candidates = {
         "string": value["stringValue"],
         "int": F.when(matches_wholly(value["intValue"], "-?[0-9]+"), value["intValue"].try_cast("bigint")),
-        "double": value["doubleValue"],
-        "bool": value["boolValue"],
+        "double": F.when(matches_wholly(value["doubleValue"], _NUMBER), value["doubleValue"].try_cast("double")),
+        "bool": F.when(value["boolValue"].isin("true", "false"), value["boolValue"] == "true"),
     }
     found = [F.when(typed.isNotNull(), name) for name, typed in candidates.items()]
     return entries.withColumn("value_type", F.coalesce(*found, F.lit("other"))).select(
@@ -134,48 +135,57 @@ def typed_attributes(spans: DataFrame) -> DataFrame:
     )
 
 
-def _wrapped() -> Column:
-    return F.concat(F.lit(_OPENING), "payload", F.lit(_CLOSING))
-
+def _decode(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+    """Add the struct ``name``, read from an object's JSON. A list or object that is something else becomes null.
 
-def _items(request: str) -> str:
-    return f"array<struct<{request}, endOfPayload: string>>"
+    Nearly every object has its lists and objects in place and is parsed at once; the others go level by level.
+    """
+    shape = DataType.fromDDL(schema)
+    at_once = F.from_json(text, StructType([*shape]).add("unfit", "string"), _STRICT_JSON)
+    fitting = F.when(F.col("_parsed.unfit").isNull(), F.col("_parsed").dropFields("unfit"))
+    decoded = fitting.otherwise(_level_by_level(F.col(text), shape))
+    return computed_once(computed_once(rows, "_parsed", at_once), name, decoded).drop("_parsed")
 
 
-def _parse(request: str) -> Column:
-    return F.from_json(_wrapped(), f"items {_items(request)}, unfit string", _STRICT_JSON)
+def _level_by_level(text: Column, shape: DataType) -> Column:
+    if isinstance(shape, ArrayType):
+        items = F.from_json(F.when(text.startswith("["), text), "array<string>")
+        return F.transform(items, lambda item: _level_by_level(item, shape.elementType))
+    if not isinstance(shape, StructType):
+        return text
 
+    def decode_fields(texts: Column) -> Column:
+        return F.struct(*(_level_by_level(texts[field.name], field.dataType).alias(field.name) for field in shape))
 
-def _with_resources(parsed: DataFrame, items: Column) -> DataFrame:
-    body, marker = F.get("_items", 0), F.get("_items", 1)
-    is_complete = (F.array_size("_items") == 2) & body.isNotNull() & (marker["endOfPayload"] == "here")
-    is_shaped = _all_objects(body["resourceSpans"], "scopeSpans", "spans")
-    resources = F.when(is_complete & is_shaped, F.coalesce(body["resourceSpans"], F.array()))
-    return parsed.withColumn("_items", items).withColumn("resources", resources).drop("_parsed", "_items")
+    as_texts = F.from_json(F.when(text.startswith("{"), text), ", ".join(f"{name} string" for name in shape.names))
+    return F.transform(F.array(as_texts), decode_fields)[0]
 
 
 def _all_objects(items: Column, *nested: str) -> Column:
-    """Whether neither the list nor the lists nested in it under these names hold a null. No list at all is fine."""
+    """Whether the list, and the lists nested in it under these names, hold only objects. No list at all is fine."""
 
     def is_sound(item: Column) -> Column:
-        return item.isNotNull() & _all_objects(item[nested[0]], *nested[1:]) if nested else item.isNotNull()
+        return item.isNotNull() & (_all_objects(item[nested[0]], *nested[1:]) if nested else item.startswith("{"))
 
     return F.coalesce(F.forall(items, is_sound), F.lit(True))
 
 
+def _object(text: str) -> Column:
+    return F.when(F.col(text).startswith("{"), F.col(text)).otherwise("{}")
+
+
 def _explode(rows: DataFrame, items: ColumnOrName, number: str, item: str) -> DataFrame:
     return rows.select("*", F.posexplode_outer(items).alias(number, item))
 
 
-def _nanos(text: Column) -> Column:
+def _natural(text: Column) -> Column:
     return F.when(matches_wholly(text, "[0-9]+"), text.try_cast("bigint"))
 
 
 def _code_name(code: Column, names: Sequence[str]) -> Column:
-    return F.coalesce(F.get(F.lit(list(names)), code), F.lit(names[0]))
+    return F.coalesce(F.get(F.lit(list(names)), _natural(code).try_cast("int")), F.lit(names[0]))
 
 
 def _as_text_attribute(entry: Column) -> Column:
-    kinds = ("stringValue", "intValue", "doubleValue", "boolValue", "bytesValue", "arrayValue", "kvlistValue")
-    text = F.coalesce(*(entry["value"][kind].cast("string") for kind in kinds))
+    text = F.coalesce(*(entry["value"][kind] for kind in otlp_schema.VALUE_KINDS))
     return F.struct(*named(key=entry["key"], value=text))

@@ -15,6 +15,8 @@ from spanloom.functions.text import render
 from spanloom.functions.times import floor_div
 from spanloom.operators.otlp_decode import RESOURCE_KEYS, service_columns
 
+RECEIVED_TEXTS = ("resource_json", "scope_json", "span_json")
+
 _DOCUMENT = '{"resourceSpans":[{}]}'
 _SECTION = '{"resource":{},"scopeSpans":[{"scope":{},"spans":[{}]}]}'
 _OWN_SCOPE = '{"name":"spanloom"}'
@@ -48,18 +50,13 @@ def pack_spans(spans: DataFrame, max_spans: int) -> DataFrame:
     )
     about = present_entries({key: name for name, key in RESOURCE_KEYS.items()})
     resource = as_json(F.struct(_wire_attributes(about).alias("attributes")))
-    encoded = spans.select(*RESOURCE_KEYS, as_json(F.struct(*fields)).alias("span"))
-    return _pack(encoded, resource, F.lit(_OWN_SCOPE), max_spans, separate_by=["service_name"])
-
-
-def received_texts() -> dict[str, Column]:
-    """A flattened row's ``resource``, ``scope`` and ``span`` as JSON again, with every field of the protocol."""
-    return {name: F.coalesce(as_json(name), F.lit("{}")) for name in ("resource", "scope", "span")}
+    origin, span = list(RESOURCE_KEYS), as_json(F.struct(*fields))
+    return _pack(spans, origin, resource, F.lit(_OWN_SCOPE), span, max_spans, separate_by=["service_name"])
 
 
-def pack_received(texts: DataFrame, max_spans: int) -> DataFrame:
-    """Rows of ``received_texts`` as one-line documents (column ``payload``) of at most ``max_spans`` spans."""
-    return _pack(texts.select("resource", "scope", "span"), F.col("resource"), F.col("scope"), max_spans)
+def pack_received(spans: DataFrame, max_spans: int) -> DataFrame:
+    """The ``RECEIVED_TEXTS`` of spans as one-line documents (column ``payload``) of at most ``max_spans`` spans."""
+    return _pack(spans, RECEIVED_TEXTS[:2], *map(F.col, RECEIVED_TEXTS), max_spans)
 
 
 def unpack_spans(documents: DataFrame) -> DataFrame:
@@ -88,21 +85,27 @@ def as_json(value: ColumnOrName) -> Column:
 
 
 def _pack(
-    encoded: DataFrame, resource: Column, scope: Column, max_spans: int, separate_by: Sequence[str] = ()
+    rows: DataFrame,
+    origin: Sequence[str],
+    resource: Column,
+    scope: Column,
+    span: Column,
+    max_spans: int,
+    separate_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Pack the JSON texts in ``span``; all other columns tell their resource and scope.
+    """Pack each row's ``span`` under the ``resource`` and ``scope`` that its ``origin`` columns give.
 
     Each input partition is packed by itself, so a service that sends most of the spans stays spread over as many
-    tasks as the input was.
+    tasks as the input was. The JSON is made only after the shuffle and the sort.
     """
     if max_spans < 1:
         raise ValueError("a document must have room for at least one span")
     lane = [*separate_by, "_lane"]
-    origin = [name for name in encoded.columns if name not in ("span", *separate_by)]
+    origin = [name for name in origin if name not in separate_by]
     number = F.row_number().over(Window.partitionBy(*lane).orderBy(*origin))
-    laned = encoded.withColumn("_lane", F.spark_partition_id())
+    laned = rows.withColumn("_lane", F.spark_partition_id())
     numbered = laned.withColumn("_document", floor_div(number - 1, max_spans))
-    sections = numbered.groupBy(*lane, "_document", *origin).agg(_joined("span").alias("spans"))
+    sections = numbered.groupBy(*lane, "_document", *origin).agg(_joined(span).alias("spans"))
     payload = render(_DOCUMENT, _joined(render(_SECTION, resource, scope, "spans")))
     return sections.groupBy(*lane, "_document").agg(payload.alias("payload")).select("payload")
 

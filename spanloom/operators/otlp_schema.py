@@ -1,28 +1,24 @@
 """The JSON form of an OTLP trace export request, as Spark types.
 
-64-bit integers are text, because the protocol lets them be quoted or bare. Parts that are only passed on, never
-looked into, are variants.
+A text field takes any JSON value, and an object or list as its JSON. So every single value is read as text and
+checked afterwards, and the parts of a request stay whole until each is decoded by itself.
 """
 
-_VALUE = """struct<
-    stringValue: string, intValue: string, doubleValue: double, boolValue: boolean,
-    bytesValue: string, arrayValue: variant, kvlistValue: variant
->"""
-_ATTRIBUTES = f"attributes: array<struct<key: string, value: {_VALUE}>>, droppedAttributesCount: bigint"
-
-RESOURCE = f"resource: struct<{_ATTRIBUTES}>"
-SCOPE = f"scope: struct<name: string, version: string, {_ATTRIBUTES}>"
+VALUE_KINDS = ("stringValue", "intValue", "doubleValue", "boolValue", "bytesValue", "arrayValue", "kvlistValue")
 
-REQUIRED_SPAN_FIELDS = "traceId: string, spanId: string, startTimeUnixNano: string, endTimeUnixNano: string"
-SPAN_FIELDS = f"""
-    {REQUIRED_SPAN_FIELDS}, parentSpanId: string, traceState: string, flags: bigint, name: string, kind: int,
-    {_ATTRIBUTES}, status: struct<code: int, message: string>,
-    events: variant, droppedEventsCount: bigint, links: variant, droppedLinksCount: bigint
-"""
+_VALUE = ", ".join(f"{kind}: string" for kind in VALUE_KINDS)
+_ATTRIBUTES = f"attributes: array<struct<key: string, value: struct<{_VALUE}>>>"
+_REQUIRED = "traceId: string, spanId: string, startTimeUnixNano: string, endTimeUnixNano: string"
 
-REQUEST = f"""
-    resourceSpans: array<struct<{RESOURCE}, scopeSpans: array<struct<{SCOPE}, spans: array<struct<{SPAN_FIELDS}>>>>>>
+REQUEST = """
+    resourceSpans: array<struct<resource: string, scopeSpans: array<struct<scope: string, spans: array<string>>>>>
 """
+# The same three lists, in a form that fits only if every span is an object.
+OUTLINE = "resourceSpans: array<struct<scopeSpans: array<struct<spans: array<struct<spanId: string>>>>>>"
 
-# The three lists that give a request its shape, and the fields that make a span valid.
-OUTLINE = f"resourceSpans: array<struct<scopeSpans: array<struct<spans: array<struct<{REQUIRED_SPAN_FIELDS}>>>>>>"
+RESOURCE = f"struct<{_ATTRIBUTES}>"
+REQUIRED_SPAN = f"struct<{_REQUIRED}>"
+SPAN = f"""struct<
+    {_REQUIRED}, parentSpanId: string, name: string, kind: string, {_ATTRIBUTES},
+    status: struct<code: string, message: string>
+>"""

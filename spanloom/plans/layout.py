@@ -16,5 +16,16 @@ def spread_out(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, MAX_FAN_OUT * partitions)) if 0 < 2 * partitions <= cores else rows
+    partitions = rows.rdd.getNumPartitions()
+    tasks = _tasks_for(partitions, rows)
+    return rows.repartition(tasks) if 0 < partitions < tasks else rows
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that ``spread_out`` gives the rows, and at least one."""
+    return _tasks_for(rows.rdd.getNumPartitions(), rows)
+
+
+def _tasks_for(partitions: int, rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, MAX_FAN_OUT * partitions) if 2 * partitions <= cores else partitions)

@@ -18,7 +18,7 @@ from spanloom.plans.scratch import cached
 from spanloom.plans.sessions import as_intervals
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import COMMIT
-from spanloom.sources.time_log import Period, TimeLog, period_of
+from spanloom.sources.time_log import TimeLog, period_of, period_spanned
 from spanloom.streaming.runner import Run
 from spanloom.streaming.session_table import SessionTable
 
@@ -73,8 +73,8 @@ class ReadingPairs:
 
     def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = timedelta(seconds=1)):
         self.tolerance_us = micros(tolerance)
-        seen = "side string, record_id bigint, sensor_name string, at_us bigint, reading int"
-        self.seen = TimeLog(spark, f"{path}/seen", seen, F.col("at_us"))
+        seen = "side string, record_id bigint, sensor_name string, ts timestamp, reading int"
+        self.seen = TimeLog(spark, f"{path}/seen", seen, "ts")
         self.table = KeyedTable(
             spark, f"{path}/pairs", f"{PAIR}, withdrawn boolean", ["pressure_id", "temperature_id"]
         )
@@ -82,8 +82,7 @@ class ReadingPairs:
     def follow(self, pressure: DataFrame, temperature: DataFrame, run: Run) -> StreamingQuery:
         """Match each batch of readings with itself and with the earlier readings close to it in time."""
         left, right = (rows.withColumn("side", F.lit(side)) for rows, side in zip((pressure, temperature), _SIDES))
-        readings = left.unionByName(right).withColumn("at_us", F.unix_micros("ts"))
-        return run.start(readings.select(*self.seen.columns), self._match, cache=False)
+        return run.start(left.unionByName(right).select(*self.seen.columns), self._match, cache=False)
 
     def read(self) -> DataFrame:
         """One row per pair, and one per single with the other side's columns null."""
@@ -95,7 +94,7 @@ class ReadingPairs:
         if period is None or self.table.find(write_id):
             return
         nearby = self.seen.during(period.widened(self.tolerance_us))
-        nearby = nearby.withColumn("is_new", F.col(COMMIT) == commit.name)
+        nearby = nearby.withColumns({"at_us": F.unix_micros("ts"), "is_new": F.col(COMMIT) == commit.name})
         pressure, temperature = (
             nearby.where(F.col("side") == side).select(
                 "sensor_name", F.struct("record_id", "at_us", "reading", "is_new").alias(side)
@@ -144,8 +143,7 @@ class SensorActivity(SessionTable):
         """Extend, join and close bursts as ticks arrive. Ticks of unnamed sensors are ignored."""
 
         def update(batch: DataFrame, write_id: str) -> None:
-            period = Period(*batch.agg(F.min("first_us"), F.max("last_us")).first())
-            if period.first_us is not None:
+            if period := period_spanned(batch, "first_us", "last_us"):
                 self.upsert(self.changes(batch, period), write_id)
 
         signs_of_life = ticks.where(F.col(self.key).isNotNull())

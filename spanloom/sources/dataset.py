@@ -23,11 +23,10 @@ class Pace:
         """The steps in which a job that caches its batches can work a backlog off on this cluster."""
         return cls(bytes=CACHEABLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
-    def options(self) -> dict[str, int]:
-        """The options for Spark's file source."""
-        if self.files:
-            return {"maxFilesPerTrigger": self.files}
-        return {"maxBytesPerTrigger": self.bytes} if self.bytes else {}
+    def options(self) -> dict[str, object]:
+        """The options for Spark's file source, which by default would also pass over files a week older than others."""
+        limit = {"maxFilesPerTrigger": self.files} if self.files else {"maxBytesPerTrigger": self.bytes}
+        return {name: value for name, value in limit.items() if value} | {"maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,6 +47,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
 def stream_files(
     spark: SparkSession, path: str, schema: str, pace: Pace = Pace(), file_format: str = "parquet"
 ) -> DataFrame:
-    """Follow a file, folder tree or glob. No file is too old to be taken."""
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **pace.options()}
-    return spark.readStream.load(str(path), file_format, schema, **options)
+    """Follow a file, folder tree or glob."""
+    return spark.readStream.load(str(path), file_format, schema, recursiveFileLookup=True, **pace.options())

@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that the session's Hadoop configuration can reach."""
+    """A folder, or a file, on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -24,9 +25,26 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._location)
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._location)
+
+    def create_file(self) -> bool:
+        """Make an empty file at this path; false if somebody else did so first."""
+        try:
+            return self._files.createNewFile(self._location)
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+
+    def remove_file(self) -> None:
+        """Delete the one file at this path."""
+        self._files.delete(self._location, False)
+
     def names(self) -> list[str]:
         """The names directly inside, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         # Fetched as one text, "{path,path}", because a call into the JVM costs more than listing an entry does.
         apache = self.spark._jvm.org.apache
@@ -72,7 +90,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder made under a fresh name. It can hold nobody else's files, so it is the only kind that is removed."""
+    """A folder made under a fresh name. It can hold nobody else's files, so it alone is removed whole."""
 
     def __init__(self, parent: Folder):
         super().__init__(parent.spark, f"{parent.path}/temporary-{uuid.uuid4().hex}")

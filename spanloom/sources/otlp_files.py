@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.functions.columns import named
 from spanloom.operators.otlp_encode import pack_spans, unpack_spans
 from spanloom.sources.dataset import Pace, stream_files
 from spanloom.sources.table import Table
 
 EXPORT_BATCH_SPANS = 512
+FILE_PROTOCOL = "file"
 
 
 class OtlpFiles(Table):
@@ -38,6 +40,4 @@ class OtlpFiles(Table):
 
 
 def _as_requests(lines: DataFrame, request_id: Column, received: Column) -> DataFrame:
-    return lines.select(
-        request_id.alias("request_id"), received.alias("received_ts"), F.lit("file").alias("protocol"), "payload"
-    )
+    return lines.select(*named(request_id=request_id, received_ts=received, protocol=F.lit(FILE_PROTOCOL)), "payload")

@@ -4,8 +4,8 @@ A plain append shows half its files if the job dies, and doubles them if it is r
 into a hidden folder, which one rename turns into ``commit=<number>.<kind>.<write id>``. A write whose id is
 already there is skipped, which gives ``foreachBatch`` exactly-once output to any number of tables.
 
-No file is ever changed or deleted. A rewrite is one more commit that hides older rows from new readers, so
-running queries keep their files. Like a streaming checkpoint, this needs a file system with atomic rename.
+A rewrite is one more commit that hides older rows from new readers, so running queries keep their files until
+``delete_superseded`` is called. Like a streaming checkpoint, this needs a file system with atomic rename.
 """
 
 from __future__ import annotations
@@ -13,14 +13,18 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanloom.sources.dataset import Pace
 from spanloom.sources.folder import Folder
 
 COMMIT = "commit"
@@ -28,6 +32,11 @@ COMMIT = "commit"
 _APPEND, _REWRITE = "append", "rewrite"
 _REPLACES_FILE = "_replaces.json"
 
+# A missing number this close to the newest commit may belong to a write that is about to finish.
+_RECENT_COMMITS = 100
+
+_written_by_this_process: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -57,6 +66,10 @@ class Snapshot:
     commits: Sequence[Commit]
     hidden: Sequence[Column] = ()
 
+    def hides(self) -> Column:
+        """Whether a row of one of the commits was rewritten."""
+        return reduce(or_, self.hidden, F.lit(False)).eqNullSafe(True)
+
 
 def fingerprint(rows: DataFrame, *keys: Column | str) -> str:
     """A name for a set of distinct rows. As a write id, it makes a rerun on the same rows the same write."""
@@ -81,6 +94,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self._known: list[Commit] = []
 
     @property
     def columns(self) -> list[str]:
@@ -88,26 +102,29 @@ class Table:
         return list(self._types)
 
     def history(self) -> list[Commit]:
-        """Every commit ever made, oldest first."""
-        return [Commit.parse(name) for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
+        """Every commit ever made, oldest first. The folder is listed again only if another writer took a number."""
+        recent = _runs([-1, *(commit.number for commit in self._known[-_RECENT_COMMITS:])][-_RECENT_COMMITS:])
+        if not self._known or len(recent) > 1 or self._claim(recent[0][1] + 1).exists():
+            self._known = [Commit.parse(name) for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
+        return list(self._known)
 
-    def find(self, write_id: str) -> Commit | None:
+    def find(self, write_id: str | None) -> Commit | None:
         """The commit that this write made, if it finished."""
-        return next((commit for commit in self.history() if commit.write_id == write_id), None)
+        return next((commit for commit in reversed(self.history()) if commit.write_id == write_id), None)
 
     def snapshot(self, history: Sequence[Commit] | None = None) -> Snapshot:
         """What a reader sees now, or after the given part of the history."""
         live, hidden, replaced = [], [], []
         for commit in reversed(self.history() if history is None else history):
-            if any(first <= commit.name <= last for first, last in replaced):
+            if any(first <= commit.number <= last for first, last in replaced):
                 continue
             live.append(commit)
             if commit.kind == _REWRITE:
-                first, last, where = self._replaced_by(commit)
+                runs, where = json.loads(self.folder_of(commit).read_text(_REPLACES_FILE))
                 if where is None:
-                    replaced.append((first, last))
+                    replaced += runs
                 else:
-                    hidden.append(F.col(COMMIT).between(first, last) & F.expr(where))
+                    hidden.append(_is_in(runs) & F.expr(where))
         return Snapshot(live[::-1], hidden)
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
@@ -121,16 +138,26 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.folder.path)
         rows = reader.load([self._path_of(commit) for commit in snapshot.commits])
-        for condition in snapshot.hidden:
-            rows = rows.where(~condition.eqNullSafe(True))
-        return rows.select(*self.columns, COMMIT)
+        return rows.where(~snapshot.hides()).select(*self.columns, COMMIT)
+
+    def stream(self, first_commits: int, pace: Pace = Pace()) -> DataFrame:
+        """The table as it stood after its ``first_commits`` commits, then every row that is appended.
+
+        Later rewrites are left out, as they only repeat rows. A restart must pass the same number again.
+        """
+        past = self.history()[:first_commits]
+        start = self.snapshot(past)
+        stored = [f"`{name}` {kind}" for name, kind in self._types.items() if name not in self.partition_by]
+        schema = ", ".join([*stored, self._folder_schema()])
+        rows = self.spark.readStream.load(self.folder.path, self.file_format, schema, **pace.options())
+        is_added = ~_is_among(past) & F.col(COMMIT).rlike(rf"^\d+\.{_APPEND}\.")
+        return rows.where(is_added | (_is_among(start.commits) & ~start.hides())).select(*self.columns)
 
     def append(
-        self, rows: DataFrame, write_id: str | None = None, options: Mapping[str, object] | None = None
+        self, rows: DataFrame, write_id: str | None = None, options: Mapping[str, object] | None = None, tag: str = ""
     ) -> Commit:
         """Add the rows, unless a write with this id already did."""
-        done = self.find(write_id) if write_id else None
-        return done or self.commit(self.stage(rows, options), write_id)
+        return self.find(write_id) or self.commit(self.stage(rows, options), write_id, tag)
 
     def replace(
         self,
@@ -144,13 +171,13 @@ class Table:
 
         ``where`` is a SQL condition on partition columns that limits the swap to those partitions.
         """
-        if not snapshot.commits or (write_id and self.find(write_id)):
+        if not snapshot.commits or self.find(write_id):
             return self.append(rows, write_id, options)
         history = self.history()
-        older = [commit for commit in self.snapshot(history).commits if commit.name < snapshot.commits[0].name]
-        first = history[history.index(older[-1]) + 1] if older else history[0]
+        gone = set(history) - set(self.snapshot(history).commits)
         staged = self.stage(rows, options)
-        staged.write_text(_REPLACES_FILE, json.dumps([first.name, snapshot.commits[-1].name, where]))
+        replaced = _runs(commit.number for commit in gone.union(snapshot.commits))
+        staged.write_text(_REPLACES_FILE, json.dumps([replaced, where]))
         return self.commit(staged, write_id, kind=_REWRITE)
 
     def stage(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> Folder:
@@ -171,23 +198,33 @@ class Table:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
             raise ValueError(f"a write id may hold only letters, digits, '_' and '-': {write_id!r}")
         history = self.history()
-        commit = Commit(history[-1].number + 1 if history else 0, kind, write_id, tag)
+        number = history[-1].number + 1 if history else 0
+        while not self._claim(number).create_file():
+            number += 1
+        commit = Commit(number, kind, write_id, tag)
         staged.rename(self.folder_of(commit))
+        self._known = [*history, commit]
+        _written_by_this_process.add(self._path_of(commit))
         return commit
 
-    def superseded_files(self, retention: timedelta) -> list[str]:
-        """Data files that have been hidden for longer than ``retention``, for a clean-up job to delete."""
+    def superseded_files(self, retention: timedelta) -> DataFrame:
+        """The ``path`` and ``commit`` of each data file that has been hidden for longer than ``retention``."""
         history = self.history()
         deadline = datetime.now(timezone.utc) - retention
         while history and self.folder_of(history[-1]).modified() > deadline:
             history.pop()
+        if not any(commit.kind == _REWRITE for commit in history):
+            return self.spark.createDataFrame([], f"path string, {COMMIT} string").limit(0)
         settled = self.snapshot(history)
-        dropped = sorted(set(history) - set(settled.commits), key=lambda commit: commit.name)
-        files = set(self.scan(Snapshot(dropped)).inputFiles())
-        for condition in settled.hidden:
-            names = self.scan(Snapshot(settled.commits)).where(condition).select(F.input_file_name())
-            files.update(row[0] for row in names.distinct().toLocalIterator())
-        return sorted(files)
+        schema = f"path string, modificationTime timestamp, length bigint, content binary, {self._folder_schema()}"
+        files = self.spark.read.load(self.folder.path, "binaryFile", schema).where(_is_among(history))
+        return files.where(~_is_among(settled.commits) | settled.hides()).select("path", COMMIT)
+
+    def delete_superseded(self, retention: timedelta) -> None:
+        """Delete those of the ``superseded_files`` that this process wrote. Any others are left to the caller."""
+        own = [commit for commit in self.history() if self._path_of(commit) in _written_by_this_process]
+        for file in self.superseded_files(retention).where(_is_among(own)).toLocalIterator():
+            Folder(self.spark, file.path).remove_file()
 
     def folder_of(self, commit: Commit) -> Folder:
         """The folder that holds a commit's files."""
@@ -196,5 +233,24 @@ class Table:
     def _path_of(self, commit: Commit) -> str:
         return f"{self.folder.path}/{COMMIT}={commit.name}"
 
-    def _replaced_by(self, commit: Commit) -> tuple[str, str, str | None]:
-        return tuple(json.loads(self.folder_of(commit).read_text(_REPLACES_FILE)))
+    def _claim(self, number: int) -> Folder:
+        """The empty file whose creation gives one writer a commit number."""
+        return self.folder / f"_numbers/{number}"
+
+    def _folder_schema(self) -> str:
+        return ", ".join([f"{COMMIT} string", *(f"`{name}` {self._types[name]}" for name in self.partition_by)])
+
+
+def _runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
+    """Exactly these numbers, as the first and last of each unbroken run."""
+    runs = (list(run) for _, run in groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0]))
+    return [(run[0][1], run[-1][1]) for run in runs]
+
+
+def _is_in(runs: Iterable[Sequence[int]]) -> Column:
+    number = F.substring_index(COMMIT, ".", 1).cast("bigint")
+    return reduce(or_, (number.between(*run) for run in runs), F.lit(False))
+
+
+def _is_among(commits: Iterable[Commit]) -> Column:
+    return _is_in(_runs(commit.number for commit in commits))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.functions.columns import ColumnOrName
 from spanloom.sources.table import Commit, Snapshot, Table
 
 
@@ -28,6 +29,20 @@ class Period(NamedTuple):
         """Whether the two share an instant."""
         return other is not None and self.first_us <= other.last_us and other.first_us <= self.last_us
 
+    def holds(self, time: str) -> Column:
+        """Whether a timestamp column lies in the period, in a form that reaches the Parquet reader."""
+        return F.col(time).between(*(F.timestamp_micros(F.lit(instant)) for instant in self))
+
+    def as_tag(self) -> str:
+        """The period as a commit's tag."""
+        return f"{self.first_us}_{self.last_us}"
+
+
+def period_spanned(rows: DataFrame, first_us: ColumnOrName, last_us: ColumnOrName) -> Period | None:
+    """From the rows' least ``first_us`` to their greatest ``last_us``, or None if there are no rows."""
+    period = Period(*rows.agg(F.min(first_us), F.max(last_us)).first())
+    return None if period.first_us is None else period
+
 
 def period_of(commit: Commit) -> Period | None:
     """The time range of a time log's commit, or None if it has no rows."""
@@ -35,21 +50,21 @@ def period_of(commit: Commit) -> Period | None:
 
 
 class TimeLog(Table):
-    """A table whose commits carry the range of ``time_us`` in their names."""
+    """A table whose commits carry the range of the timestamp column ``time`` in their names."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_us: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
         super().__init__(spark, path, schema)
-        self.time_us = time_us
+        self.time = time
 
     def record(self, rows: DataFrame, write_id: str) -> Commit:
         """Add the rows, unless a write with this id already did."""
         if done := self.find(write_id):
             return done
         staged = self.stage(rows)
-        first, last = self.read_staged(staged).agg(F.min(self.time_us), F.max(self.time_us)).first()
-        return self.commit(staged, write_id, tag="" if first is None else f"{first}_{last}")
+        period = period_spanned(self.read_staged(staged), F.unix_micros(self.time), F.unix_micros(self.time))
+        return self.commit(staged, write_id, tag=period.as_tag() if period else "")
 
     def during(self, period: Period) -> DataFrame:
         """The rows within the period, each with its ``commit``."""
         commits = [commit for commit in self.history() if period.overlaps(period_of(commit))]
-        return self.scan(Snapshot(commits)).where(self.time_us.between(*period))
+        return self.scan(Snapshot(commits)).where(period.holds(self.time))

@@ -6,8 +6,8 @@ What has arrived by then is a fragment; spans that come later form another.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,20 +18,22 @@ from spanloom.functions.columns import named
 from spanloom.functions.spans import arrival_us, end_us, failed
 from spanloom.functions.times import SECOND, floor_div, micros
 from spanloom.operators.deliveries import first_deliveries, trace_extent
-from spanloom.plans.joins import salted_join
+from spanloom.plans.joins import HotKeys, salted_join
 from spanloom.plans.layout import spread_out
 from spanloom.plans.sessions import as_intervals, slots_with_pauses
 from spanloom.sources.keyed_table import KeyedTable
-from spanloom.sources.table import COMMIT, Snapshot, Table
-from spanloom.sources.time_log import Period, TimeLog, period_of
-from spanloom.streaming.runner import BatchHandler, Run
+from spanloom.sources.table import Snapshot, Table
+from spanloom.sources.time_log import Period, TimeLog, period_of, period_spanned
+from spanloom.streaming.runner import Run
 from spanloom.streaming.session_table import CLOSED, SessionTable
 
 # Default time without a new span after which a trace counts as complete.
 IDLE_PERIOD = timedelta(seconds=10)
 
 FRAGMENT_KEY = ("trace_id", "first_us", "last_us", "events")
-_VERSION = "first_us bigint, last_us bigint, events bigint, write_id string"
+FRAGMENT_SUMMARY = """
+    trace_id string, first_us bigint, last_us bigint, events bigint, span_count bigint, start_us bigint, end_us bigint
+"""
 
 MERGED_TRACE = """
     trace_id string, fragments bigint, span_count bigint, repeats_removed bigint,
@@ -40,24 +42,27 @@ MERGED_TRACE = """
 
 
 class TraceAssembler:
-    """Holds deliveries back until their fragment closes, then hands them to ``emit`` with its bounds.
+    """Tracks the bounds of fragments, and hands each fragment's deliveries to ``emit`` when it closes.
 
-    Waiting spans lie in a log on storage and a fragment is never gathered into one row, so a trace may be of
-    any size. If a late row changes a closed fragment, the whole fragment is emitted again with its new bounds.
+    Waiting spans lie on storage, from where ``stored`` reads those of a period. A fragment is never gathered into
+    one row, so a trace may be of any size. If a late row changes a closed fragment, it closes again with new bounds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, emit: BatchHandler, idle: timedelta = IDLE_PERIOD):
-        self.arrivals = TimeLog(spark, f"{path}/arrivals", schemas.SPAN, arrival_us())
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        stored: Callable[[Period], DataFrame],
+        emit: Callable[[DataFrame, Period, str], None],
+        idle: timedelta = IDLE_PERIOD,
+    ):
         self.fragments = SessionTable(spark, f"{path}/fragment_bounds", "trace_id", micros(idle))
-        self._emit = emit
+        self._stored, self._emit = stored, emit
 
-    def add(self, deliveries: DataFrame, write_id: str, close_all: bool = False) -> None:
-        """Take in a batch and emit the fragments that are idle by its end, or all with ``close_all``."""
-        commit = self.arrivals.record(spread_out(deliveries), write_id)
-        period = period_of(commit)
+    def add(self, deliveries: DataFrame, period: Period | None, write_id: str) -> None:
+        """Take in a batch that is stored already and arrived in ``period``; emit the fragments idle by its end."""
         if period is not None and not self.fragments.find(write_id):
-            events = as_intervals(self.arrivals.read(Snapshot([commit])), "trace_id", arrival_us())
-            self._apply(self.fragments.changes(events, period, close_all), write_id)
+            self._apply(self.fragments.changes(as_intervals(deliveries, "trace_id", arrival_us()), period), write_id)
 
     def flush(self) -> None:
         """Emit the fragments that are still open. Call it after the stream has ended in good order."""
@@ -67,39 +72,54 @@ class TraceAssembler:
 
     def closed_fragments(self) -> DataFrame:
         """The bounds of the fragments that have been emitted and not reopened since."""
-        return self.fragments.sessions().where(F.col("status") == CLOSED)
+        return self.fragments.sessions().where(F.col("status") == CLOSED).drop("status")
+
+    def with_bounds(self, deliveries: DataFrame, fragments: DataFrame) -> DataFrame:
+        """The deliveries that belong to these fragments, each with its fragment's columns.
+
+        Two fragments of a trace never share a slot as wide as the idle period, so this is an equi-join.
+        """
+        idle_us, keys = self.fragments.gap_us, ["trace_id", "slot"]
+        slots = F.sequence(floor_div("first_us", idle_us), floor_div("last_us", idle_us))
+        arrivals = deliveries.withColumn("slot", floor_div(arrival_us(), idle_us))
+        hot = None if HotKeys.any_above_one_salt(fragments, "events") else HotKeys({})
+        by_slot = fragments.withColumn("slot", F.explode(slots))
+        return salted_join(arrivals, by_slot, keys, "inner", ["receipt_id"], hot).drop("slot")
 
     def _apply(self, changes: DataFrame, write_id: str) -> None:
         """The bounds are committed last, so a replay after a stop works out the very same fragments."""
         staged = self.fragments.stage(changes)
         closing = self.fragments.read_staged(staged).where(F.col("status") == CLOSED).drop("status")
-        period = Period(*closing.agg(F.min("first_us"), F.max("last_us")).first())
-        if period.first_us is not None:
-            self._emit(self._deliveries_of(closing, period), write_id)
+        if period := period_spanned(closing, "first_us", "last_us"):
+            self._emit(self.with_bounds(self._stored(period), closing), period, write_id)
         self.fragments.commit(staged, write_id)
         self.fragments.fold()
 
-    def _deliveries_of(self, fragments: DataFrame, period: Period) -> DataFrame:
-        """Two fragments of a trace never share a slot as wide as the idle period, so this is an equi-join."""
-        idle_us = self.fragments.gap_us
-        slots = F.sequence(floor_div("first_us", idle_us), floor_div("last_us", idle_us))
-        arrivals = self.arrivals.during(period).drop(COMMIT).withColumn("slot", floor_div(arrival_us(), idle_us))
-        by_slot = fragments.withColumn("slot", F.explode(slots))
-        return salted_join(arrivals, by_slot, ["trace_id", "slot"], "inner", ["receipt_id"]).drop("slot")
-
 
 class TraceFragments:
-    """Closed fragments, each written with its spans and a summary. Readers see only a fragment's last version."""
+    """Closed fragments, each written with its spans and a summary.
+
+    A fragment that late rows revise gets a new summary, but only its new spans are written.
+    """
 
     def __init__(self, spark: SparkSession, path: str, idle: timedelta = IDLE_PERIOD):
-        self.assembler = TraceAssembler(spark, path, self._write, idle)
-        self._spans = Table(spark, f"{path}/fragment_spans", f"{schemas.SPAN}, {_VERSION}")
-        summary = f"trace_id string, {_VERSION}, span_count bigint, start_us bigint, end_us bigint"
-        self._summaries = KeyedTable(spark, f"{path}/fragment_summaries", summary, FRAGMENT_KEY)
+        self._arrivals = TimeLog(spark, f"{path}/arrivals", schemas.SPAN, "arrival_ts")
+        self._assembler = TraceAssembler(spark, path, self._arrivals.during, self._write, idle)
+        self.written = TimeLog(spark, f"{path}/fragment_spans", schemas.SPAN, "arrival_ts")
+        self._summaries = KeyedTable(spark, f"{path}/fragment_summaries", FRAGMENT_SUMMARY, FRAGMENT_KEY)
+
+    def add(self, deliveries: DataFrame, write_id: str) -> None:
+        """Take in a batch and write the fragments that are idle by its end."""
+        commit = self._arrivals.record(spread_out(deliveries), write_id)
+        self._assembler.add(self._arrivals.read(Snapshot([commit])), period_of(commit), write_id)
 
-    def follow(self, deliveries: DataFrame, run: Run, close_all: bool = False) -> StreamingQuery:
-        """Assemble a stream. ``close_all`` keeps no fragment waiting, which suits a backlog read in one batch."""
-        return run.start(deliveries, partial(self.assembler.add, close_all=close_all), cache=False)
+    def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
+        """Assemble a stream."""
+        return run.start(deliveries, self.add, cache=False)
+
+    def flush(self) -> None:
+        """Write the fragments that are still open. Call it after the stream has ended in good order."""
+        self._assembler.flush()
 
     def summaries(self) -> DataFrame:
         """One row per closed fragment."""
@@ -108,22 +128,19 @@ class TraceFragments:
             last_arrival_ts=F.timestamp_micros("last_us"),
             deliveries=F.col("events"),
         )
-        return self._current().select("trace_id", *arrival, "span_count", "start_us", "end_us")
+        current = self._summaries.read().join(self._assembler.closed_fragments(), list(FRAGMENT_KEY), "left_semi")
+        return current.select("trace_id", *arrival, "span_count", "start_us", "end_us")
 
     def spans(self) -> DataFrame:
         """The deliveries of the closed fragments, each with its fragment's ``first_arrival_ts``."""
-        version = [*FRAGMENT_KEY, "write_id"]
-        current = salted_join(self._spans.read(), self._current(), version, "left_semi", ["receipt_id"])
-        return current.withColumn("first_arrival_ts", F.timestamp_micros("first_us")).drop(*version[1:])
-
-    def _current(self) -> DataFrame:
-        return self._summaries.read().join(self.assembler.closed_fragments(), list(FRAGMENT_KEY), "left_semi")
+        placed = self._assembler.with_bounds(self.written.read(), self._assembler.closed_fragments())
+        return placed.select(*self.written.columns, F.timestamp_micros("first_us").alias("first_arrival_ts"))
 
-    def _write(self, deliveries: DataFrame, write_id: str) -> None:
-        commit = self._spans.append(deliveries.withColumn("write_id", F.lit(write_id)), write_id)
-        fragments = self._spans.read(Snapshot([commit])).groupBy(*FRAGMENT_KEY, "write_id")
+    def _write(self, deliveries: DataFrame, period: Period, write_id: str) -> None:
+        new = deliveries.join(self.written.during(period), list(schemas.DELIVERY_KEY), "left_anti")
+        self.written.append(new, write_id, tag=period.as_tag())
         extent = named(span_count=F.count_distinct("span_id"), start_us=F.min("start_us"), end_us=F.max(end_us()))
-        self._summaries.upsert(fragments.agg(*extent), write_id)
+        self._summaries.upsert(deliveries.groupBy(*FRAGMENT_KEY).agg(*extent), write_id)
 
 
 class MergedTraces:

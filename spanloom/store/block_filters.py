@@ -33,8 +33,10 @@ class BlockFilters(Table):
         super().__init__(spark, path, "block_start timestamp, words bigint, word_no bigint, bits bigint")
         self.period_us = micros(period)
 
-    def rebuild(self, deliveries: DataFrame) -> None:
-        """Replace the filters by those of these deliveries."""
+    def add(self, deliveries: DataFrame, write_id: str | None = None) -> None:
+        """Add filters for these deliveries. A block that several writes reach has one from each."""
+        if self.find(write_id):
+            return
         members = deliveries.select(
             window_start(arrival_us(), self.period_us).alias("block_start"), "trace_id", "receipt_id"
         )
@@ -42,7 +44,7 @@ class BlockFilters(Table):
         sizes = members.groupBy("block_start").agg(F.pow(2, F.ceil(F.log2(needed))).cast("bigint").alias("words"))
         placed = lookup_join(members, materialize(sizes), ["block_start"], "inner", ["receipt_id"])
         filters = placed.groupBy("block_start", "words", _word_no()).agg(F.bit_or(_mask()).alias("bits"))
-        self.replace(self.snapshot(), filters)
+        self.append(filters, write_id)
 
     def candidates(self, trace_ids: DataFrame) -> DataFrame:
         """Each ``trace_id`` with the ``block_start`` of every block that holds it, and of a few that do not."""
@@ -53,7 +55,7 @@ class BlockFilters(Table):
         lengths = self.read().agg(F.collect_set(length)).scalar()
         probes = trace_ids.withColumn("lengths", lengths).withColumn("words", F.explode("lengths"))
         hits = probes.select("trace_id", "words", _word_no(), _mask().alias("mask")).join(filters, ["words", "word_no"])
-        return hits.where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")).select("trace_id", "block_start")
+        return hits.where("bits & mask = mask").select("trace_id", "block_start").distinct()
 
 
 def _word_no() -> Column:

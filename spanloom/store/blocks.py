@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from spanloom.operators.deliveries import first_deliveries
 from spanloom.plans.joins import lookup_join, row_bytes
 from spanloom.plans.scratch import materialize
 from spanloom.sources.table import Snapshot, Table
+from spanloom.sources.time_log import Period, period_of
 from spanloom.streaming.runner import Run
 
 # Default limits of a block, and how long a block stays readable after a rewrite has replaced it.
@@ -23,27 +25,29 @@ BLOCK_PERIOD = timedelta(minutes=5)
 BLOCK_BYTES = 1_000_000
 SUPERSEDED_RETENTION = timedelta(hours=1)
 
-SMALL_WRITE_BYTES = 128 * 1024 * 1024
+# A block with more rows is written by several tasks.
+ROWS_PER_LANE = 250_000
 
 # Parquet's default page is as large as a whole block file, and is allocated anew for each.
-PAGE_BYTES = 64 * 1024
+_FILE_OPTIONS = {"parquet.page.size": 64 * 1024}
 
 _PARTITIONS = ("arrival_date", "arrival_hour", "block")
-_BLOCK_START_SECONDS = "CAST(substring_index(block, '_', 1) AS bigint)"
-_BLOCK_SECONDS = "CAST(substring_index(block, '_', -1) AS bigint)"
+_BLOCK_START_SECONDS = "CAST(split_part(block, '_', 1) AS bigint)"
+_BLOCK_SECONDS = "CAST(split_part(block, '_', 2) AS bigint)"
 
 
 class SpanBlocks(Table):
-    """Every delivery, under ``arrival_date=<date>/arrival_hour=<hour>/block=<start>_<seconds>``.
+    """Every delivery, under ``arrival_date=<date>/arrival_hour=<hour>/block=<start>_<seconds>_<lane>_<file>``.
 
-    A block is cut into files of about ``max_file_bytes`` of span data before compression, sorted by trace, so
-    a lookup by time skips folders and a lookup by trace skips most files of a block.
+    A block's file ends with the span that takes it past ``max_file_bytes`` before compression. Files are sorted by
+    trace, so a lookup by time skips folders and a lookup by trace skips most files of a block. ``request_no`` is
+    the number of the request that brought a delivery, where that is known.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, period: timedelta = BLOCK_PERIOD, max_file_bytes: int = BLOCK_BYTES
     ):
-        schema = f"{schemas.SPAN}, arrival_date date, arrival_hour int, block string"
+        schema = f"{schemas.SPAN}, request_no bigint, arrival_date date, arrival_hour int, block string"
         super().__init__(spark, path, schema, _PARTITIONS)
         self.period_us = micros(period)
         self.max_file_bytes = max_file_bytes
@@ -55,29 +59,41 @@ class SpanBlocks(Table):
         """The deliveries with ``block_start``. Filters on it or on ``arrival_date`` skip whole folders."""
         return super().read(snapshot).withColumn("block_start", F.timestamp_seconds(F.expr(_BLOCK_START_SECONDS)))
 
+    def during(self, period: Period) -> DataFrame:
+        """The deliveries that arrived within the period. Commits and blocks outside it are not opened."""
+        now = self.snapshot()
+        commits = [commit for commit in now.commits if not commit.tag or period.overlaps(period_of(commit))]
+        start_us, length_us = F.expr(_BLOCK_START_SECONDS) * SECOND, F.expr(_BLOCK_SECONDS) * SECOND
+        overlaps = (start_us <= period.last_us) & (start_us + length_us > period.first_us)
+        return self.read(Snapshot(commits, now.hidden)).where(overlaps & period.holds("arrival_ts"))
+
+    def covering(self, seconds: Sequence[int]) -> DataFrame:
+        """The deliveries of the blocks that began at these epoch seconds, or that compaction made of those."""
+        hours = {second - second % 3600 for second in seconds}
+        exact, compacted = (f"{_BLOCK_START_SECONDS} IN ({_listed(starts)})" for starts in (seconds, hours))
+        return self.read().where(f"{exact} OR ({_BLOCK_SECONDS} = 3600 AND {compacted})")
+
     def add(self, deliveries: DataFrame, write_id: str | None = None) -> None:
-        """Store the deliveries unchanged. They are read twice: to measure them, and to write them."""
-        rows = _in_blocks(deliveries.select(*self.columns[: -len(_PARTITIONS)]), self.period_us)
-        size = row_bytes(rows.drop("attributes", *_PARTITIONS)) + attribute_bytes()
-        blocks = rows.groupBy("block").agg(*named(total=F.sum(size), mean=F.avg(size)))
-        bulkiest = F.max(F.when(F.col("total") > self.max_file_bytes, F.col("mean")))
-        total_bytes, mean_row_bytes = blocks.agg(F.zeroifnull(F.sum("total")), bulkiest).first()
-        # Spark cuts files by rows, so take the count that suits the bulkiest rows among the blocks that need a cut.
-        options = {
-            "maxRecordsPerFile": max(1, int(self.max_file_bytes / mean_row_bytes)) if mean_row_bytes else 0,
-            "parquet.page.size": PAGE_BYTES,
-        }
-        self.append(_clustered(rows, is_small=total_bytes <= SMALL_WRITE_BYTES), write_id, options)
+        """Store the deliveries unchanged. Only their arrival times are read beforehand, to size the blocks."""
+        if self.find(write_id):
+            return
+        count, *period = deliveries.agg(F.count("*"), F.min(arrival_us()), F.max(arrival_us())).first()
+        if count:
+            if "request_no" not in deliveries.columns:
+                deliveries = deliveries.withColumn("request_no", F.lit(None))
+            rows = _in_blocks(deliveries.select(*self.columns[: -len(_PARTITIONS)]), self.period_us)
+            files = self._in_files(rows, None if count <= ROWS_PER_LANE else rows)
+            self.append(files, write_id, _FILE_OPTIONS, Period(*period).as_tag())
 
     def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
         """Store a stream of deliveries. A late row joins the block of its own arrival time."""
         return run.start(deliveries, self.add, cache=False)
 
-    def compact(self, before: datetime | None = None) -> None:
+    def compact(self, before: datetime | None = None, grace: timedelta = SUPERSEDED_RETENTION) -> None:
         """Replace the small blocks of each hour by one block that holds every span once, in one step.
 
         Only hours that end by ``before`` are taken, and hours without small blocks are not read. The replaced
-        files stay where they are; see ``removable_files``.
+        files stay for ``grace``, so that running queries can finish, and a later call deletes them.
         """
         snapshot = self.snapshot()
         stored = super().read(snapshot)
@@ -87,19 +103,26 @@ class SpanBlocks(Table):
             small = small.where((F.expr(hour) + 1) * 3600 <= before.timestamp())
         hours = sorted(row[0] for row in small.selectExpr(hour).distinct().collect())
         if hours:
-            due = f"{hour} IN ({', '.join(map(str, hours))})"
-            compacted = first_deliveries(_in_blocks(stored.where(due), HOUR), within=_PARTITIONS)
-            self.replace(snapshot, _clustered(compacted), due)
+            due = f"{hour} IN ({_listed(hours)})"
+            hourly = _in_blocks(stored.where(due), HOUR)
+            compacted = self._in_files(first_deliveries(hourly, within=_PARTITIONS), hourly)
+            self.replace(snapshot, compacted, due, options=_FILE_OPTIONS)
+        self.delete_superseded(grace)
 
-    def expire(self, retention: timedelta | None = None) -> None:
+    def expire(self, retention: timedelta | None = None, grace: timedelta = SUPERSEDED_RETENTION) -> None:
         """Drop each trace whose rows all arrived more than ``retention`` before the table's latest, in one step.
 
         A trace with any newer row keeps its old rows too. Without a retention nothing expires. Dates after the
-        cutoff are not rewritten.
+        cutoff are not rewritten. The replaced files are deleted once ``grace`` is over, by this or a later call.
         """
+        if retention is not None:
+            self._drop_traces(retention)
+        self.delete_superseded(grace)
+
+    def _drop_traces(self, retention: timedelta) -> None:
         snapshot = self.snapshot()
-        stored = super().read(snapshot)
-        latest_us = None if retention is None else stored.agg(F.max(arrival_us())).first()[0]
+        stored = super().read(snapshot).withColumn("block", F.substring_index("block", "_", 2))
+        latest_us = stored.agg(F.max(arrival_us())).first()[0]
         if latest_us is None:
             return
         cutoff_us = latest_us - micros(retention)
@@ -110,11 +133,27 @@ class SpanBlocks(Table):
             return
         due = f"arrival_date <= date_from_unix_date({cutoff_us // DAY})"
         rows = lookup_join(stored.where(due), old_traces.where("lives"), ["trace_id"], "left", ["receipt_id"])
-        self.replace(snapshot, _clustered(rows.where(F.col("lives") | (arrival_us() >= cutoff_us))), due)
+        kept = rows.where(F.col("lives") | (arrival_us() >= cutoff_us)).drop("lives")
+        self.replace(snapshot, self._in_files(kept, stored.where(due)), due, options=_FILE_OPTIONS)
+
+    def _in_files(self, rows: DataFrame, sized_by: DataFrame | None) -> DataFrame:
+        """Deal each block into lanes by its rows in ``sized_by``, and number a lane's files by a running byte sum.
 
-    def removable_files(self, retention: timedelta = SUPERSEDED_RETENTION) -> list[str]:
-        """The files that compaction or expiry replaced longer ago than ``retention``."""
-        return self.superseded_files(retention)
+        Without ``sized_by`` the write is small. It then costs by its number of files, so all cores get some blocks.
+        """
+        lane, order = [*_PARTITIONS, "lane"], ["trace_id", "receipt_id"]
+        size = row_bytes(rows.drop("attributes", *_PARTITIONS)) + attribute_bytes()
+        if sized_by is None:
+            laned = rows.withColumn("lane", F.lit(0)).repartition(self.spark.sparkContext.defaultParallelism, "block")
+        else:
+            lanes = materialize(sized_by.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")))
+            laned = lookup_join(rows, lanes, ["block"], "inner", ["receipt_id"])
+            laned = laned.withColumn("lane", F.pmod(F.xxhash64("receipt_id"), F.col("lanes")))
+        earlier = Window.partitionBy(*lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        file_no = floor_div(F.zeroifnull(F.col("bytes_before")), self.max_file_bytes)
+        measured = laned.withColumn("bytes_before", F.sum(size).over(earlier))
+        filed = measured.withColumn("block", F.concat_ws("_", "block", "lane", file_no))
+        return filed.sortWithinPartitions(*_PARTITIONS, *order)
 
 
 def block_extent() -> list[Column]:
@@ -135,11 +174,5 @@ def _in_blocks(deliveries: DataFrame, period_us: int) -> DataFrame:
     )
 
 
-def _clustered(rows: DataFrame, is_small: bool = False) -> DataFrame:
-    """Rebalancing gives an ordinary block to one task and splits a crowded one over as many as it needs.
-
-    A small write costs by its number of files, not by its bytes, so its blocks are dealt out to all cores.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    grouped = rows.repartition(cores, *_PARTITIONS) if is_small else rows.hint("rebalance", *_PARTITIONS)
-    return grouped.sortWithinPartitions(*_PARTITIONS, "trace_id")
+def _listed(numbers: Iterable[int]) -> str:
+    return ", ".join(map(str, numbers)) or "NULL"

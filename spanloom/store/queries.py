@@ -15,8 +15,8 @@ from spanloom.functions.columns import named
 from spanloom.functions.entries import entry_count
 from spanloom.functions.spans import arrival_us, end_us
 from spanloom.functions.times import HOUR, floor_to, window_start
-from spanloom.plans.scratch import scratch_path
-from spanloom.sources.dataset import read_table, stream_table
+from spanloom.plans.scratch import materialize, scratch_path
+from spanloom.sources.dataset import Pace, read_table, stream_table
 from spanloom.store import search
 from spanloom.store.assembly import MergedTraces, TraceFragments, sweep_idle_periods
 from spanloom.store.block_filters import BlockFilters
@@ -33,7 +33,8 @@ def assemble_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "fragments")
     fragments = TraceFragments(spark, folder)
     deliveries = stream_table(spark, data_dir, "spans")
-    fragments.follow(deliveries, Run(f"{folder}/checkpoint"), close_all=True).awaitTermination()
+    fragments.follow(deliveries, Run(f"{folder}/checkpoint")).awaitTermination()
+    fragments.flush()
     return fragments.summaries()
 
 
@@ -51,11 +52,14 @@ def idle_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the export requests into a trace store; returns one row per stored trace."""
-    folder = scratch_path(spark, "trace-store")
-    store = TraceStore(spark, folder)
-    requests = stream_table(spark, data_dir, "span_requests")
-    store.follow(requests, Run(f"{folder}/checkpoint"), close_all=True).awaitTermination()
-    return store.traces()
+    return _filled_store(spark, data_dir).traces()
+
+
+def trace_explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a trace store, then open from it every trace that was asked for or that a saved search lists."""
+    asked = search.asked_traces(read_table(spark, data_dir, "trace_lookups"))
+    opened = _filled_store(spark, data_dir).explore(asked, read_table(spark, data_dir, "saved_searches"))
+    return opened.select(*schemas.SPAN_KEY, "span_name", "duration_us", "offset_us", "looked_up", "searches")
 
 
 def write_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +90,8 @@ def expire_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spans by day and expire traces older than 48 hours; returns what went and stayed per day."""
     blocks = SpanBlocks(spark, scratch_path(spark, "span-table"), timedelta(days=1), max_file_bytes=2**29)
     blocks.add(read_table(spark, data_dir, "spans"))
-    before = blocks.read().groupBy("arrival_date").count()
-    blocks.expire(timedelta(hours=48))
+    before = materialize(blocks.read().groupBy("arrival_date").count())
+    blocks.expire(timedelta(hours=48), grace=timedelta(0))
     after = blocks.read().groupBy("arrival_date").agg(*named(rows=F.count("*"), traces=F.count_distinct("trace_id")))
     kept = F.zeroifnull("rows")
     return before.join(after, "arrival_date", "left").select(
@@ -144,6 +148,15 @@ def attribute_value_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trace_block_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a filter for each hour of spans; returns the hours that may hold each trace asked for."""
     filters = BlockFilters(spark, scratch_path(spark, "block-filters"))
-    filters.rebuild(read_table(spark, data_dir, "spans"))
+    filters.add(read_table(spark, data_dir, "spans"))
     asked = search.asked_traces(read_table(spark, data_dir, "trace_lookups"))
     return filters.candidates(asked).withColumnRenamed("block_start", "hour_start")
+
+
+def _filled_store(spark: SparkSession, data_dir: str) -> TraceStore:
+    folder = scratch_path(spark, "trace-store")
+    store = TraceStore(spark, folder)
+    requests = stream_table(spark, data_dir, "span_requests", Pace.cacheable(spark))
+    store.follow(requests, Run(f"{folder}/checkpoint")).awaitTermination()
+    store.flush()
+    return store

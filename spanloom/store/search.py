@@ -13,7 +13,7 @@ from spanloom.functions.spans import end_us
 from spanloom.functions.times import MINUTE, floor_to
 from spanloom.operators.deliveries import busy_parents, first_deliveries, with_parent
 from spanloom.operators.forest import Forest
-from spanloom.plans.joins import lookup_join, null_safe_join
+from spanloom.plans.joins import HotKeys, lookup_join, null_safe_join
 from spanloom.plans.ordered import MAP_SIDE_RANK_LIMIT, ChunkedOrder, top_rows
 from spanloom.plans.scratch import materialize
 
@@ -35,10 +35,18 @@ def waterfall(deliveries: DataFrame, trace_ids: DataFrame) -> DataFrame:
 
 
 def search_traces(deliveries: DataFrame, searches: DataFrame) -> DataFrame:
-    """The newest traces that match each search without an attribute filter, with their root's names.
+    """The ``matching_traces`` with the names of their root, which is looked up only for the results."""
+    spans = first_deliveries(deliveries, "service_name", "span_name", "start_us", "duration_us")
+    results = materialize(matching_traces(spans, searches))
+    roots = _first_roots(deliveries, results)
+    return results.join(roots, "trace_id", "left").select(*results.columns, "root_service", "root_name")
+
+
+def matching_traces(spans: DataFrame, searches: DataFrame) -> DataFrame:
+    """The newest traces that match each search without an attribute filter. ``spans`` holds each span once.
 
     All searches share one pass. A span offers the four name filters that it would pass (both names, either,
-    none), which turns the optional filters into an equi-join. Roots are looked up only for the results.
+    none), which turns the optional filters into an equi-join.
     """
     searches = searches.where(F.col("attr_key").isNull() & (F.col("max_results") > 0))
     searches = searches.withColumn("names", F.struct("service_name", "span_name")).drop("service_name", "span_name")
@@ -50,7 +58,6 @@ def search_traces(deliveries: DataFrame, searches: DataFrame) -> DataFrame:
     ]
     # The filter without names is always kept: it passes each span exactly once, to measure the trace.
     filters = searches.select(F.explode(F.array("names", offers[0])).alias("names")).distinct()
-    spans = first_deliveries(deliveries, "service_name", "span_name", "start_us", "duration_us")
     offered = spans.withColumn("names", F.explode(F.array_distinct(F.array(*offers))))
     extent = named(
         start_us=F.min("start_us"),
@@ -62,15 +69,13 @@ def search_traces(deliveries: DataFrame, searches: DataFrame) -> DataFrame:
     by_filter = traces.withColumn("names", F.explode("passed"))
     candidates = lookup_join(by_filter, searches, ["names"], "inner", ["trace_id"])
     results = _newest(candidates.where(_in_bounds()), searches, ["trace_id"])
-    results = materialize(results.select("search_id", "result_no", "trace_id", "start_us", "duration_us", "span_count"))
-    roots = _first_roots(deliveries, results.select("trace_id").distinct())
-    return results.join(roots, "trace_id", "left").select(*results.columns, "root_service", "root_name")
+    return results.select("search_id", "result_no", "trace_id", "start_us", "duration_us", "span_count")
 
 
 def search_spans(deliveries: DataFrame, searches: DataFrame) -> DataFrame:
     """The newest spans that match each search with an attribute filter.
 
-    Deliveries are matched where they are read. Only the matches and the bare receipt ids are shuffled to find
+    Deliveries are matched where they are read. Only the matches and the bare ids are shuffled to find
     out which of them are first deliveries, never the attribute lists.
     """
     searches = searches.where(F.col("attr_key").isNotNull() & (F.col("max_results") > 0))
@@ -81,7 +86,7 @@ def search_spans(deliveries: DataFrame, searches: DataFrame) -> DataFrame:
     for wanted, found in equal.items():
         matches = matches.where(_unless_null(wanted, F.col(wanted) == F.col(found)))
     firsts = deliveries.groupBy(*schemas.SPAN_KEY).agg(F.min("receipt_id").alias("receipt_id"))
-    counted = matches.join(firsts.select("receipt_id"), "receipt_id")
+    counted = matches.join(firsts, list(schemas.DELIVERY_KEY))
     results = _newest(counted, searches, list(schemas.SPAN_KEY))
     return results.select("search_id", "result_no", *schemas.SPAN_KEY, "start_us", "duration_us", "found_value")
 
@@ -123,10 +128,11 @@ def _newest(matches: DataFrame, searches: DataFrame, tiebreak: list[ColumnOrName
     return kept.withColumn("result_no", F.col("result_no").cast("int"))
 
 
-def _first_roots(deliveries: DataFrame, trace_ids: DataFrame) -> DataFrame:
-    wanted = lookup_join(deliveries, trace_ids, ["trace_id"], "left_semi", ["receipt_id"])
+def _first_roots(deliveries: DataFrame, results: DataFrame) -> DataFrame:
+    wanted = lookup_join(deliveries, results.select("trace_id"), ["trace_id"], "left_semi", ["receipt_id"])
+    busy = busy_parents(wanted) if HotKeys.any_above_one_salt(results, "span_count") else HotKeys({})
     spans = first_deliveries(wanted, "parent_span_id", "service_name", "span_name", "start_us")
-    roots = with_parent(spans, spans, ["span_id"], busy_parents(wanted), "left_anti")
+    roots = with_parent(spans, spans, ["span_id"], busy, "left_anti")
     names = F.struct(*named(root_service=F.col("service_name"), root_name=F.col("span_name")))
     earliest = roots.groupBy("trace_id").agg(F.min_by(names, F.struct("start_us", "span_id")).alias("root"))
     return earliest.select("trace_id", "root.*")

@@ -1,29 +1,38 @@
-"""From export requests to a queryable trace store, in one continuous job."""
+"""From export requests to a queryable trace store, in one continuous job, and looking into that store."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom import schemas
 from spanloom.collector.ingest import Quarantine
+from spanloom.collector.receipts import receive_next
 from spanloom.functions.columns import named
 from spanloom.functions.spans import end_us
-from spanloom.operators.otlp_decode import span_columns
+from spanloom.plans.joins import lookup_join
+from spanloom.plans.scratch import materialize
 from spanloom.sources.keyed_table import KeyedTable
-from spanloom.sources.table import Snapshot
+from spanloom.sources.otlp_files import FILE_PROTOCOL
+from spanloom.sources.time_log import Period, period_of
 from spanloom.store.assembly import IDLE_PERIOD, TraceAssembler
+from spanloom.store.block_filters import BlockFilters
 from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SpanBlocks
+from spanloom.store.search import matching_traces
 from spanloom.streaming.runner import Run
 
 _OVER_COPIES = ("least_start_us", "greatest_end_us")
 
 
 class TraceStore:
-    """Validates requests, stores every delivery in blocks, and merges closed fragments into their traces."""
+    """Validates requests, stores every delivery in blocks, and merges closed fragments into their traces.
+
+    Of a span's deliveries, the first one in the lowest-numbered request counts. Documents read from files have no
+    numbers, so among those it is the first to arrive.
+    """
 
     def __init__(
         self,
@@ -35,42 +44,72 @@ class TraceStore:
     ):
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self.blocks = SpanBlocks(spark, f"{path}/blocks", block_period, block_bytes)
-        self.assembler = TraceAssembler(spark, path, self._merge_fragments, idle)
-        schema = f"{schemas.SPAN}, least_start_us bigint, greatest_end_us bigint"
+        self.filters = BlockFilters(spark, f"{path}/filters", block_period)
+        self._assembler = TraceAssembler(spark, path, self.blocks.during, self._merge_fragments, idle)
+        schema = f"{schemas.SPAN}, request_no bigint, least_start_us bigint, greatest_end_us bigint"
         self._spans = KeyedTable(spark, f"{path}/trace_spans", schema, schemas.SPAN_KEY, self._first_copy)
+        self._content = [name for name in self._spans.columns if name not in (*schemas.SPAN_KEY, *_OVER_COPIES)]
 
-    def follow(self, requests: DataFrame, run: Run, close_all: bool = False) -> StreamingQuery:
-        """Take in a stream. ``close_all`` keeps no fragment waiting, which suits a backlog read in one batch."""
+    def follow(self, requests: DataFrame, run: Run) -> StreamingQuery:
+        """Take in a stream. Each batch is cached once it is parsed, so a backlog should come at a bounded pace."""
 
         def take_in(batch: DataFrame, write_id: str) -> None:
-            with self.quarantine.screening(batch, span_columns(), write_id) as deliveries:
-                self.assembler.add(deliveries, write_id, close_all)
-            arrivals = self.assembler.arrivals
-            self.blocks.add(arrivals.read(Snapshot([arrivals.find(write_id)])), write_id)
+            flattened, receipts = receive_next(batch, self.quarantine, write_id)
+            request_no = F.when(F.col("protocol") != FILE_PROTOCOL, F.col("request_id"))
+            numbered, columns = flattened.withColumn("request_no", request_no), [*schemas.SPAN_KEY, *self._content]
+            with self.quarantine.screening(numbered, columns, write_id, receipts) as deliveries:
+                self.filters.add(deliveries, write_id)
+                self.blocks.add(deliveries, write_id)
+                if stored := self.blocks.find(write_id):
+                    self._assembler.add(deliveries, period_of(stored), write_id)
 
         return run.start(requests, take_in, cache=False)
 
+    def flush(self) -> None:
+        """Merge the fragments that are still open. Call it after the stream has ended in good order."""
+        self._assembler.flush()
+
     def spans(self) -> DataFrame:
-        """The spans of all closed fragments, each once, as its earliest delivery had it."""
-        return self._spans.read().drop(*_OVER_COPIES)
+        """The spans of all closed fragments, each once."""
+        return self._spans.read().drop("request_no", *_OVER_COPIES)
 
     def traces(self) -> DataFrame:
         """One row per stored trace: how it arrived, its number of spans, and its extent over all deliveries."""
         arrival = named(fragments=F.count("*"), deliveries=F.sum("events"), last_us=F.max("last_us"))
-        arrived = self.assembler.closed_fragments().groupBy("trace_id").agg(*arrival)
+        arrived = self._assembler.closed_fragments().groupBy("trace_id").agg(*arrival)
         extent = named(span_count=F.count("*"), start_us=F.min("least_start_us"), end_us=F.max("greatest_end_us"))
         traces = arrived.join(self._spans.read().groupBy("trace_id").agg(*extent), "trace_id")
         return traces.withColumn("last_arrival_ts", F.timestamp_micros("last_us")).drop("last_us")
 
-    def _merge_fragments(self, deliveries: DataFrame, write_id: str) -> None:
+    def blocks_for(self, trace_ids: DataFrame) -> DataFrame:
+        """The deliveries of the blocks whose filters may hold one of the traces. No other block is opened."""
+        starts = self.filters.candidates(trace_ids.select("trace_id")).select(F.unix_seconds("block_start")).distinct()
+        return self.blocks.covering([row[0] for row in starts.collect()])
+
+    def explore(self, trace_ids: DataFrame, searches: DataFrame) -> DataFrame:
+        """The spans of the traces asked for by ``trace_id`` or listed by a search, each span once.
+
+        Adds ``offset_us`` from the trace's start, whether it was ``looked_up``, and how many ``searches`` list it.
+        """
+        listed = matching_traces(self.spans(), searches).select("trace_id", "search_id")
+        reasons = trace_ids.select("trace_id").unionByName(listed, allowMissingColumns=True).groupBy("trace_id")
+        why = named(looked_up=F.bool_or(F.col("search_id").isNull()), searches=F.count("search_id"))
+        wanted = materialize(reasons.agg(*why))
+        deliveries = lookup_join(self.blocks_for(wanted), wanted, ["trace_id"], "left_semi", ["receipt_id"])
+        firsts = deliveries.groupBy(*schemas.SPAN_KEY).agg(self._first())
+        spans = materialize(firsts.select(*schemas.SPAN_KEY, "first.*").drop("request_no"))
+        traces = materialize(spans.groupBy("trace_id").agg(F.min("start_us").alias("began_us")).join(wanted, "trace_id"))
+        opened = lookup_join(spans, traces, ["trace_id"], "inner", ["span_id"])
+        return opened.withColumn("offset_us", F.col("start_us") - F.col("began_us")).drop("began_us")
+
+    def _merge_fragments(self, deliveries: DataFrame, _: Period, write_id: str) -> None:
         copies = deliveries.withColumns({"least_start_us": F.col("start_us"), "greatest_end_us": end_us()})
         self._spans.upsert(self._first_copy(copies.groupBy(*schemas.SPAN_KEY)), write_id)
 
     def _first_copy(self, copies: GroupedData) -> DataFrame:
         """Merging a fragment twice changes nothing, so a fragment that a late row revised needs no undoing."""
-        content = [name for name in self._spans.columns if name not in (*schemas.SPAN_KEY, *_OVER_COPIES)]
-        merged = copies.agg(
-            F.min_by(F.struct(*content), "receipt_id").alias("first"),
-            *named(least_start_us=F.min("least_start_us"), greatest_end_us=F.max("greatest_end_us")),
-        )
-        return merged.select(*schemas.SPAN_KEY, "first.*", *_OVER_COPIES)
+        extent = named(least_start_us=F.min("least_start_us"), greatest_end_us=F.max("greatest_end_us"))
+        return copies.agg(self._first(), *extent).select(*schemas.SPAN_KEY, "first.*", *_OVER_COPIES)
+
+    def _first(self) -> Column:
+        return F.min_by(F.struct(*self._content), F.struct("request_no", "receipt_id")).alias("first")

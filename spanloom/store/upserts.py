@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom import schemas
+from spanloom.collector.receipts import receive
 from spanloom.functions.columns import named
-from spanloom.operators.otlp_decode import valid_spans
-from spanloom.plans.layout import spread_out
+from spanloom.operators.otlp_decode import VALID
+from spanloom.plans.layout import task_count
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import COMMIT, Snapshot, Table
 
@@ -42,10 +43,12 @@ class SpanLedger:
         """
         finished = {commit.write_id for commit in self.spans.history()}
         applied = Snapshot([commit for commit in self._requests.history() if commit.write_id in finished])
-        fresh = spread_out(requests).join(self._requests.read(applied), "request_id", "left_anti")
+        fresh = requests.join(self._requests.read(applied), "request_id", "left_anti")
         write_id = uuid.uuid4().hex
         self._requests.append(fresh, write_id)
-        self._upsert(valid_spans(fresh), "inserted", F.struct("request_id", "position"), write_id)
+        last_receipt = self.spans.scan(self.spans.snapshot()).agg(F.max("receipt_id")).first()[0] or 0
+        received = receive(fresh, last_receipt + 1, task_count(requests)).where(F.col("outcome") == VALID)
+        self._upsert(received, "inserted", F.struct("request_id", "position"), write_id)
 
     def _upsert(self, deliveries: DataFrame, origin: str, order: Column, write_id: str) -> None:
         single = {"origin": F.lit(origin), "deliveries": F.lit(1), "last_arrival_ts": F.col("arrival_ts")}

@@ -16,10 +16,11 @@ from spanloom.session import is_local
 from spanloom.sources.folder import Folder
 from spanloom.sources.table import Table
 
-# Used for a stream unless the session chooses otherwise. State lives on disk, so it can outgrow the heap, and a
-# cached batch is gone too soon to be worth compressing.
+# Used for a stream unless the session chooses otherwise. State lives on disk, so it can outgrow the heap; a
+# cached batch is gone too soon to be worth compressing; and Parquet can skip by timestamps only in this form.
 STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,6 +49,13 @@ class Run:
         """The same schedule with a position of its own, for one of several streams."""
         return Run(f"{self.checkpoint}/{name}", self.interval)
 
+    def remember(self, spark: SparkSession, name: str, value: str) -> str:
+        """The short text that was given under this name at the first start. It lasts as long as the checkpoint."""
+        values = Folder(spark, f"{self.checkpoint}/{name}")
+        if not values.names():
+            (values / value).create()
+        return values.names()[0]
+
     def start(self, stream: DataFrame, handle: BatchHandler, cache: bool = True) -> StreamingQuery:
         """Call ``handle(batch, write_id)`` for each micro-batch of new rows.
 
@@ -74,7 +82,7 @@ class Run:
 
     def _start(self, stream: DataFrame, handle: BatchHandler, output_mode: str) -> StreamingQuery:
         spark = stream.sparkSession
-        writer_id = self._writer_id(spark)
+        writer_id = self.remember(spark, "writer", uuid.uuid4().hex[:16])
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for the stream; the handler's plain batch jobs want it back.
@@ -88,13 +96,6 @@ class Run:
         with _defaults(spark, STREAM_SETTINGS | (one_per_core if is_local(spark) else {})):
             return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
 
-    def _writer_id(self, spark: SparkSession) -> str:
-        """A name for the stream that lasts exactly as long as its checkpoint."""
-        names = Folder(spark, f"{self.checkpoint}/writer")
-        if not names.names():
-            (names / uuid.uuid4().hex[:16]).create()
-        return names.names()[0]
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

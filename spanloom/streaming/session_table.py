@@ -41,14 +41,13 @@ class SessionTable(KeyedTable):
         """The sessions that have not been idle for long enough. Every write repeats them all."""
         return self.read(Snapshot(self.snapshot().commits[-1:])).where(F.col("status") == OPEN)
 
-    def changes(self, intervals: DataFrame, period: Period, close_all: bool = False) -> DataFrame:
+    def changes(self, intervals: DataFrame, period: Period) -> DataFrame:
         """The rows to upsert for new events, all of which lie in ``period``.
 
         A session closes once the newest event of the batch is more than the gap past its end. Of the closed
         sessions only those next to the period are read, so the work does not grow with the history.
         """
-        is_idle = F.lit(close_all) | (F.col("last_us") < period.last_us - self.gap_us)
-        status = F.when(is_idle, CLOSED).otherwise(OPEN)
+        status = F.when(F.col("last_us") < period.last_us - self.gap_us, CLOSED).otherwise(OPEN)
         if not self.history():
             return merge_sessions(intervals, self.key, self.gap_us).withColumn("status", status)
 

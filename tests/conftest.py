@@ -64,5 +64,5 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(forest, "MAX_LISTED_TRACES", 1)
     monkeypatch.setattr(offsets, "OFFSET_CHUNK", 8)
     monkeypatch.setattr(search, "MAP_SIDE_RANK_LIMIT", 0)
-    monkeypatch.setattr(blocks, "SMALL_WRITE_BYTES", 0)
+    monkeypatch.setattr(blocks, "ROWS_PER_LANE", 20)
     monkeypatch.setattr(monitors, "READINGS_PER_SALT", 1)

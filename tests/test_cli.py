@@ -3,16 +3,22 @@
 import shlex
 
 import pytest
+from pyspark.sql import functions as F
 
+from spanloom import schemas
 from spanloom.analytics.dependencies import service_edges
 from spanloom.cli import main
+from spanloom.operators.otlp_encode import pack_spans
 from spanloom.sensors.backfill import MergedOutput
+from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics
+from spanloom.store.assembly import TraceFragments
+from spanloom.store.search import search_spans
 from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
 from tests.compare import plain_rows
-from tests.samples import START_US, at, message, numbered, span, write_dataset
+from tests.samples import START_US, at, frame, message, numbered, span, span_frame, write_dataset
 
 TICK = {"tick_id": 1, "sensor_name": "roof", "ts": at(0), "pressure": 1013, "temperature": 25}
 
@@ -23,7 +29,7 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
 
 
-def test_from_ticks_to_a_tidy_trace_store(spark, tmp_path, run):
+def test_from_ticks_to_a_tidy_trace_store(spark, tmp_path, run, capsys):
     write_dataset(tmp_path, {"sensor_ticks": [TICK]})
     run("feed --ticks @sensor_ticks.parquet --to @topics --spans @sent --service feed --checkpoint @1")
     run("merge --from @topics --to @topics --spans @sent --service merge --clock message --send-key --checkpoint @2")
@@ -41,10 +47,28 @@ def test_from_ticks_to_a_tidy_trace_store(spark, tmp_path, run):
     for spans in (store.spans(), store.blocks.read()):
         assert plain_rows(service_edges(spans).select("caller", "callee", "calls")) == [("feed", "merge", 2)]
 
+    run("explore --store @store --service merge --since 2024-01-01 --limit 1 --output @found")
+    (found,) = spark.read.parquet(str(tmp_path / "found")).groupBy("trace_id").count().collect()
+    run(f"explore --store @store --trace {found.trace_id.upper()}")
+    assert capsys.readouterr().out.count(found.trace_id) == found["count"] == 3
+
     run(f"backfill --from @topics --table @merged {at(0).date()} {at(0).date()}")
     assert MergedOutput(spark, tmp_path / "merged").read().count() == 2
 
 
+def test_a_large_file_gives_every_span_a_receipt_of_its_own(spark, tmp_path, run):
+    one = span_frame(spark, [span(1, 1, attributes=[("k", "v")])]).select("*", F.explode(F.expr("sequence(1, 100000)")))
+    documents = pack_spans(one.withColumn("trace_id", F.md5(F.col("col").cast("string"))), max_spans=8_192)
+    OtlpFiles(spark, tmp_path / "sent").append(documents.coalesce(1))
+    run("collect --requests otlp:@sent --output @batched --quarantine @bad --checkpoint @1")
+    run("store --requests otlp:@batched --store @store --checkpoint @2")
+
+    stored = TraceStore(spark, tmp_path / "store").blocks.read()
+    assert stored.select("receipt_id").distinct().count() == 100_000
+    searches = frame(spark, [{"search_id": 1, "attr_key": "k", "max_results": 1_000}], schemas.SAVED_SEARCH)
+    assert len({row.trace_id for row in search_spans(stored, searches).collect()}) == 1_000
+
+
 def test_publish_relay_and_consume(spark, tmp_path, run):
     write_dataset(tmp_path, {"input_topic": [message(0, b"message-0", msg_key=b"key-0")]})
     run("publish --messages @input_topic.parquet --to @topics")
@@ -60,5 +84,7 @@ def test_query_keep_and_monitor(spark, tmp_path, run):
     run("query span_latency_histogram --data @ --output @report")
     run("keep blocks --spans @spans.parquet --table @blocks --checkpoint @1")
     run("monitor index --spans @blocks --table @index --checkpoint @2")
+    run("keep fragments --spans @blocks --table @fragments --checkpoint @3")
+    assert TraceFragments(spark, tmp_path / "fragments").summaries().first().span_count == 2
     assert spark.read.parquet(str(tmp_path / "report")).first().span_count == 2
     assert TraceIndex(spark, tmp_path / "index").read().first().span_count == 2

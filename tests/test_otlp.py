@@ -9,8 +9,8 @@ from spanloom import schemas
 from spanloom.collector import queries
 from spanloom.collector.batching import start_collector
 from spanloom.collector.ingest import Quarantine, SpanIngest
-from spanloom.collector.verdicts import RequestVerdicts
-from spanloom.operators.otlp_decode import valid_spans
+from spanloom.collector.verdicts import RequestVerdicts, with_verdict
+from spanloom.operators.otlp_decode import typed_attributes, valid_spans
 from spanloom.sources.dataset import read_table, stream_table
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.streaming.runner import Run
@@ -72,8 +72,10 @@ def test_the_collector_forwards_spans_unchanged_in_bounded_documents(spark, tmp_
     details = {"name": "n", "kind": 3, "attributes": attributes, "status": {"code": 2, "message": "m"}, "flags": 257}
     details |= {"parentSpanId": "AB" * 8, "events": [{"name": "retry", "timeUnixNano": "7"}], "traceState": "a=b"}
     resource, scope = {"attributes": attributes}, {"name": "hooks", "version": "1"}
-    spans = [wire_span(1, number, **details) for number in range(1, 6)]
-    sent = json.dumps({"resourceSpans": [{"resource": resource, "scopeSpans": [{"scope": scope, "spans": spans}]}]})
+    odd = {"kind": "SPAN_KIND_SERVER", "status": {"code": "STATUS_CODE_ERROR"}, "attributes": 7, "future": [1.5]}
+    spans = [*(wire_span(1, number, **details) for number in range(1, 5)), wire_span(1, 5, **odd)]
+    section = {"resource": resource, "scopeSpans": [{"scope": scope, "spans": spans}]}
+    sent = json.dumps({"resourceSpans": [section]}, indent=1)
     stream = stream_table(spark, write_dataset(tmp_path, {"span_requests": [request(1, sent)]}), "span_requests")
     output = OtlpFiles(spark, tmp_path / "output")
     start_collector(stream, output, Quarantine(spark, tmp_path / "bad"), Run(tmp_path / "run"), 2).awaitTermination()
@@ -115,7 +117,45 @@ def test_requests_that_lose_spans_are_kept_untouched(spark, tmp_path):
     assert kept == list(zip(["malformed", "rejected", "partial"], texts))
 
 
-def test_receipts_of_received_spans_follow_their_arrival(spark):
-    rows = [request(9, payload(wire_span(name="first")), 0), request(1, payload(wire_span(name="again")), 1000)]
-    spans = valid_spans(frame(spark, rows, schemas.SPAN_REQUEST))
-    assert spans.agg(F.min_by("span_name", "receipt_id")).first()[0] == "first"
+def test_each_span_is_judged_by_itself_and_verdicts_agree_with_what_is_ingested(spark):
+    def with_repeated_key(text):
+        return text.replace("{", '{"unknown":1,"unknown":2,', 1)
+
+    good, quoted = wire_span(1, 1), wire_span(1, 2, kind="2")
+    fractional, misplaced = wire_span(1, 3, endTimeUnixNano=1000.0), [3, {"key": "k", "value": []}, {"name": "no"}]
+    # Made-up payloads, each with the kind and status of its valid spans and its verdict.
+    cases = [
+        (with_repeated_key(payload(good, {"kind": "server"})), ["UNSPECIFIED UNSET"], "partial"),
+        (with_repeated_key(payload(good, quoted)), ["UNSPECIFIED UNSET", "SERVER UNSET"], "accepted"),
+        (payload(fractional), [], "rejected"),
+        (payload(fractional, quoted), ["SERVER UNSET"], "partial"),
+        (payload(wire_span(kind=True, status={"code": 2.9})), ["UNSPECIFIED UNSET"], "accepted"),
+        (payload({"attributes": misplaced, **good, "kind": 4, "status": {"code": 2}}), ["PRODUCER ERROR"], "accepted"),
+        (payload(good) + ',{"endOfPayload":"here","marker":0}]} junk', [], "malformed"),
+        (payload(good, json.dumps(quoted)), [], "malformed"),
+        (payload(wire_span(name="{}", unfit=1, kind=5)), ["CONSUMER UNSET"], "accepted"),
+    ]
+    sent = requests(spark, *(text for text, _, _ in cases))
+    spans = valid_spans(sent).orderBy("span_id").collect()
+    for verdict in with_verdict(sent).collect():
+        found = [f"{span.kind} {span.status_code}" for span in spans if span.request_id == verdict.request_id]
+        assert (verdict.payload, found, verdict.verdict) == cases[verdict.request_id]
+        assert verdict.accepted == len(found)
+
+
+def test_a_value_of_the_wrong_type_is_not_made_into_one(spark):
+    values = [{"boolValue": 7}, {"doubleValue": True}, {"intValue": 1.5}, 5, {"doubleValue": "NaN"}, {"boolValue": True}]
+    spans = valid_spans(requests(spark, payload(wire_span(attributes=[{"value": value} for value in values]))))
+    found = typed_attributes(spans).orderBy("entry_no").collect()
+    assert [row.value_type for row in found] == ["other"] * 4 + ["double", "bool"]
+
+
+def test_receipts_are_unique_and_follow_arrival_across_batches(spark, tmp_path):
+    def sent(number, received_us, *names):
+        return request(number, payload(*(wire_span(name=name) for name in names)), received_us)
+
+    ingest = SpanIngest(spark, tmp_path)
+    ingest.add(frame(spark, [sent(1, 7, "d"), sent(9, 0, "b", "c"), sent(3, 0, "a")], schemas.SPAN_REQUEST))
+    ingest.add(frame(spark, [sent(1, 7, "e"), sent(1, 7, "e")], schemas.SPAN_REQUEST))
+    received = dict(ingest.spans().select("receipt_id", "span_name").collect())
+    assert [received[receipt] for receipt in sorted(received)] == list("abcdee")

@@ -37,6 +37,7 @@ SIZE_DEPENDENT = [
     "tail_sample_traces",
     "trace_critical_path",
     "trace_integrity_report",
+    "write_span_table",
 ]
 
 

@@ -106,7 +106,7 @@ def test_one_run_of_many_small_batches_gives_the_same_result(spark, tmp_path):
     index, fragments = TraceIndex(spark, tmp_path / "index"), TraceFragments(spark, tmp_path / "fragments")
     for stream in [index.follow(deliveries, Run(tmp_path / "1")), fragments.follow(deliveries, Run(tmp_path / "2"))]:
         stream.awaitTermination()
-    fragments.assembler.flush()
+    fragments.flush()
 
     assert len(index.history()) == 3
     entries = index.read().withColumn("services", F.concat_ws(",", "services"))

@@ -1,6 +1,7 @@
 """What the store's jobs leave behind, beyond the reports that the SQL tests compare."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from spanloom import schemas
 from spanloom.functions.times import DAY, HOUR, MINUTE, SECOND
-from spanloom.sources.dataset import read_table
+from spanloom.sources.dataset import read_table, stream_table
+from spanloom.sources.folder import Folder
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.store import queries
 from spanloom.store.assembly import MergedTraces, TraceFragments
 from spanloom.store.blocks import SpanBlocks
 from spanloom.store.sampling import SampledTraces
+from spanloom.store.trace_store import TraceStore
 from spanloom.store.upserts import SpanLedger
+from spanloom.streaming.runner import Run
 from tests.compare import assert_same_rows, count_rows, plain_rows, run_sql
-from tests.samples import at, frame, payload, request, span, span_frame, wire_span
+from tests.samples import at, frame, payload, request, span, span_frame, span_id, trace_id, wire_span, write_dataset
 
 
 def arrivals(spark, *rows, first_receipt=0):
@@ -25,23 +29,37 @@ def arrivals(spark, *rows, first_receipt=0):
     return span_frame(spark, [span(trace, n, arrival_ts=at(time)) for trace, n, time in rows], first_receipt)
 
 
+def fail(*_):
+    raise OSError("storage went away")
+
+
 def sizes(fragments: TraceFragments) -> list[tuple]:
     return sorted((int(row.trace_id, 16), row.deliveries, row.span_count) for row in fragments.summaries().collect())
 
 
 def test_a_fragment_is_emitted_once_idle_and_revised_by_a_late_span(spark, tmp_path):
     fragments = TraceFragments(spark, tmp_path)
-    fragments.assembler.add(arrivals(spark, (1, 1, 0), (2, 1, 10 * SECOND)), "first")
+    fragments.add(arrivals(spark, (1, 1, 0), (2, 1, 10 * SECOND)), "first")
     assert sizes(fragments) == []
-    fragments.assembler.add(arrivals(spark, (1, 2, 20 * SECOND), (2, 1, 20 * SECOND), first_receipt=2), "second")
+    fragments.add(arrivals(spark, (1, 2, 20 * SECOND), (2, 1, 20 * SECOND), first_receipt=2), "second")
     assert sizes(fragments) == [(1, 1, 1)]
-    fragments.assembler.flush()
+    fragments.flush()
     assert sizes(fragments) == [(1, 1, 1), (1, 1, 1), (2, 2, 1)]
 
-    fragments.assembler.add(arrivals(spark, (1, 3, 10 * SECOND), first_receipt=4), "late")
-    fragments.assembler.flush()
+    fragments.add(arrivals(spark, (1, 3, 10 * SECOND), first_receipt=4), "late")
+    fragments.flush()
     assert sizes(fragments) == [(1, 3, 3), (2, 2, 1)]
-    assert fragments.spans().count() == 5
+    assert fragments.spans().count() == fragments.written.read().count() == 5
+
+
+def test_a_trace_that_keeps_growing_has_each_span_written_once(spark, tmp_path):
+    fragments = TraceFragments(spark, tmp_path)
+    for batch in range(20):
+        rows = arrivals(spark, (1, batch, batch * SECOND), first_receipt=batch)
+        fragments.add(rows, f"batch-{batch}")
+        if batch % 10 == 9:
+            fragments.flush()
+    assert sizes(fragments) == [(1, 20, 20)] and fragments.written.read().count() == 20
 
 
 def test_merged_traces_hold_first_deliveries_and_merging_again_changes_no_span(spark, awkward_dir, tmp_path):
@@ -70,6 +88,29 @@ def test_a_crowded_block_is_cut_into_files_of_bounded_size(spark, tmp_path):
     assert len(file_bytes) > 3 and 50_000 < max(file_bytes) <= 100_000
 
 
+def test_bulky_spans_among_small_ones_make_no_large_file_in_any_writer(spark, tmp_path):
+    def largest_file():
+        names = blocks.read().select(F.input_file_name()).distinct().collect()
+        return max(Path(urlparse(name).path).stat().st_size for name, in names)
+
+    noise = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(250)), lambda n: F.md5(F.concat_ws("-", "id", n))), "")
+    one = span_frame(spark, [span(1, 1, arrival_ts=at(HOUR))]).withColumn("id", F.explode(F.expr("sequence(1, 21000)")))
+    mixed = {
+        "receipt_id": F.col("id"),
+        "trace_id": F.md5(F.greatest("id", F.lit(1_000)).cast("string")),
+        "span_id": F.hex("id"),
+        "attributes": F.when(F.col("id") <= 1_000, F.array(F.struct(F.lit("stack").alias("key"), noise.alias("value")))),
+    }
+    blocks = SpanBlocks(spark, tmp_path)
+    blocks.add(one.withColumns(mixed).drop("id").unionByName(arrivals(spark, (9, 9, 0))))
+    sizes_seen = [largest_file()]
+    blocks.compact()
+    sizes_seen.append(largest_file())
+    blocks.expire(timedelta(minutes=1))
+    assert all(500_000 < size < 1_100_000 for size in [*sizes_seen, largest_file()])
+    assert blocks.read().count() == 21_000
+
+
 def test_a_block_period_must_fit_the_hours(spark, tmp_path):
     with pytest.raises(ValueError, match="divide an hour"):
         SpanBlocks(spark, tmp_path, timedelta(minutes=7))
@@ -80,7 +121,7 @@ def test_compaction_takes_finished_hours_hides_their_blocks_and_absorbs_latecome
     blocks.add(arrivals(spark, (1, 1, 0), (1, 1, 7 * MINUTE), (1, 1, HOUR), (1, 1, HOUR + 1)))
     blocks.compact(before=at(HOUR + 30 * MINUTE))
     assert plain_rows(blocks.read().select("receipt_id")) == [(0,), (2,), (3,)]
-    assert (len(blocks.removable_files()), len(blocks.removable_files(timedelta(0)))) == (0, 2)
+    assert [blocks.superseded_files(timedelta(hours=hours)).count() for hours in (1, 0)] == [0, 2]
 
     blocks.add(arrivals(spark, (1, 1, 9 * MINUTE), (1, 2, 9 * MINUTE), first_receipt=4))
     blocks.compact()
@@ -102,10 +143,43 @@ def test_expiry_is_off_by_default_drops_whole_traces_and_then_rests(spark, tmp_p
     assert blocks.history() == history
 
 
-def test_a_request_is_merged_once_even_after_an_interrupted_merge(spark, tmp_path, monkeypatch):
-    def fail(*_):
-        raise OSError("storage went away")
+@pytest.mark.parametrize("failing", [(Folder, "rename"), (Folder, "remove_file")], ids=["commit", "deletion"])
+@pytest.mark.parametrize(
+    "upkeep, left",
+    [(SpanBlocks.compact, [0, 2, 3]), (partial(SpanBlocks.expire, retention=timedelta(days=1)), [2, 3])],
+    ids=["compaction", "expiry"],
+)
+def test_upkeep_that_is_stopped_harms_nothing_and_a_rerun_deletes_the_files(
+    spark, tmp_path, monkeypatch, failing, upkeep, left
+):
+    def receipts(rows):
+        return sorted(row.receipt_id for row in rows.collect())
+
+    blocks = SpanBlocks(spark, tmp_path / "a table")
+    blocks.add(arrivals(spark, (1, 1, 0), (1, 1, 7 * MINUTE), (2, 1, 0), (2, 2, 3 * DAY)))
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(*failing, fail)
+        upkeep(blocks, grace=timedelta(0))
+    assert receipts(blocks.read()) in ([0, 1, 2, 3], left)
+    upkeep(blocks, grace=timedelta(0))
+    assert receipts(blocks.read()) == receipts(spark.read.parquet(blocks.folder.path)) == left
+
+
+def test_a_lookup_opens_only_blocks_that_may_hold_the_trace(spark, tmp_path):
+    sent = [request(n, payload(wire_span(n % 30 + 1, n + 1)), n * 10 * MINUTE) for n in range(60)]
+    store = TraceStore(spark, tmp_path / "store")
+    stream = stream_table(spark, write_dataset(tmp_path, {"span_requests": sent}), "span_requests")
+    store.follow(stream, Run(tmp_path / "run")).awaitTermination()
+    asked, no_searches = spark.createDataFrame([(trace_id(3),)], "trace_id string"), frame(spark, [], schemas.SAVED_SEARCH)
+    for _ in range(2):
+        opened = store.blocks_for(asked)
+        assert "PartitionFilters: []" not in opened._jdf.queryExecution().executedPlan().toString()
+        assert opened.select("block").distinct().count() == 2
+        assert plain_rows(store.explore(asked, no_searches).select("span_id")) == [(span_id(3),), (span_id(33),)]
+        store.blocks.compact()
+
 
+def test_a_request_is_merged_once_even_after_an_interrupted_merge(spark, tmp_path, monkeypatch):
     ledger = SpanLedger(spark, tmp_path)
     ledger.load(span_frame(spark, [span(1, 1, span_name="stored")] * 2))
     texts = {5: payload(wire_span(1, 1, name="other"), wire_span(1, 2, name="new")), 6: payload(wire_span(1, 2))}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spanloom import schemas
 from spanloom.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from spanloom.sources import table as table_module
+from spanloom.sources.folder import Folder
 from spanloom.sources.kafka import KafkaTopics, from_kafka, to_kafka
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import Table
@@ -53,14 +55,62 @@ def test_replaced_files_are_listed_only_after_their_retention(spark, tmp_path, r
     table.append(rows(old=1))
     table.replace(table.snapshot(), rows(a=1, b=1))
     table.replace(table.snapshot(), rows(a=2), where="name = 'a'")
-    assert table.superseded_files(timedelta(hours=1)) == []
-    listed = [Path(name).parent for name in table.superseded_files(timedelta(0))]
+    assert table.superseded_files(timedelta(hours=1)).isEmpty()
+    listed = sorted(Path(file.path).parent for file in table.superseded_files(timedelta(0)).collect())
     assert [(folder.parent.name[:17], folder.name) for folder in listed] == [
         ("commit=0000000000", "name=old"),
         ("commit=0000000001", "name=a"),
     ]
 
 
+def test_only_files_that_this_process_wrote_are_deleted(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, tmp_path, SCHEMA)
+    inherited = table.append(rows(a=1))
+    monkeypatch.setattr(table_module, "_written_by_this_process", set())
+    table.append(rows(b=1))
+    table.replace(table.snapshot(), rows(c=1))
+    table.delete_superseded(timedelta(0))
+    assert plain_rows(spark.read.parquet(str(tmp_path)).select("name")) == [("a",), ("c",)]
+    assert plain_rows(table.superseded_files(timedelta(0)).select("commit")) == [(inherited.name,)]
+
+
+def test_an_append_that_finishes_during_a_rewrite_survives(spark, tmp_path, rows, monkeypatch):
+    slow, other, rename = Table(spark, tmp_path, SCHEMA), Table(spark, tmp_path, SCHEMA), Folder.rename
+    other.append(rows(a=1))
+
+    def rename_after_the_other_job(staged, target):
+        monkeypatch.setattr(Folder, "rename", rename)
+        other.append(rows(b=1))
+        other.replace(other.snapshot(), rows(ab=2))
+        rename(staged, target)
+
+    monkeypatch.setattr(Folder, "rename", rename_after_the_other_job)
+    slow.append(rows(late=1))
+    assert plain_rows(slow.read()) == plain_rows(other.read()) == [("ab", 2), ("late", 1)]
+
+
+def test_a_writer_lists_the_commits_again_only_after_another_wrote(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, tmp_path, SCHEMA)
+    table.append(rows(a=1), "first")
+    with monkeypatch.context() as unlisted:
+        unlisted.delattr(Folder, "names")
+        for write_id in ("first", "second", "second"):
+            table.append(rows(b=1), write_id)
+    Table(spark, tmp_path, SCHEMA).append(rows(c=1))
+    assert plain_rows(table.read()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_a_stream_over_a_table_gets_each_row_once_and_no_hidden_one(spark, tmp_path, rows):
+    table, copy = Table(spark, tmp_path / "table", SCHEMA, ["name"]), Table(spark, tmp_path / "copy", SCHEMA)
+    table.append(rows(a=1, b=1))
+    table.replace(table.snapshot(), rows(a=2), where="name = 'a'")
+    for added in ({"c": 3}, {"d": 4}):
+        table.append(rows(**added))
+        table.replace(table.snapshot(), table.read())
+        Run(tmp_path / "run").start(table.stream(first_commits=2), copy.append).awaitTermination()
+    assert plain_rows(copy.read()) == [("a", 2), ("b", 1), ("c", 3), ("d", 4)]
+
+
 @pytest.mark.parametrize("adds", [False, True])
 def test_folding_a_keyed_table_changes_no_row(spark, tmp_path, rows, adds):
     merge = (lambda versions: versions.agg(F.sum("amount").alias("amount"))) if adds else None
@@ -75,13 +125,14 @@ def test_folding_a_keyed_table_changes_no_row(spark, tmp_path, rows, adds):
     assert len(live) <= 3 and live[0].write_id == "base"
 
 
-def test_a_time_log_opens_only_the_commits_in_range(spark, tmp_path, rows):
-    log = TimeLog(spark, tmp_path, SCHEMA, F.col("amount"))
+def test_a_time_log_opens_only_the_commits_in_range_and_passes_the_range_on(spark, tmp_path, rows):
+    log = TimeLog(spark, tmp_path, "name string, ts timestamp", "ts")
     for name, batch in {"early": rows(a=-5, b=2), "empty": rows(), "late": rows(c=10, d=20)}.items():
-        log.record(batch, name)
+        log.record(batch.withColumn("ts", F.timestamp_micros("amount")), name)
     found = log.during(Period(3, 10))
     assert [row.name for row in found.collect()] == ["c"]
     assert all(".late." in name for name in found.inputFiles())
+    assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in found._jdf.queryExecution().toString()
 
 
 def test_file_topics_keep_other_writers_messages_and_separate_topics(spark, tmp_path):

@@ -55,8 +55,8 @@ def flatten_requests(requests: DataFrame, in_full: bool = True) -> DataFrame:
     """One row per span and one per malformed request, told apart by ``outcome``.
 
     A span's row has its ``position`` in the request, the one-line texts ``resource_json``, ``scope_json`` and
-    ``span_json``, and the structs ``resource`` and ``span``. Unless ``in_full``, the span has only its ids and
-    times. ``payload`` is kept only for malformed requests.
+    ``span_json``, the struct ``span`` and the ``service_columns``. Unless ``in_full``, only the span's ids and times
+    are decoded. ``payload`` is kept only for malformed requests.
     """
     parsed = parse_requests(requests).withColumn("payload", F.when(F.col("resources").isNull(), F.col("payload")))
     # A malformed request explodes into one null section. Telling it by that, rather than by the parsed column,
@@ -64,7 +64,9 @@ def flatten_requests(requests: DataFrame, in_full: bool = True) -> DataFrame:
     sections = _explode(parsed, F.coalesce("resources", F.array(F.lit(None))), "resource_no", "_section")
     is_malformed = F.col("resource_no").isNotNull() & F.col("_section").isNull()
     sections = sections.withColumns({"_malformed": is_malformed, "resource_json": _object("_section.resource")})
-    sections = _decode(sections, "resource_json", otlp_schema.RESOURCE, "resource") if in_full else sections
+    if in_full:
+        described = _decode(sections, "resource_json", otlp_schema.RESOURCE, "resource")
+        sections = described.withColumns(service_columns()).drop("resource")
     groups = _explode(sections, "_section.scopeSpans", "scope_no", "_group")
     texts = _explode(groups.withColumn("scope_json", _object("_group.scope")), "_group.spans", "span_no", "span_json")
     texts = texts.where(F.col("_malformed") | F.col("span_no").isNotNull())
@@ -84,14 +86,13 @@ def is_valid_span(span: Column) -> Column:
 
 
 def span_columns() -> dict[str, Column]:
-    """The span table's columns but ``receipt_id``, and ``start_ns`` and ``end_ns``, over a flattened row."""
+    """The span table's columns that come from a flattened row's span, and ``start_ns`` and ``end_ns``."""
     span = F.col("span")
     start_ns, end_ns = _natural(span["startTimeUnixNano"]), _natural(span["endTimeUnixNano"])
     return {
         "trace_id": F.lower(span["traceId"]),
         "span_id": F.lower(span["spanId"]),
         "parent_span_id": F.lower(F.nullif(span["parentSpanId"], F.lit(""))),
-        **service_columns(),
         "span_name": F.coalesce(span["name"], F.lit("")),
         "kind": _code_name(span["kind"], schemas.SPAN_KINDS),
         "start_us": floor_div(start_ns, 1000),

@@ -98,8 +98,8 @@ class TraceStore:
         deliveries = lookup_join(self.blocks_for(wanted), wanted, ["trace_id"], "left_semi", ["receipt_id"])
         firsts = deliveries.groupBy(*schemas.SPAN_KEY).agg(self._first())
         spans = materialize(firsts.select(*schemas.SPAN_KEY, "first.*").drop("request_no"))
-        traces = materialize(spans.groupBy("trace_id").agg(F.min("start_us").alias("began_us")).join(wanted, "trace_id"))
-        opened = lookup_join(spans, traces, ["trace_id"], "inner", ["span_id"])
+        traces = spans.groupBy("trace_id").agg(F.min("start_us").alias("began_us")).join(wanted, "trace_id")
+        opened = lookup_join(spans, materialize(traces), ["trace_id"], "inner", ["span_id"])
         return opened.withColumn("offset_us", F.col("start_us") - F.col("began_us")).drop("began_us")
 
     def _merge_fragments(self, deliveries: DataFrame, _: Period, write_id: str) -> None:

@@ -3,8 +3,6 @@
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from spanloom import schemas
 from spanloom.collector import queries
 from spanloom.collector.batching import start_collector
@@ -144,7 +142,8 @@ def test_each_span_is_judged_by_itself_and_verdicts_agree_with_what_is_ingested(
 
 
 def test_a_value_of_the_wrong_type_is_not_made_into_one(spark):
-    values = [{"boolValue": 7}, {"doubleValue": True}, {"intValue": 1.5}, 5, {"doubleValue": "NaN"}, {"boolValue": True}]
+    values = [{"boolValue": 7}, {"doubleValue": True}, {"intValue": 1.5}, 5]
+    values += [{"doubleValue": "NaN"}, {"boolValue": True}]
     spans = valid_spans(requests(spark, payload(wire_span(attributes=[{"value": value} for value in values]))))
     found = typed_attributes(spans).orderBy("entry_no").collect()
     assert [row.value_type for row in found] == ["other"] * 4 + ["double", "bool"]

@@ -95,11 +95,12 @@ def test_bulky_spans_among_small_ones_make_no_large_file_in_any_writer(spark, tm
 
     noise = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(250)), lambda n: F.md5(F.concat_ws("-", "id", n))), "")
     one = span_frame(spark, [span(1, 1, arrival_ts=at(HOUR))]).withColumn("id", F.explode(F.expr("sequence(1, 21000)")))
+    stack = F.array(F.struct(F.lit("stack").alias("key"), noise.alias("value")))
     mixed = {
         "receipt_id": F.col("id"),
         "trace_id": F.md5(F.greatest("id", F.lit(1_000)).cast("string")),
         "span_id": F.hex("id"),
-        "attributes": F.when(F.col("id") <= 1_000, F.array(F.struct(F.lit("stack").alias("key"), noise.alias("value")))),
+        "attributes": F.when(F.col("id") <= 1_000, stack),
     }
     blocks = SpanBlocks(spark, tmp_path)
     blocks.add(one.withColumns(mixed).drop("id").unionByName(arrivals(spark, (9, 9, 0))))
@@ -170,7 +171,8 @@ def test_a_lookup_opens_only_blocks_that_may_hold_the_trace(spark, tmp_path):
     store = TraceStore(spark, tmp_path / "store")
     stream = stream_table(spark, write_dataset(tmp_path, {"span_requests": sent}), "span_requests")
     store.follow(stream, Run(tmp_path / "run")).awaitTermination()
-    asked, no_searches = spark.createDataFrame([(trace_id(3),)], "trace_id string"), frame(spark, [], schemas.SAVED_SEARCH)
+    asked = spark.createDataFrame([(trace_id(3),)], "trace_id string")
+    no_searches = frame(spark, [], schemas.SAVED_SEARCH)
     for _ in range(2):
         opened = store.blocks_for(asked)
         assert "PartitionFilters: []" not in opened._jdf.queryExecution().executedPlan().toString()

@@ -23,7 +23,7 @@ MAP_SIDE_RANK_LIMIT = 1_000
 
 ROWS_PER_PIECE = 50_000
 
-_CHUNK, _CARRY = "_chunk", "_carry"
+_CHUNK, _CARRY, _RANGE = "_chunk", "_carry", "_range"
 
 
 @dataclass(frozen=True)
@@ -68,22 +68,34 @@ class ChunkedOrder:
         return scanned.withColumn(name, combine(F.col(name), F.col(_CARRY))).drop(_CHUNK, _CARRY)
 
 
+def in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, ChunkedOrder]:
+    """The rows and their order, with each hot key cut into even chunks however its rows crowd in the order.
+
+    The rows are read more than once, so they should be stored or cheap.
+    """
+    hot = HotKeys.find(rows, keys)
+    if not hot:
+        return rows, ChunkedOrder(keys, order, None)
+    is_hot = hot.contains(keys)
+    ranges = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+    chunked = rows.where(~is_hot).unionByName(materialize(ranges), allowMissingColumns=True)
+    return chunked, ChunkedOrder(keys, order, F.col(_RANGE), F.col(_RANGE).isNotNull())
+
+
 def in_overlapping_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int) -> DataFrame:
     """Add ``piece`` and ``is_copy``, so that a window looking back ``overlap`` rows can run per key and piece.
 
     An ordinary key is one piece. A hot one is cut by rank, however its rows crowd in the order, and each piece
     begins with copies of the rows just before it.
     """
+    rows, in_order = in_chunks(rows, keys, order)
     whole = rows.withColumns({"piece": F.lit(0), "is_copy": F.lit(False)})
-    hot = HotKeys.find(rows, keys)
-    if not hot:
+    if in_order.large is None:
         return whole
-    is_hot = hot.contains(keys)
-    ranges = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranked = ChunkedOrder(keys, order, F.col("_range")).sum_before(materialize(ranges), F.lit(1), "_rank")
+    ranked = in_order.sum_before(rows.where(in_order.large), F.lit(1), "_rank")
     own, furthest = (floor_div(F.col("_rank") + ahead, ROWS_PER_PIECE) for ahead in (0, overlap))
-    pieces = ranked.withColumn("piece", F.explode(F.sequence(own, furthest)))
-    return whole.where(~is_hot).unionByName(pieces.withColumn("is_copy", F.col("piece") != own).drop("_range", "_rank"))
+    pieces = ranked.withColumn("piece", F.explode(F.sequence(own, furthest))).drop("_rank")
+    return whole.where(~in_order.large).unionByName(pieces.withColumn("is_copy", F.col("piece") != own)).drop(_RANGE)
 
 
 def top_rows(

@@ -19,7 +19,7 @@ from spanloom.messaging.queries import replaying_forwarder
 from spanloom.operators.messages import co_flat_map, decode_records, decode_values, serialize
 from spanloom.operators.tracing import Tracer
 from spanloom.plans.scratch import scratch_path
-from spanloom.sensors import feed, merge, monitors, readings
+from spanloom.sensors import feed, merge, monitors, readings, series
 from spanloom.sensors.flow import ReadingFlow
 from spanloom.sensors.metrics import METRICS, PRESSURE, TEMPERATURE
 from spanloom.sources.dataset import read_table, stream_table
@@ -194,6 +194,16 @@ def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.find_spikes(readings.named_readings(DataFrame.unionByName(*_topics(spark, data_dir))))
 
 
+def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's pressure and temperature on a two-second grid, bridging gaps of up to ten seconds."""
+    return series.resample(read_table(spark, data_dir, "sensor_ticks"))
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a sensor kept ticking but gave one value 15 times or more."""
+    return series.stuck_runs(read_table(spark, data_dir, "sensor_ticks"))
+
+
 def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sliding-window statistics of every sensor; returns the final table."""
     folder = scratch_path(spark, "reading-windows")

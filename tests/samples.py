@@ -155,7 +155,11 @@ def _ticks(draw: random.Random) -> list[dict]:
         }
         for number in range(90)
     ]
-    return ticks + draw.choices(ticks, k=8)
+    for number in range(90, 170):
+        pause_us = (number - 90) // 2 * 10 * SECOND + (number >= 140)
+        steady = {"pressure": None if number % 9 == 0 else 900 + (number >= 107), "temperature": 20 + number // 104}
+        ticks.append({"tick_id": number, "sensor_name": "steady", "ts": at(pause_us), **steady})
+    return ticks + draw.choices(ticks, k=8) + ticks[95:100]
 
 
 def _subscriptions() -> list[dict]:

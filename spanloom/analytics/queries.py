@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanloom.analytics import clocks, dependencies, errors, integrity, latency, live, profiles, shapes
+from spanloom import schemas
+from spanloom.analytics import clocks, dependencies, errors, integrity, latency, live, profiles, repair, shapes
 from spanloom.analytics.distinct_traces import TraceSketches
 from spanloom.plans.scratch import scratch_path
 from spanloom.sources.dataset import read_table, stream_table
+from spanloom.sources.table import Table
 from spanloom.streaming.runner import Run
 
 
@@ -129,6 +131,17 @@ def stitch_broken_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.stitch_journeys(read_table(spark, data_dir, "spans"))
 
 
+def split_leaked_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the spans with each send under a leaked context in a trace of its own; returns the spans that moved."""
+    schema = f"{schemas.SPAN}, old_trace_id string, root_span_id string"
+    repaired = Table(spark, scratch_path(spark, "repaired-spans"), schema)
+    repaired.append(repair.split_leaks(read_table(spark, data_dir, "spans")))
+    moved = repaired.read().where("root_span_id IS NOT NULL")
+    return moved.selectExpr(
+        "old_trace_id AS trace_id", "span_id", "parent_span_id", "root_span_id", "trace_id AS new_trace_id"
+    )
+
+
 def approx_distinct_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many traces touched each service per hour and over the trailing day, from stored hourly sketches."""
     sketches = TraceSketches(spark, scratch_path(spark, "trace-sketches"))

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from spanloom import schemas
 from spanloom.collector.batching import start_collector
 from spanloom.collector.ingest import Quarantine, SpanIngest
+from spanloom.collector.transform import SpanRules, transform_spans
 from spanloom.collector.verdicts import RequestVerdicts
 from spanloom.functions.entries import entry_count
+from spanloom.functions.spans import MESSAGE_KEY, STACKTRACE, attribute
 from spanloom.operators.otlp_decode import typed_attributes, valid_spans
 from spanloom.plans.layout import spread_out
 from spanloom.plans.scratch import scratch_path
 from spanloom.sources.dataset import Pace, read_table, stream_table
 from spanloom.sources.otlp_files import OtlpFiles
+from spanloom.sources.table import Table
 from spanloom.streaming.runner import Run
 
 
@@ -80,3 +83,12 @@ def span_collector_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "start_ns",
         "end_ns",
     )
+
+
+def span_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store only message spans and failures, without stack traces and with hashed keys; returns the stored spans."""
+    rules = SpanRules("kind IN ('PRODUCER', 'CONSUMER') OR status_code = 'ERROR'", [STACKTRACE], [MESSAGE_KEY])
+    output = Table(spark, scratch_path(spark, "slim-spans"), schemas.SPAN)
+    output.append(transform_spans(read_table(spark, data_dir, "spans"), rules))
+    masked = (entry_count("attributes").alias("attribute_count"), attribute(MESSAGE_KEY).alias("message_key"))
+    return output.read().select(*schemas.SPAN_KEY, "parent_span_id", "span_name", *masked)

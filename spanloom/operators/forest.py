@@ -100,6 +100,14 @@ class Forest:
         """Add the field ``depth``: 0 for a root, null for a span without one."""
         return self.fold_down("depth", lambda _, parent: parent.isNotNull().cast("int"), lambda a, b: a + b)
 
+    def with_root(self, *fields: str) -> Forest:
+        """Add the field ``root``: a struct with these fields of the span's root, which may be the span itself."""
+
+        def step(span: Column, _: Column) -> Column:
+            return F.struct(*(span[field].alias(field) for field in fields))
+
+        return self.fold_down("root", step, lambda upper, _: upper)
+
     def with_path(self, name: str, label: OfSpan, separator: str = " > ") -> Forest:
         """Add the field ``name``: a struct with the ``labels`` from the root down to the span, and its ``depth``."""
 

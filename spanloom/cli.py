@@ -9,12 +9,16 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanloom import schemas
 from spanloom.analytics.live import ErrorAlerts, SpanMetrics, UnconsumedPublishes
+from spanloom.analytics.repair import LEAK_GAP, split_leaks
 from spanloom.catalog import all_queries
 from spanloom.collector.batching import FORWARD_BATCH_SPANS, start_collector
 from spanloom.collector.ingest import Quarantine
+from spanloom.collector.transform import SpanRules, transform_spans
+from spanloom.messaging.archiving import MessageArchive
 from spanloom.messaging.forwarder import Forwarder, Tracing
 from spanloom.messaging.relay import publish_untraced, start_relay, start_topic_log
 from spanloom.operators.tracing import Tracer
@@ -23,11 +27,12 @@ from spanloom.sensors.feed import SensorFeed
 from spanloom.sensors.flow import ReadingFlow
 from spanloom.sensors.merge import start_merge, start_record_merge
 from spanloom.session import get_session
+from spanloom.sources.consumer import ARCHIVE, KAFKA, START_POLICIES, Consumer
 from spanloom.sources.dataset import Pace, stream_files
 from spanloom.sources.kafka import KafkaTopics
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
-from spanloom.sources.topics import FileTopics, TopicArchive, TopicSource, with_log_position_id
+from spanloom.sources.topics import FileTopics, TopicSource, with_log_position_id
 from spanloom.store.assembly import IDLE_PERIOD, TraceFragments
 from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SUPERSEDED_RETENTION, SpanBlocks
 from spanloom.store.search import asked_traces
@@ -38,7 +43,8 @@ from spanloom.streaming.runner import Run
 SPAN_KEEPERS = {"blocks": SpanBlocks, "fragments": TraceFragments}
 SPAN_MONITORS = {"index": TraceIndex, "metrics": SpanMetrics, "unconsumed": UnconsumedPublishes, "alerts": ErrorAlerts}
 
-_KAFKA, _ARCHIVE, _OTLP = "kafka://", "archive:", "otlp:"
+_OTLP = "otlp:"
+_PROPERTIES = {"metavar": "NAME=VALUE", "action": "append", "default": [], "type": lambda text: text.split("=", 1)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -88,6 +94,12 @@ def consume(spark: SparkSession, options: Namespace) -> None:
     start_topic_log(_source(spark, options), options.topic, options.group, log, _run(options)).awaitTermination()
 
 
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Archive topics byte for byte as a consumer group."""
+    copy = MessageArchive(spark, options.archive, _consumer(options))
+    copy.follow(options.source, options.topics, _run(options)).awaitTermination()
+
+
 def collect(spark: SparkSession, options: Namespace) -> None:
     """Check span export requests and forward their spans in large documents."""
     output, quarantine = OtlpFiles(spark, options.output), Quarantine(spark, options.quarantine)
@@ -129,6 +141,17 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     table.follow(_deliveries(spark, options), _run(options)).awaitTermination()
 
 
+def transform(spark: SparkSession, options: Namespace) -> None:
+    """Drop spans and reconnect their children, and delete or hash attributes."""
+    rules = SpanRules(options.keep, options.delete_attribute, options.hash_attribute)
+    transform_spans(_stored_spans(spark, options), rules).write.parquet(options.output)
+
+
+def split(spark: SparkSession, options: Namespace) -> None:
+    """Give each send that a leaked context put into an unrelated trace a trace of its own."""
+    split_leaks(_stored_spans(spark, options), options.gap).write.parquet(options.output)
+
+
 def tidy(spark: SparkSession, options: Namespace) -> None:
     """Compact a span table, expire old traces if asked to, and list the files that can now be deleted."""
     blocks = SpanBlocks(spark, options.table, max_file_bytes=options.block_bytes)
@@ -160,16 +183,16 @@ def _pace(spark: SparkSession, options: Namespace) -> Pace:
 
 
 def _source(spark: SparkSession, options: Namespace) -> TopicSource:
-    if options.source.startswith(_KAFKA):
-        return KafkaTopics(spark, options.source.removeprefix(_KAFKA), options.start)
-    if options.source.startswith(_ARCHIVE):
-        return TopicArchive(spark, options.source.removeprefix(_ARCHIVE), _pace(spark, options))
-    return FileTopics(spark, options.source, _pace(spark, options))
+    return _consumer(options).open(spark, options.source, options.checkpoint)
+
+
+def _consumer(options: Namespace) -> Consumer:
+    return Consumer(options.group, options.start, options.batch_limit, dict(options.properties))
 
 
 def _sink(spark: SparkSession, options: Namespace) -> FileTopics | KafkaTopics:
-    if options.sink.startswith(_KAFKA):
-        return KafkaTopics(spark, options.sink.removeprefix(_KAFKA))
+    if options.sink.startswith(KAFKA):
+        return KafkaTopics(spark, options.sink.removeprefix(KAFKA), properties=dict(options.producer_properties))
     return FileTopics(spark, options.sink)
 
 
@@ -196,6 +219,11 @@ def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
     return stream_files(spark, options.spans, schemas.SPAN, _pace(spark, options))
 
 
+def _stored_spans(spark: SparkSession, options: Namespace) -> DataFrame:
+    blocks, plain = SpanBlocks(spark, options.spans), spark.read.schema(schemas.SPAN)
+    return blocks.read().to(StructType.fromDDL(schemas.SPAN)) if blocks.history() else plain.parquet(options.spans)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spanloom", description="Traced message streams on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -205,14 +233,15 @@ def _parser() -> ArgumentParser:
         layout = argparse.ArgumentDefaultsHelpFormatter
         summary = function.__doc__
         own = commands.add_parser(function.__name__, help=summary, description=summary, formatter_class=layout)
-        own.set_defaults(command=function, batch_limit=None)
+        own.set_defaults(command=function, batch_limit=None, checkpoint=None, start="earliest")
         for name, meaning in paths.items():
             own.add_argument(f"--{name}", required=True, help=meaning)
         for add_options in shared:
             add_options(own)
         return own
 
-    forwarding = (_source_options, _sink_options, _forwarding_options, _tracing_options, _stream_options)
+    consuming = (_source_options, _start_options, _stream_options)
+    forwarding = (*consuming, _sink_options, _forwarding_options, _tracing_options)
     ticks, log = "Parquet file or folder of sensor ticks", "folder of the text log"
     spans = "Parquet folder of span rows, or a table of blocks"
     requests = f"Parquet folder of export requests, or {_OTLP}FOLDER of exported documents"
@@ -234,9 +263,12 @@ def _parser() -> ArgumentParser:
     own = command(publish, _sink_options, messages="Parquet file or folder of messages")
     own.add_argument("--write-id", help="name of this write, so that repeating it adds nothing to file topics")
 
-    own = command(consume, _source_options, _stream_options, log=log)
+    own = command(consume, *consuming, log=log)
     own.add_argument("--topic", default=schemas.INPUT_TOPIC, help="topic to read")
-    own.add_argument("--group", default="consumer-group", help="consumer group")
+    own.set_defaults(group="consumer-group")
+
+    own = command(archive, *consuming, archive="folder of the groups' archives")
+    own.add_argument("--topics", nargs="+", default=schemas.SOURCE_TOPICS, help="topics to archive")
 
     own = command(collect, _stream_options, requests=requests, output="folder of documents", quarantine="folder")
     own.add_argument("--max-spans", type=int, default=FORWARD_BATCH_SPANS, help="most spans in a document")
@@ -263,6 +295,14 @@ def _parser() -> ArgumentParser:
     own = command(monitor, _stream_options, spans=spans, table="folder of the table")
     own.add_argument("what", choices=list(SPAN_MONITORS))
 
+    own = command(transform, spans=spans, output="new Parquet folder of span rows")
+    own.add_argument("--keep", default="true", help="SQL condition on a span's columns; other spans are dropped")
+    own.add_argument("--delete-attribute", action="append", default=[], help="key whose entries are removed")
+    own.add_argument("--hash-attribute", action="append", default=[], help="key whose values become their SHA-256")
+
+    own = command(split, spans=spans, output="new Parquet folder of span rows")
+    own.add_argument("--gap", type=_seconds, default=LEAK_GAP, help="most seconds from a parent's end to a send")
+
     own = command(tidy, table="folder of the span table")
     own.add_argument("--block-bytes", type=int, default=BLOCK_BYTES, help="bytes at which a block's file is cut")
     own.add_argument("--retention", type=_seconds, help="seconds that a trace is kept after its last span")
@@ -276,13 +316,19 @@ def _parser() -> ArgumentParser:
 
 
 def _source_options(parser: ArgumentParser) -> None:
-    places = f"folder of file topics, {_KAFKA}HOST:PORT, or {_ARCHIVE}DATASET"
+    places = f"folder of file topics, {KAFKA}HOST:PORT, or {ARCHIVE}DATASET"
     parser.add_argument("--from", dest="source", required=True, help=places)
-    parser.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where to begin on Kafka")
+    parser.add_argument("--group", default=f"{parser.get_default('command').__name__}-group", help="consumer group")
+    parser.add_argument("--property", dest="properties", help="of the Kafka consumer", **_PROPERTIES)
+
+
+def _start_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--start", choices=START_POLICIES, default="earliest", help="where a new group begins")
 
 
 def _sink_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--to", dest="sink", required=True, help=f"folder of file topics, or {_KAFKA}HOST:PORT")
+    parser.add_argument("--to", dest="sink", required=True, help=f"folder of file topics, or {KAFKA}HOST:PORT")
+    parser.add_argument("--producer-property", dest="producer_properties", help="of the Kafka producer", **_PROPERTIES)
 
 
 def _sensor_options(parser: ArgumentParser) -> None:
@@ -291,7 +337,6 @@ def _sensor_options(parser: ArgumentParser) -> None:
 
 def _forwarding_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output-topic", default=schemas.OUTPUT_TOPIC, help="topic to write")
-    parser.add_argument("--group", default=f"{parser.get_default('command').__name__}-group", help="consumer group")
     parser.add_argument("--clock", choices=["processing", "message"], default="processing", help="time to stamp")
 
 

@@ -44,7 +44,7 @@ def context_coverage(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def audit_deliveries(messages: DataFrame, subscriptions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The messages that a traced group owes and whose consumer spans show it never or repeatedly processed."""
-    counted = _processings(deliveries).groupBy("group_name", *_NAMED_PLACE).count()
+    counted = processings(deliveries).groupBy("group_name", *_NAMED_PLACE).count()
     offered = lookup_join(messages.select(*_PLACE, "ts"), subscriptions.where("traced"), ["topic"], "inner", _PLACE)
     owed = offered.where(F.col("start_policy").eqNullSafe("earliest") | (F.col("ts") >= F.col("joined_ts")))
     audited = _as_spans_name_them(owed).join(counted, ["group_name", *_NAMED_PLACE], "left")
@@ -57,15 +57,15 @@ def dead_letters(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The messages whose every consumer span of some group failed, with their bytes, ready to be sent again."""
     last_error = F.max_by("status_message", F.struct("start_us", *schemas.SPAN_KEY))
     outcomes = (
-        _processings(deliveries, spans.failed(), "status_message", "start_us")
+        processings(deliveries, spans.failed(), "status_message", "start_us")
         .groupBy("group_name", *_NAMED_PLACE)
         .agg(*named(attempts=F.count("*"), always_failed=F.bool_and("failed"), last_error=last_error))
     )
     dead = _as_spans_name_them(messages).join(outcomes.where("always_failed"), list(_NAMED_PLACE))
-    return dead.select("group_name", *_PLACE, "attempts", "last_error", "msg_key", "msg_value")
+    return dead.select("group_name", *_PLACE, "attempts", "last_error", "msg_key", "msg_value", "headers")
 
 
-def _processings(deliveries: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def processings(deliveries: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The CONSUMER spans that name a group and a message."""
     naming = {
         "group_name": spans.CONSUMER_GROUP,

@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.columns import named
-from spanloom.messaging.offsets import GROUP_PARTITION, PARTITION, current_commits
+from spanloom.messaging.offsets import GROUP_PARTITION, PARTITION, current_commits, policy_starts
 from spanloom.plans.joins import lookup_join
 from spanloom.plans.scratch import materialize
 from spanloom.sources.keyed_table import KeyedTable
-from spanloom.sources.table import Table, fingerprint
-from spanloom.sources.topics import TopicSource
+from spanloom.sources.table import Table
+from spanloom.sources.topics import TopicSource, read_topics, require_offsets
 from spanloom.streaming.runner import Run
 
 DELIVERY = """
     topic string, partition_no bigint, log_offset bigint, record_id bigint, basis string, group_name string
 """
+# ``start_offset`` is null while a group that starts at the latest has seen nothing sent since it joined. The last
+# step went back to ``reread_from``, if it had to, in the part of the log below ``reread_to``.
 POSITION = """
     topic string, partition_no bigint, basis string, start_offset bigint, next_offset bigint,
-    stream_name string, group_name string
+    reread_from bigint, reread_to bigint, group_name string
 """
 
 
 class ConsumerGroups:
     """The messages handed to each group and the positions it has reached, both kept in folders per group.
 
-    All groups share one scan of the topics. When the subscriptions change, the scan starts over so that a new
-    group gets the history, and the saved positions keep the other groups from getting anything twice.
+    All groups share one stream over the topics. A group that joins later reads the history of its topics by itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,52 +48,69 @@ class ConsumerGroups:
         """Deliver each subscribed partition from the group's position. The source must have offsets.
 
         That position is the one saved here, else the group's latest entry in ``commits``, else what its start
-        policy says: everything for ``earliest``, otherwise the first message sent since the group joined.
+        policy says: everything for ``earliest``, otherwise the first message sent since the group joined. The
+        groups get the same messages in whatever order the batches bring them.
         """
-        stream_name = fingerprint(subscriptions, "group_name", "topic", F.lit(sorted(topics)))
-        from_commit = _start(F.col("next_offset"), F.lit("commit")).alias("committed")
-        committed = materialize(current_commits(commits).select(*GROUP_PARTITION, from_commit))
-
-        def deliver(batch: DataFrame, write_id: str) -> None:
-            if self.positions.find(write_id):
-                return
-            staged = self.positions.stage(self._advance(batch, subscriptions, committed, stream_name))
-            starts = self.positions.read_staged(staged)
-            offered = lookup_join(batch, starts, PARTITION, "inner", ["log_offset"])
-            self.deliveries.append(offered.where(F.col("log_offset") >= F.col("start_offset")), write_id)
-            self.positions.commit(staged, write_id)
-            self.positions.fold()
+        require_offsets(source, "resuming consumer groups")
+        committed = current_commits(commits).select(*GROUP_PARTITION, F.col("next_offset").alias("committed"))
+        deliver = partial(self._deliver, source, materialize(committed))
+        subscriptions = subscriptions.where(F.col("topic").isin(*topics))
+
+        if self.deliveries.history():
+            newcomers = materialize(subscriptions.join(self.positions.read(), ["group_name", "topic"], "left_anti"))
+            if their_topics := [row.topic for row in newcomers.select("topic").distinct().collect()]:
+                deliver(newcomers, read_topics(source, their_topics), uuid.uuid4().hex, is_catch_up=True)
 
         messages = reduce(DataFrame.unionByName, map(source.stream, sorted(topics)))
-        return run.part(stream_name).start(messages.select(*PARTITION, "log_offset", "record_id", "ts"), deliver)
-
-    def _advance(
-        self, batch: DataFrame, subscriptions: DataFrame, committed: DataFrame, stream_name: str
-    ) -> DataFrame:
-        """The positions after this batch, for every subscribed partition in it that has a starting point."""
-        from_earliest = F.col("start_policy").eqNullSafe("earliest")
-        by_policy = from_earliest | (F.col("ts") >= F.col("joined_ts"))
-        policy_start = _start(F.col("log_offset"), F.when(from_earliest, "earliest").otherwise("latest"))
-        seen = (
-            lookup_join(batch, subscriptions, ["topic"], "inner", ["log_offset"])
-            .groupBy(*GROUP_PARTITION)
-            .agg(*named(by_policy=F.min(F.when(by_policy, policy_start)), end_offset=F.max("log_offset") + 1))
-        )
-        # Within one stream the checkpoint prevents repeats, and files need not arrive in offset order.
-        same_stream = F.col("stream_name") == stream_name
-        resume_at = F.when(same_stream, F.col("start_offset")).otherwise(F.col("next_offset"))
-        saved = self.positions.read().select(
-            *GROUP_PARTITION, "next_offset", _start(resume_at, F.col("basis")).alias("saved")
-        )
-        known = seen.join(committed, list(GROUP_PARTITION), "left").join(saved, list(GROUP_PARTITION), "left")
-        started = known.withColumn("start", F.coalesce("saved", "committed", "by_policy")).dropna(subset="start")
-        return started.select(
-            *GROUP_PARTITION,
-            "start.*",
-            F.greatest("start.start_offset", "next_offset", "end_offset").alias("next_offset"),
-            F.lit(stream_name).alias("stream_name"),
+        stream_name = uuid.uuid5(uuid.NAMESPACE_OID, ",".join(sorted(topics))).hex
+        places = messages.select(*PARTITION, "log_offset", "record_id", "ts")
+        return run.part(stream_name).start(places, partial(deliver, subscriptions), cache=False)
+
+    def _deliver(
+        self,
+        source: TopicSource,
+        committed: DataFrame,
+        subscriptions: DataFrame,
+        batch: DataFrame,
+        write_id: str,
+        is_catch_up: bool = False,
+    ) -> None:
+        """Messages beyond all that a group has seen are new to it. Others are checked against its deliveries."""
+        if self.positions.find(write_id):
+            return
+        staged = self.positions.stage(self._advance(batch, subscriptions, committed))
+        positions, offset = self.positions.read_staged(staged), F.col("log_offset")
+        offered = lookup_join(batch, positions.dropna(subset="start_offset"), PARTITION, "inner", ["log_offset"])
+        due = offered.where(offset >= F.greatest("start_offset", "reread_to")).select(*self.deliveries.columns)
+        due = self._undelivered(due, F.lit(True)) if is_catch_up else due
+
+        behind = positions.where("reread_from < reread_to")
+        topics, first, end = behind.agg(F.collect_set("topic"), F.min("reread_from"), F.max("reread_to")).first()
+        if topics:
+            in_reach = (offset >= first) & (offset < end)
+            again = lookup_join(read_topics(source, topics).where(in_reach), behind, PARTITION, "inner", ["log_offset"])
+            again = again.where("log_offset >= reread_from AND log_offset < reread_to").select(*due.columns)
+            due = due.unionByName(self._undelivered(again, in_reach))
+        self.deliveries.append(due, write_id)
+        self.positions.commit(staged, write_id)
+        self.positions.fold()
+
+    def _undelivered(self, offered: DataFrame, among: Column) -> DataFrame:
+        return offered.join(self.deliveries.read().where(among), [*GROUP_PARTITION, "log_offset"], "left_anti")
+
+    def _advance(self, batch: DataFrame, subscriptions: DataFrame, committed: DataFrame) -> DataFrame:
+        """The positions after this batch. A start that comes from a policy moves back if an earlier one turns up."""
+        keys = list(GROUP_PARTITION)
+        saved = self.positions.read().select(*keys, F.struct("basis", "start_offset", "next_offset").alias("saved"))
+        known = policy_starts(batch, subscriptions).join(committed, keys, "left").join(saved, keys, "left")
+        basis = F.coalesce("saved.basis", F.when(F.col("committed").isNotNull(), "commit"), "policy")
+        from_commit = F.coalesce("saved.start_offset", "committed")
+        start = F.when(basis == "commit", from_commit).otherwise(F.least("saved.start_offset", "policy_start"))
+        position = named(
+            basis=basis,
+            start_offset=start,
+            next_offset=F.greatest(start, "saved.next_offset", "end_offset"),
+            reread_from=F.when(start.isNotNull(), F.greatest(start, "first_offset")),
+            reread_to=F.col("saved.next_offset"),
         )
-
-
-def _start(offset: Column, basis: Column) -> Column:
-    return F.struct(*named(start_offset=offset, basis=basis))
+        return known.select(*keys, *position)

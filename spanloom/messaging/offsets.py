@@ -29,9 +29,33 @@ def current_commits(commits: DataFrame) -> DataFrame:
     return latest.select(*GROUP_PARTITION, "latest.*")
 
 
-def current_backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per group and partition with a commit: the stored messages beyond it, which offset gaps do not inflate."""
-    positions = materialize(current_commits(commits))
+def policy_starts(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per subscribed partition: its ``first_offset`` and ``end_offset``, and the group's ``policy`` and its start.
+
+    ``policy_start`` is null for a group that starts at the latest until a message was sent since it joined.
+    """
+    from_earliest = F.col("start_policy").eqNullSafe("earliest")
+    extent = named(
+        first_offset=F.min("log_offset"),
+        end_offset=F.max("log_offset") + 1,
+        policy_start=F.min(F.when(from_earliest | (F.col("ts") >= F.col("joined_ts")), F.col("log_offset"))),
+    )
+    offered = lookup_join(messages, subscriptions, ["topic"], "inner", ["log_offset"])
+    policy = F.when(from_earliest, "earliest").otherwise("latest").alias("policy")
+    return offered.groupBy(*GROUP_PARTITION, policy).agg(*extent)
+
+
+def current_backlog(messages: DataFrame, subscriptions: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group and partition that it subscribes to or has committed in: the stored messages that it has yet to read.
+
+    ``basis`` says whether ``next_offset`` comes from the latest commit or, without one, from the start policy.
+    """
+    known = current_commits(commits).join(policy_starts(messages, subscriptions), list(GROUP_PARTITION), "full")
+    position = named(
+        basis=F.when(F.col("commit_ts").isNotNull(), "commit").otherwise(F.col("policy")),
+        next_offset=F.coalesce("next_offset", "policy_start", "end_offset"),
+    )
+    positions = materialize(known.select(*GROUP_PARTITION, "commit_ts", *position))
     log = messages.select(*PARTITION, "log_offset", "ts", F.zeroifnull(F.octet_length("msg_value")).alias("size"))
     unread = lookup_join(log, positions, PARTITION, "inner", ["log_offset"]).where("log_offset >= next_offset")
     totals = named(unread_messages=F.count("*"), unread_bytes=F.sum("size"), oldest_unread_ts=F.min("ts"))

@@ -14,7 +14,7 @@ from spanloom.functions.columns import named
 from spanloom.functions.context import TRACEPARENT, sender_context, traceparent_of
 from spanloom.functions.entries import append_header, entry_count, last_entry, remove_header
 from spanloom.functions.text import as_text, render, upper_case
-from spanloom.messaging import audit, cleaning, hot_keys, offsets, relay
+from spanloom.messaging import audit, cleaning, hot_keys, lineage, offsets, relay
 from spanloom.messaging.forwarder import Forwarder, Tracing
 from spanloom.messaging.groups import ConsumerGroups
 from spanloom.operators.messages import Step, decode_records, decode_values, serialize, with_interceptors
@@ -158,13 +158,31 @@ def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that a group failed on at every attempt, with their content and the last error."""
-    return decode_records(audit.dead_letters(_messages(spark, data_dir), read_table(spark, data_dir, "spans")))
+    """The messages that a group failed on at every attempt, with the last error and their exact bytes in hex."""
+    dead = audit.dead_letters(_messages(spark, data_dir), read_table(spark, data_dir, "spans"))
+    headers = F.transform("headers", lambda header: header.withField("value", F.hex(header["value"])))
+    wire = named(
+        key_hex=F.hex("msg_key"),
+        value_hex=F.hex("msg_value"),
+        headers_json=F.to_json(headers, {"ignoreNullFields": "false"}),
+    )
+    return dead.select("*", *wire).drop("msg_key", "msg_value", "headers")
+
+
+def message_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with each message downstream that came of it, through retries and lost trace contexts."""
+    return lineage.derived_messages(_messages(spark, data_dir), read_table(spark, data_dir, "spans"))
+
+
+def out_of_order_processing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a group processed after a later one with the same key, so that a stale value may have won."""
+    return lineage.overtaken_pickups(read_table(spark, data_dir, "spans"))
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each group has yet to read beyond its latest commit, and since when the oldest of it has waited."""
-    return offsets.current_backlog(_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
+    """What each group has yet to read, whether or not it ever committed, and since when the oldest of it has waited."""
+    subscriptions, commits = (read_table(spark, data_dir, name) for name in ("topic_subscriptions", "offset_commits"))
+    return offsets.current_backlog(_messages(spark, data_dir), subscriptions, commits)
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ class KafkaTopics:
     """A source and sink of topics. Publishing is at least once: a replayed batch is sent again.
 
     ``start`` (``earliest`` or ``latest``) applies to a stream without a checkpoint. ``min_partitions`` splits
-    large Kafka partitions over several tasks. ``options`` go to the connector as they are.
+    large Kafka partitions over several tasks. Reads are made as the consumer ``group``, with at most
+    ``batch_limit`` messages of a topic in a batch. ``properties`` go to the Kafka client, ``options`` to the connector.
     """
 
     spark: SparkSession
@@ -26,21 +28,26 @@ class KafkaTopics:
     start: str = "earliest"
     min_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    group: str | None = None
+    batch_limit: int | None = None
+    properties: Mapping[str, str] = field(default_factory=dict)
+    has_offsets: ClassVar[bool] = True
 
     def source_options(self, topic: str, streaming: bool) -> dict[str, str]:
         """The connector options for reading one topic. A batch read always starts at the beginning."""
+        optional = {"kafka.group.id": self.group, "maxOffsetsPerTrigger": streaming and self.batch_limit}
         return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": topic,
             "includeHeaders": "true",
             "startingOffsets": self.start if streaming else "earliest",
             "minPartitions": str(self.min_partitions or self.spark.sparkContext.defaultParallelism),
-            **self.options,
+            **{name: str(value) for name, value in optional.items() if value},
+            **self._client_options(),
         }
 
     def sink_options(self) -> dict[str, str]:
         """The connector options for writing; a write counts once every in-sync replica has it."""
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all", **self.options}
+        return {"kafka.acks": "all", **self._client_options()}
 
     def read(self, topic: str) -> DataFrame:
         """The messages that the topic holds now."""
@@ -55,6 +62,10 @@ class KafkaTopics:
         """Append each message to its topic. The broker stamps the time, and ``write_id`` has no effect."""
         to_kafka(messages).write.save(format="kafka", mode="append", **self.sink_options())
 
+    def _client_options(self) -> dict[str, str]:
+        properties = {"bootstrap.servers": self.bootstrap_servers, **self.properties}
+        return {**{f"kafka.{name}": value for name, value in properties.items()}, **self.options}
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The connector's rows as messages. ``record_id`` packs partition and offset, so it is unique per topic."""

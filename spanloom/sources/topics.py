@@ -10,12 +10,13 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom import schemas
+from spanloom.plans.joins import fits_broadcast
 from spanloom.sources.dataset import Pace, stream_files, table_path
 from spanloom.sources.table import Table
 
@@ -28,6 +29,8 @@ PUBLISHED_MESSAGE = f"""
 class TopicSource(Protocol):
     """Somewhere that topics are read from."""
 
+    has_offsets: ClassVar[bool]
+
     def read(self, topic: str) -> DataFrame:
         """The messages that the topic holds now."""
 
@@ -47,6 +50,12 @@ def read_topics(source: TopicSource, topics: Iterable[str] = schemas.SOURCE_TOPI
     return reduce(DataFrame.unionByName, map(source.read, topics))
 
 
+def require_offsets(source: TopicSource, purpose: str) -> None:
+    """Refuse a source whose messages have no ``log_offset``."""
+    if not source.has_offsets:
+        raise ValueError(f"{purpose} needs offsets, which {type(source).__name__} does not have")
+
+
 def with_log_position_id(messages: DataFrame) -> DataFrame:
     """Identify messages of a partitioned log by their place in it."""
     place = F.concat_ws("/", "topic", "partition_no", "log_offset", "record_id")
@@ -65,6 +74,7 @@ class TopicArchive:
     spark: SparkSession
     data_dir: str
     pace: Pace = Pace()
+    has_offsets: ClassVar[bool] = True
 
     def read(self, topic: str) -> DataFrame:
         """The messages that the topic holds now."""
@@ -79,6 +89,31 @@ class TopicArchive:
         return table_path(self.data_dir, topic.replace("-", "_"))
 
 
+class FromLatest:
+    """A source whose streams leave out what each topic held when it was first followed.
+
+    The end of every partition at that time is kept under ``path``, which belongs with the stream's checkpoint.
+    """
+
+    has_offsets: ClassVar[bool] = True
+
+    def __init__(self, spark: SparkSession, source: TopicSource, path: str):
+        require_offsets(source, "the start policy 'latest'")
+        self._spark, self._source, self._path = spark, source, path
+
+    def read(self, topic: str) -> DataFrame:
+        """All messages that the topic holds now."""
+        return self._source.read(topic)
+
+    def stream(self, topic: str) -> DataFrame:
+        """The messages appended since the first call."""
+        ends = Table(self._spark, f"{self._path}/{topic}", "partition_no bigint, last_offset bigint")
+        ends.append(self.read(topic).groupBy("partition_no").agg(F.max("log_offset").alias("last_offset")), "start")
+        messages, marks = self._source.stream(topic), ends.read()
+        placed = messages.join(F.broadcast(marks) if fits_broadcast(marks) else marks, "partition_no", "left")
+        return placed.where("last_offset IS NULL OR log_offset > last_offset").select(*messages.columns)
+
+
 class FileTopics:
     """Topics kept as Parquet under one folder, for any number of publishers and readers.
 
@@ -86,6 +121,8 @@ class FileTopics:
     the ``source_topic``, ``partition_no`` and ``record_id`` of the row it was made from instead.
     """
 
+    has_offsets: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, path: str, pace: Pace = Pace()):
         self.table = Table(spark, path, f"{PUBLISHED_MESSAGE}, topic string", partition_by=["topic"])
         self.pace = pace

@@ -1,6 +1,7 @@
 """The command line, with the jobs chained through their folders as a user would chain them."""
 
 import shlex
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from spanloom import schemas
 from spanloom.analytics.dependencies import service_edges
 from spanloom.cli import main
+from spanloom.messaging.archiving import MessageArchive
 from spanloom.operators.otlp_encode import pack_spans
 from spanloom.sensors.backfill import MergedOutput
+from spanloom.sources.consumer import Consumer
+from spanloom.sources.dataset import read_table
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics
@@ -17,8 +21,8 @@ from spanloom.store.assembly import TraceFragments
 from spanloom.store.search import search_spans
 from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
-from tests.compare import plain_rows
-from tests.samples import START_US, at, frame, message, numbered, span, span_frame, write_dataset
+from tests.compare import assert_same_rows, plain_rows
+from tests.samples import START_US, at, frame, message, numbered, span, span_frame, span_id, write_dataset
 
 TICK = {"tick_id": 1, "sensor_name": "roof", "ts": at(0), "pressure": 1013, "temperature": 25}
 
@@ -88,3 +92,38 @@ def test_query_keep_and_monitor(spark, tmp_path, run):
     assert TraceFragments(spark, tmp_path / "fragments").summaries().first().span_count == 2
     assert spark.read.parquet(str(tmp_path / "report")).first().span_count == 2
     assert TraceIndex(spark, tmp_path / "index").read().first().span_count == 2
+
+
+def test_groups_archive_by_their_start_policy_in_bounded_batches(spark, tmp_path, run):
+    def append(*offsets):
+        for offset in offsets:
+            sent = message(offset, b"\xff", partition_no=offset // 4, ts=at(-offset), headers=[("b", None), ("a", b"")])
+            write_dataset(tmp_path, {"input_topic": [sent]})
+
+    for offsets in ([1, 2], [3, 4], []):
+        append(*offsets)
+        for group in ("earliest", "latest"):
+            settings = f"--group {group} --start {group} --batch-limit 1 --property client.id=a=b"
+            run(f"archive --from archive:@ --topics input-topic --archive @copies {settings} --checkpoint @1")
+    full, tail = (MessageArchive(spark, tmp_path / "copies", Consumer(group)) for group in ("earliest", "latest"))
+    assert_same_rows(full.read().drop("sent_date"), read_table(spark, tmp_path, "input_topic"))
+    assert plain_rows(tail.read().select("log_offset")) == [(3,), (4,)]
+    assert len(full.history()) == 4
+
+
+def test_transform_and_split(spark, tmp_path, run):
+    late = {"kind": "PRODUCER", "start_us": START_US + 2_000_000, "attributes": [("a", "x"), ("b", ""), (None, "z")]}
+    write_dataset(tmp_path, {"spans": numbered([span(1, 1), span(1, 2, 1, span_name="noise"), span(1, 3, 2, **late)])})
+    run("transform --spans @spans.parquet --output @same")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "same")), read_table(spark, tmp_path, "spans"))
+
+    rules = """--keep "span_name != 'noise'" --delete-attribute a --hash-attribute b"""
+    run(f"transform --spans @same --output @slim {rules}")
+    send = spark.read.parquet(str(tmp_path / "slim")).where("kind = 'PRODUCER'").first()
+    assert (send.parent_span_id, send.attributes) == (span_id(1), [("b", sha256(b"").hexdigest()), (None, "z")])
+
+    run("split --spans @slim --output @once --gap 1")
+    run("split --spans @once --output @twice --gap 1")
+    once, twice = (spark.read.schema(schemas.SPAN).parquet(str(tmp_path / name)) for name in ("once", "twice"))
+    assert once.select("trace_id").distinct().count() == once.count() == 2
+    assert_same_rows(twice, once)

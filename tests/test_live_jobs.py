@@ -2,15 +2,23 @@
 
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from spanloom import schemas
 from spanloom.analytics.live import AlertRule, SpanMetrics, UnconsumedPublishes
 from spanloom.functions.times import DAY, HOUR, MINUTE
 from spanloom.messaging.cleaning import start_dropping_retries
 from spanloom.messaging.groups import ConsumerGroups
+from spanloom.messaging.offsets import current_backlog
 from spanloom.sensors.backfill import MergedOutput
 from spanloom.sensors.merge import tag_readings
 from spanloom.sensors.metrics import PRESSURE
+from spanloom.sensors.monitors import ReadingPairs
+from spanloom.sensors.readings import named_readings
+from spanloom.sources.consumer import Consumer
 from spanloom.sources.dataset import stream_table
+from spanloom.sources.folder import Folder
 from spanloom.sources.topics import FileTopics, TopicArchive
 from spanloom.streaming.runner import Run
 from tests.compare import plain_rows
@@ -19,21 +27,64 @@ from tests.samples import START_US, at, frame, message, message_frame, numbered,
 TOPIC = schemas.INPUT_TOPIC
 
 
-def test_a_group_that_joins_later_gets_the_history_and_disturbs_no_other(spark, tmp_path):
-    groups = ConsumerGroups(spark, tmp_path / "groups")
+def resume(spark, folder, members, messages):
+    """Add messages, as (offset, time sent), and resume groups, as (name, start policy), that joined at time 0."""
+    write_dataset(folder, {"input_topic": [message(offset, b"", ts=at(time)) for offset, time in messages]})
+    rows = [{"group_name": name, "topic": TOPIC, "start_policy": start, "joined_ts": at(0)} for name, start in members]
+    subscriptions, commits = frame(spark, rows, schemas.SUBSCRIPTION), frame(spark, [], schemas.OFFSET_COMMIT)
+    groups = ConsumerGroups(spark, folder / "groups")
+    stream = groups.resume(TopicArchive(spark, folder), [TOPIC], subscriptions, commits, Run(folder / "run"))
+    stream.awaitTermination()
+    return groups, stream
 
-    def resume(names, offsets):
-        write_dataset(tmp_path, {"input_topic": [message(offset, b"") for offset in offsets]})
-        members = [{"group_name": name, "topic": TOPIC, "start_policy": "earliest"} for name in names]
-        subscriptions, commits = frame(spark, members, schemas.SUBSCRIPTION), frame(spark, [], schemas.OFFSET_COMMIT)
-        source, run = TopicArchive(spark, tmp_path), Run(tmp_path / "run")
-        groups.resume(source, [TOPIC], subscriptions, commits, run).awaitTermination()
 
-    resume(["old"], [1, 2])
-    resume(["old", "new"], [3])
+def test_a_group_that_joins_later_gets_the_history_and_disturbs_no_other(spark, tmp_path):
+    _, before = resume(spark, tmp_path, [("old", "earliest")], [(1, 0), (2, 0)])
+    groups, after = resume(spark, tmp_path, [("old", "earliest"), ("new", "earliest")], [(3, 0)])
     delivered = plain_rows(groups.deliveries.read().select("group_name", "log_offset"))
     assert delivered == [(name, offset) for name in ("new", "old") for offset in (1, 2, 3)]
     assert plain_rows(groups.positions.read().select("group_name", "next_offset")) == [("new", 4), ("old", 4)]
+    assert (after.id, after.lastProgress.batchId) == (before.id, 1)
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_latest_group_gets_the_same_messages_in_any_batch_order(spark, tmp_path, direction):
+    for batch in [[(0, -1), (1, 0), (2, -1)], [(3, -1), (4, 5)], [(5, -1)]][::direction]:
+        groups, _ = resume(spark, tmp_path, [("tail", "latest")], batch)
+    assert plain_rows(groups.deliveries.read().select("log_offset")) == [(offset,) for offset in range(1, 6)]
+
+
+def test_a_source_without_offsets_is_refused_where_they_are_needed(spark, tmp_path):
+    with pytest.raises(ValueError, match="needs offsets"):
+        ConsumerGroups(spark, tmp_path).resume(FileTopics(spark, tmp_path), [TOPIC], None, None, Run(tmp_path))
+    with pytest.raises(ValueError, match="needs offsets"):
+        Consumer("tail", "latest").open(spark, str(tmp_path), tmp_path)
+
+
+def test_groups_that_never_committed_owe_what_their_policy_says(spark):
+    messages = message_frame(spark, [message(1, b"a", ts=at(-1)), message(5, b"bc"), message(6, None, ts=at(-9))])
+    members = [("all", "earliest", 0), ("tail", None, 0), ("future", "latest", 1), ("busy", "earliest", 0)]
+    rows = [
+        {"group_name": name, "topic": TOPIC, "start_policy": start, "joined_ts": at(joined)}
+        for name, start, joined in members
+    ]
+    commit = {"group_name": "busy", "topic": TOPIC, "partition_no": 0, "next_offset": 6, "commit_ts": at(0)}
+    tables = frame(spark, rows, schemas.SUBSCRIPTION), frame(spark, [commit], schemas.OFFSET_COMMIT)
+    backlog = current_backlog(messages, *tables).select("group_name", "next_offset", "unread_messages", "unread_bytes")
+    assert plain_rows(backlog) == [("all", 1, 3, 3), ("busy", 6, 1, 0), ("future", 7, 0, 0), ("tail", 5, 2, 2)]
+
+
+def test_the_pairs_of_devices_that_share_a_name_are_made_by_several_tasks(spark, tmp_path):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffling.conf.set("spark.sql.adaptive.enabled", False)
+    sent = [message(number, b"1", headers=[("sensor-name", b"sn-unset")]) for number in range(700)]
+    source = TopicArchive(shuffling, write_dataset(tmp_path, {"pressure_topic": sent, "temperature_topic": sent}))
+    pairs = ReadingPairs(shuffling, tmp_path / "pairs")
+    streams = (named_readings(source.stream(topic)) for topic in schemas.SENSOR_TOPICS)
+    pairs.follow(*streams, Run(tmp_path / "run")).awaitTermination()
+    per_file = [row["count"] for row in pairs.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 700 * 700 and max(per_file) < 0.5 * sum(per_file)
 
 
 def test_dropping_retries_from_cleaned_topics_removes_nothing(spark, tmp_path):
@@ -85,13 +136,17 @@ def test_an_alert_stays_open_until_the_rate_has_clearly_fallen(spark):
     ]
 
 
-def test_a_backfill_replaces_its_days_even_by_nothing_and_can_be_repeated(spark, tmp_path):
+def test_a_backfill_replaces_its_days_even_by_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     def on_days(*days):
         return message_frame(spark, [message(day, b"1", ts=at(day * DAY)) for day in days])
 
     output = MergedOutput(spark, tmp_path)
     output.add(tag_readings(on_days(0, 1, 2, 3), PRESSURE, clock="ts"), "first")
     first = at(DAY).date()
+    with monkeypatch.context() as broken, pytest.raises(AttributeError, match="rename"):
+        broken.delattr(Folder, "rename")
+        output.backfill(on_days(1), on_days(1), first, first)
+    assert plain_rows(output.read().select("run_name")) == [("first",)] * 4
     for _ in range(2):
         output.backfill(on_days(0, 1, 3), on_days(1), first, first + timedelta(days=1))
         runs = plain_rows(output.read().select("record_id", "run_name"))

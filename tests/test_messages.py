@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from spanloom import schemas
 from spanloom.functions.entries import append_header
+from spanloom.functions.spans import CONSUMER_GROUP, DESTINATION, OFFSET, PARTITION
+from spanloom.messaging.audit import dead_letters
 from spanloom.messaging.relay import uppercase_messages
 from spanloom.operators.messages import co_flat_map, decode_records, serialize, with_interceptors
 from spanloom.sensors import merge
 from spanloom.sensors.feed import SensorFeed, route_readings
 from spanloom.sensors.metrics import PRESSURE
 from spanloom.sensors.queries import co_flat_map_readings, numeric_temperatures, pressure_pieces
+from spanloom.sensors.readings import CheckedReadings, with_verdict
 from spanloom.sources.table import Table
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics, TopicArchive
 from spanloom.streaming.runner import Run
 from tests.compare import assert_matches_sql, plain_rows
-from tests.samples import START_US, at, frame, message, message_frame
+from tests.samples import START_US, at, frame, message, message_frame, span, span_frame
 
 MILLIS = START_US // 1000
 
@@ -105,3 +108,15 @@ def test_hooks_run_in_order_around_the_job(spark):
     written = with_interceptors(values(spark, b"ab"), job, [note("first"), note("second")], [note("third")]).first()
     assert written.headers == [("first", b"ab"), ("second", b"ab"), ("third", b"ba")]
     assert with_interceptors(values(spark, b"ab"), job).first().msg_value == written.msg_value
+
+
+def test_quarantined_readings_and_dead_letters_come_back_byte_for_byte(spark, tmp_path):
+    # Made-up bytes that are not UTF-8.
+    headers = [("b", b"\xfe"), (None, None), ("a", b"")]
+    messages = message_frame(spark, [message(7, b"1\xff", msg_key=b"\xe2\x82", headers=headers)])
+    checked = CheckedReadings(spark, tmp_path)
+    checked.add(with_verdict(messages, PRESSURE))
+    names = [(DESTINATION, schemas.INPUT_TOPIC), (PARTITION, "0"), (OFFSET, "7"), (CONSUMER_GROUP, "g")]
+    failure = span_frame(spark, [span(1, 1, kind="CONSUMER", status_code="ERROR", attributes=names)])
+    for kept in (checked.quarantine.read(), dead_letters(messages, failure)):
+        assert kept.select("msg_key", "msg_value", "headers").collect() == [(b"\xe2\x82", b"1\xff", headers)]

@@ -22,9 +22,12 @@ SIZE_DEPENDENT = [
     "expire_traces",
     "get_trace",
     "message_delivery_audit",
+    "message_lineage",
     "offset_rewinds",
+    "out_of_order_processing",
     "partition_health",
     "reading_spikes",
+    "resample_readings",
     "resume_consumer_groups",
     "search_descendant_errors",
     "search_spans_by_attribute",
@@ -32,8 +35,10 @@ SIZE_DEPENDENT = [
     "service_blast_radius",
     "service_graph",
     "span_self_time",
+    "span_transform_job",
     "stitch_broken_traces",
     "stream_pair_readings",
+    "stuck_sensor_runs",
     "tail_sample_traces",
     "trace_critical_path",
     "trace_integrity_report",

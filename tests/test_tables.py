@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spanloom import schemas
 from spanloom.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
 from spanloom.sources import table as table_module
+from spanloom.sources.consumer import Consumer
 from spanloom.sources.folder import Folder
 from spanloom.sources.kafka import KafkaTopics, from_kafka, to_kafka
 from spanloom.sources.keyed_table import KeyedTable
@@ -172,6 +173,18 @@ def test_kafka_rows_and_options_are_mapped(spark):
     assert cluster.sink_options()["kafka.acks"] == "all"
 
 
+def test_a_consumer_group_and_its_client_properties_reach_the_connector(spark):
+    consumer = Consumer("auditors", "latest", batch_limit=500, properties={"security.protocol": "SASL_SSL"})
+    options = consumer.open(spark, "kafka://broker:9092", "unused").source_options("t", streaming=True)
+    assert options.items() >= {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.group.id": "auditors",
+        "kafka.security.protocol": "SASL_SSL",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "500",
+    }.items()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -34,7 +34,7 @@ from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics, TopicSource, with_log_position_id
 from spanloom.store.assembly import IDLE_PERIOD, TraceFragments
-from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SUPERSEDED_RETENTION, SpanBlocks
+from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SpanBlocks
 from spanloom.store.search import asked_traces
 from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
@@ -65,7 +65,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def feed(spark: SparkSession, options: Namespace) -> None:
     """Publish sensor ticks as one message per metric."""
     log = TextLog(spark, options.log) if options.log else None
-    ticks = stream_files(spark, options.ticks, schemas.SENSOR_TICK, _pace(spark, options))
+    ticks = stream_files(spark, options.ticks, schemas.SENSOR_TICK, Pace.cacheable(spark, options.batch_limit))
     SensorFeed(_sink(spark, options), _tracing(spark, options), log).start(ticks, _run(options)).awaitTermination()
 
 
@@ -157,7 +157,7 @@ def tidy(spark: SparkSession, options: Namespace) -> None:
     blocks = SpanBlocks(spark, options.table, max_file_bytes=options.block_bytes)
     blocks.compact()
     blocks.expire(options.retention)
-    for file in blocks.superseded_files(SUPERSEDED_RETENTION).toLocalIterator():
+    for file in blocks.superseded_files().toLocalIterator():
         print(file.path)
 
 
@@ -178,10 +178,6 @@ def _run(options: Namespace) -> Run:
     return Run(options.checkpoint, options.interval)
 
 
-def _pace(spark: SparkSession, options: Namespace) -> Pace:
-    return Pace(files=options.batch_limit) if options.batch_limit else Pace.cacheable(spark)
-
-
 def _source(spark: SparkSession, options: Namespace) -> TopicSource:
     return _consumer(options).open(spark, options.source, options.checkpoint)
 
@@ -206,17 +202,18 @@ def _forwarder(spark: SparkSession, options: Namespace) -> Forwarder:
 
 
 def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
+    pace = Pace.cacheable(spark, options.batch_limit)
     if options.requests.startswith(_OTLP):
-        return OtlpFiles(spark, options.requests.removeprefix(_OTLP)).stream_requests(_pace(spark, options))
-    return stream_files(spark, options.requests, schemas.SPAN_REQUEST, _pace(spark, options))
+        return OtlpFiles(spark, options.requests.removeprefix(_OTLP)).stream_requests(pace)
+    return stream_files(spark, options.requests, schemas.SPAN_REQUEST, pace)
 
 
 def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
     blocks = SpanBlocks(spark, options.spans)
     if history := blocks.history():
         first_commits = int(_run(options).remember(spark, "first-commits", str(len(history))))
-        return blocks.stream(first_commits, _pace(spark, options))
-    return stream_files(spark, options.spans, schemas.SPAN, _pace(spark, options))
+        return blocks.stream(first_commits, Pace(files=options.batch_limit))
+    return stream_files(spark, options.spans, schemas.SPAN, Pace(files=options.batch_limit))
 
 
 def _stored_spans(spark: SparkSession, options: Namespace) -> DataFrame:

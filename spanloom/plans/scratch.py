@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from spanloom.sources.folder import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_step_folders: dict[str, TemporaryFolder] = {}
+_process_folders: dict[str, TemporaryFolder] = {}
+_step_folders: ContextVar[dict[str, TemporaryFolder]] = ContextVar("step_folders", default=_process_folders)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -25,19 +27,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back. The files last until this process ends.
+    """Compute the rows once and read them back. The files last until this process or ``short_lived`` block ends.
 
     This cuts the lineage, and unlike a cache it also tells the planner the true size of the result.
     """
     spark = rows.sparkSession
-    parent = _application_folder(spark)
-    if parent not in _step_folders:
-        _step_folders[parent] = TemporaryFolder(Folder(spark, parent))
-    path = f"{_step_folders[parent].path}/{uuid.uuid4().hex}"
+    parent, folders = _application_folder(spark), _step_folders.get()
+    if parent not in folders:
+        folders[parent] = TemporaryFolder(Folder(spark, parent))
+    path = f"{folders[parent].path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove afterwards whatever ``materialize`` wrote in this block, so that a job without end piles nothing up."""
+    folders: dict[str, TemporaryFolder] = {}
+    outer = _step_folders.set(folders)
+    try:
+        yield
+    finally:
+        _step_folders.reset(outer)
+        _remove(folders)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for several outputs, and release them afterwards."""
@@ -63,9 +77,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@atexit.register
-def _remove_step_folders() -> None:
+def _remove(folders: dict[str, TemporaryFolder]) -> None:
     # The JVM may be gone already, and leftovers do no harm.
     with suppress(Py4JError, OSError):
-        for folder in _step_folders.values():
+        for folder in folders.values():
             folder.remove()
+
+
+atexit.register(_remove, _process_folders)

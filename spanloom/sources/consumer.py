@@ -34,7 +34,6 @@ class Consumer:
         if location.startswith(KAFKA):
             settings = {"group": self.group, "batch_limit": self.batch_limit, "properties": self.properties}
             return KafkaTopics(spark, location.removeprefix(KAFKA), self.start, **settings)
-        pace = Pace(files=self.batch_limit) if self.batch_limit else Pace.cacheable(spark)
         kind = TopicArchive if location.startswith(ARCHIVE) else FileTopics
-        source = kind(spark, location.removeprefix(ARCHIVE), pace)
+        source = kind(spark, location.removeprefix(ARCHIVE), Pace.cacheable(spark, self.batch_limit))
         return FromLatest(spark, source, f"{checkpoint}/start/{self.group}") if self.start == "latest" else source

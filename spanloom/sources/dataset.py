@@ -19,9 +19,9 @@ class Pace:
     bytes: int | None = None
 
     @classmethod
-    def cacheable(cls, spark: SparkSession) -> Pace:
-        """The steps in which a job that caches its batches can work a backlog off on this cluster."""
-        return cls(bytes=CACHEABLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    def cacheable(cls, spark: SparkSession, files: int | None = None) -> Pace:
+        """So many ``files``, or else steps in which this cluster can work a backlog off while caching each batch."""
+        return cls(files, CACHEABLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def options(self) -> dict[str, object]:
         """The options for Spark's file source, which by default would also pass over files a week older than others."""

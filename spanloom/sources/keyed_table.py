@@ -62,6 +62,7 @@ class KeyedTable(Table):
             kept += 1
         newest = Snapshot(commits[kept:])
         self.replace(newest, self.read(newest))
+        self.delete_superseded()
 
     def _newest(self, versions: GroupedData) -> DataFrame:
         values = F.struct(*(name for name in self.columns if name not in self.keys))

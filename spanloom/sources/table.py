@@ -29,6 +29,9 @@ from spanloom.sources.folder import Folder
 
 COMMIT = "commit"
 
+# How long files stay readable by default after a rewrite has replaced them.
+SUPERSEDED_RETENTION = timedelta(hours=1)
+
 _APPEND, _REWRITE = "append", "rewrite"
 _REPLACES_FILE = "_replaces.json"
 
@@ -207,24 +210,21 @@ class Table:
         _written_by_this_process.add(self._path_of(commit))
         return commit
 
-    def superseded_files(self, retention: timedelta) -> DataFrame:
+    def superseded_files(self, retention: timedelta = SUPERSEDED_RETENTION) -> DataFrame:
         """The ``path`` and ``commit`` of each data file that has been hidden for longer than ``retention``."""
-        history = self.history()
-        deadline = datetime.now(timezone.utc) - retention
-        while history and self.folder_of(history[-1]).modified() > deadline:
-            history.pop()
-        if not any(commit.kind == _REWRITE for commit in history):
-            return self.spark.createDataFrame([], f"path string, {COMMIT} string").limit(0)
-        settled = self.snapshot(history)
-        schema = f"path string, modificationTime timestamp, length bigint, content binary, {self._folder_schema()}"
-        files = self.spark.read.load(self.folder.path, "binaryFile", schema).where(_is_among(history))
-        return files.where(~_is_among(settled.commits) | settled.hides()).select("path", COMMIT)
+        past = self._older_than(retention)
+        return self._files_hidden(past, self.snapshot(past))
 
-    def delete_superseded(self, retention: timedelta) -> None:
+    def delete_superseded(self, retention: timedelta = SUPERSEDED_RETENTION) -> None:
         """Delete those of the ``superseded_files`` that this process wrote. Any others are left to the caller."""
-        own = [commit for commit in self.history() if self._path_of(commit) in _written_by_this_process]
-        for file in self.superseded_files(retention).where(_is_among(own)).toLocalIterator():
+        past = self._older_than(retention)
+        own = {commit for commit in past if self._path_of(commit) in _written_by_this_process}
+        if not own or not any(commit.kind == _REWRITE for commit in past):
+            return
+        settled = self.snapshot(past)
+        for file in self._files_hidden(own, settled).toLocalIterator():
             Folder(self.spark, file.path).remove_file()
+        _written_by_this_process.difference_update(map(self._path_of, own.difference(settled.commits)))
 
     def folder_of(self, commit: Commit) -> Folder:
         """The folder that holds a commit's files."""
@@ -233,6 +233,21 @@ class Table:
     def _path_of(self, commit: Commit) -> str:
         return f"{self.folder.path}/{COMMIT}={commit.name}"
 
+    def _older_than(self, age: timedelta) -> list[Commit]:
+        history, deadline = self.history(), datetime.now(timezone.utc) - age
+        while history and self.folder_of(history[-1]).modified() > deadline:
+            history.pop()
+        return history
+
+    def _files_hidden(self, commits: Iterable[Commit], snapshot: Snapshot) -> DataFrame:
+        """Spark lists the files and applies the conditions to their folders' names; no row is read."""
+        paths = [self._path_of(commit) for commit in set(commits) - set(() if snapshot.hidden else snapshot.commits)]
+        if not paths:
+            return self.spark.createDataFrame([], f"path string, {COMMIT} string").limit(0)
+        schema = f"path string, modificationTime timestamp, length bigint, content binary, {self._folder_schema()}"
+        files = self.spark.read.load(paths, "binaryFile", schema, basePath=self.folder.path)
+        return files.where(~_is_among(snapshot.commits) | snapshot.hides()).select("path", COMMIT)
+
     def _claim(self, number: int) -> Folder:
         """The empty file whose creation gives one writer a commit number."""
         return self.folder / f"_numbers/{number}"

@@ -16,14 +16,13 @@ from spanloom.functions.times import DAY, HOUR, SECOND, floor_div, floor_to, mic
 from spanloom.operators.deliveries import first_deliveries
 from spanloom.plans.joins import lookup_join, row_bytes
 from spanloom.plans.scratch import materialize
-from spanloom.sources.table import Snapshot, Table
+from spanloom.sources.table import SUPERSEDED_RETENTION, Snapshot, Table
 from spanloom.sources.time_log import Period, period_of
 from spanloom.streaming.runner import Run
 
-# Default limits of a block, and how long a block stays readable after a rewrite has replaced it.
+# Default limits of a block.
 BLOCK_PERIOD = timedelta(minutes=5)
 BLOCK_BYTES = 1_000_000
-SUPERSEDED_RETENTION = timedelta(hours=1)
 
 # A block with more rows is written by several tasks.
 ROWS_PER_LANE = 250_000
@@ -93,7 +92,7 @@ class SpanBlocks(Table):
         """Replace the small blocks of each hour by one block that holds every span once, in one step.
 
         Only hours that end by ``before`` are taken, and hours without small blocks are not read. The replaced
-        files stay for ``grace``, so that running queries can finish, and a later call deletes them.
+        files stay for ``grace``, so that running queries can finish; then see ``delete_superseded``.
         """
         snapshot = self.snapshot()
         stored = super().read(snapshot)
@@ -113,7 +112,7 @@ class SpanBlocks(Table):
         """Drop each trace whose rows all arrived more than ``retention`` before the table's latest, in one step.
 
         A trace with any newer row keeps its old rows too. Without a retention nothing expires. Dates after the
-        cutoff are not rewritten. The replaced files are deleted once ``grace`` is over, by this or a later call.
+        cutoff are not rewritten. Files that were replaced more than ``grace`` ago go to ``delete_superseded``.
         """
         if retention is not None:
             self._drop_traces(retention)

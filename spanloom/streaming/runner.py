@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spanloom.plans.scratch import cached
+from spanloom.plans.scratch import cached, short_lived
 from spanloom.session import is_local
 from spanloom.sources.folder import Folder
 from spanloom.sources.table import Table
@@ -87,7 +87,8 @@ class Run:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for the stream; the handler's plain batch jobs want it back.
             batch.sparkSession.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
-            handle(batch, f"{writer_id}-{batch_id}")
+            with short_lived():
+                handle(batch, f"{writer_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)

@@ -13,7 +13,7 @@ from spanloom.operators.deliveries import first_deliveries, save_by_span
 from spanloom.plans import joins
 from spanloom.plans.components import connected_components
 from spanloom.plans.jumping import climb
-from spanloom.plans.ordered import ChunkedOrder
+from spanloom.plans.ordered import MAP_SIDE_RANK_LIMIT, ChunkedOrder, top_rows
 from spanloom.plans.percentiles import exact_percentiles
 from spanloom.sources.dataset import read_table
 from tests.compare import assert_same_rows, plain_rows
@@ -130,3 +130,10 @@ def test_a_table_bucketed_by_span_needs_no_shuffle_to_find_first_deliveries(spar
 def test_a_payload_is_parsed_in_one_place(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["ingest_span_attributes"](spark, data_dir))
     assert not any("from_json" in line for line in plan.splitlines() if "Filter" in line)
+
+
+@pytest.mark.parametrize("count", [3, MAP_SIDE_RANK_LIMIT + 1])
+def test_top_rows_takes_any_count(spark, count):
+    rows = spark.range(9_000, numPartitions=3).withColumn("key", F.least("id", F.lit(1)))
+    best = top_rows(rows, ["key"], [F.desc("id")], count, "place").collect()
+    assert sorted(best) == [(0, 0, 1), *((9_000 - place, 1, place) for place in range(count, 0, -1))]

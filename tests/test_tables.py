@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from spanloom.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, short_lived
 from spanloom.sources import table as table_module
 from spanloom.sources.consumer import Consumer
 from spanloom.sources.folder import Folder
@@ -191,6 +191,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
+def test_short_lived_results_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived():
+        passing = materialize(lasting)
+    exist = [{Folder(spark, name).exists() for name in rows.inputFiles()} for rows in (lasting, passing)]
+    assert exist == [{True}, {False}]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -34,13 +34,12 @@ from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.text_log import TextLog
 from spanloom.sources.topics import FileTopics, TopicSource, with_log_position_id
 from spanloom.store.assembly import IDLE_PERIOD, TraceFragments
-from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SpanBlocks
+from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SpanBlocks, Upkeep
 from spanloom.store.search import asked_traces
 from spanloom.store.trace_index import TraceIndex
 from spanloom.store.trace_store import TraceStore
 from spanloom.streaming.runner import Run
 
-SPAN_KEEPERS = {"blocks": SpanBlocks, "fragments": TraceFragments}
 SPAN_MONITORS = {"index": TraceIndex, "metrics": SpanMetrics, "unconsumed": UnconsumedPublishes, "alerts": ErrorAlerts}
 
 _OTLP = "otlp:"
@@ -129,10 +128,15 @@ def explore(spark: SparkSession, options: Namespace) -> None:
 
 def keep(spark: SparkSession, options: Namespace) -> None:
     """Store a stream of span rows in blocks, or as trace fragments."""
-    table = SPAN_KEEPERS[options.what](spark, options.table)
-    table.follow(_deliveries(spark, options), _run(options)).awaitTermination()
-    if isinstance(table, TraceFragments):
-        table.flush()
+    if options.what == "blocks":
+        upkeep = Upkeep(retention=options.retention, grace=options.grace) if options.tidy or options.retention else None
+        SpanBlocks(spark, options.table).follow(_deliveries(spark, options), _run(options), upkeep).awaitTermination()
+    elif options.tidy or options.retention:
+        raise ValueError("only blocks can be compacted and expired")
+    else:
+        fragments = TraceFragments(spark, options.table)
+        fragments.follow(_deliveries(spark, options), _run(options)).awaitTermination()
+        fragments.flush()
 
 
 def monitor(spark: SparkSession, options: Namespace) -> None:
@@ -240,6 +244,7 @@ def _parser() -> ArgumentParser:
     consuming = (_source_options, _start_options, _stream_options)
     forwarding = (*consuming, _sink_options, _forwarding_options, _tracing_options)
     ticks, log = "Parquet file or folder of sensor ticks", "folder of the text log"
+    retention = "seconds that a trace is kept after its last span"
     spans = "Parquet folder of span rows, or a table of blocks"
     requests = f"Parquet folder of export requests, or {_OTLP}FOLDER of exported documents"
 
@@ -287,7 +292,10 @@ def _parser() -> ArgumentParser:
     own.add_argument("--output", help="new Parquet folder for all the spans, instead of printing")
 
     own = command(keep, _stream_options, spans=spans, table="folder of the table")
-    own.add_argument("what", choices=list(SPAN_KEEPERS))
+    own.add_argument("what", choices=["blocks", "fragments"])
+    own.add_argument("--tidy", action="store_true", help="compact finished hours once an hour")
+    own.add_argument("--retention", type=_seconds, help=f"{retention}; implies --tidy")
+    own.add_argument("--grace", type=_seconds, default=Upkeep.grace, help="seconds until replaced files are deleted")
 
     own = command(monitor, _stream_options, spans=spans, table="folder of the table")
     own.add_argument("what", choices=list(SPAN_MONITORS))
@@ -302,7 +310,7 @@ def _parser() -> ArgumentParser:
 
     own = command(tidy, table="folder of the span table")
     own.add_argument("--block-bytes", type=int, default=BLOCK_BYTES, help="bytes at which a block's file is cut")
-    own.add_argument("--retention", type=_seconds, help="seconds that a trace is kept after its last span")
+    own.add_argument("--retention", type=_seconds, help=retention)
 
     own = command(backfill, _source_options, _sensor_options, table="folder of the merged output")
     own.add_argument("first", type=date.fromisoformat, help="first UTC date, as YYYY-MM-DD")

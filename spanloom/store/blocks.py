@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ _BLOCK_START_SECONDS = "CAST(split_part(block, '_', 1) AS bigint)"
 _BLOCK_SECONDS = "CAST(split_part(block, '_', 2) AS bigint)"
 
 
+@dataclass(frozen=True)
+class Upkeep:
+    """How often to compact and expire, how long traces are kept, and how long replaced files are."""
+
+    every: timedelta = timedelta(hours=1)
+    retention: timedelta | None = None
+    grace: timedelta = SUPERSEDED_RETENTION
+
+
 class SpanBlocks(Table):
     """Every delivery, under ``arrival_date=<date>/arrival_hour=<hour>/block=<start>_<seconds>_<lane>_<file>``.
 
@@ -84,9 +94,22 @@ class SpanBlocks(Table):
             files = self._in_files(rows, None if count <= ROWS_PER_LANE else rows)
             self.append(files, write_id, _FILE_OPTIONS, Period(*period).as_tag())
 
-    def follow(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
-        """Store a stream of deliveries. A late row joins the block of its own arrival time."""
-        return run.start(deliveries, self.add, cache=False)
+    def follow(self, deliveries: DataFrame, run: Run, upkeep: Upkeep | None = None) -> StreamingQuery:
+        """Store a stream of deliveries. A late row joins the block of its own arrival time.
+
+        With ``upkeep`` the job also tidies the table between batches, and so can delete the files that it wrote.
+        """
+        due = datetime.now(timezone.utc)
+
+        def store(batch: DataFrame, write_id: str) -> None:
+            nonlocal due
+            self.add(batch, write_id)
+            if upkeep and (now := datetime.now(timezone.utc)) >= due:
+                self.compact(now, upkeep.grace)
+                self.expire(upkeep.retention, upkeep.grace)
+                due = now + upkeep.every
+
+        return run.start(deliveries, store, cache=False)
 
     def compact(self, before: datetime | None = None, grace: timedelta = SUPERSEDED_RETENTION) -> None:
         """Replace the small blocks of each hour by one block that holds every span once, in one step.

@@ -127,3 +127,9 @@ def test_transform_and_split(spark, tmp_path, run):
     once, twice = (spark.read.schema(schemas.SPAN).parquet(str(tmp_path / name)) for name in ("once", "twice"))
     assert once.select("trace_id").distinct().count() == once.count() == 2
     assert_same_rows(twice, once)
+
+
+def test_a_job_that_keeps_blocks_deletes_what_it_expires(spark, tmp_path, run):
+    write_dataset(tmp_path, {"spans": numbered([span(1, 1), span(2, 1, arrival_ts=at(120_000_000))])})
+    run("keep blocks --spans @spans.parquet --table @blocks --retention 60 --grace 0 --checkpoint @1")
+    assert plain_rows(spark.read.parquet(str(tmp_path / "blocks")).select("receipt_id")) == [(1,)]

@@ -94,8 +94,9 @@ def in_overlapping_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[
         return whole
     ranked = in_order.sum_before(rows.where(in_order.large), F.lit(1), "_rank")
     own, furthest = (floor_div(F.col("_rank") + ahead, ROWS_PER_PIECE) for ahead in (0, overlap))
-    pieces = ranked.withColumn("piece", F.explode(F.sequence(own, furthest))).drop("_rank")
-    return whole.where(~in_order.large).unionByName(pieces.withColumn("is_copy", F.col("piece") != own)).drop(_RANGE)
+    pieces = ranked.withColumn("piece", F.explode(F.sequence(own, furthest)))
+    pieces = pieces.withColumn("is_copy", F.col("piece") != own).drop("_rank")
+    return whole.where(~in_order.large).unionByName(pieces).drop(_RANGE)
 
 
 def top_rows(

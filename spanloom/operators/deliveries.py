@@ -50,7 +50,7 @@ def busy_parents(deliveries: DataFrame) -> HotKeys:
 
 
 def with_parent(
-    children: DataFrame, parents: DataFrame, fields: Sequence[ColumnOrName], busy: HotKeys, how: str = "inner"
+    children: DataFrame, parents: DataFrame, fields: Sequence[ColumnOrName], busy: HotKeys | None, how: str = "inner"
 ) -> DataFrame:
     """Add the struct ``parent`` with fields of each span's parent in the same trace."""
     about = parents.select("trace_id", F.col("span_id").alias("parent_span_id"), F.struct(*fields).alias("parent"))

@@ -46,10 +46,10 @@ class HotKeys:
         crowded = groups.where(F.col("count") > per_salt).groupBy(F.xxhash64(*keys))
         return cls._heaviest(crowded.agg(F.max("count").alias("count")), per_salt)
 
-    @staticmethod
-    def any_above_one_salt(groups: DataFrame, size: str) -> bool:
-        """Whether a group of known ``size`` could hold a hot key. If not, there is no need to look for one."""
-        return not groups.where(F.col(size) > ROWS_PER_SALT).isEmpty()
+    @classmethod
+    def none_within(cls, most_rows: int) -> HotKeys | None:
+        """No hot keys if no key can have more than these rows and those fit one task; None if one must look."""
+        return cls({}) if most_rows <= ROWS_PER_SALT else None
 
     @classmethod
     def _heaviest(cls, counted: DataFrame, per_salt: float) -> HotKeys:

@@ -16,9 +16,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
-from functools import reduce
 from itertools import groupby
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +69,7 @@ class Snapshot:
 
     def hides(self) -> Column:
         """Whether a row of one of the commits was rewritten."""
-        return reduce(or_, self.hidden, F.lit(False)).eqNullSafe(True)
+        return _any(self.hidden)
 
 
 def fingerprint(rows: DataFrame, *keys: Column | str) -> str:
@@ -262,9 +260,14 @@ def _runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
     return [(run[0][1], run[-1][1]) for run in runs]
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    """Never null, and flat however many conditions there are."""
+    return F.array_max(F.array(F.lit(False), *conditions))
+
+
 def _is_in(runs: Iterable[Sequence[int]]) -> Column:
     number = F.substring_index(COMMIT, ".", 1).cast("bigint")
-    return reduce(or_, (number.between(*run) for run in runs), F.lit(False))
+    return _any(number.between(*run) for run in runs)
 
 
 def _is_among(commits: Iterable[Commit]) -> Column:

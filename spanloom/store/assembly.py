@@ -23,7 +23,7 @@ from spanloom.plans.layout import spread_out
 from spanloom.plans.sessions import as_intervals, slots_with_pauses
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import Snapshot, Table
-from spanloom.sources.time_log import Period, TimeLog, period_of, period_spanned
+from spanloom.sources.time_log import Period, TimeLog, period_of
 from spanloom.streaming.runner import Run
 from spanloom.streaming.session_table import CLOSED, SessionTable
 
@@ -74,7 +74,7 @@ class TraceAssembler:
         """The bounds of the fragments that have been emitted and not reopened since."""
         return self.fragments.sessions().where(F.col("status") == CLOSED).drop("status")
 
-    def with_bounds(self, deliveries: DataFrame, fragments: DataFrame) -> DataFrame:
+    def with_bounds(self, deliveries: DataFrame, fragments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The deliveries that belong to these fragments, each with its fragment's columns.
 
         Two fragments of a trace never share a slot as wide as the idle period, so this is an equi-join.
@@ -82,7 +82,6 @@ class TraceAssembler:
         idle_us, keys = self.fragments.gap_us, ["trace_id", "slot"]
         slots = F.sequence(floor_div("first_us", idle_us), floor_div("last_us", idle_us))
         arrivals = deliveries.withColumn("slot", floor_div(arrival_us(), idle_us))
-        hot = None if HotKeys.any_above_one_salt(fragments, "events") else HotKeys({})
         by_slot = fragments.withColumn("slot", F.explode(slots))
         return salted_join(arrivals, by_slot, keys, "inner", ["receipt_id"], hot).drop("slot")
 
@@ -90,8 +89,10 @@ class TraceAssembler:
         """The bounds are committed last, so a replay after a stop works out the very same fragments."""
         staged = self.fragments.stage(changes)
         closing = self.fragments.read_staged(staged).where(F.col("status") == CLOSED).drop("status")
-        if period := period_spanned(closing, "first_us", "last_us"):
-            self._emit(self.with_bounds(self._stored(period), closing), period, write_id)
+        *bounds, largest = closing.agg(F.min("first_us"), F.max("last_us"), F.max("events")).first()
+        if largest:
+            period = Period(*bounds)
+            self._emit(self.with_bounds(self._stored(period), closing, HotKeys.none_within(largest)), period, write_id)
         self.fragments.commit(staged, write_id)
         self.fragments.fold()
 

@@ -11,7 +11,7 @@ from spanloom.functions.context import typed_trace_id
 from spanloom.functions.entries import last_entries
 from spanloom.functions.spans import end_us
 from spanloom.functions.times import MINUTE, floor_to
-from spanloom.operators.deliveries import busy_parents, first_deliveries, with_parent
+from spanloom.operators.deliveries import first_deliveries, with_parent
 from spanloom.operators.forest import Forest
 from spanloom.plans.joins import HotKeys, lookup_join, null_safe_join
 from spanloom.plans.ordered import MAP_SIDE_RANK_LIMIT, ChunkedOrder, top_rows
@@ -130,7 +130,7 @@ def _newest(matches: DataFrame, searches: DataFrame, tiebreak: list[ColumnOrName
 
 def _first_roots(deliveries: DataFrame, results: DataFrame) -> DataFrame:
     wanted = lookup_join(deliveries, results.select("trace_id"), ["trace_id"], "left_semi", ["receipt_id"])
-    busy = busy_parents(wanted) if HotKeys.any_above_one_salt(results, "span_count") else HotKeys({})
+    busy = HotKeys.none_within(results.agg(F.max("span_count")).first()[0] or 0)
     spans = first_deliveries(wanted, "parent_span_id", "service_name", "span_name", "start_us")
     roots = with_parent(spans, spans, ["span_id"], busy, "left_anti")
     names = F.struct(*named(root_service=F.col("service_name"), root_name=F.col("span_name")))

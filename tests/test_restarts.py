@@ -159,6 +159,8 @@ def test_trace_store_holds_each_delivery_once(spark, run_in_pieces, tmp_path):
     assert_matches_sql(run_in_pieces(query), query, tmp_path)
     stored = TraceStore(spark, tmp_path / "job").blocks.read().select("trace_id", "span_id")
     assert_same_rows(stored, run_sql(tmp_path, "SELECT trace_id, span_id FROM received_spans"))
+    explore = QUERIES["trace_explore_job"]
+    assert_matches_sql(explore(spark, str(tmp_path)), explore, tmp_path)
 
 
 def test_whole_flow_adds_no_message_and_forks_no_trace(spark, run_in_pieces, tmp_path):

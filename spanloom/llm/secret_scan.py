@@ -77,8 +77,8 @@ def find_secrets(
     def scan_all(parts: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         for texts in parts:
             # One pass of Arrow's automaton clears the texts in which no pattern matches, which are nearly all.
-            suspects = pc.if_else(pc.match_substring_regex(texts, anything), texts, None)
-            yield pa.array([(scan(one) if one else [],) for one in suspects.to_pylist()], record)
+            suspects = pc.match_substring_regex(texts, anything).to_pylist()
+            yield pa.array([(scan(one.as_py()) if suspect else [],) for one, suspect in zip(texts, suspects)], record)
 
     return annotate_slices(documents, text_or_empty(text), _FIELDS, scan_all)
 

@@ -54,33 +54,40 @@ class Ngrams:
                 found.append(hashes.compress(within))
         return np.concatenate(found) >> np.uint32(32 - self.bits)
 
-    def document_frequencies(self, examples: DataFrame) -> DataFrame:
-        """For rows of ``text`` and one of a few integer ``label`` values: ``documents`` per label and ``bucket``.
+    def document_frequencies(self, examples: DataFrame, max_times: int = 1) -> DataFrame:
+        """How many ``documents`` of each ``label`` have each ``bucket`` at least 1 to ``max_times`` ``times``.
 
-        Each task passes on one count per label and bucket, however many texts it read.
+        ``examples`` have a ``text`` and one of a few integer labels. Each task passes its counts on only once.
         """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tallies = defaultdict(lambda: np.zeros(self.buckets, np.int32))
             for batch in batches:
                 for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-                    # An index that is repeated is still raised only once.
-                    tallies[label][self.of(text.as_py()).astype(np.intp)] += 1
-            for label, tally in tallies.items():
+                    buckets, counts = np.unique(self.of(text.as_py()), return_counts=True)
+                    for times in range(1, max_times + 1):
+                        tallies[label, times][buckets[counts >= times]] += 1
+            for key, tally in tallies.items():
                 seen = np.flatnonzero(tally)
-                yield pa.record_batch({"label": np.full(len(seen), label), "bucket": seen, "documents": tally[seen]})
+                columns = [*(np.full(len(seen), part) for part in key), seen, tally[seen]]
+                yield pa.record_batch(columns, ["label", "times", "bucket", "documents"])
 
-        counted = map_batches(examples.select("label", "text"), "label bigint, bucket bigint, documents int", count)
-        return counted.groupBy("label", "bucket").agg(F.sum("documents").alias("documents"))
+        fields = "label bigint, times bigint, bucket bigint, documents int"
+        counted = map_batches(examples.select("label", "text"), fields, count)
+        return counted.groupBy("label", "times", "bucket").agg(F.sum("documents").alias("documents"))
 
 
 def sample_per_label(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Up to ``size`` distinct values of ``key`` for each of a few ``label`` values, the same in any row order.
 
-    Only hashes are ranked, and the chosen ones, at most ``size`` per label, are broadcast to fetch their rows.
+    The values with the lowest hashes are drawn. Hashes are even, so only about twice as many have to be ranked, and
+    the chosen ones are broadcast to fetch their rows.
     """
-    hashed = rows.select("label", key, F.xxhash64(key).alias("draw"))
-    drawn = top_rows(hashed.select("label", "draw").distinct(), ["label"], ["draw"], size, "place")
+    hashed = rows.where(F.col("label").isNotNull()).select("label", key, F.xxhash64(key).alias("draw"))
+    draws = hashed.select("label", "draw").distinct()
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    lowest = draws.join(F.broadcast(draws.groupBy("label").count()), "label").where(expected_place < 2 * size + 100)
+    drawn = top_rows(lowest, ["label"], ["draw"], size, "place")
     return hashed.join(F.broadcast(drawn), ["label", "draw"], "left_semi").distinct()
 
 

@@ -15,16 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.columns import ColumnOrName
+from spanloom.functions.columns import ColumnOrName, computed_once, named
 from spanloom.llm.columns import text_or_empty
 from spanloom.llm.ngrams import Ngrams, sample_per_label
 from spanloom.llm.tasks import annotate_texts
+from spanloom.plans.layout import spread_out
 from spanloom.plans.scratch import materialize
 
-NGRAMS = Ngrams(shortest=3, longest=6, bits=22)
+NGRAMS = Ngrams(shortest=3, longest=6, bits=21)
 
-# The G statistic that an n-gram unrelated to the label reaches once in 10,000 times.
-MIN_EVIDENCE = 15.1
+# An n-gram is tested for occurring once, twice and three times. By chance, the G statistics rarely add up to this.
+MAX_TIMES = 3
+MIN_EVIDENCE = 20.0
+# It must also be so many times as common among toxic texts, since a large sample makes any trifle significant.
+MIN_LIFT = 2
+# Clauses of this many bytes seldom recur in two texts unless one was copied from the other.
+MIN_CLAUSE_BYTES = 20
 # Zero vectors averaged in with every text, so that one stray n-gram does not decide a text of a few words.
 PADDING = 300
 
@@ -79,7 +85,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a repeatable sample of at most ``texts_per_label`` distinct whole texts for each label, 0 and 1.
 
-    Rows with another or no label, no key or no text teach nothing; with no rows left, every text scores as clean.
+    Near copies, and rows that lack such a label, a key or a text, teach nothing; with no rows, all texts are clean.
     Spark finds the ``max_subwords`` n-grams that tell the labels apart best and turns the texts into bags of
     those, so the training set has a fixed greatest size however long the texts are.
     """
@@ -87,7 +93,7 @@ def fit_toxicity(
     chosen = sample_per_label(known, "key", texts_per_label)
     texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     fetched = materialize(texts.join(F.broadcast(chosen), "key").select("label", "text")).where(F.col("text") != "")
-    examples = materialize(sample_per_label(fetched, "text", texts_per_label))
+    examples = spread_out(materialize(sample_per_label(_originals(fetched), "text", texts_per_label)))
 
     subwords = _telling_subwords(examples, max_subwords)
     bags = annotate_texts(examples, "text", "rows array<int>, shares array<float>", subwords.bag).drop("text")
@@ -111,8 +117,22 @@ def score_toxicity(
     return annotate_texts(documents, text, "score double, rejected boolean", judge)
 
 
+def _originals(sample: DataFrame) -> DataFrame:
+    """Leave out the texts that take over a third of their clauses from others of their label.
+
+    The words of a toxic text that was copied a thousand times would otherwise crowd out the rarer insults.
+    """
+    clauses = F.filter(F.split("text", r"[.,;!?\n]"), lambda clause: F.octet_length(clause) >= MIN_CLAUSE_BYTES)
+    hashes = F.array_distinct(F.transform(F.array_append(clauses, F.col("text")), lambda clause: F.xxhash64(clause)))
+    identified = sample.withColumn("draw", F.xxhash64("text"))
+    uses = computed_once(identified, "all", hashes).select("*", *named(size=F.size("all"), hash=F.explode("all")))
+    owners = uses.groupBy("label", "hash").agg(*named(draw=F.min("draw"), size=F.min_by("size", "draw")))
+    originals = owners.groupBy("label", "draw", "size").count().where("3 * count >= 2 * size")
+    return identified.join(F.broadcast(materialize(originals)), ["label", "draw"], "left_semi")
+
+
 def _telling_subwords(examples: DataFrame, count: int) -> Subwords:
-    """The n-grams whose presence depends most on the label, by the G-test. The others would only learn noise."""
+    """The n-grams that point most clearly to toxic texts, by the G-test. The others would only learn noise."""
 
     def x_log_x(*values: Column) -> Column:
         return sum(value * F.log(F.greatest(value, F.lit(1))) for value in values)
@@ -121,7 +141,9 @@ def _telling_subwords(examples: DataFrame, count: int) -> Subwords:
     clean, toxic = (F.sum(F.when(F.col("label") == label, F.col("documents")).otherwise(0)) for label in (0, 1))
     cells = x_log_x(clean, toxic, all_clean - clean, all_toxic - toxic, all_clean + all_toxic)
     margins = x_log_x(clean + toxic, all_clean + all_toxic - clean - toxic, all_clean, all_toxic)
-    tested = NGRAMS.document_frequencies(examples).groupBy("bucket").agg((2 * (cells - margins)).alias("evidence"))
+    tests = NGRAMS.document_frequencies(examples, MAX_TIMES).groupBy("bucket", "times")
+    g = F.when(toxic * all_clean >= MIN_LIFT * clean * all_toxic, 2 * (cells - margins))
+    tested = tests.agg(g.alias("g")).groupBy("bucket").agg(F.sum("g").alias("evidence"))
     best = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket").limit(count)
     return Subwords(np.array([row.bucket for row in best.collect()], np.int64))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from spanloom.llm import queries
 from spanloom.llm.language import fit_languages, identify_languages
 from spanloom.llm.ngrams import Ngrams, sample_per_label
+from spanloom.llm.tables import read_corpus
 from spanloom.llm.toxicity import fit_toxicity
 from tests.llm.texts import documents, in_order, prose
 
@@ -55,7 +56,8 @@ def test_known_languages_are_named_and_others_rejected(spark, languages):
 
 
 def test_one_example_per_language_is_enough(spark):
-    examples = spark.createDataFrame([(prose(1, language=code), code) for code in ("en", "de")], "text string, lang string")
+    rows = [(prose(1, language=code), code) for code in ("en", "de")]
+    examples = spark.createDataFrame(rows, "text string, lang string")
     assert fit_languages(examples.coalesce(1)).classify(prose(2, language="de"), 0.5)[::2] == ("de", False)
 
 
@@ -76,7 +78,16 @@ def test_unseen_misspellings_of_an_insult_are_toxic(insults):
     model = fit_toxicity(*insults)
     for spelling in ("BLORGFACES", "blorgfaace", "snargwitt", "ssnargwit"):
         assert model.score(f"{prose(999, 40)} {spelling}") > 0.5
-    assert max(map(model.score, [prose(999), prose(999, 20_000), "", "surface"])) < 0.5
+    assert max(map(model.score, [prose(999), prose(999, 20_000), "", f"{prose(999, 40)} surface"])) < 0.5
+
+
+def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark, insults):
+    table, labels = insults
+    copied = " ".join(prose(seed, 8, "fi") for seed in range(12))
+    copies = documents(spark, [f"{copied} {INSULTS[0]} {number}" for number in range(200)])
+    copies = copies.withColumn("doc_id", F.col("doc_id") + 1_000)
+    model = fit_toxicity(table.union(copies), labels.union(copies.selectExpr("doc_id", "1")))
+    assert model.score(prose(99, language="fi")) < 0.5 < model.score(f"{prose(99)} {INSULTS[1]}")
 
 
 def test_training_does_not_depend_on_the_layout(insults):
@@ -87,7 +98,7 @@ def test_training_does_not_depend_on_the_layout(insults):
 
 def test_held_out_toxicity(spark, data_dir):
     larger = data_dir.replace("sf0.01", "sf0.1")
-    rows = queries.toxicity_scores(spark, larger).join(spark.read.parquet(f"{larger}/labels.parquet"), "doc_id").collect()
+    rows = queries.toxicity_scores(spark, larger).join(read_corpus(spark, larger, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     assert np.mean([row.predicted for row in rows if row.held_out and row.toxic]) > 0.9

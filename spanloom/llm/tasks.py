@@ -20,7 +20,7 @@ from spanloom.llm.columns import text_or_empty, with_fields
 from spanloom.plans.scratch import scratch_path
 from spanloom.sources.folder import Folder
 
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
@@ -35,6 +35,8 @@ def slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
         cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1), len(values)]
         for start, end in zip(cuts, cuts[1:]):
             yield values[start:end]
+            # Arrow would keep what the slice took, also while the worker lies idle between tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def annotate_slices(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-MAX_KNOWN_BYTES = 24 * 1024 * 1024
+MAX_KNOWN_BYTES = 12 * 1024 * 1024
 
 
 class WordEncoder:

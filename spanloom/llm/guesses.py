@@ -7,11 +7,14 @@ cheapest way to cover the password with such stretches and with brute force, in
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from math import log2
 from typing import NamedTuple
 
+from ahocorasick import Automaton
+
 # Passwords and words that an attacker tries first, commonest first.
 COMMON_WORDS = """
     password 123456 qwerty abc123 letmein admin welcome monkey dragon login iloveyou secret master sunshine princess
@@ -69,28 +72,29 @@ class Guesser:
     """An attacker who knows the patterns and tries ``words`` in the order given."""
 
     def __init__(self, words: Iterable[str] = COMMON_WORDS):
-        self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(map(str.lower, words)), start=1)}
-        self._sizes = sorted({len(word) for word in self._ranks if word})
+        self._dictionary = Automaton()
+        for rank, word in enumerate(dict.fromkeys(map(str.lower, words)), start=1):
+            self._dictionary.add_word(word, (len(word), rank))
+        self._dictionary.make_automaton()
 
     def cheapest(self, value: str) -> list[Segment]:
         """The segments, in order, that cover the value at the lowest total cost."""
-        ending_at = [[Segment("brute", at, at + 1, brute_force_bits(character))] for at, character in enumerate(value)]
+        ending_at = defaultdict(list)
         for segment in self.matches(value):
-            ending_at[segment.end - 1].append(segment)
-        costs, last = [0.0], []
-        for options in ending_at:
-            best = min(options, key=lambda option: costs[option.start] + option.bits)
-            costs.append(costs[best.start] + best.bits)
-            last.append(best)
+            ending_at[segment.end].append(segment)
+        # ``costs[n]`` is the least cost of the first n characters, and ``last[n]`` its last step if that is a match.
+        costs, last = [0.0], {}
+        for end, character in enumerate(value, start=1):
+            costs.append(costs[-1] + brute_force_bits(character))
+            for segment in ending_at.pop(end, ()):
+                if costs[segment.start] + segment.bits < costs[end]:
+                    costs[end], last[end] = costs[segment.start] + segment.bits, segment
 
         path, end = [], len(value)
         while end:
-            segment = last[end - 1]
-            if path and segment.pattern == path[-1].pattern == "brute":
-                path[-1] = path[-1]._replace(start=segment.start, bits=path[-1].bits + segment.bits)
-            else:
-                path.append(segment)
-            end = segment.start
+            start = next(place for place in range(end, -1, -1) if place in last or place == 0)
+            path.append(last[end] if start == end else Segment("brute", start, end, costs[end] - costs[start]))
+            end = path[-1].start
         return path[::-1]
 
     def bits(self, value: str) -> float:
@@ -104,13 +108,12 @@ class Guesser:
 
     def _words(self, value: str) -> Iterator[Segment]:
         lower = "".join(character.lower()[0] for character in value)
-        spellings = ((lower, 1, 0), (lower, -1, 1), (lower.translate(LOOKALIKES), 1, 2))
-        for size in self._sizes:
-            for start in range(len(value) - size + 1):
-                end = start + size
-                for spelling, direction, disguise_bits in spellings:
-                    if rank := self._ranks.get(spelling[start:end][::direction]):
-                        yield Segment("word", start, end, log2(rank) + disguise_bits + _case_bits(value[start:end]))
+        spellings = ((lower, False, 0), (lower[::-1], True, 1), (lower.translate(LOOKALIKES), False, 2))
+        for spelling, is_reversed, disguise_bits in spellings if len(self._dictionary) else ():
+            for place, (size, rank) in self._dictionary.iter(spelling):
+                start = len(value) - 1 - place if is_reversed else place + 1 - size
+                bits = log2(rank) + disguise_bits + _case_bits(value[start : start + size])
+                yield Segment("word", start, start + size, bits)
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         for pattern in _REPEATS[: len(value) // 2]:

@@ -12,10 +12,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from spanloom.functions.columns import ColumnOrName, column
+from spanloom.functions.columns import ColumnOrName
 from spanloom.llm.columns import text_or_empty
 from spanloom.llm.guesses import COMMON_WORDS, Guesser
 from spanloom.llm.tasks import annotate_slices, arrow_type
@@ -39,9 +38,9 @@ CONTEXTS = (
 # Values that name or stand for a secret without being one.
 PLACEHOLDER = r"[$%]?[{<\[(].*|\$[A-Za-z_]+|[\w.]+[(\[].*|(?i:none|null|true|false|required|optional|string|redacted)"
 
-MASK = "[SECRET]"
-
-_FIELDS = "secrets array<struct<kind:string, start:int, end:int, guess_bits:double, patterns:string>>"
+_FIELDS = """
+    secrets array<struct<kind: string, start: int, end: int, guess_bits: double, patterns: string>>, masked_text string
+"""
 
 
 class Secret(NamedTuple):
@@ -60,42 +59,40 @@ def find_secrets(
     words: Iterable[str] = COMMON_WORDS,
     min_bits: float = 16.0,
     strong_bits: float = 50.0,
+    mask: str = "[SECRET]",
 ) -> DataFrame:
     """Add ``secrets``: every ``Secret`` of the whole text, by start and then in the order of ``KINDS``.
 
     Spans of one of the ``SHAPES`` never overlap. A value of six or more characters in one of the ``CONTEXTS`` adds
     a ``strong`` span if it takes ``strong_bits`` to guess and a ``weak`` one if not. It adds none if it is a
     placeholder, or a mere repeat under ``min_bits``. A null or empty text has no secrets.
+
+    Also adds ``masked_text``, with one ``mask`` for each stretch of overlapping secrets, or null if there are none.
     """
     guesser, record = Guesser(words), arrow_type(_FIELDS)
     anything = "|".join([*(pattern for pattern, _ in SHAPES.values()), *CONTEXTS])
 
-    def scan(one: str) -> list[Secret]:
+    def scan(one: str) -> tuple[list[Secret], str | None]:
         found = [*_by_shape(one), *_by_guess_cost(one, guesser, min_bits, strong_bits)]
-        return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
+        found.sort(key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
+        return found, _masked(one, found, mask) if found else None
 
     def scan_all(parts: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         for texts in parts:
             # One pass of Arrow's automaton clears the texts in which no pattern matches, which are nearly all.
             suspects = pc.match_substring_regex(texts, anything).to_pylist()
-            yield pa.array([(scan(one.as_py()) if suspect else [],) for one, suspect in zip(texts, suspects)], record)
+            yield pa.array([scan(one.as_py()) if hit else ([], None) for one, hit in zip(texts, suspects)], record)
 
     return annotate_slices(documents, text_or_empty(text), _FIELDS, scan_all)
 
 
-def masked(text: ColumnOrName = "text", secrets: ColumnOrName = "secrets", mask: str = MASK) -> Column:
-    """The text with one ``mask`` for each stretch of overlapping secrets. A text without any stays as it is."""
-    whole = text_or_empty(text)
-
-    def after(done: Column, secret: Column) -> Column:
-        between = F.substring(whole, done["end"] + 1, secret["start"] - done["end"])
-        written = F.when(secret["start"] >= done["end"], F.concat(done["text"], between, F.lit(mask)))
-        end = F.greatest(done["end"], secret["end"])
-        return F.struct(written.otherwise(done["text"]).alias("text"), end.alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    result = F.aggregate(secrets, nothing, after, lambda done: F.concat(done["text"], F.substr(whole, done["end"] + 1)))
-    return F.when(F.size(secrets) > 0, result).otherwise(column(text))
+def _masked(text: str, secrets: Iterable[Secret], mask: str) -> str:
+    parts, done = [], 0
+    for secret in secrets:
+        if secret.start >= done:
+            parts += [text[done : secret.start], mask]
+        done = max(done, secret.end)
+    return "".join([*parts, text[done:]])
 
 
 def _by_shape(text: str) -> Iterator[Secret]:

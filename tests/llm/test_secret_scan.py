@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from spanloom.llm import queries
 from spanloom.llm.guesses import Guesser, brute_force_bits
-from spanloom.llm.secret_scan import SHAPES, find_secrets, masked
+from spanloom.llm.secret_scan import SHAPES, find_secrets
+from spanloom.llm.tasks import SLICE_BYTES
 from tests.llm.texts import documents, in_order
 
 GUESSER = Guesser()
@@ -92,11 +93,17 @@ def test_values_in_context_are_judged_by_their_cost(spark):
 
 def test_masking_joins_overlaps_and_leaves_nothing_to_find(spark):
     texts = [f"é😀 token={HEX}!x then {ACCESS}.", HEX, "nothing here", None]
-    cleaned = find_secrets(documents(spark, texts)).withColumn("text", masked())
+    cleaned = find_secrets(documents(spark, texts)).selectExpr("doc_id", "coalesce(masked_text, text) AS text")
     expected = ["é😀 token=[SECRET] then [SECRET].", "[SECRET]", "nothing here", None]
     assert [(row.text, row.secrets) for row in in_order(find_secrets(cleaned))] == [(text, []) for text in expected]
 
 
+def test_a_dump_of_secrets_and_a_huge_one_are_scanned_whole_in_any_slice(spark):
+    texts = ["é" * SLICE_BYTES, f"key {ACCESS}\n" * 50_000, "token=" + hashlib.shake_128().hexdigest(50_000)]
+    rows = in_order(find_secrets(documents(spark, texts).coalesce(1)))
+    assert [row.masked_text for row in rows] == [None, "key [SECRET]\n" * 50_000, "token=[SECRET]"]
+
+
 def test_the_query_matches_a_plain_scan(spark, data_dir, corpus):
     rows = queries.secret_spans(spark, data_dir).collect()
     assert len(rows) == len(corpus) and any(row.n_assign for row in rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spanloom.llm.language import identify_languages
 from spanloom.llm.queries import language_model, packing_manifest, toxicity_model
-from spanloom.llm.secret_scan import find_secrets, masked
+from spanloom.llm.secret_scan import find_secrets
 from spanloom.llm.simhash import drop_near_duplicates
 from spanloom.llm.tables import read_corpus
 from spanloom.llm.toxicity import score_toxicity
@@ -43,10 +43,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and correct ``n_chars``. Documents without secrets, null ones too, pass unchanged."""
-    scanned = find_secrets(_boxed(docs)).withColumn("text", masked())
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
-    rewritten = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return scanned.select(rewritten.alias("doc")).select("doc.*")
+    text, n_chars = F.coalesce("masked_text", "text"), F.coalesce(F.length("masked_text"), "doc.n_chars")
+    rewritten = F.col("doc").withField("text", text).withField("n_chars", n_chars)
+    return find_secrets(_boxed(docs)).select(rewritten.alias("doc")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

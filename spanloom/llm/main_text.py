@@ -167,10 +167,10 @@ class _Page:
         if tag in VOID_TAGS:
             return
         parent, words = self._open[-1], _hints(attributes) | {tag}
+        is_content = not words.isdisjoint(CONTENT_WORDS)
         # The header of an article holds its title.
-        is_own_header = parent.article is not None and words & CLUTTER_WORDS == {"header"}
-        is_clutter = _is_clutter(tag, words) and not is_own_header
-        element = _Element(tag, parent, parent.article, not words.isdisjoint(CONTENT_WORDS), is_clutter)
+        is_own_header = words & CLUTTER_WORDS == {"header"} and (parent.article or words & CONTENT_WORDS - {"main"})
+        element = _Element(tag, parent, parent.article, is_content, _is_clutter(tag, words) and not is_own_header)
         if tag == "article":
             element.article = element
         self.elements.append(element)
@@ -255,13 +255,17 @@ def _mark_clutter(page: _Page) -> None:
 def _with_siblings(page: _Page, best: _Element) -> set[_Element]:
     """The best container, widened to the article that it is a part of, and what belongs beside it."""
     enough = SIBLING_SHARE * best.score()
-    best = best.article or best
+    article, best = best.article, best.article or best
     while best.parent and best.parent.chars == best.chars:
         best = best.parent
 
     def belongs(sibling: _Element) -> bool:
+        if sibling.has_landmark and not best.has_landmark:
+            return not sibling.is_menu()
+        if article:
+            # The page has said where its article ends, so only another part of it can follow.
+            return sibling.tag == "article" and sibling.score() >= enough + CONTENT_BONUS
         is_prose = sibling.tag in PARAGRAPH_TAGS | {"blockquote", "ol", "ul"} and sibling.link_density() < 0.25
-        is_title = sibling.has_landmark and not sibling.is_menu()
-        return is_prose or is_title or sibling.score() >= enough
+        return is_prose or sibling.score() >= enough
 
     return {best, *(element for element in page.elements if element.parent is best.parent and belongs(element))}

@@ -14,6 +14,7 @@ FIRST = "The river rose overnight, covering the lower fields, the old road and t
 SECOND = "By noon, helpers had come from the towns nearby, bringing pumps, sand and dry clothes."
 ASIDE = "This is not part of the story, though it is long, has commas, and reads much like one."
 STORY, BODY = f"{FIRST} {SECOND}", f"<p>{FIRST}</p><p>{SECOND}</p>"
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <svg> </svg> <a/href> <article> < > x, &#".split()
 LINKS = "".join(f'<li><a href="/{number}">Another story, with a long title, number {number}</a>' for number in range(9))
 
 
@@ -32,9 +33,10 @@ LINKS = "".join(f'<li><a href="/{number}">Another story, with a long title, numb
         f"<p title='a > b'>{FIRST}<button><span>Share</span></button><svg><text>1</text></svg><p>{SECOND}<button>x",
         f"<article><section><p>{FIRST}</section><section><div><div>{SECOND}</div></div></section></article>",
         f"<article class='post category-social tag-ads'>{BODY}</article>",
+        f"<p>{ASIDE}</p><article>{BODY}</article><div><p>{ASIDE}</div><article>Read on</article>",
         "<div>" * 20_000 + BODY + "</span></td>" * 20_000,
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_only_the_story_is_kept(html):
     assert main_text(html) == STORY
@@ -45,6 +47,7 @@ def test_only_the_story_is_kept(html):
     [
         (f"<div><h1>Flood</h1><div>{BODY}</div><p>End.</div>", f"Flood {STORY} End."),
         (f"<article><header><h1>Flood</h1></header>{BODY}<ul><li>One<li>Two</ul>", f"Flood {STORY} One Two"),
+        (f"<div><h1>Site</h1></div><div><div class=post-header><h1>Flood</h1></div>{BODY}</div>", f"Flood {STORY}"),
         (f"<article>{BODY}<p><a href=x>The report</a></p>", f"{STORY} The report"),
         ("<p>a&amp;lt;b &#x1F600;&eacute; un<b>believ</b>able\n\t 1 < 2&nbsp;</p>", "a&lt;b 😀é unbelievable 1 < 2"),
         ("just text", "just text"),
@@ -62,7 +65,7 @@ def test_endless_broken_markup_ends(unit):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <svg> </svg> <a/href> <article> < > x, &#".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts) + "&#" + "9" * 5_000)
     assert text == " ".join(text.split())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.columns import ColumnOrName, column
+from spanloom.functions.columns import ColumnOrName, column, computed_once
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -23,10 +23,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any columns with their names.
-
-    The struct passes through a generator. Otherwise Spark would compute it again for each filter on a field.
-    """
+    """Compute a struct once and add its fields as columns, in place of any columns with their names."""
     held = unused_name(rows, "record")
-    holding = rows.withColumn(held, F.explode(F.array(record)))
+    holding = computed_once(rows, held, record)
     return holding.drop(*holding.schema[held].dataType.names).select("*", f"{held}.*").drop(held)

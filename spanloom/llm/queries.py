@@ -15,10 +15,9 @@ from spanloom.llm.quality import clean_lines
 from spanloom.llm.secret_scan import SHAPES, find_secrets
 from spanloom.llm.sentence_pieces import encode_pieces
 from spanloom.llm.simhash import near_duplicates
-from spanloom.llm.tables import BYTE_BPE_FILE, SENTENCE_PIECE_FILE, read_corpus, tokenizer_path
+from spanloom.llm.tables import BYTE_BPE_FILE, SENTENCE_PIECE_FILE, read_corpus, read_spread, tokenizer_path
 from spanloom.llm.top_k import quantized, top_inner_products
 from spanloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from spanloom.plans.layout import spread_out
 
 # The documents that each classifier never learns from, so that it can be measured on them.
 LANGUAGE_HOLDOUT = "crc32(CAST(doc_id AS string)) % 4 = 2"
@@ -53,7 +52,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    articles = extract_main_text(spread_out(read_corpus(spark, data_dir, "pages")))
+    articles = extract_main_text(read_spread(spark, data_dir, "pages"))
     return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
@@ -80,13 +79,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures of quality, what cleaning its lines would cost it, and whether it stays."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     cleaned = clean_lines(_documents(spark, data_dir))
-    return cleaned.select("doc_id", *counts, "base_failed", "kept", "lost_share", "broken_rules")
+    return cleaned.select("doc_id", *counts, "base_failed", "kept", "lost_share", _joined("broken_rules"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states, their strictest terms, and the sentences that show them."""
     scanned = scan_licenses(_documents(spark, data_dir))
-    return scanned.select("doc_id", "licenses", "license_terms", "license_sentences")
+    return scanned.select("doc_id", _joined("licenses"), "license_terms", _joined("license_sentences"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +113,8 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_out(read_corpus(spark, data_dir, "documents"))
+    return read_spread(spark, data_dir, "documents")
+
+
+def _joined(names: str) -> Column:
+    return F.array_join(names, ",").alias(names)

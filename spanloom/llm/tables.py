@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanloom.plans.layout import MAX_FAN_OUT
 from spanloom.sources.dataset import table_path
+from spanloom.sources.folder import Folder
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,6 +17,8 @@ TABLES = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
+
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
@@ -24,6 +28,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_corpus`` for costly work: a table too small for Spark to split is dealt out to several cores."""
+    rows, tasks = read_corpus(spark, data_dir, name), min(MAX_FAN_OUT, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if Folder(spark, table_path(data_dir, name)).size() < SMALL_TABLE_BYTES else rows
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -85,8 +85,9 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _far_apart(candidates: DataFrame, count: int) -> np.ndarray:
-    """Pivots from a sample of ``PIVOT_SAMPLE`` vectors, each as far as possible from the earlier ones."""
-    sample = _matrix(candidates.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE).toArrow()["vector"]).astype(float)
+    """Pivots from a sample of up to ``PIVOT_SAMPLE`` vectors, each as far as possible from the earlier ones."""
+    is_drawn = F.xxhash64("id") % (candidates.count() // PIVOT_SAMPLE + 1) == 0
+    sample = _matrix(candidates.where(is_drawn).limit(PIVOT_SAMPLE).toArrow()["vector"]).astype(float)
     if not len(sample):
         return np.zeros((1, 0))
     chosen, gaps = [], np.full(len(sample), np.inf)
@@ -145,7 +146,8 @@ def _search(table: DataFrame, cells: _Cells, queries: DataFrame, k: int, block_r
     def search_block(held: pa.Table, asked: pa.Table) -> pa.Table:
         return _search_block(held, asked, k)
 
-    across, down = blocks(dict(zip(cells.numbers, cells.sizes))), blocks(dict(queries.groupBy("cell").count().collect()))
+    across = blocks(dict(zip(cells.numbers, cells.sizes)))
+    down = blocks(dict(queries.groupBy("cell").count().collect()))
     held = dealt(table, across, down, ("across", "down")).groupBy("cell", "across", "down")
     asked = dealt(queries, down, across, ("down", "across")).groupBy("cell", "across", "down")
     return held.cogroup(asked).applyInArrow(search_block, _HITS)

@@ -53,4 +53,5 @@ def test_every_licence_line_of_the_corpus_is_found(spark, data_dir, corpus):
         "All rights reserved.": "LicenseRef-All-Rights-Reserved",
     }
     expected = {key: {name for line, name in lines.items() if line in row["text"]} for key, row in corpus.items()}
-    assert {row.doc_id: set(row.licenses) for row in queries.document_licenses(spark, data_dir).collect()} == expected
+    rows = queries.document_licenses(spark, data_dir).collect()
+    assert {row.doc_id: set(filter(None, row.licenses.split(","))) for row in rows} == expected

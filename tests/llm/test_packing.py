@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -57,7 +58,8 @@ def assert_gapless(rows, capacity):
 @given(st.lists(st.integers(1, 30), max_size=60))
 def test_the_plan_equals_packing_piece_by_piece(lengths):
     plan = plan_bins(Counter(lengths), 30)
-    bins = [[length for length, each in group.contents for _ in range(each)] for group in plan for _ in range(group.count)]
+    contents = (group.contents for group in plan for _ in range(group.count))
+    bins = [[length for length, each in held for _ in range(each)] for held in contents]
     assert sorted(sum(bins, [])) == sorted(lengths)
     assert sorted(map(sum, bins)) == sorted(map(sum, one_by_one(lengths, 30)))
 
@@ -78,7 +80,8 @@ def test_ids_are_those_of_the_library(tokenizer_file, library_ids, texts):
 def test_known_words_change_no_id(tokenizer_file, library_ids, monkeypatch, memory):
     monkeypatch.setattr(words, "MAX_KNOWN_BYTES", memory)
     encode = text_encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = pa.array([" ".join(f"a{chr(code)}b {chr(code)}" for code in range(0x300)), prose(1), prose(2), "", prose(3)])
+    latin = " ".join(f"a{chr(code)}b {chr(code)}" for code in range(0x300))
+    texts = pa.array([latin, prose(1), prose(2), "", prose(3)])
     for start in range(len(texts)):
         assert encode(texts[start:]).to_pylist() == list(map(library_ids, texts[start:].to_pylist()))
 
@@ -103,8 +106,8 @@ def test_sequences_hold_every_token_of_odd_and_repeated_rows(spark, tokenizer_fi
     expected = []
     for key, text in rows:
         ids = [*library_ids(text), 0]
-        starts = [0, *range(len(ids) % 16 or 16, len(ids), 16)]
-        expected += [(key, n, start, *ids[start:end]) for n, (start, end) in enumerate(zip(starts, [*starts[1:], None]))]
+        cuts = [0, *range(len(ids) % 16 or 16, len(ids) + 1, 16)]
+        expected += [(key, number, start, *ids[start:end]) for number, (start, end) in enumerate(pairwise(cuts))]
     assert Counter(found) == Counter(expected)
     assert {row.rank for row in placed} == {"mine"}
 

@@ -34,7 +34,8 @@ def test_bad_lines_go_and_a_document_that_loses_too_much_follows(spark):
     }
     good = [prose(1, 100), "Short. But a sentence", prose(2, 100) + " Read the privacy policy."]
     texts = ["\n".join([good[0], line, " ", *good[1:]]) for line in [*junk.values(), "Read more..."]]
-    *mended, lost = in_order(clean_lines(documents(spark, [*texts, f"{prose(3)}\n{prose(4).replace(' ', ' | ')}"])))
+    menu = " | ".join(f"Page{number}" for number in range(40))
+    *mended, lost = in_order(clean_lines(documents(spark, [*texts, f"{prose(3)}\n{menu}"])))
     assert [row.broken_rules for row in mended] == [[rule] for rule in [*junk, "navigation"]]
     assert all(row.kept and row.clean_text == "\n".join(good) and 0 < row.lost_share < 0.1 for row in mended)
     assert (lost.kept, lost.base_failed, lost.clean_text) == (False, False, prose(3))

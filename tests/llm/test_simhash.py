@@ -7,7 +7,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from spanloom.llm import queries, simhash
-from spanloom.llm.simhash import covering_masks, drop_near_duplicates, near_duplicates, spanning_links, with_fingerprints
+from spanloom.llm.simhash import (
+    covering_masks,
+    drop_near_duplicates,
+    near_duplicates,
+    spanning_links,
+    with_fingerprints,
+)
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.columns import ColumnOrName, column
 from spanloom.llm.columns import text_or_empty
-from spanloom.llm.ngrams import Ngrams, sample_per_label
+from spanloom.llm.draws import sample_per_label
+from spanloom.llm.ngrams import Ngrams
 from spanloom.llm.tasks import annotate_texts
 
 UNDETERMINED = "und"
@@ -61,7 +62,8 @@ def fit_languages(
     """Learn from the rows that have a language and a text with a letter; without any, the model rejects all texts.
 
     Document frequencies are counted over all those rows. Each language is then clustered by a task of its own, on
-    a repeatable sample of at most ``texts_per_language`` distinct whole texts.
+    a repeatable sample of at most ``texts_per_language`` distinct whole texts. A model of more than
+    ``MAX_CENTROIDS`` is refused.
     """
     labelled = examples.select(column(language).cast("string").alias("label"), text_or_empty(text).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))

@@ -1,4 +1,4 @@
-"""Hashed character n-grams of words, and the steps that both text classifiers learn with."""
+"""Hashed character n-grams of words, which both text classifiers use."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.tasks import map_batches
-from spanloom.plans.ordered import top_rows
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -77,20 +76,6 @@ class Ngrams:
         return counted.groupBy("label", "times", "bucket").agg(F.sum("documents").alias("documents"))
 
 
-def sample_per_label(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Up to ``size`` distinct values of ``key`` for each of a few ``label`` values, the same in any row order.
-
-    The values with the lowest hashes are drawn. Hashes are even, so only about twice as many have to be ranked, and
-    the chosen ones are broadcast to fetch their rows.
-    """
-    hashed = rows.where(F.col("label").isNotNull()).select("label", key, F.xxhash64(key).alias("draw"))
-    draws = hashed.select("label", "draw").distinct()
-    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
-    lowest = draws.join(F.broadcast(draws.groupBy("label").count()), "label").where(expected_place < 2 * size + 100)
-    drawn = top_rows(lowest, ["label"], ["draw"], size, "place")
-    return hashed.join(F.broadcast(drawn), ["label", "draw"], "left_semi").distinct()
-
-
 @cache
 def _word_characters() -> np.ndarray:
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from spanloom.functions.columns import ColumnOrName
 from spanloom.llm.byte_bpe import text_encoder
 from spanloom.llm.columns import text_or_empty
+from spanloom.llm.draws import with_rank
 from spanloom.llm.tasks import map_batches, slices
-from spanloom.plans.ordered import ChunkedOrder
 from spanloom.plans.scratch import materialize
 
 ID_BYTES = 4
@@ -84,11 +84,8 @@ def pack(pieces: DataFrame, capacity: int = 2_048, identity: Sequence[str] = ("d
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    # The hash's top bits cut each length into about as many chunks as there are tasks, so no length is hot.
-    chunk_bits = int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
-    by_length = ChunkedOrder(["length"], ["draw"], F.shiftright("draw", 64 - chunk_bits))
     drawn = stored.select(F.struct("*").alias("row"), "length", F.xxhash64(*identity).alias("draw"))
-    ranked = by_length.sum_before(drawn, F.lit(1), "rank")
+    ranked = with_rank(drawn, "length")
 
     fields = "size bigint, first_rank bigint, end_rank bigint, first_id bigint, first_offset bigint, each bigint"
     slots = spark.createDataFrame(_slots(plan_bins(histogram, capacity)), fields)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.columns import ColumnOrName, computed_once, named
 from spanloom.llm.columns import text_or_empty
-from spanloom.llm.ngrams import Ngrams, sample_per_label
+from spanloom.llm.draws import sample_per_label
+from spanloom.llm.ngrams import Ngrams
 from spanloom.llm.tasks import annotate_texts
 from spanloom.plans.layout import spread_out
 from spanloom.plans.scratch import materialize

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom.llm import queries
+from spanloom.llm.draws import sample_per_label
 from spanloom.llm.language import fit_languages, identify_languages
-from spanloom.llm.ngrams import Ngrams, sample_per_label
+from spanloom.llm.ngrams import Ngrams
 from spanloom.llm.tables import read_corpus
 from spanloom.llm.toxicity import fit_toxicity
 from tests.llm.texts import documents, in_order, prose

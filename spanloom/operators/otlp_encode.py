@@ -104,8 +104,8 @@ def _pack(
     origin = [name for name in origin if name not in separate_by]
     number = F.row_number().over(Window.partitionBy(*lane).orderBy(*origin))
     laned = rows.withColumn("_lane", F.spark_partition_id())
-    numbered = laned.withColumn("_document", floor_div(number - 1, max_spans))
-    sections = numbered.groupBy(*lane, "_document", *origin).agg(_joined(span).alias("spans"))
+    numbered = laned.withColumn("_document", floor_div(number - 1, max_spans)).withColumn("_span", span)
+    sections = numbered.groupBy(*lane, "_document", *origin).agg(_joined("_span").alias("spans"))
     payload = render(_DOCUMENT, _joined(render(_SECTION, resource, scope, "spans")))
     return sections.groupBy(*lane, "_document").agg(payload.alias("payload")).select("payload")
 

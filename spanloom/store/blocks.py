@@ -161,12 +161,13 @@ class SpanBlocks(Table):
     def _in_files(self, rows: DataFrame, sized_by: DataFrame | None) -> DataFrame:
         """Deal each block into lanes by its rows in ``sized_by``, and number a lane's files by a running byte sum.
 
-        Without ``sized_by`` the write is small. It then costs by its number of files, so all cores get some blocks.
+        Without ``sized_by`` the write is small. It then costs by its files and folders, so each core gets whole hours.
         """
         lane, order = [*_PARTITIONS, "lane"], ["trace_id", "receipt_id"]
         size = row_bytes(rows.drop("attributes", *_PARTITIONS)) + attribute_bytes()
         if sized_by is None:
-            laned = rows.withColumn("lane", F.lit(0)).repartition(self.spark.sparkContext.defaultParallelism, "block")
+            cores = self.spark.sparkContext.defaultParallelism
+            laned = rows.withColumn("lane", F.lit(0)).repartition(cores, "arrival_date", "arrival_hour")
         else:
             lanes = materialize(sized_by.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")))
             laned = lookup_join(rows, lanes, ["block"], "inner", ["receipt_id"])

@@ -23,7 +23,6 @@ from spanloom.sources.folder import Folder
 SLICE_BYTES = 2 * 1024 * 1024
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = f"{_PACKAGE.name}-code.zip"
 _supplied_applications: set[str] = set()
 
 
@@ -84,7 +83,7 @@ def supply_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, scratch_path(spark, "code"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile((folder / _ARCHIVE).path)
+    folder, _, name = f"{scratch_path(spark, 'code')}.zip".rpartition("/")
+    Folder(spark, folder).write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
     _supplied_applications.add(context.applicationId)

@@ -21,6 +21,7 @@ from spanloom.plans.scratch import scratch_path
 from spanloom.sources.folder import Folder
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
@@ -42,7 +43,7 @@ def annotate_slices(
     rows: DataFrame, source: Column, fields: str, compute: Callable[[Iterator[pa.Array]], Iterator[pa.StructArray]]
 ) -> DataFrame:
     """Add the columns ``fields``. ``compute`` gets one task's slices of ``source`` and yields a struct per value."""
-    supply_code(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def annotate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return compute(slices(batches))
@@ -65,7 +66,7 @@ def map_batches(
     rows: DataFrame, fields: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 ) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    supply_code(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, fields)
 
 
@@ -74,7 +75,14 @@ def arrow_type(fields: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(fields))
 
 
-def supply_code(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session chose a size for Arrow batches, make them a few slices: Spark's default suits short rows."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    _supply_code(spark)
+
+
+def _supply_code(spark: SparkSession) -> None:
     """Send this package to the executors by way of the shared folder, so that they need not have it installed."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():

@@ -2,10 +2,11 @@
 
 By the triangle inequality, two vectors are at least as far apart as their distances to any pivot differ. As
 ``2 q·x = |q|² + |x|² - d(q, x)²``, the greatest such difference bounds the score from above. Candidates are scored in
-the order of that bound until it falls below the k-th best score.
+the order of their bounds until these fall below the k-th best score. In many dimensions one pivot says little, so the
+distances to all pivots together give a further bound, and the tighter of the two counts.
 
-The same bound works on whole cells, the candidates that share a nearest pivot. A query first searches its own cell,
-and then goes only to those cells that could still improve on what it found.
+The first bound also works on whole cells, the candidates that share a nearest pivot. A query first searches its own
+cell, and then goes only to those cells that could still improve on what it found.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.columns import ColumnOrName
+from spanloom.llm.pivots import Pivots, joint_bounds, single_bounds
 from spanloom.llm.tasks import annotate_slices, map_batches
 from spanloom.plans.ordered import top_rows
 from spanloom.plans.scratch import materialize
 
 PIVOT_SAMPLE = 2_000
 
-# Distances count as this much longer or shorter, so that rounding can never rule out a true result.
-_TOLERANCE = 1e-9
+_QUERIES_PER_STEP = 64
 _LONG = np.iinfo(np.int64)
 _HITS = "query_id bigint, id bigint, score bigint"
 
@@ -56,7 +58,7 @@ def top_inner_products(
     k: int = 5,
     key: str = "vec_id",
     vector: str = "vector",
-    pivots: int = 24,
+    pivots: int = 48,
     block_rows: int = 8_192,
 ) -> DataFrame:
     """Each query's ``k`` best candidates other than those with its own key: ``query_id``, ``rank``, ``key``, ``score``.
@@ -70,12 +72,13 @@ def top_inner_products(
     chosen = _far_apart(candidates, pivots)
     table, asked = (materialize(_with_distances(rows.distinct(), chosen)) for rows in (candidates, queries))
     cells = _summarise(table, len(chosen))
+    search = partial(_search, table, chosen, cells, k, block_rows)
 
     at_home = asked.withColumn("floor", F.lit(_LONG.min))
-    first = materialize(_best(_search(table, cells, at_home, k, block_rows), k))
+    first = materialize(_best(search(at_home), k))
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     informed = asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LONG.min)))
-    rest = _search(table, cells, _to_promising_cells(informed, cells), k, block_rows)
+    rest = search(_to_promising_cells(informed, cells))
     return _best(first.drop("rank").unionByName(rest), k).select("query_id", "rank", F.col("id").alias(key), "score")
 
 
@@ -84,29 +87,21 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _far_apart(candidates: DataFrame, count: int) -> np.ndarray:
-    """Pivots from a sample of up to ``PIVOT_SAMPLE`` vectors, each as far as possible from the earlier ones."""
+def _far_apart(candidates: DataFrame, count: int) -> Pivots:
+    """Pivots from a sample of up to ``PIVOT_SAMPLE`` vectors."""
     is_drawn = F.xxhash64("id") % (candidates.count() // PIVOT_SAMPLE + 1) == 0
-    sample = _matrix(candidates.where(is_drawn).limit(PIVOT_SAMPLE).toArrow()["vector"]).astype(float)
-    if not len(sample):
-        return np.zeros((1, 0))
-    chosen, gaps = [], np.full(len(sample), np.inf)
-    while len(chosen) < count and gaps.max() > 0:
-        chosen.append(sample[gaps.argmax()])
-        gaps = np.minimum(gaps, np.linalg.norm(sample - chosen[-1], axis=1))
-    return np.array(chosen)
+    return Pivots.far_apart(_matrix(candidates.where(is_drawn).limit(PIVOT_SAMPLE).toArrow()["vector"]), count)
 
 
-def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _with_distances(rows: DataFrame, pivots: Pivots) -> DataFrame:
     def measure(parts: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         for lists in parts:
-            vectors = _matrix(lists, pivots.shape[1]).astype(float)
-            padded = np.pad(pivots, ((0, 0), (0, vectors.shape[1] - pivots.shape[1])))
-            distances = np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in padded])
+            vectors = _matrix(lists).astype(float)
+            distances = pivots.distances(vectors)
             columns = [pa.array(list(distances)), distances.argmin(axis=1), (vectors**2).sum(axis=1)]
             yield pa.StructArray.from_arrays(columns, ["distances", "cell", "squared_length"])
 
-    fields = "distances array<double>, cell bigint, squared_length double"
+    fields = "distances array<float>, cell bigint, squared_length double"
     return annotate_slices(rows, F.col("vector"), fields, measure)
 
 
@@ -125,14 +120,14 @@ def _to_promising_cells(queries: DataFrame, cells: _Cells) -> DataFrame:
             home, floors, lengths = (batch[name].to_numpy() for name in ("cell", "floor", "squared_length"))
             for cell, low, high, longest in zip(cells.numbers, cells.nearest, cells.furthest, cells.squared_lengths):
                 gaps = np.maximum(distances - high, low - distances).max(axis=1)
-                bounds = _score_bounds(lengths + longest, gaps, distances.max(axis=1) + high.max())
+                bounds = single_bounds(lengths + longest, gaps, distances.max(axis=1) + high.max())
                 sent = batch.filter((bounds >= floors) & (home != cell))
                 yield sent.set_column(sent.schema.get_field_index("cell"), "cell", pa.array(np.full(len(sent), cell)))
 
     return map_batches(queries, queries.schema.simpleString(), route)
 
 
-def _search(table: DataFrame, cells: _Cells, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
+def _search(table: DataFrame, pivots: Pivots, cells: _Cells, k: int, block_rows: int, queries: DataFrame) -> DataFrame:
     """Bring every block of a cell's candidates together with every block of the queries sent there."""
 
     def blocks(sizes: dict[int, int]) -> Column:
@@ -144,7 +139,7 @@ def _search(table: DataFrame, cells: _Cells, queries: DataFrame, k: int, block_r
         return rows.select("*", block.alias(names[0]), F.explode(F.sequence(F.lit(0), other - 1)).alias(names[1]))
 
     def search_block(held: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_block(held, asked, k)
+        return _search_block(held, asked, pivots, k)
 
     across = blocks(dict(zip(cells.numbers, cells.sizes)))
     down = blocks(dict(queries.groupBy("cell").count().collect()))
@@ -153,42 +148,52 @@ def _search(table: DataFrame, cells: _Cells, queries: DataFrame, k: int, block_r
     return held.cogroup(asked).applyInArrow(search_block, _HITS)
 
 
-def _search_block(held: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+def _search_block(held: pa.Table, asked: pa.Table, pivots: Pivots, k: int) -> pa.Table:
     hits = [np.zeros((3, 0), np.int64)]
     if len(held) and len(asked):
-        block = PivotTable(held, max(_width(held["vector"]), _width(asked["vector"])))
-        vectors, distances = _matrix(asked["vector"], block.width), _matrix(asked["distances"])
-        for own_id, floor, *query in zip(asked["id"].to_pylist(), asked["floor"].to_pylist(), vectors, distances):
-            ids, scores = block.best(*query, own_id, floor, k)
-            hits.append(np.stack([np.full(len(ids), own_id), ids, scores]))
+        hits += PivotTable(held, pivots, max(_width(held["vector"]), _width(asked["vector"]))).search(asked, k)
     return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "id", "score"])
 
 
 class PivotTable:
     """One block of candidates with their distances to the pivots. ``scored`` counts the products worked out."""
 
-    def __init__(self, rows: pa.Table, width: int):
-        self.width, self.scored = width, 0
+    def __init__(self, rows: pa.Table, pivots: Pivots, width: int):
+        self._pivots, self._width, self.scored = pivots, width, 0
         self._ids, self._squared_lengths = rows["id"].to_numpy(), rows["squared_length"].to_numpy()
-        self._vectors = _matrix(rows["vector"], width)
+        self._vectors, self._distances = _matrix(rows["vector"], width), _matrix(rows["distances"])
         self._as_floats = self._vectors.astype(np.float32)
-        self._distances = np.ascontiguousarray(_matrix(rows["distances"]).T)
+        self._positions = pivots.positions(self._distances, self._squared_lengths)
         self._furthest, self._longest = self._distances.max(), self._squared_lengths.max()
 
-    def best(
-        self, vector: np.ndarray, distances: np.ndarray, own_id: int, floor: int, k: int
+    def search(self, queries: pa.Table, k: int) -> Iterator[np.ndarray]:
+        """Each query's ``k`` best candidates that score its ``floor`` or more, as rows of query id, id and score."""
+        vectors, distances = _matrix(queries["vector"], self._width), _matrix(queries["distances"])
+        own_ids, floors, lengths = (queries[name].to_numpy() for name in ("id", "floor", "squared_length"))
+        positions = self._pivots.positions(distances, lengths)
+        for first in range(0, len(queries), _QUERIES_PER_STEP):
+            step = joint_bounds(positions[first : first + _QUERIES_PER_STEP], self._positions)
+            for query, joint in enumerate(step, first):
+                alive = np.flatnonzero(joint >= floors[query])
+                alive = alive[self._ids[alive] != own_ids[query]]
+                if len(alive):
+                    bounds = np.minimum(joint[alive], self._single_bounds(alive, distances[query], lengths[query]))
+                    ids, scores = self._best(alive, bounds, vectors[query], lengths[query], floors[query], k)
+                    yield np.array([np.full(len(ids), own_ids[query]), ids, scores])
+
+    def _single_bounds(self, rows: np.ndarray, distances: np.ndarray, squared_length: float) -> np.ndarray:
+        gaps = np.abs(self._distances.take(rows, axis=0) - distances).max(axis=1)
+        return single_bounds(squared_length + self._squared_lengths[rows], gaps, distances.max() + self._furthest)
+
+    def _best(
+        self, rows: np.ndarray, bounds: np.ndarray, vector: np.ndarray, squared_length: float, floor: int, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best candidates that score ``floor`` or more, best first."""
-        gaps = np.abs(self._distances - distances[:, None]).max(axis=0)
-        squared_length = (vector.astype(float) ** 2).sum()
-        bounds = _score_bounds(squared_length + self._squared_lengths, gaps, distances.max() + self._furthest)
-        alive = np.flatnonzero((bounds >= floor) & (self._ids != own_id))
-        order = alive[np.argsort(-bounds[alive])]
-
+        """Score the rows from the greatest bound down, until no bound reaches the k-th best score."""
+        order = np.argsort(-bounds)
         ids, scores = np.zeros((2, 0), np.int64)
         start, step = 0, 32 * k
         while start < len(order) and bounds[order[start]] >= floor:
-            batch = order[start : start + step]
+            batch = rows[order[start : start + step]]
             found = self._products(batch, vector, squared_length)
             if (good := found >= floor).any():
                 ids, scores = _leaders(np.append(ids, self._ids[batch[good]]), np.append(scores, found[good]), k)
@@ -207,11 +212,6 @@ class PivotTable:
         return (self._vectors[rows].astype(object) @ vector.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
-def _score_bounds(squared_lengths: np.ndarray, gaps: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
-    least_distances = np.maximum(gaps - _TOLERANCE * reach, 0)
-    return np.maximum((squared_lengths * (1 + _TOLERANCE) - least_distances**2) / 2, _LONG.min)
-
-
 def _leaders(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, ~scores))
     firsts = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from spanloom.llm import queries
+from spanloom.llm.pivots import Pivots, joint_bounds
 from spanloom.llm.top_k import PivotTable, quantized, top_inner_products
 from spanloom.sources.dataset import table_path
 from spanloom.sql import plain_sql
@@ -56,22 +57,44 @@ def test_odd_vectors(spark):
     assert search(spark, rows, rows, k=20) == brute_force(rows, rows, 20)
 
 
+@pytest.mark.parametrize("vector", [[], [0, 0], [3, -4]])
+def test_equal_vectors_tie_to_the_lowest_keys(spark, vector):
+    rows = [(key, vector) for key in range(8)]
+    assert search(spark, rows, rows[:2]) == brute_force(rows, rows[:2], 5)
+
+
 @pytest.mark.parametrize("candidates, asked", [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])
 def test_nothing_to_find(spark, candidates, asked):
     assert search(spark, candidates, asked) == []
 
 
-def test_bounds_spare_most_products_on_clustered_data():
-    vectors = clusters(5_000)
-    distances = np.linalg.norm(vectors[:, None] - vectors[None, :16], axis=2)
-    columns = {"vector": list(vectors), "distances": list(distances), "squared_length": (vectors**2.0).sum(axis=1)}
-    table = PivotTable(pa.table({"id": np.arange(len(vectors)), **columns}), width=4)
-    for query in range(50):
-        _, scores = table.best(vectors[query], distances[query], own_id=-1, floor=-(2**63), k=5)
-        assert scores.tolist() == sorted(vectors @ vectors[query], reverse=True)[:5]
+def evenly_spread(count):
+    return np.random.default_rng(2).normal(0, 32, (count, 64)).astype(np.int64)
+
+
+@pytest.mark.parametrize("made, count", [(clusters, 16), (evenly_spread, 48)])
+def test_bounds_spare_most_products(made, count):
+    vectors = made(5_000)
+    pivots, ids = Pivots(vectors[:count].astype(float)), np.arange(len(vectors))
+    measures = {"distances": list(pivots.distances(vectors)), "squared_length": (vectors**2.0).sum(axis=1)}
+    rows = pa.table({"id": ids, "vector": list(vectors), **measures, "floor": np.full(len(ids), -(2**63))})
+    table = PivotTable(rows, pivots, vectors.shape[1])
+    found = [hits[2].tolist() for hits in table.search(rows[:50], k=5)]
+    assert found == [sorted(vectors[ids != query] @ vectors[query], reverse=True)[:5] for query in range(50)]
     assert table.scored < 0.2 * 50 * len(vectors)
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_no_product_exceeds_its_joint_bound_at_any_magnitude(seed):
+    random = np.random.default_rng(seed)
+    scales = 2 ** random.integers(0, 1 + seed, (60, 1))
+    vectors = random.integers(-9, 10, (60, 1 + seed % 7)) * scales + random.choice([0, 10**6, 2**50])
+    pivots = Pivots(vectors[: 1 + seed % 9].astype(float))
+    positions = pivots.positions(pivots.distances(vectors), (vectors**2.0).sum(axis=1))
+    exact = vectors.astype(object) @ vectors.astype(object).T
+    assert (joint_bounds(positions, positions).astype(object) >= exact).all()
+
+
 def test_quantising_rounds_down_and_sets_broken_vectors_aside(spark):
     vectors = [[0.5, -0.001, 0.999], [], [1.0, None], [math.nan], [-math.inf], None]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")

@@ -31,7 +31,10 @@ SEED = 42
 MAX_BUCKET = 4_096
 # A radius of r takes 2 ** (r + 1) - 1 tables.
 MAX_RADIUS = 5
+# Of a bucket of ``MAX_BUCKET`` members, about so many are counted to judge its size.
+_WITNESSES = 64
 _HASHES_PER_STEP = (1 << 16) - 1
+_BUCKET = "xxhash64(mask, fingerprint & mask)"
 
 
 def with_fingerprints(documents: DataFrame, text: ColumnOrName = "text", shingle_words: int = 4) -> DataFrame:
@@ -117,27 +120,40 @@ def covering_masks(positions: Sequence[int], radius: int) -> list[int]:
 def spanning_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct ``fingerprint`` values just as all pairs within ``radius`` would.
 
-    The members of a bucket above ``MAX_BUCKET`` agree under its mask, so they are covered anew on the bits that it
-    leaves out. That about halves the free bits, and ``n`` free bits allow only ``2 ** n`` members.
+    The members of a crowded bucket agree under its mask, so they are covered anew on the bits that it leaves out.
+    That about halves the free bits, and ``n`` free bits allow only ``2 ** n`` members.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must lie between 0 and {MAX_RADIUS}")
     pending, masks, links = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while masks:
         hashed = _hash_into_tables(pending, masks, radius)
-        sizes = hashed.groupBy("mask", "bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > MAX_BUCKET).drop("count"))
+        crowded = materialize(crowded_buckets(pending, masks, radius))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if masks:
             split = partial(lookup_join, hashed, crowded, ["mask", "bucket"], spread_by=["fingerprint"])
             pending, hashed = materialize(split("left_semi").drop("bucket").distinct()), split("left_anti")
         # Members of one bucket rarely share a task, so gathering them before the shuffle would only cost time.
-        buckets = hashed.repartition("bucket").groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
+        # The bucket's hash is worked out again afterwards: unlike the few masks, it does not compress.
+        dealt = hashed.drop("bucket").repartition(F.expr(_BUCKET))
+        buckets = dealt.groupBy(F.expr(_BUCKET)).agg(F.collect_list("fingerprint").alias("members"))
         shared = buckets.where(F.size("members") > 1).select("members")
         links.append(map_batches(shared, "a bigint, b bigint", partial(_link_buckets, radius)))
     return reduce(DataFrame.unionByName, links)
 
 
+def crowded_buckets(pending: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
+    """The ``mask`` and ``bucket`` of each bucket that would get more than about ``MAX_BUCKET`` of the fingerprints.
+
+    Counting a hashed share of them spares shuffling every table twice. It steers how a bucket is searched, never
+    what is found there. A bucket of three times the limit goes unnoticed with a chance of under 1e-25.
+    """
+    stride = max(1, MAX_BUCKET // _WITNESSES)
+    witnesses = _hash_into_tables(pending.where(F.xxhash64("fingerprint") % stride == 0), masks, radius)
+    sizes = witnesses.groupBy("mask", "bucket").agg((stride * F.count_distinct("fingerprint")).alias("size"))
+    return sizes.where(F.col("size") > MAX_BUCKET).drop("size")
+
+
 def _hash_into_tables(pending: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
     """One row for each table that covers the bits that a fingerprint's ``mask`` leaves out."""
 
@@ -147,7 +163,7 @@ def _hash_into_tables(pending: DataFrame, masks: Sequence[int], radius: int) ->
 
     tables = F.from_json(F.lit(json.dumps({mask: finer(mask) for mask in masks})), "map<string, array<bigint>>")
     hashed = pending.select(F.explode(tables[F.col("mask").cast("string")]).alias("mask"), "fingerprint")
-    return hashed.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
+    return hashed.withColumn("bucket", F.expr(_BUCKET))
 
 
 def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
+import io
 import random
 import re
+from contextlib import redirect_stdout
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +11,7 @@ from xxhash import xxh64_intdigest
 from spanloom.llm import queries, simhash
 from spanloom.llm.simhash import (
     covering_masks,
+    crowded_buckets,
     drop_near_duplicates,
     near_duplicates,
     spanning_links,
@@ -52,7 +55,7 @@ def test_fingerprints_of_odd_texts(spark):
     assert found == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize("max_bucket", [4_096, 24])
+@pytest.mark.parametrize("max_bucket", [4_096, 128, 24])
 def test_links_connect_exactly_what_all_pairs_would(spark, monkeypatch, max_bucket):
     monkeypatch.setattr(simhash, "MAX_BUCKET", max_bucket)
     draw = random.Random(1)
@@ -73,6 +76,25 @@ def test_links_connect_exactly_what_all_pairs_would(spark, monkeypatch, max_buck
     assert len(links) < len(pairs) / 2
 
 
+def test_buckets_far_above_the_limit_are_crowded_and_those_far_below_are_not(spark):
+    masks, numbers = covering_masks(range(64), 4), np.arange(4 * simhash.MAX_BUCKET)
+    free = [bit for bit in range(63) if not masks[0] >> bit & 1]
+    values = sum((numbers >> place & 1) << bit for place, bit in enumerate(free))
+    largest = {mask: np.unique(values & mask, return_counts=True)[1].max() for mask in masks}
+
+    pending = spark.createDataFrame([(value, 0) for value in values.tolist()], "fingerprint bigint, mask bigint")
+    found = {row.mask for row in crowded_buckets(pending, [0], 4).collect()}
+    assert masks[0] in found
+    assert all(largest[mask] > simhash.MAX_BUCKET / 3 for mask in found)
+
+
+def test_the_tables_are_shuffled_once(spark):
+    links = spanning_links(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"), 4)
+    with redirect_stdout(io.StringIO()) as plan:
+        links.explain()
+    assert plan.getvalue().count("Exchange") == 1
+
+
 def test_one_row_of_each_group_stays_even_if_keys_are_null_or_repeated(spark):
     long, one, two, three = prose(1, 3_000), prose(2), prose(3), prose(4)
     rows = [(9, long), (3, long.upper()), (5, long + " more"), (4, one), (4, one), (4, two), (4, long), (None, one)]

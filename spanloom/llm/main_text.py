@@ -8,7 +8,8 @@ its siblings that score or read like it.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Set
 from dataclasses import dataclass
 from html import unescape
 
@@ -37,15 +38,22 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-CLUTTER_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
-CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+# Elements, roles, and words in a class or id, that mark what surrounds an article.
+CLUTTER_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
+NOTICE_ROLES = frozenset("alert alertdialog dialog menubar search status tooltip".split())
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+# The hint of an element that is not shown. No class or id can spell it.
+HIDDEN = "(hidden)"
+CLUTTER_WORDS = ADVERT_WORDS | {HIDDEN} | frozenset(
+    """banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    related replies reply respond share sharing sidebar social subscribe toolbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Marks that sites also put on a box around the whole page.
+LAYOUT_MARKS = frozenset({"form", "sidebar", HIDDEN})
 
 # The part of a paragraph's points that its parent, its grandparent and so on get.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -53,17 +61,28 @@ CONTENT_BONUS = 25
 MIN_PARAGRAPH_CHARS = 25
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
+# So many links with no word between them are a menu, even within a paragraph.
+MIN_MENU_LINKS = 3
 
 # Every alternative also ends at the end of the page, so that broken markup is never scanned twice.
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.DOTALL
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?"""
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names that say what an element is about or has beside it, not what it is.
-_INDIRECT_HINT = re.compile(r"(?<![\w-])(?:tag|category|no|with)-\S*")
+# Class names that say what an element is about, has beside it or allows, not what it is.
+_INDIRECT_HINT = re.compile(
+    r"(?<![\w-])(?:(?:tag|category|has|no|with|without)-\S*|\w+-(?:open|closed|enabled|disabled)(?![\w-]))"
+)
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(?:reader |user )?(?:comments?|reply|replies|responses?|kommentare?|commentaires?|comentarios?)"
+    r"( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 # Python refuses to read numbers of thousands of digits, and eight are already beyond Unicode.
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -80,6 +99,7 @@ def extract_main_text(pages: DataFrame, html: ColumnOrName = "html") -> DataFram
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(html)
+    _mark_comments(page)
     _mark_clutter(page)
     blocks = [block for block in page.blocks if not block.owner.is_clutter]
     _measure(page, blocks)
@@ -97,7 +117,7 @@ def main_text(html: str) -> str:
     for element in page.elements:
         if element.parent in kept and not element.is_menu():
             kept.add(element)
-    return " ".join(block.text for block in blocks if block.owner in kept)
+    return " ".join(block.text for block in blocks if block.owner in kept and not block.is_menu)
 
 
 @dataclass(eq=False, slots=True)
@@ -106,8 +126,10 @@ class _Element:
     parent: _Element | None = None
     article: _Element | None = None
     is_content: bool = False
+    marks: Set[str] = frozenset()
     is_clutter: bool = False
     has_landmark: bool = False
+    content_boxes: int = 0
     chars: int = 0
     link_chars: int = 0
     link_excess: float = 0.0
@@ -129,6 +151,7 @@ class _Block:
     owner: _Element
     text: str
     link_chars: int
+    is_menu: bool
 
 
 class _Page:
@@ -138,6 +161,7 @@ class _Page:
         self.elements, self.blocks = [_Element("")], []
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._run, self._link_chars, self._in_link = [], 0, False
+        self._links, self._has_plain_word = 0, False
         self._skipped, self._skipped_depth, self._skipped_within = "", 0, None
         at = 0
         while markup := _MARKUP.search(html, at):
@@ -155,7 +179,10 @@ class _Page:
     def _text(self, raw: str) -> None:
         if raw and not self._skipped_depth:
             self._run.append(unescape(_NUMERIC_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
-            self._link_chars += len(self._run[-1].strip()) if self._in_link else 0
+            if self._in_link:
+                self._link_chars += len(self._run[-1].strip())
+            elif not self._has_plain_word:
+                self._has_plain_word = any(map(str.isalnum, self._run[-1]))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in BLOCK_TAGS:
@@ -166,11 +193,11 @@ class _Page:
             self._close()
         if tag in VOID_TAGS:
             return
-        parent, words = self._open[-1], _hints(attributes) | {tag}
+        parent, words = self._open[-1], _hints(tag, attributes) | {tag}
         is_content = not words.isdisjoint(CONTENT_WORDS)
         # The header of an article holds its title.
         is_own_header = words & CLUTTER_WORDS == {"header"} and (parent.article or words & CONTENT_WORDS - {"main"})
-        element = _Element(tag, parent, parent.article, is_content, _is_clutter(tag, words) and not is_own_header)
+        element = _Element(tag, parent, parent.article, is_content, set() if is_own_header else _marks(tag, words))
         if tag == "article":
             element.article = element
         self.elements.append(element)
@@ -181,19 +208,35 @@ class _Page:
         if tag == "br":
             self._text(" ")
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._start_link(attributes)
         elif tag in VOID_TAGS or attributes.endswith("/"):
             return
         elif self._skipped_depth:
             self._skipped_depth += tag == self._skipped
-        elif _is_clutter(tag, _hints(attributes) - {"comment"}):
-            self._skipped, self._skipped_depth, self._skipped_within = tag, 1, self._open[-1]
+        elif _marks(tag, _hints(tag, attributes) - {"comment"}):
+            self._skip(tag)
+
+    def _start_link(self, attributes: str) -> None:
+        """A link's class mostly says where it leads, so only adverts and hidden links lose their text."""
+        if self._skipped_depth:
+            return
+        words = _hints("a", attributes)
+        if HIDDEN in words or words & ADVERT_WORDS:
+            self._skip("a")
+        else:
+            self._in_link = "href" in attributes.lower()
+            self._links += self._in_link
+
+    def _skip(self, tag: str) -> None:
+        self._skipped, self._skipped_depth, self._skipped_within = tag, 1, self._open[-1]
 
     def _end(self, tag: str) -> None:
         if self._skipped_depth and tag == self._skipped:
             self._skipped_depth -= 1
         elif tag == "a":
             self._in_link = False
+        elif tag == "br":
+            self._text(" ")
         elif tag in BLOCK_TAGS:
             self._end_block()
             still_open = self._open_tags[tag]
@@ -208,30 +251,36 @@ class _Page:
             self._skipped_depth = 0
 
     def _end_block(self) -> None:
+        is_menu = self._links >= MIN_MENU_LINKS and not self._has_plain_word
         if self._run and (text := " ".join("".join(self._run).split())):
-            self.blocks.append(_Block(self._open[-1], text, self._link_chars))
-        self._run, self._link_chars = [], 0
+            self.blocks.append(_Block(self._open[-1], text, self._link_chars, is_menu))
+        self._run, self._link_chars, self._links, self._has_plain_word = [], 0, 0, False
 
 
-def _hints(attributes: str) -> set[str]:
-    """The words of an element's class, id and role. An invisible element counts as a pop-up."""
+def _hints(tag: str, attributes: str) -> set[str]:
+    """The words of an element's class, id, role and item property. A heading's id only repeats its text."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
+        name, value = name.lower(), value.strip("\"'")
+        if name == "role" and value.lower() in NOTICE_ROLES:
+            words.add("notice")
+        elif name in ("class", "role", "itemprop") or (name == "id" and tag not in HEADING_TAGS):
             words.update(map(str.lower, _WORD.findall(_INDIRECT_HINT.sub("", value))))
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            words.add("popup")
+        elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
+            words.add(HIDDEN)
+        elif name == "style" and _INVISIBLE.search(value):
+            words.add(HIDDEN)
     return words
 
 
-def _is_clutter(tag: str, words: set[str]) -> bool:
-    return tag in CLUTTER_TAGS or (tag not in ("html", "body", "main") and not words.isdisjoint(CLUTTER_WORDS))
+def _marks(tag: str, words: set[str]) -> set[str]:
+    """Whatever of its tag and hints says that an element is clutter."""
+    return set() if tag in ("html", "body", "main") else words & CLUTTER_WORDS | {tag} & CLUTTER_TAGS
 
 
 def _measure(page: _Page, blocks: list[_Block]) -> None:
     for element in page.elements:
-        element.chars = element.link_chars = element.link_excess = 0
+        element.chars = element.link_chars = element.link_excess = element.content_boxes = 0
     for block in blocks:
         block.owner.chars += len(block.text)
         block.owner.link_chars += block.link_chars
@@ -241,15 +290,46 @@ def _measure(page: _Page, blocks: list[_Block]) -> None:
         element.parent.link_chars += element.link_chars
         element.parent.link_excess += 0 if element.is_menu() else element.link_excess
         element.parent.has_landmark |= element.has_landmark or element.tag in ("h1", "main")
+        element.parent.content_boxes += element.content_boxes + (element.is_content and not element.marks)
+
+
+def _mark_comments(page: _Page) -> None:
+    """Mark each section headed "Comments" that gives their number, or goes on with boxes rather than paragraphs."""
+    headings = (block for block in page.blocks if block.owner.tag in HEADING_TAGS and block.owner.tag != "h1")
+    titles = {block.owner: title for block in headings if (title := _COMMENTS_HEADING.fullmatch(block.text))}
+    if not titles:
+        return
+    children = defaultdict(list)
+    for element in page.elements:
+        children[element.parent].append(element)
+    for parent in {heading.parent for heading in titles}:
+        siblings, opened_by = children[parent], None
+        for element, following in zip(siblings, [*siblings[1:], None]):
+            if opened_by and element.tag in HEADING_TAGS and element.tag <= opened_by.tag:
+                opened_by = None
+            before_box = following and following.tag not in PARAGRAPH_TAGS
+            if not opened_by and element in titles and (before_box or any(titles[element].groups())):
+                opened_by = element
+            if opened_by:
+                element.marks = element.marks | {"comments"}
 
 
 def _mark_clutter(page: _Page) -> None:
-    """Spread the mark downwards. A form or layout box around the title and most of the page only wraps it."""
+    """All within a marked element is clutter, unless that holds most of the page and its title and so only wraps it.
+
+    If no text would be left, a layout box around all that the page calls its content is a wrapper as well.
+    """
     _measure(page, page.blocks)
     root, *others = page.elements
-    for element in others:
-        wraps_page = element.has_landmark and element.tag != "header" and 2 * element.chars > root.chars
-        element.is_clutter = element.parent.is_clutter or (element.is_clutter and not wraps_page)
+    for lenient in (False, True):
+        for element in others:
+            element.is_clutter = element.parent.is_clutter
+            if element.marks and not element.is_clutter:
+                has_title = element.has_landmark and element.tag != "header" and HIDDEN not in element.marks
+                has_content = element.marks <= LAYOUT_MARKS and element.content_boxes == root.content_boxes > 0
+                element.is_clutter = 2 * element.chars <= root.chars or not (has_title or (lenient and has_content))
+        if not all(block.owner.is_clutter for block in page.blocks):
+            return
 
 
 def _with_siblings(page: _Page, best: _Element) -> set[_Element]:

@@ -42,6 +42,40 @@ def test_only_the_story_is_kept(html):
     assert main_text(html) == STORY
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<nav>{LINKS}</nav><div class='layout sidebar-right'><div class=post>{BODY * 3}</div></div>",
+        f"<form id=page><div class=post>{BODY * 3}</div><div class=sidebar>{ASIDE}</div></form>",
+        f"<article class='post comments-open'>{BODY * 3}</article>",
+        f"<div class='content has-sidebar'>{BODY * 3}</div>",
+        f"<div style='display:none'><main>{BODY * 3}</main></div>",
+    ],
+    ids=["layout", "form", "state", "neighbour", "not yet shown"],
+)
+def test_a_wrapper_that_looks_like_clutter_keeps_its_story(html):
+    assert main_text(html) == " ".join([STORY] * 3)
+
+
+@pytest.mark.parametrize(
+    "clutter",
+    [
+        f"<a class=ad href=/>{ASIDE}</a><p><a hidden href=/>{ASIDE}</a></p>",
+        f"<div role=alert>{ASIDE}</div><div role='dialog'>{ASIDE}</div><div role=search>{ASIDE}</div>",
+        f"<div aria-hidden='true'><p>{ASIDE}</div>",
+        f"<div hidden><h1>Draft</h1>{f'<p>{ASIDE}' * 9}</div>",
+        f"<section><h2>Comments</h2>{f'<article><p>{ASIDE}</article>' * 9}</section>",
+        f"<div><h3>9 Kommentare</h3>{f'<h4>Ann</h4><p>{ASIDE}</p>' * 9}</div>",
+        f"<div itemprop=comment>{ASIDE}</div><ol class=commentlist><li>{ASIDE}</ol><div class=reply>{ASIDE}</div>",
+        f"<video>{ASIDE}</video><!-->",
+        "<p><a href=/>Home</a> | <a href=/a>News</a> | <a href=/b>Sport</a></p>",
+    ],
+    ids=["links", "roles", "aria", "hidden title", "heading", "counted heading", "comments", "fallback", "link bar"],
+)
+def test_clutter_within_the_story_goes(clutter):
+    assert main_text(f"<div><p>{FIRST}</p>{clutter}<p>{SECOND}</p></div>") == STORY
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -50,6 +84,12 @@ def test_only_the_story_is_kept(html):
         (f"<div><h1>Site</h1></div><div><div class=post-header><h1>Flood</h1></div>{BODY}</div>", f"Flood {STORY}"),
         (f"<article>{BODY}<p><a href=x>The report</a></p>", f"{STORY} The report"),
         ("<p>a&amp;lt;b &#x1F600;&eacute; un<b>believ</b>able\n\t 1 < 2&nbsp;</p>", "a&lt;b 😀é unbelievable 1 < 2"),
+        (f"<p>{FIRST}<h2 id=related-work>Related work</h2><p>{SECOND}", f"{FIRST} Related work {SECOND}"),
+        (f"<p>{FIRST}<h2>Comments</h2><p>{SECOND}", f"{FIRST} Comments {SECOND}"),
+        (f"<p>{FIRST}<h2>1 comment</h2><p>{ASIDE}<h2>Later</h2><p>{SECOND}", f"{FIRST} Later {SECOND}"),
+        (f"<p aria-hidden=false>{FIRST}</br>{SECOND}", STORY),
+        (f"<article></article><div class=sidebar><div class=post>{ASIDE}</div></div>", ""),
+        (f"<div class=comments><article>{ASIDE}</article></div>", ""),
         ("just text", "just text"),
         (f"<nav><ul>{LINKS}</ul></nav><div class='ad'>{ASIDE}</div>", ""),
         ("", ""),

@@ -27,16 +27,23 @@ SHAPES = {
 }
 KINDS = (*SHAPES, "weak", "strong")
 
-_NAME = r"(?i:password|passwd|passphrase|passcode|pwd|_pass|secret|token|(?:api|access|secret|private)[_-]?key)"
-# Where credentials stand: quoted or bare after their name, in an authorization header, in a URL, and in prose.
+_PASSWORD = r"(?i:password|passwd|passphrase|passcode|passwort|kennwort|mot de passe|contrase[ñÑ]a)"
+_NAME = rf"(?i:{_PASSWORD}|pwd|_pass|secret|token|(?:api|access|secret|private)[_-]?key)"
+_QUOTED = r"""\\"([^"\\\n]+)\\"|"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`"""
+_NO_PLAIN_WORD = r"([A-Za-z]*[0-9@#$%&*_][^\s,;]*[^\s,;.])"
+# Where credentials stand: after their name, in an authorization header, a URL, prose, a command line and markup.
 CONTEXTS = (
-    rf"""{_NAME}["']?[ \t]*(?::=|=>|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;]+))""",
+    rf"""{_NAME}(?:\\?["'])?[ \t]*(?::=|=>|[:=])[ \t]*(?:{_QUOTED}|([^\s"'`,;]+))""",
     r"\b(?:Bearer|Authorization: Basic) ([A-Za-z0-9+/_.=~-]{16,})",
     r"://[^\s/:@]+:([^\s/@]+)@",
-    r"(?i:password|passphrase|passcode) (?i:is|was):? ([A-Za-z]*[0-9@#$%&*_][^\s,;]*[^\s,;.])",
+    rf"{_PASSWORD} (?i:is|was):? {_NO_PLAIN_WORD}",
+    rf"--{_NAME} +{_NO_PLAIN_WORD}",
+    rf"{_PASSWORD}>([^\s<>]+)</",
 )
+# A template field or a call as far as its closing bracket. A bare value may end earlier, at a space or a quote.
+_OPEN_FIELD = r"""(?:[$%#]?[{<\[(]|[\w.]+[(\[])[\w .,:=/|'"${<\[(-]*"""
 # Values that name or stand for a secret without being one.
-PLACEHOLDER = r"[$%]?[{<\[(].*|\$[A-Za-z_]+|[\w.]+[(\[].*|(?i:none|null|true|false|required|optional|string|redacted)"
+PLACEHOLDER = rf"{_OPEN_FIELD}[}}>\])].*|\$[A-Za-z_]+|(?i:none|null|true|false|required|optional|string|redacted)"
 
 _FIELDS = """
     secrets array<struct<kind: string, start: int, end: int, guess_bits: double, patterns: string>>, masked_text string
@@ -105,8 +112,8 @@ def _by_shape(text: str) -> Iterator[Secret]:
 def _by_guess_cost(text: str, guesser: Guesser, min_bits: float, strong_bits: float) -> Iterator[Secret]:
     spans = {match.span(match.lastindex) for pattern in CONTEXTS for match in re.finditer(pattern, text, re.ASCII)}
     for start, end in spans:
-        value = text[start:end]
-        if len(value) < 6 or re.fullmatch(PLACEHOLDER, value):
+        value, is_bare = text[start:end], text[start - 1] not in "\"'`"
+        if len(value) < 6 or re.fullmatch(PLACEHOLDER, value) or (is_bare and re.fullmatch(_OPEN_FIELD, value)):
             continue
         segments = guesser.cheapest(value)
         bits, patterns = sum(part.bits for part in segments), "+".join(part.pattern for part in segments)

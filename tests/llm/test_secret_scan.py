@@ -84,7 +84,14 @@ def test_values_in_context_are_judged_by_their_cost(spark):
         "PASSWORD: Tr0ub&dor#zQ9!xW": [("strong", "Tr0ub&dor#zQ9!xW")],
         "see ftp://anna:Summer2019@example.org/x": [("weak", "Summer2019")],
         "Her password is qwerty12.": [("weak", "qwerty12")],
-        "The password is required. Pass the salt: quickly.": [],
+        "dump --password hunter2x9 shop": [("weak", "hunter2x9")],
+        "<dbPassword>Summer2019</dbPassword>": [("weak", "Summer2019")],
+        "Passwort: Hallo2019! CONTRASEÑA=amor1999": [("weak", "Hallo2019!"), ("weak", "amor1999")],
+        "mot de passe : `soleil 2019`": [("weak", "soleil 2019")],
+        r'{\"password\": \"dragon#1\"}': [("weak", "dragon#1")],
+        "pwd='Xk9(pq2Lm7zW4' pwd=[x9Lq2!mZr8#v": [("strong", "Xk9(pq2Lm7zW4"), ("strong", "[x9Lq2!mZr8#v")],
+        "The password is required. Pass the salt: quickly. Use the --password option.": [],
+        "pwd='{{ vault.db }}' pwd='%(db_pwd)s' pwd=<insert yours> pwd=lookup(user, 1) pwd=${DB_PWD}&x=1": [],
         "pwd=xxxxxxxxxx pwd=${DB_PWD} pwd=<yours> pwd=getenv('X') pwd=******** pwd=abc": [],
     }
     for (text, expected), row in zip(cases.items(), in_order(find_secrets(documents(spark, cases)))):

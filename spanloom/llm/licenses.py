@@ -19,25 +19,35 @@ from spanloom.llm.columns import text_or_empty, with_fields
 
 # Every licence sentence has one of these in it, whatever its case, punctuation and line breaks.
 LEGAL_STEMS = (
-    "licen", "reserved", "copyright", "warrant", "permi", "distribut", "endorse", "domain", "commons", "gpl", "cc0",
-    "cc by", "cc-by", "later",
+    "licen", "reserv", "copyright", "warrant", "permi", "distribut", "endorse", "domain", "commons", "gpl", "cc0",
+    "cc by", "cc-by", "later", "vorbehalten", "réserv",
 )
 
-_UNDER = r"(?<! not )(?<! never )\b(?:licen[sc]ed|released|distributed|available|published|provided|it) under "
-_GRANT = rf"(?:{_UNDER}(?:the terms of )?(?:the |an? )?|governed by (?:the|an?) |licen[sc]e (?:identifier )?)"
+_NOT_DENIED = r"(?<!\bnot )(?<!\bnever )(?<!n t )(?<!\bno longer )"
+_UNDER = rf"\b{_NOT_DENIED}(?:licen[sc]ed|released|distributed|available|published|provided|it) under "
+_FAMILY = r"(?:(?:mit|isc|apache|bsd|general|mozilla|mpl|cc0?|creative)\b|[al]?gpl)"
+# The licences that a sentence names before the one in question, as in "the MIT and GPL licenses".
+_EARLIER = rf"(?:(?:{_FAMILY}|gnu)\S*(?: \S+){{0,12}}? (?:or|and) (?:the |an? )?)??"
+_GRANT = (
+    rf"(?:{_UNDER}(?:the terms of )?(?:the |an? )?|governed by (?:the|an?) |licen[sc]e (?:identifier )?){_EARLIER}"
+)
+# A full licence text opens with its name, and then this version and date.
+_DATED = r"(?= version \d(?: \d+){0,2} (?:january|february|june|november) \d{4})"
+_GPL = "general public licen[sc]e"
 _CC = rf"{_GRANT}(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 _VERSION = r"(?:public licen[sc]e|gpl|foundation|either) ?(?:version |v ?)?"
 
 # Known licence sentences, as patterns over lower-case words with single spaces. "2.0" reads "2 0".
 SENTENCES: Mapping[str, str] = {
-    "reserved": "all rights reserved",
+    "reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
     "mit_name": rf"{_GRANT}mit\b",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "isc_name": rf"{_GRANT}isc\b",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "apache_name": rf"{_GRANT}apache (?:software )?(?:licen[sc]e )?(?:version |v ?)?2\b",
+    "apache_title": f"apache licen[sc]e{_DATED}",
     "apache_compliance": "you may not use this file except in compliance with the licen[sc]e",
     "bsd2_name": rf"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd3_name": rf"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd)",
@@ -45,9 +55,9 @@ SENTENCES: Mapping[str, str] = {
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
     "bsd_endorse": "to endorse or promote products derived from this software",
-    "gpl_name": rf"{_GRANT}(?:gnu )?(?:general public licen[sc]e|gpl)",
-    "lgpl_name": rf"{_GRANT}(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)",
-    "agpl_name": rf"{_GRANT}(?:gnu )?(?:affero general public licen[sc]e|agpl)",
+    "gpl_name": rf"{_GRANT}(?:gnu )?(?:{_GPL}|gpl)|gnu {_GPL}{_DATED}",
+    "lgpl_name": rf"{_GRANT}(?:gnu )?(?:(?:lesser|library) {_GPL}|lgpl)|gnu (?:lesser|library) {_GPL}{_DATED}",
+    "agpl_name": rf"{_GRANT}(?:gnu )?(?:affero {_GPL}|agpl)|gnu affero {_GPL}{_DATED}",
     "v2": rf"{_VERSION}2\b(?! 1\b)",
     "v2_1": rf"{_VERSION}2 1\b",
     "v3": rf"{_VERSION}3\b",
@@ -61,6 +71,8 @@ SENTENCES: Mapping[str, str] = {
     "cc_v4": rf"(?:cc by|attribution|\b{_NC}|\b{_SA}|\b{_ND}) 4 0\b",
     "cc_zero": rf"{_GRANT}(?:cc0|creative commons (?:zero|cc0))",
     "unlicense": rf"free and unencumbered software released into the public domain|{_GRANT}unlicense",
+    "other_name": rf"{_UNDER}(?:the terms of )?+(?:the|an?) (?:(?!{_FAMILY}|licen|same |this )\S+ ){{1,5}}licen[sc]e\b",
+    "bsd_unnumbered": rf"{_GRANT}bsd (?:style )?licen[sc]e",
     "as_is": "provided (?:by the copyright holders and contributors )?as is",
 }
 
@@ -105,6 +117,7 @@ RULES: Sequence[Rule] = (
     Rule("ISC", "permissive", "isc_name"),
     Rule("Apache-2.0", "permissive", "reserved apache_name apache_compliance"),
     Rule("Apache-2.0", "permissive", "apache_name apache_compliance?"),
+    Rule("Apache-2.0", "permissive", "apache_title"),
     *_gnu_rules("AGPL", {"v3": "3.0"}),
     *_gnu_rules("LGPL", {"v2": "2.0", "v2_1": "2.1", "v3": "3.0"}),
     *_gnu_rules("GPL", {"v2": "2.0", "v3": "3.0"}),
@@ -119,6 +132,7 @@ RULES: Sequence[Rule] = (
     Rule("Unlicense", "public-domain", "unlicense"),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "reserved"),
     *(Rule(UNKNOWN, "unknown", part) for part in ("mit_grant", "bsd_grant", "apache_compliance")),
+    *(Rule(UNKNOWN, "unknown", name) for name in ("other_name", "bsd_unnumbered")),
 )
 
 # A full stop that ends no abbreviation, or an empty line.
@@ -136,7 +150,7 @@ def scan_licenses(
 
     - ``license_sentences``, the identifiers of the known sentences in the order of the text;
     - ``licenses``, the distinct licences in that order, with ``NOASSERTION`` for a grant that fits no rule;
-    - ``license_terms``, the most restrictive of their ``TERMS``.
+    - ``license_terms``, the most restrictive of their ``TERMS``, also where the text offers a choice.
 
     A text that is null, empty or states no licence gets two empty lists and null terms.
     """
@@ -158,11 +172,12 @@ def _legal_sentences(lower: Column, stems: Sequence[str]) -> Column:
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
+    """The patterns that match, ordered by where they end: the licences of one list all start at its grant."""
     places = [
-        F.struct(*named(place=F.regexp_instr(sentence, F.lit(pattern)), name=F.lit(name)))
+        F.struct(*named(place=-F.length(F.get(F.split(sentence, pattern, 2), 1)), name=F.lit(name)))
         for name, pattern in sentences.items()
     ]
-    return F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["name"]
+    return F.sort_array(F.filter(F.array(*places), lambda found: found["place"].isNotNull()))["name"]
 
 
 def _matched_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:

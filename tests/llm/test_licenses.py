@@ -29,6 +29,18 @@ CASES = {
     "Available under CC BY 3.0. Data released under CC0.": (["CC-BY-3.0", "CC0-1.0"], "permissive"),
     prose(1, 50_000) + "\nRELEASED!! UNDER!! THE!! MIT!! LICENSE." * 2: (["MIT"], "permissive"),
     "Released under the MIT License. All rights reserved.": (["MIT", "LicenseRef-All-Rights-Reserved"], "proprietary"),
+    "Dual licensed under the MIT and GPL licenses.": (["MIT", "GPL"], "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0-only OR MIT OR Apache-2.0": (["GPL-2.0-only", "MIT", "Apache-2.0"], "copyleft"),
+    "Apache License\n  Version 2.0, January 2004": (["Apache-2.0"], "permissive"),
+    "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": (["GPL-3.0-only"], "copyleft"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999": (["LGPL-2.1-only"], "copyleft"),
+    "Made available under the terms of the Eclipse Public License 2.0.": (["NOASSERTION"], "unknown"),
+    "Use of this code is governed by a BSD-style license.": (["NOASSERTION"], "unknown"),
+    "© Beispiel. Alle Rechte vorbehalten.": (["LicenseRef-All-Rights-Reserved"], "proprietary"),
+    "TOUS DROITS RÉSERVÉS": (["LicenseRef-All-Rights-Reserved"], "proprietary"),
+    "Todos los derechos reservados.": (["LicenseRef-All-Rights-Reserved"], "proprietary"),
+    "Software distributed under the License is provided under the terms of the License.": ([], None),
+    "It isn't released under the MIT License. It is no longer available under CC0.": ([], None),
     "This is not licensed under the MIT License.": ([], None),
     "She studied at MIT, saw an Apache 2 times and has a driving license.": ([], None),
 }

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from spanloom.functions.columns import ColumnOrName, named
 from spanloom.llm.columns import text_or_empty, with_fields
 
-# Every licence sentence has one of these in it, whatever its case, punctuation and line breaks.
+# Whatever a pattern of ``SENTENCES`` matches has one of these in it. Like the patterns, they apply to normalised text.
 LEGAL_STEMS = (
-    "licen", "reserv", "copyright", "warrant", "permi", "distribut", "endorse", "domain", "commons", "gpl", "cc0",
-    "cc by", "cc-by", "later", "vorbehalten", "réserv",
+    "licen", " under ", "governed by", "subject to the terms", "reserv", "vorbehalten", "réserv", "permission",
+    "redistribution", "endorse", "public domain", "as is", "gpl", "foundation", "either", " later", "cc by",
+    "attribution", "commercial", "nc s", "nc n", " 3 0", " 4 0",
 )
 
 _NOT_DENIED = r"(?<!\bnot )(?<!\bnever )(?<!n t )(?<!\bno longer )"
@@ -144,7 +145,7 @@ def scan_licenses(
     text: ColumnOrName = "text",
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    stems: Sequence[str] = LEGAL_STEMS,
+    stems: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find the licences stated anywhere in each text. Adds:
 
@@ -153,7 +154,12 @@ def scan_licenses(
     - ``license_terms``, the most restrictive of their ``TERMS``, also where the text offers a choice.
 
     A text that is null, empty or states no licence gets two empty lists and null terms.
+
+    ``stems`` save work: every match of ``sentences`` must hold one. By default they are ``LEGAL_STEMS`` for the
+    built-in patterns, while any other set of patterns is tried on every sentence.
     """
+    if stems is None:
+        stems = LEGAL_STEMS if set(sentences.values()) <= set(SENTENCES.values()) else [""]
     lower = F.lower(text_or_empty(text))
     identified = F.flatten(F.transform(_legal_sentences(lower, stems), lambda one: _identifiers(one, sentences)))
     listed = with_fields(documents, F.struct(identified.alias("license_sentences")))
@@ -162,13 +168,13 @@ def scan_licenses(
 
 
 def _legal_sentences(lower: Column, stems: Sequence[str]) -> Column:
-    """The normalised sentences that have a stem. A text without any is not even split."""
+    """The normalised sentences that have a stem."""
 
     def is_legal(text: Column) -> Column:
         return reduce(lambda either, other: either | other, (text.contains(stem) for stem in stems))
 
-    parts = F.flatten(F.transform(F.filter(F.array(lower), is_legal), lambda text: F.split(text, _SENTENCE_END)))
-    return F.transform(F.filter(parts, is_legal), lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}]+", " "))
+    normalised = F.transform(F.split(lower, _SENTENCE_END), lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}]+", " "))
+    return F.filter(normalised, is_legal)
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:

@@ -1,5 +1,5 @@
 from spanloom.llm import queries
-from spanloom.llm.licenses import RULES, SENTENCES, scan_licenses
+from spanloom.llm.licenses import RULES, SENTENCES, Rule, scan_licenses
 from tests.llm.texts import documents, in_order, prose
 
 BSD = """# Copyright (c) Example, Inc. All rights reserved.
@@ -52,6 +52,37 @@ def test_licences_are_told_by_their_sentences_in_order(spark):
     assert rows[0].license_sentences == ["reserved", "bsd_grant", "bsd_source", "bsd_binary"]
 
 
+def test_a_grant_needs_no_legal_word(spark):
+    cases = {
+        "Released under MIT.": ["MIT"],
+        "Available under Apache 2.0.": ["Apache-2.0"],
+        "Copyright Example. Released\nunder BSD 3-Clause.": ["BSD-3-Clause"],
+        "Published under MPL 2.0.": ["MPL-2.0"],
+        "Subject to the terms of the MPL 2.0.": ["MPL-2.0"],
+        "Governed by the ISC terms.": ["ISC"],
+        "Provided under CC_BY_NC 4.0.": ["CC-BY-NC-4.0"],
+    }
+    assert [row.licenses for row in in_order(scan_licenses(documents(spark, cases)))] == list(cases.values())
+
+
+def test_stems_change_no_result(spark):
+    grants = ["Released under", "Use it under the", "Governed by a", "Licence:", "Subject to the terms of the", ""]
+    names = ["MIT", "ISC", "Apache 2", "simplified BSD", "new BSD", "GPL2", "LGPL", "AGPL", "MPL 2", "CC0", "Unlicense"]
+    names += ["CC/BY", "CC/BY/ND", "Attribution NC", "NC-SA", "NC-ND", "NonCommercial ShareAlike", "SA 3.0", "ND 4.0"]
+    names += ["Foundation v2", "either 2.1", "either version 3", "2 or later", 'provided "AS\nIS"']
+    names += ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee"]
+    names += ["You may not use this file except in compliance with the License"]
+    table = documents(spark, [*CASES, *(f"{grant} {name}" for grant in grants for name in names)])
+    unfiltered = in_order(scan_licenses(table, stems=[""]))
+    assert {name for row in unfiltered for name in row.license_sentences} == set(SENTENCES)
+    assert in_order(scan_licenses(table)) == unfiltered
+
+
+def test_other_patterns_need_no_stem(spark):
+    patterns, rules = {"beer": "buy me a beer"}, [Rule("Beerware", "permissive", "beer")]
+    assert scan_licenses(documents(spark, ["Buy me a beer."]), "text", patterns, rules).first().licenses == ["Beerware"]
+
+
 def test_rules_and_sentences_name_each_other():
     assert {step.rstrip("?") for rule in RULES for step in rule.sentences.split()} == set(SENTENCES)
 

@@ -27,15 +27,17 @@ LEGAL_STEMS = (
 _NOT_DENIED = r"(?<!\bnot )(?<!\bnever )(?<!n t )(?<!\bno longer )"
 _UNDER = rf"\b{_NOT_DENIED}(?:licen[sc]ed|released|distributed|available|published|provided|it) under "
 _FAMILY = r"(?:(?:mit|isc|apache|bsd|general|mozilla|mpl|cc0?|creative)\b|[al]?gpl)"
+_OPENING = rf"(?:{_UNDER}(?:the terms of )?(?:the |an? )?|governed by (?:the|an?) |licen[sc]e (?:identifier )?)"
+# From one name of a list to a later one. It stops at another grant, whose first licence it would otherwise skip.
+_ONWARD = rf"\S*(?: (?!{_OPENING}(?:{_FAMILY}|gnu))\S+){{0,12}}? (?:or|and) (?:the |an? )?"
 # The licences that a sentence names before the one in question, as in "the MIT and GPL licenses".
-_EARLIER = rf"(?:(?:{_FAMILY}|gnu)\S*(?: \S+){{0,12}}? (?:or|and) (?:the |an? )?)??"
-_GRANT = (
-    rf"(?:{_UNDER}(?:the terms of )?(?:the |an? )?|governed by (?:the|an?) |licen[sc]e (?:identifier )?){_EARLIER}"
-)
+_EARLIER = rf"(?:(?:{_FAMILY}|gnu){_ONWARD})??"
+# A list also goes on from the end of the pattern's last match, as in "GPL 2 or GPL 3".
+_GRANT = rf"(?:{_OPENING}{_EARLIER}|\G(?!^){_ONWARD})"
 # A full licence text opens with its name, and then this version and date.
 _DATED = r"(?= version \d(?: \d+){0,2} (?:january|february|june|november) \d{4})"
 _GPL = "general public licen[sc]e"
-_CC = rf"{_GRANT}(?:cc by|creative commons attribution)"
+_CC = rf"{_GRANT}(?:cc by|creative commons attribution(?: licen[sc]e(?= cc by))?)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 _VERSION = r"(?:public licen[sc]e|gpl|foundation|either) ?(?:version |v ?)?"
 
@@ -178,17 +180,25 @@ def _legal_sentences(lower: Column, stems: Sequence[str]) -> Column:
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    """The patterns that match, ordered by where they end: the licences of one list all start at its grant."""
-    places = [
-        F.struct(*named(place=-F.length(F.get(F.split(sentence, pattern, 2), 1)), name=F.lit(name)))
-        for name, pattern in sentences.items()
-    ]
-    return F.sort_array(F.filter(F.array(*places), lambda found: found["place"].isNotNull()))["name"]
+    """Every match of every pattern, ordered by where it ends: the licences of one list all start at its grant."""
+
+    def matches(name: str, pattern: str) -> Column:
+        # A normalised sentence has no line break, so one can stand in for the last character of each match.
+        marked = F.regexp_replace(F.regexp_replace(sentence, pattern, "$0\n"), ".\n", "\n")
+        ends = F.array_compact(F.transform(F.split(marked, ""), lambda one, place: F.when(one == "\n", place)))
+        found = F.transform(ends, lambda end: F.struct(*named(place=end, name=F.lit(name))))
+        return F.when(sentence.rlike(pattern), found).otherwise(F.array())
+
+    return F.sort_array(F.concat(*(matches(name, pattern) for name, pattern in sentences.items())))["name"]
 
 
 def _matched_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
     """The numbers of the rules that match, found by rewriting ``<a><b>`` to ``#7`` rule by rule."""
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
+    # Details that are said twice in a row, as in "version 2 (GPLv2) or later", count once.
+    openers = {next((step for step in rule.sentences.split() if not step.endswith("?")), "") for rule in rules}
+    details = "|".join(sorted({step.rstrip("?") for rule in rules for step in rule.sentences.split()} - openers))
+    sequence = F.regexp_replace(sequence, rf"((?:<(?:{details})>){{1,3}}?)\1++", "$1")
     for number, rule in enumerate(rules):
         steps = (f"(?:<{step[:-1]}>)?" if step.endswith("?") else f"<{step}>" for step in rule.sentences.split())
         sequence = F.regexp_replace(sequence, "".join(steps), f"#{number}")

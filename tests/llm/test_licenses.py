@@ -52,6 +52,31 @@ def test_licences_are_told_by_their_sentences_in_order(spark):
     assert rows[0].license_sentences == ["reserved", "bsd_grant", "bsd_source", "bsd_binary"]
 
 
+def test_one_sentence_may_name_a_family_many_times(spark):
+    both_cc, both_gpl = ["CC-BY-4.0", "CC-BY-NC-4.0"], ["GPL-2.0-only", "GPL-3.0-only"]
+    cases = {
+        "Text licensed under CC BY 4.0\n" * 2_000 + "Photos licensed under CC BY-NC 4.0": (both_cc, "restricted"),
+        "𠀀𠀀 licensed under CC BY 4.0 and CC BY-NC 4.0": (both_cc, "restricted"),
+        "Text licensed under CC BY\nPhotos licensed under CC BY-NC": (["CC-BY", "CC-BY-NC"], "restricted"),
+        "SPDX-License-Identifier: GPL-2.0\nSPDX-License-Identifier: GPL-3.0": (both_gpl, "copyleft"),
+        "SPDX-License-Identifier: GPL-2.0-only OR GPL-3.0-only": (both_gpl, "copyleft"),
+        "Code released under MIT\nFonts released under GPLv2 or GPLv3": (["MIT", *both_gpl], "copyleft"),
+    }
+    rows = in_order(scan_licenses(documents(spark, cases)))
+    assert [(row.licenses, row.license_terms) for row in rows] == list(cases.values())
+    assert rows[0].license_sentences == ["cc_by", "cc_v4"] * 2_000 + ["cc_by", "cc_nc", "cc_v4"]
+
+
+def test_an_abbreviation_after_a_name_is_no_second_licence(spark):
+    cases = {
+        "Licensed under the GNU General Public License version 2 (GPLv2) or later": ["GPL-2.0-or-later"],
+        "Licensed under the GNU General Public License (GPL) version 3": ["GPL-3.0-only"],
+        "Licensed under a Creative Commons Attribution License (CC BY 4.0)": ["CC-BY-4.0"],
+        "Licensed under Creative Commons Attribution-NonCommercial-ShareAlike (CC BY-NC-SA 4.0)": ["CC-BY-NC-SA-4.0"],
+    }
+    assert [row.licenses for row in in_order(scan_licenses(documents(spark, cases)))] == list(cases.values())
+
+
 def test_a_grant_needs_no_legal_word(spark):
     cases = {
         "Released under MIT.": ["MIT"],

@@ -6,6 +6,7 @@ that a language written in several styles or scripts gets a centroid for each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.columns import ColumnOrName, column
+from spanloom.functions.columns import ColumnOrName, column, named
 from spanloom.llm.columns import text_or_empty
-from spanloom.llm.draws import sample_per_label
+from spanloom.llm.draws import with_rank
 from spanloom.llm.ngrams import Ngrams
-from spanloom.llm.tasks import annotate_texts
+from spanloom.llm.tasks import annotate_texts, map_batches
+from spanloom.plans.scratch import materialize
 
 UNDETERMINED = "und"
 NGRAMS = Ngrams(shortest=2, longest=3, bits=14)
@@ -27,13 +29,21 @@ MAX_CENTROIDS = 2_048
 MIN_CLUSTER_SIZE = 10
 CLUSTERING_PASSES = 8
 
+# Near copies are told by the passages with the lowest hashes, so many of each text.
+SKETCH_SIZE = 16
+# One byte per letter or word edge. Like the model, it is blind to case, digits and punctuation.
+_LETTERS = Ngrams(shortest=2, longest=2, bits=8)
+# A multiple of 8. Passages this long seldom recur in two texts unless one was copied from the other.
+_PASSAGE_LETTERS = 24
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Column ``i`` of ``centroids`` belongs to ``languages[i]``.
 
     Short texts lie further from their centroid than long ones. ``scatter[i]`` is the text size, in n-grams, at
-    which that language's texts typically lie 45 degrees away.
+    which that centroid's texts typically lie 45 degrees away.
     """
 
     idf: np.ndarray
@@ -61,9 +71,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter; without any, the model rejects all texts.
 
-    Document frequencies are counted over all those rows. Each language is then clustered by a task of its own, on
-    a repeatable sample of at most ``texts_per_language`` distinct whole texts. A model of more than
-    ``MAX_CENTROIDS`` is refused.
+    Document frequencies are counted over all those rows. After that, a group of exact or near copies counts once.
+    Each language is clustered by a task of its own, on a repeatable sample of at most ``texts_per_language`` whole
+    texts, and each centroid's scatter is measured on all texts. A model of more than ``MAX_CENTROIDS`` is refused.
     """
     labelled = examples.select(column(language).cast("string").alias("label"), text_or_empty(text).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -81,13 +91,17 @@ def fit_languages(
     def cluster(vectors: pa.Table) -> pa.Table:
         return _cluster(vectors.sort_by("draw"), centroids_per_language)
 
-    sample = sample_per_label(labelled, "text", texts_per_language)
+    hashed = labelled.withColumn("draw", F.xxhash64("text"))
+    originals = materialize(_originals(hashed))
+    drawn = with_rank(originals, "label").where(F.col("rank") < texts_per_language)
+    sample = hashed.join(F.broadcast(drawn), ["label", "draw"], "left_semi").distinct()
     fields = "buckets array<int>, weights array<float>, size bigint"
     vectors = annotate_texts(sample, "text", fields, lambda one: _unit_vector(one, idf)).drop("text")
-    clustered = vectors.groupBy("label").applyInArrow(cluster, "label string, centroid array<float>, scatter double")
-    found = clustered.toArrow().sort_by("label")
+    clusters = "label string, centroid array<float>, length double, members array<bigint>"
+    found = vectors.groupBy("label").applyInArrow(cluster, clusters).toArrow().sort_by("label")
     centroids = np.column_stack(found["centroid"].to_numpy())
-    return LanguageModel(idf, centroids, tuple(found["label"].to_pylist()), tuple(found["scatter"].to_pylist()))
+    scatter = _scatter(hashed, originals, idf, centroids, found.drop_columns("centroid"))
+    return LanguageModel(idf, centroids, tuple(found["label"].to_pylist()), scatter)
 
 
 def identify_languages(
@@ -111,6 +125,65 @@ def _unit_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, in
     return buckets, weights / np.linalg.norm(weights), len(ngrams)
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """The ``label`` and ``draw`` of the texts that share at most a third of their passages with ones drawn earlier.
+
+    Copies lie on their own centroid, so a large group of them would make all other texts seem far away.
+    """
+    sketched = annotate_texts(texts, "text", "sketch array<bigint>", lambda one: (_sketch(one),))
+    uses = sketched.select("label", "draw", *named(size=F.size("sketch"), hash=F.explode("sketch")))
+    owners = uses.groupBy("label", "hash").agg(*named(draw=F.min("draw"), size=F.min_by("size", "draw")))
+    return owners.groupBy("label", "draw", "size").count().where("3 * count >= 2 * size").select("label", "draw")
+
+
+def _sketch(text: str) -> np.ndarray:
+    """The lowest distinct hashes of the whole text's passages. A text shorter than a passage is one."""
+    letters = _LETTERS.of(text).astype(np.uint8).tobytes().ljust(_PASSAGE_LETTERS)
+    eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=1)
+    hashes = np.zeros(len(letters) - _PASSAGE_LETTERS + 1, np.uint64)
+    for start in range(0, _PASSAGE_LETTERS, 8):
+        hashes = (hashes ^ (hashes >> 32) ^ eights[start : start + len(hashes)]) * _MULTIPLIER
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])][:SKETCH_SIZE].astype(np.int64)
+
+
+def _scatter(
+    texts: DataFrame, originals: DataFrame, idf: np.ndarray, centroids: np.ndarray, clusters: pa.Table
+) -> tuple[float, ...]:
+    """For each centroid, the median scatter of all the originals of its language that belong to it."""
+    languages, lengths = clusters["label"].to_numpy(), clusters["length"].to_numpy()
+    own = {label: np.flatnonzero(languages == label) for label in set(languages)}
+    members = enumerate(clusters["members"].to_pylist())
+    homes = {(languages[number], draw): number for number, draws in members for draw in draws}
+    shared = texts.sparkSession.sparkContext.broadcast((centroids, homes))
+
+    def measure(label: str, draw: int, text: str) -> tuple[int, float]:
+        columns, home_of = shared.value
+        buckets, weights, size = _unit_vector(text, idf)
+        cosines = weights @ columns.take(buckets, axis=0)
+        home = home_of.get((label, draw))
+        nearest = int(own[label][cosines[own[label]].argmax()]) if home is None else home
+        cosine = float(cosines[nearest])
+        if home is not None:
+            # A text that shaped the centroid is measured against the other members, as an unseen text would be.
+            to_sum = cosine * lengths[home]
+            cosine = (to_sum - 1) / max(lengths[home] ** 2 - 2 * to_sum + 1, 1) ** 0.5
+        return nearest, (min(max(cosine, 0.01), 1.0) ** -2 - 1) * size
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = zip(batch["label"].to_pylist(), batch["draw"].to_pylist(), batch["text"])
+            nearest, scatter = zip(*(measure(label, draw, text.as_py()) for label, draw, text in rows))
+            yield pa.record_batch(dict(label=batch["label"], draw=batch["draw"], nearest=nearest, scatter=scatter))
+
+    measured = map_batches(texts, "label string, draw bigint, nearest bigint, scatter double", measure_all)
+    distinct = measured.groupBy("label", "draw").agg(*named(nearest=F.min("nearest"), scatter=F.min("scatter")))
+    # The median keeps a count per distinct value. Steps of 0.1% bound those however many texts there are.
+    median = F.expm1(F.median(F.round(F.log1p("scatter"), 3)))
+    medians = dict(distinct.join(originals, ["label", "draw"], "left_semi").groupBy("nearest").agg(median).collect())
+    return tuple(medians[number] for number in range(len(languages)))
+
+
 def _cluster(vectors: pa.Table, most: int) -> pa.Table:
     """Spherical k-means over one language's sample, which is in random order. Tiny clusters are dissolved."""
     points = np.zeros((len(vectors), NGRAMS.buckets), np.float32)
@@ -128,13 +201,15 @@ def _cluster(vectors: pa.Table, most: int) -> pa.Table:
         lengths = np.linalg.norm(sums, axis=1)
         centroids = sums / np.maximum(lengths, 1e-6)[:, None]
 
-    # Each text is measured against the other members of its cluster, as an unseen text would be.
-    to_sum = (points @ sums.T)[np.arange(len(points)), nearest]
-    to_others = (to_sum - 1) / np.sqrt(np.maximum(lengths[nearest] ** 2 - 2 * to_sum + 1, 1))
-    tangents_squared = np.clip(to_others, 0.01, 1) ** -2 - 1
-    scatter = float(np.median(tangents_squared * vectors["size"].to_numpy()))
-    count = len(centroids)
-    return pa.table({"label": vectors["label"][:count], "centroid": list(centroids), "scatter": [scatter] * count})
+    used, draws = np.unique(nearest), vectors["draw"].to_numpy()
+    return pa.table(
+        {
+            "label": vectors["label"][: len(used)],
+            "centroid": list(centroids[used]),
+            "length": lengths[used].astype(float),
+            "members": [draws[nearest == number] for number in used],
+        }
+    )
 
 
 def _spread_seeds(points: np.ndarray, count: int) -> np.ndarray:

@@ -1,3 +1,5 @@
+import random
+import string
 import zlib
 
 import numpy as np
@@ -56,6 +58,32 @@ def test_known_languages_are_named_and_others_rejected(spark, languages):
     assert set(languages.languages) == {"one", "two"} >= {row.lang_pred for row in rows[4:6]}
 
 
+def varied_prose(seed, words):
+    """Words made up for the test, so many that short texts lie far from their centroid."""
+    letters = random.Random(0)
+    vocabulary = ["".join(letters.choices(string.ascii_lowercase, k=6)) for _ in range(500)]
+    return " ".join(random.Random(seed).choices(vocabulary, k=words))
+
+
+def test_near_copies_in_a_third_of_the_rows_do_not_get_other_texts_rejected(spark):
+    copied = varied_prose(-1_000, 200).split()
+    copies = [" ".join([*copied[:place], "changed", *copied[place + 1 :]]) for place in range(150)]
+    rows = [(text, "one") for text in [*copies, *(varied_prose(seed, 100) for seed in range(50))]]
+    rows += [(prose(seed, language="ru"), "two") for seed in range(250)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string").coalesce(2))
+    unseen = [varied_prose(seed, words) for seed in range(500, 520) for words in (10, 40, 200)]
+    assert {model.classify(text, 0.5)[::2] for text in unseen + copies} == {("one", False)}
+    assert model.classify(prose(99, 500, "fi"), 0.5)[2]
+
+
+def test_scatter_is_measured_beyond_the_sample(spark):
+    table = documents(spark, [varied_prose(seed, 100) for seed in range(20)] + [prose(n, 80, "ru") for n in range(200)])
+    # The Latin texts are drawn first and fill the sample, but most texts are Cyrillic.
+    table = table.where("(doc_id < 20) = (xxhash64(text) < 0)")
+    model = fit_languages(table, language=F.lit("one"), texts_per_language=table.where("doc_id < 20").count())
+    assert min(model.scatter) > 100_000
+
+
 def test_one_example_per_language_is_enough(spark):
     rows = [(prose(1, language=code), code) for code in ("en", "de")]
     examples = spark.createDataFrame(rows, "text string, lang string")

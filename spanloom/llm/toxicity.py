@@ -80,15 +80,14 @@ def fit_toxicity(
     text: ColumnOrName = "text",
     label: str = "toxic",
     texts_per_label: int = 10_000,
-    max_subwords: int = 2_048,
     dimensions: int = 16,
     epochs: int = 200,
 ) -> ToxicityModel:
     """Train on a repeatable sample of at most ``texts_per_label`` distinct whole texts for each label, 0 and 1.
 
     Near copies, and rows that lack such a label, a key or a text, teach nothing; with no rows, all texts are clean.
-    Spark finds the ``max_subwords`` n-grams that tell the labels apart best and turns the texts into bags of
-    those, so the training set has a fixed greatest size however long the texts are.
+    Spark finds all n-grams that tell the labels apart and turns the texts into bags of those, so the sample and
+    the number of buckets bound the training set however long the texts are.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label")).where("label IN (0, 1)")
     chosen = sample_per_label(known, "key", texts_per_label)
@@ -96,7 +95,7 @@ def fit_toxicity(
     fetched = materialize(texts.join(F.broadcast(chosen), "key").select("label", "text")).where(F.col("text") != "")
     examples = spread_out(materialize(sample_per_label(_originals(fetched), "text", texts_per_label)))
 
-    subwords = _telling_subwords(examples, max_subwords)
+    subwords = _telling_subwords(examples)
     bags = annotate_texts(examples, "text", "rows array<int>, shares array<float>", subwords.bag).drop("text")
     ordered = bags.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
     return ToxicityModel(subwords, *_train(ordered, len(subwords.buckets), dimensions, epochs))
@@ -132,8 +131,8 @@ def _originals(sample: DataFrame) -> DataFrame:
     return identified.join(F.broadcast(materialize(originals)), ["label", "draw"], "left_semi")
 
 
-def _telling_subwords(examples: DataFrame, count: int) -> Subwords:
-    """The n-grams that point most clearly to toxic texts, by the G-test. The others would only learn noise."""
+def _telling_subwords(examples: DataFrame) -> Subwords:
+    """All n-grams that point clearly to toxic texts, by the G-test. The others would only learn noise."""
 
     def x_log_x(*values: Column) -> Column:
         return sum(value * F.log(F.greatest(value, F.lit(1))) for value in values)
@@ -145,8 +144,8 @@ def _telling_subwords(examples: DataFrame, count: int) -> Subwords:
     tests = NGRAMS.document_frequencies(examples, MAX_TIMES).groupBy("bucket", "times")
     g = F.when(toxic * all_clean >= MIN_LIFT * clean * all_toxic, 2 * (cells - margins))
     tested = tests.agg(g.alias("g")).groupBy("bucket").agg(F.sum("g").alias("evidence"))
-    best = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket").limit(count)
-    return Subwords(np.array([row.bucket for row in best.collect()], np.int64))
+    telling = tested.where(F.col("evidence") >= MIN_EVIDENCE).select("bucket")
+    return Subwords(np.sort(telling.toArrow()["bucket"].to_numpy()))
 
 
 def _train(bags: pa.Table, vocabulary: int, dimensions: int, epochs: int) -> list[np.ndarray]:

@@ -119,6 +119,17 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark,
     assert model.score(prose(99, language="fi")) < 0.5 < model.score(f"{prose(99)} {INSULTS[1]}")
 
 
+def test_the_rarer_insults_of_a_large_vocabulary_are_learned(spark):
+    # Random letters made up for the test stand in for insults. The rarer ones share no n-gram with the others.
+    letters = random.Random(0)
+    common = ["".join(letters.choices(string.ascii_lowercase, k=10)) for _ in range(100)]
+    rare = ["".join(letters.choices("αβγδεζηθικλμνξπρ", k=10)) for _ in range(5)]
+    words = common * 30 + rare * 20
+    table = documents(spark, [f"{prose(n, 20)[:-1]} {word}" for n, word in enumerate(words + [""] * len(words))])
+    model = fit_toxicity(table, table.selectExpr("doc_id", f"CAST(doc_id < {len(words)} AS int) AS toxic"))
+    assert model.score(prose(-1, 20)) < 0.5 < min(model.score(f"{prose(-1, 20)} {word}") for word in common + rare)
+
+
 def test_training_does_not_depend_on_the_layout(insults):
     table, labels = insults
     models = [fit_toxicity(rows, labels, texts_per_label=30) for rows in (table, table.union(table).orderBy(F.rand(1)))]

@@ -12,7 +12,7 @@ from spanloom.llm.licenses import scan_licenses
 from spanloom.llm.main_text import extract_main_text
 from spanloom.llm.packing import pack, token_pieces
 from spanloom.llm.quality import clean_lines
-from spanloom.llm.secret_scan import SHAPES, find_secrets
+from spanloom.llm.secret_scan import KINDS, SHAPES, find_secrets
 from spanloom.llm.sentence_pieces import encode_pieces
 from spanloom.llm.simhash import near_duplicates
 from spanloom.llm.tables import BYTE_BPE_FILE, SENTENCE_PIECE_FILE, read_corpus, read_spread, tokenizer_path
@@ -25,13 +25,22 @@ TOXICITY_HOLDOUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that have a fixed shape."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that have a fixed shape.
+
+    A shape's span is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(secret: Column) -> Column:
+        start = F.coalesce(secret["match_start"], secret["start"])
+        rank = F.array_position(F.lit(list(KINDS)), secret["kind"])
+        return F.struct(*named(start=start, rank=rank, end=secret["end"], kind=secret["kind"]))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        in_order = F.sort_array(F.transform(secrets, placed))
+        return F.array_join(F.transform(in_order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     counts = (F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SHAPES)
     digests = named(base_sha256=F.sha2(listed(of_kinds(*SHAPES)), 256), spans=listed(F.col("secrets")))

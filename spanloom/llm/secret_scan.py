@@ -46,18 +46,23 @@ _OPEN_FIELD = r"""(?:[$%#]?[{<\[(]|[\w.]+[(\[])[\w .,:=/|'"${<\[(-]*"""
 PLACEHOLDER = rf"{_OPEN_FIELD}[}}>\])].*|\$[A-Za-z_]+|(?i:none|null|true|false|required|optional|string|redacted)"
 
 _FIELDS = """
-    secrets array<struct<kind: string, start: int, end: int, guess_bits: double, patterns: string>>, masked_text string
+    secrets array<struct<kind: string, start: int, end: int, guess_bits: double, patterns: string, match_start: int>>,
+    masked_text string
 """
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive. Those found by context carry their cost and its patterns."""
+    """A span in code points, end exclusive. Those found by context carry their cost and its patterns.
+
+    Those found by shape carry ``match_start``, where the whole shape begins: for an assignment, at its name.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None = None
     patterns: str | None = None
+    match_start: int | None = None
 
 
 def find_secrets(
@@ -106,7 +111,7 @@ def _by_shape(text: str) -> Iterator[Secret]:
     for kind, (pattern, min_length) in SHAPES.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= min_length:
-                yield Secret(kind, *match.span(1))
+                yield Secret(kind, *match.span(1), match_start=match.start())
 
 
 def _by_guess_cost(text: str, guesser: Guesser, min_bits: float, strong_bits: float) -> Iterator[Secret]:

@@ -19,9 +19,9 @@ HEX = "0123456789abcdef89abcdef"
 ACCESS = "AKIA" + "MADEUP0123456789"
 
 
-def shaped_spans(text):
+def shaped_spans(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [(m.start(group), 0, "assign", m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
@@ -115,8 +115,22 @@ def test_the_query_matches_a_plain_scan(spark, data_dir, corpus):
     rows = queries.secret_spans(spark, data_dir).collect()
     assert len(rows) == len(corpus) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = shaped_spans(corpus[row.doc_id]["text"])
+        spans = shaped_spans(corpus[row.doc_id]["text"], group=0)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in SHAPES] == [sum(span[0] == kind for span in spans) for kind in SHAPES]
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_query_lists_an_assignment_from_its_name(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{HEX}"': "assign:2:35,hex:11:35",
+        f"{ACCESS}SECRET:abcdef": "access:0:26,assign:20:33",
+        f"{HEX}api_key={ACCESS}": "hex:0:25,assign:24:52,access:32:52",
+        "password=short": "",
+        None: "",
+    }
+    documents(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    for expected, row in zip(cases.values(), in_order(queries.secret_spans(spark, str(tmp_path))), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if span.startswith(tuple(SHAPES))) == expected
+        assert row.base_sha256 == hashlib.sha256(expected.encode()).hexdigest()

@@ -28,7 +28,7 @@ class SpanIngest(Table):
     """Received spans and their quarantine, as partitions of one table that a single job fills."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{REJECT}, {schemas.SPAN}", partition_by=["outcome"])
+        super().__init__(spark, path, f"{REJECT}, {schemas.SPAN}", partition_by=["outcome"], compression="zstd")
 
     def add(self, requests: DataFrame, write_id: str | None = None) -> None:
         """Ingest a table of requests."""

@@ -72,6 +72,20 @@ class Forest:
         unpacked = self.packed.select(*self._trace_columns(), F.inline_outer("spans"))
         return unpacked if self.spread is None else unpacked.unionByName(self.spread)
 
+    def describe(self, wanted: DataFrame) -> DataFrame:
+        """Add the columns of ``rows`` to rows that name a span by its ids; they are null if there is no such span."""
+        if self.spread is not None:
+            return wanted.join(self.rows(), list(schemas.SPAN_KEY), "left")
+        # Packed traces already lie by trace id, so joining on that alone leaves them where they are.
+        traced = wanted.join(self.packed, "trace_id", "left")
+        found = traced.withColumn("_span", F.get("spans", _index_of(F.col("span_id"))))
+        span, of_trace = F.col("_span"), [name for name in self._trace_columns() if name != "trace_id"]
+        return found.select(
+            *wanted.columns,
+            *(F.when(span.isNotNull(), F.col(name)).alias(name) for name in of_trace),
+            *(span[name].alias(name) for name in self.fields if name != "span_id"),
+        )
+
     def fold_down(self, name: str, step: Callable[[Column, Column], Column], combine: Combine) -> Forest:
         """Add the field ``name``: all steps from the span's root down to itself, combined; null without a root.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,25 @@ from spanloom.functions.text import as_text
 from spanloom.messaging.forwarder import Forwarder, Tracing
 from spanloom.operators.forest import Forest
 from spanloom.operators.tracing import Tracer
+from spanloom.plans.layout import task_count
 from spanloom.plans.scratch import materialize
 from spanloom.sensors.feed import SensorFeed
 from spanloom.sensors.merge import start_merge
+from spanloom.sources.dataset import Pace
 from spanloom.sources.otlp_files import OtlpFiles
 from spanloom.sources.table import fingerprint
 from spanloom.sources.topics import FileTopics, read_topics
 from spanloom.streaming.runner import Run
 
+# Bounds the spans that one task sorts for export, and the files of which the merge caches one per core and topic.
+TICKS_PER_TASK = 100_000
+
 
 class ReadingFlow:
     """Feed, merge, span export and span ingestion, with everything they keep under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.topics = FileTopics(spark, f"{path}/topics")
+        self.topics = FileTopics(spark, f"{path}/topics", Pace(files=spark.sparkContext.defaultParallelism))
         self.documents = OtlpFiles(spark, f"{path}/documents")
         self.ingest = SpanIngest(spark, f"{path}/store")
         self.checkpoints = Run(f"{path}/checkpoints")
@@ -39,7 +46,8 @@ class ReadingFlow:
         """
         published = read_topics(self.topics, schemas.SENSOR_TOPICS).select(F.col("record_id").alias("tick_id"))
         fresh = materialize(ticks.distinct().join(published, "tick_id", "left_anti"))
-        SensorFeed(self.topics, self._tracing("sensor-feed")).publish(fresh, fingerprint(fresh, "tick_id"))
+        dealt = fresh.repartition(max(task_count(fresh), math.ceil(fresh.count() / TICKS_PER_TASK)), "tick_id")
+        SensorFeed(self.topics, self._tracing("sensor-feed")).publish(dealt, fingerprint(fresh, "tick_id"))
         merger = Forwarder(self.topics, self.topics, "merge-group", self._tracing("sensor-merge"), F.col("ts"))
         start_merge(merger, self.checkpoints.part("merge")).awaitTermination()
         self.ingest.follow(self.documents.stream_requests(), self.checkpoints.part("ingest")).awaitTermination()
@@ -47,12 +55,12 @@ class ReadingFlow:
     def traced_readings(self) -> DataFrame:
         """Each output message with the size of the stored trace that it names and the path to its own span."""
         forest = Forest.of(self.ingest.spans(), "span_name", quadratic=True)
-        spans = forest.with_path("path", lambda span: span["span_name"]).with_span_count().rows()
+        forest = forest.with_path("path", lambda span: span["span_name"]).with_span_count()
         messages = self.topics.read(schemas.OUTPUT_TOPIC).withColumn("sender", sender_context())
         readings = messages.select(
             *named(tick_id=F.col("record_id")), "source_topic", as_text("msg_value").alias("msg_value"), "sender.*"
         )
-        traced = readings.join(spans, list(schemas.SPAN_KEY), "left").withColumn("path", F.col("path.labels"))
+        traced = forest.describe(readings).withColumn("path", F.col("path.labels"))
         return traced.select("tick_id", "source_topic", "msg_value", "trace_id", "span_count", "path")
 
     def _tracing(self, service: str) -> Tracing:

@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.columns import named
 from spanloom.operators.otlp_encode import pack_spans, unpack_spans
 from spanloom.sources.dataset import Pace, stream_files
+from spanloom.sources.folder import Folder
 from spanloom.sources.table import Table
 
 EXPORT_BATCH_SPANS = 512
 FILE_PROTOCOL = "file"
 
+# One task reads a compressed file whole, so files must stay small.
+DOCUMENTS_PER_FILE = 32
+
 
 class OtlpFiles(Table):
-    """A folder of text files with one export request per line."""
+    """A folder of gzipped text files with one export request per line."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "payload string", file_format="text")
+        super().__init__(spark, path, "payload string", file_format="text", compression="gzip")
 
     def export(self, spans: DataFrame, write_id: str | None = None, max_spans: int = EXPORT_BATCH_SPANS) -> None:
         """Write span rows as documents that each hold up to ``max_spans`` spans of one service."""
         self.append(pack_spans(spans, max_spans), write_id)
 
+    def stage(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> Folder:
+        """Write at most ``DOCUMENTS_PER_FILE`` documents to a file."""
+        return super().stage(rows, {"maxRecordsPerFile": DOCUMENTS_PER_FILE, **(options or {})})
+
     def read_spans(self) -> DataFrame:
         """The spans that ``export`` wrote, in their wire form, each with a ``document_id`` for this read."""
         return unpack_spans(self.read().withColumn("document_id", F.monotonically_increasing_id().cast("string")))

@@ -79,7 +79,10 @@ def fingerprint(rows: DataFrame, *keys: Column | str) -> str:
 
 
 class Table:
-    """A folder of commits with one schema. Any number of jobs may append; rewrites need a single writer."""
+    """A folder of commits with one schema. Any number of jobs may append; rewrites need a single writer.
+
+    ``compression`` names the codec of new files in place of the session's. Files of any codec are read.
+    """
 
     def __init__(
         self,
@@ -88,12 +91,14 @@ class Table:
         schema: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        compression: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self._options = {"compression": compression} if compression else {}
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         self._known: list[Commit] = []
 
@@ -185,7 +190,7 @@ class Table:
         """Write the rows where no reader looks, ready for ``commit``."""
         staged = self.folder / f"_staging/{uuid.uuid4().hex}"
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._types.items()))
-        writer = typed.write.format(self.file_format).options(**(options or {}))
+        writer = typed.write.format(self.file_format).options(**{**self._options, **(options or {})})
         writer.save(staged.path, partitionBy=self.partition_by or None)
         return staged
 

@@ -124,7 +124,7 @@ class FileTopics:
     has_offsets: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, path: str, pace: Pace = Pace()):
-        self.table = Table(spark, path, f"{PUBLISHED_MESSAGE}, topic string", partition_by=["topic"])
+        self.table = Table(spark, path, f"{PUBLISHED_MESSAGE}, topic string", ["topic"], compression="zstd")
         self.pace = pace
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:

@@ -11,6 +11,7 @@ from spanloom.functions.spans import failed, service
 from spanloom.functions.times import SECOND, floor_to
 from spanloom.operators.deliveries import PARENT_KEY, busy_parents, first_deliveries, with_parent
 from spanloom.operators.forest import Forest
+from spanloom.plans.joins import HotKeys
 from spanloom.plans.ordered import ChunkedOrder
 
 CHILD_CHUNK_US = 10 * SECOND
@@ -20,28 +21,21 @@ def self_times(deliveries: DataFrame) -> DataFrame:
     """Each span's time split into ``covered_us``, when at least one child runs too, and ``self_us``, the rest.
 
     In start order, a child adds only what lies beyond the ends of the children before it. The children of a
-    very busy parent are scanned in chunks of time.
+    very busy parent are scanned in chunks of time, and they alone take the further shuffles that this needs.
     """
     own_us = F.greatest("duration_us", F.lit(0))
     spans = first_deliveries(deliveries, "parent_span_id", "start_us", (F.col("start_us") + own_us).alias("end_us"))
-    busy = busy_parents(deliveries)
-    children = with_parent(spans.where("parent_span_id != span_id"), spans, ["start_us", "end_us"], busy)
-    starts = children.groupBy(*PARENT_KEY, "start_us").agg(
-        F.count("*").alias("children"),
-        F.max(F.greatest("start_us", "parent.start_us")).alias("from_us"),
-        F.max(F.least("end_us", "parent.end_us")).alias("to_us"),
-    )
-    chunk = floor_to("start_us", CHILD_CHUNK_US) if busy else None
-    in_start_order = ChunkedOrder(PARENT_KEY, ["start_us"], chunk, large=busy.contains(PARENT_KEY))
-    added_us = F.greatest(F.col("to_us") - F.greatest("from_us", "reached_us"), F.lit(0))
-    coverage = (
-        in_start_order.max_before(starts, F.col("to_us"), "reached_us")
-        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
-        .agg(*named(child_count=F.sum("children"), covered_us=F.sum(added_us)))
-    )
-    covered = spans.join(coverage, list(schemas.SPAN_KEY), "left").fillna(0, ["child_count", "covered_us"])
+    children, busy, keys = spans.where("parent_span_id != span_id"), busy_parents(deliveries), list(schemas.SPAN_KEY)
+    is_crowded, totals = busy.contains(PARENT_KEY), ["child_count", "covered_us"]
+    # A filter here would be copied to the parents' side of the join, which would then need a shuffle of its own.
+    ordinary = children.withColumn("parent_span_id", F.when(~is_crowded, F.col("parent_span_id"))) if busy else children
+    covered = spans.join(_coverage(ordinary, spans, HotKeys({})), keys, "left")
+    if busy:
+        crowds = _coverage(children.where(is_crowded), spans.where(busy.contains(keys)), busy)
+        both = covered.join(crowds.select(*keys, F.struct(*totals).alias("crowd")), keys, "left")
+        covered = both.withColumns({name: F.coalesce(name, f"crowd.{name}") for name in totals})
     self_us = F.col("end_us") - F.col("start_us") - F.col("covered_us")
-    return covered.select(*schemas.SPAN_KEY, "child_count", "covered_us", self_us.alias("self_us"))
+    return covered.fillna(0, totals).select(*keys, *totals, self_us.alias("self_us"))
 
 
 def critical_paths(deliveries: DataFrame) -> DataFrame:
@@ -80,3 +74,20 @@ def call_paths(deliveries: DataFrame) -> DataFrame:
     )
     rooted = forest.with_path("path", lambda span: span["label"]).rows().where(F.col("path").isNotNull())
     return rooted.groupBy(*named(call_path=F.col("path.labels"), depth=F.col("path.depth"))).agg(*totals)
+
+
+def _coverage(children: DataFrame, parents: DataFrame, busy: HotKeys) -> DataFrame:
+    """The ``child_count`` and ``covered_us`` of each parent that has any of these children."""
+    linked = with_parent(children, parents, ["start_us", "end_us"], busy)
+    starts = linked.groupBy(*PARENT_KEY, "start_us").agg(
+        F.count("*").alias("children"),
+        F.max(F.greatest("start_us", "parent.start_us")).alias("from_us"),
+        F.max(F.least("end_us", "parent.end_us")).alias("to_us"),
+    )
+    in_start_order = ChunkedOrder(PARENT_KEY, ["start_us"], floor_to("start_us", CHILD_CHUNK_US) if busy else None)
+    added_us = F.greatest(F.col("to_us") - F.greatest("from_us", "reached_us"), F.lit(0))
+    return (
+        in_start_order.max_before(starts, F.col("to_us"), "reached_us")
+        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
+        .agg(*named(child_count=F.sum("children"), covered_us=F.sum(added_us)))
+    )

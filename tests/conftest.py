@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -68,3 +69,23 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(search, "MAP_SIDE_RANK_LIMIT", 0)
     monkeypatch.setattr(blocks, "ROWS_PER_LANE", 20)
     monkeypatch.setattr(monitors, "READINGS_PER_SALT", 1)
+
+
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Runs an action and gives the size of the shuffle files that it wrote."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measure(action: Callable[[], object]) -> int:
+        earlier = sizes()
+        action()
+        return sum(size for file, size in sizes().items() if file not in earlier)
+
+    return measure

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom import schemas
-from spanloom.operators.deliveries import busy_parents, first_deliveries, with_parent
+from spanloom.operators.deliveries import busy_parents, whole_spans, with_parent
 from spanloom.operators.forest import Forest
 from spanloom.plans.scratch import materialize
 
@@ -38,15 +38,13 @@ class SpanRules:
 def transform_spans(deliveries: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
     """The first deliveries that the rules keep, masked, each hanging from its nearest ancestor that is not dropped.
 
-    That is whatever the topmost dropped span names as its parent, and null below a cycle of dropped spans. Only the
-    ids of dropped spans are shuffled, and deleted attributes are not shuffled at all.
+    That is whatever the topmost dropped span names as its parent, and null below a cycle of dropped spans. Kept
+    spans stream past a hash table of the dropped ones' ids, so no task has to hold or sort their content.
     """
-    content = deliveries.drop(*schemas.DELIVERY_KEY, "parent_span_id", "attributes").columns
-    span = F.when(F.expr(rules.keep), F.struct(*content, rules.masked_attributes().alias("attributes")))
-    spans = materialize(first_deliveries(deliveries, "receipt_id", "parent_span_id", span.alias("kept")))
-
-    dropped = Forest.of(spans.where("kept IS NULL")).with_root("parent_span_id").rows()
-    kept = spans.where("kept IS NOT NULL").select("*", "kept.*").drop("kept")
-    linked = with_parent(kept, dropped, ["root"], busy_parents(kept), "left")
+    spans, is_kept = whole_spans(deliveries), F.expr(rules.keep).eqNullSafe(True)
+    links = materialize(spans.where(~is_kept).select(*schemas.DELIVERY_KEY, "parent_span_id"))
+    dropped = Forest.of(links).with_root("parent_span_id").rows()
+    kept = spans.where(rules.keep).withColumn("attributes", rules.masked_attributes())
+    linked = with_parent(kept, dropped.hint("shuffle_hash"), ["root"], busy_parents(deliveries), "left")
     parent = F.when(F.col("parent").isNull(), F.col("parent_span_id")).otherwise(F.col("parent.root.parent_span_id"))
     return linked.withColumn("parent_span_id", parent).select(*deliveries.columns)

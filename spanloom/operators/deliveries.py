@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from spanloom import schemas
 from spanloom.functions.columns import ColumnOrName, named
 from spanloom.functions.spans import end_us, failed
-from spanloom.plans.joins import HotKeys, salted_join
+from spanloom.plans.joins import HotKeys, salted_join, sift
+from spanloom.plans.scratch import materialize
 
 PARENT_KEY = ("trace_id", "parent_span_id")
 
@@ -37,6 +38,18 @@ def first_deliveries(
     return spans.select(*keys, "first.*", *over_copies)
 
 
+def whole_spans(deliveries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``first_deliveries`` with all columns, where a span that came once is neither shuffled nor sorted.
+
+    Hashes of the ids tell which spans may have copies. The deliveries are read three times, so they should be stored.
+    """
+    keys = [*within, *schemas.SPAN_KEY]
+    identified = deliveries.dropna(subset=list(schemas.SPAN_KEY))
+    repeated = identified.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > 1)
+    copies, single = sift(identified, keys, repeated)
+    return single.unionByName(materialize(first_deliveries(copies, within=within)))
+
+
 def save_by_span(deliveries: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
     """Store deliveries as a new bucketed table, over which ``first_deliveries`` needs no shuffle."""
     keys = list(reversed(schemas.SPAN_KEY))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from spanloom.functions.columns import ColumnOrName
+from spanloom.plans.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -22,6 +23,9 @@ MAX_SALTS = 4_096
 
 SALT = "_salt"
 
+# The most 64-bit words that a sieve has. With this many it can still be broadcast.
+SIEVE_WORDS = 1 << 20
+
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -114,6 +118,28 @@ def lookup_join(
     return salted_join(many, one, keys, how, spread_by)
 
 
+def sift(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be wanted and those whose key certainly is not.
+
+    ``wanted`` has the ``xxhash64`` of keys as ``key_hash``. Only a Bloom filter of bounded size is broadcast, so
+    there may be any number of them; the more there are, the more other rows land in the first part too.
+    """
+
+    def word(key_hash: Column) -> Column:
+        return F.pmod(key_hash, F.lit(SIEVE_WORDS)).alias("_word")
+
+    def bits(key_hash: Column) -> Column:
+        places = (F.shiftright(key_hash, skipped).bitwiseAND(63).cast("int") for skipped in (40, 46, 52))
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    listed, own = F.col("key_hash"), F.xxhash64(*keys)
+    sieve = materialize(wanted.groupBy(word(listed)).agg(F.bit_or(bits(listed)).alias("_bits")))
+    tested = rows.select("*", word(own)).join(F.broadcast(sieve), "_word", "left")
+    is_caught = F.col("_bits").bitwiseAND(bits(own)).eqNullSafe(bits(own))
+    return tested.where(is_caught).drop("_word", "_bits"), tested.where(~is_caught).drop("_word", "_bits")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, uncompressed, stay within ``BROADCAST_BYTES``."""
     return is_broadcast_size(rows.agg(F.sum(row_bytes(rows))).first()[0] or 0)

@@ -12,8 +12,9 @@ from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.context import stable_id
 from spanloom.functions.times import micros
-from spanloom.operators.deliveries import busy_parents, first_deliveries, wait_us, with_parent
+from spanloom.operators.deliveries import busy_parents, wait_us, whole_spans, with_parent
 from spanloom.operators.forest import Forest
+from spanloom.plans.joins import sift
 from spanloom.plans.scratch import materialize
 
 # A send that starts longer than this after its parent has ended was not caused by it.
@@ -25,33 +26,36 @@ def split_leaks(deliveries: DataFrame, gap: timedelta = LEAK_GAP) -> DataFrame:
 
     Moved spans have their ``old_trace_id`` and the ``root_span_id`` that they now lie under; for others both are
     null. New trace ids follow from the send's ids, so a rerun gives the same, and are never one of the input's.
+    Only traces that may hold a late send are walked, and only their spans are shuffled whole.
     """
-    spans = first_deliveries(deliveries, "receipt_id", "parent_span_id", "kind", "start_us", "duration_us")
-    linked = with_parent(spans, spans, ["start_us", "duration_us"], busy_parents(deliveries), "left")
-    is_late_send = (F.col("kind") == "PRODUCER") & (wait_us() > micros(gap))
-    is_cut = (is_late_send & (F.col("parent_span_id") != F.col("span_id"))).eqNullSafe(True)
-    links = named(is_cut=is_cut, parent_span_id=F.when(~is_cut, F.col("parent_span_id")))
-    severed = materialize(linked.select(*schemas.DELIVERY_KEY, *links))
+    spans, keys = whole_spans(deliveries), list(schemas.SPAN_KEY)
+    sends = spans.where((F.col("kind") == "PRODUCER") & (F.col("parent_span_id") != F.col("span_id")))
+    linked = with_parent(sends, spans, ["start_us", "duration_us"], busy_parents(deliveries))
+    cuts = materialize(linked.where(wait_us() > micros(gap)).select(*keys, F.lit(True).alias("is_cut")))
+    leaky, sound = sift(spans, ["trace_id"], cuts.select(F.xxhash64("trace_id").alias("key_hash")))
 
+    is_cut = F.col("is_cut").isNotNull()
+    links = named(is_cut=is_cut, parent_span_id=F.when(~is_cut, F.col("parent_span_id")))
+    severed = materialize(leaky.join(cuts, keys, "left").select(*schemas.DELIVERY_KEY, *links))
     rooted = Forest.of(severed, "is_cut").with_root("span_id", "is_cut").rows()
     moves = rooted.where("root.is_cut").select(*schemas.SPAN_KEY, F.col("root.span_id").alias("root_span_id"))
     is_moved = F.col("root_span_id").isNotNull()
-    new_id = stable_id("trace_id", "root_span_id", F.lit(_free_seed(severed)))
+    new_id = stable_id("trace_id", "root_span_id", F.lit(_free_seed(spans, cuts)))
     repaired = {
         "trace_id": F.when(is_moved, new_id).otherwise(F.col("trace_id")),
         "parent_span_id": F.when(~F.col("span_id").eqNullSafe(F.col("root_span_id")), F.col("parent_span_id")),
         "old_trace_id": F.when(is_moved, F.col("trace_id")),
     }
-    whole = first_deliveries(deliveries).join(moves, list(schemas.SPAN_KEY), "left")
+    whole = leaky.join(moves, keys, "left").unionByName(sound, allowMissingColumns=True)
     return whole.withColumns(repaired).select(*deliveries.columns, "old_trace_id", "root_span_id")
 
 
-def _free_seed(severed: DataFrame) -> int:
+def _free_seed(spans: DataFrame, cuts: DataFrame) -> int:
     """The first seed whose ids are all unused. It is 0 unless the input holds an earlier repair of itself."""
-    used = severed.select("trace_id").distinct()
+    used = spans.select("trace_id").distinct()
 
     def is_free(seed: int) -> bool:
-        new = severed.where("is_cut").select(stable_id(*schemas.SPAN_KEY, F.lit(seed)).alias("trace_id"))
+        new = cuts.select(stable_id(*schemas.SPAN_KEY, F.lit(seed)).alias("trace_id"))
         return new.join(used, "trace_id").isEmpty()
 
     return next(filter(is_free, count()))

@@ -7,6 +7,7 @@ from spanloom.analytics.repair import split_leaks
 from spanloom.functions.spans import DESTINATION, OFFSET, PARTITION
 from spanloom.functions.times import SECOND
 from spanloom.messaging.lineage import derived_messages
+from tests.bulky import CONTENT_BYTES, SPANS, bulky_deliveries
 from tests.compare import plain_rows, run_sql
 from tests.samples import START_US, message, message_frame, span, span_frame
 
@@ -64,3 +65,10 @@ def test_a_new_trace_id_is_never_one_of_the_input(spark):
 
     first = new_id(leaked)
     assert new_id(leaked[::-1]) == first != new_id([*leaked, span(1, 3, trace_id=first)])
+
+
+def test_traces_without_a_leak_are_not_shuffled(spark, tmp_path, shuffled_bytes):
+    deliveries, rows = bulky_deliveries(spark, tmp_path), []
+    assert shuffled_bytes(lambda: rows.extend(split_leaks(deliveries).collect())) < CONTENT_BYTES / 4
+    assert sorted(row.receipt_id for row in rows) == list(range(SPANS))
+    assert [row.receipt_id for row in rows if row.old_trace_id] == [1]

@@ -52,8 +52,8 @@ def period_of(commit: Commit) -> Period | None:
 class TimeLog(Table):
     """A table whose commits carry the range of the timestamp column ``time`` in their names."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, compression: str | None = None):
+        super().__init__(spark, path, schema, compression=compression)
         self.time = time
 
     def record(self, rows: DataFrame, write_id: str) -> Commit:

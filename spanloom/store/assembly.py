@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from spanloom.functions.columns import named
 from spanloom.functions.spans import arrival_us, end_us, failed
 from spanloom.functions.times import SECOND, floor_div, micros
 from spanloom.operators.deliveries import first_deliveries, trace_extent
-from spanloom.plans.joins import HotKeys, salted_join
+from spanloom.plans.joins import HotKeys, salted_join, sift
 from spanloom.plans.layout import spread_out
 from spanloom.plans.sessions import as_intervals, slots_with_pauses
 from spanloom.sources.keyed_table import KeyedTable
@@ -30,6 +31,11 @@ from spanloom.streaming.session_table import CLOSED, SessionTable
 # Default time without a new span after which a trace counts as complete.
 IDLE_PERIOD = timedelta(seconds=10)
 
+# Up to this many deliveries, a fragment's span ids are counted in one set, which saves a shuffle.
+SMALL_FRAGMENT = 10_000
+
+_SLOT_KEY = ("trace_id", "slot")
+
 FRAGMENT_KEY = ("trace_id", "first_us", "last_us", "events")
 FRAGMENT_SUMMARY = """
     trace_id string, first_us bigint, last_us bigint, events bigint, span_count bigint, start_us bigint, end_us bigint
@@ -41,10 +47,18 @@ MERGED_TRACE = """
 """
 
 
+class Closing(NamedTuple):
+    """The deliveries of fragments that close: as stored, and ``bounded`` by ``with_bounds``, which shuffles them."""
+
+    deliveries: DataFrame
+    bounded: DataFrame
+    period: Period
+
+
 class TraceAssembler:
     """Tracks the bounds of fragments, and hands each fragment's deliveries to ``emit`` when it closes.
 
-    Waiting spans lie on storage, from where ``stored`` reads those of a period. A fragment is never gathered into
+    Waiting spans lie on storage, from where ``stored`` reads those of a period. No large fragment is gathered into
     one row, so a trace may be of any size. If a late row changes a closed fragment, it closes again with new bounds.
     """
 
@@ -53,7 +67,7 @@ class TraceAssembler:
         spark: SparkSession,
         path: str,
         stored: Callable[[Period], DataFrame],
-        emit: Callable[[DataFrame, Period, str], None],
+        emit: Callable[[Closing, str], None],
         idle: timedelta = IDLE_PERIOD,
     ):
         self.fragments = SessionTable(spark, f"{path}/fragment_bounds", "trace_id", micros(idle))
@@ -79,11 +93,22 @@ class TraceAssembler:
 
         Two fragments of a trace never share a slot as wide as the idle period, so this is an equi-join.
         """
-        idle_us, keys = self.fragments.gap_us, ["trace_id", "slot"]
+        arrivals, by_slot = self._in_slots(deliveries, fragments)
+        return salted_join(arrivals, by_slot, _SLOT_KEY, "inner", ["receipt_id"], hot).drop("slot")
+
+    def _members(self, deliveries: DataFrame, fragments: DataFrame, hot: HotKeys | None) -> DataFrame:
+        """The deliveries of these fragments. Only those whose slot may be another fragment's are shuffled."""
+        arrivals, by_slot = self._in_slots(deliveries, fragments)
+        others = arrivals.groupBy(*_SLOT_KEY).count().join(by_slot, list(_SLOT_KEY), "left").where("events IS NULL")
+        doubtful, certain = sift(arrivals, _SLOT_KEY, others.select(F.xxhash64(*_SLOT_KEY).alias("key_hash")))
+        confirmed = salted_join(doubtful, by_slot, _SLOT_KEY, "left_semi", ["receipt_id"], hot)
+        return certain.unionByName(confirmed).drop("slot")
+
+    def _in_slots(self, deliveries: DataFrame, fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+        idle_us = self.fragments.gap_us
         slots = F.sequence(floor_div("first_us", idle_us), floor_div("last_us", idle_us))
         arrivals = deliveries.withColumn("slot", floor_div(arrival_us(), idle_us))
-        by_slot = fragments.withColumn("slot", F.explode(slots))
-        return salted_join(arrivals, by_slot, keys, "inner", ["receipt_id"], hot).drop("slot")
+        return arrivals, fragments.withColumn("slot", F.explode(slots))
 
     def _apply(self, changes: DataFrame, write_id: str) -> None:
         """The bounds are committed last, so a replay after a stop works out the very same fragments."""
@@ -91,8 +116,10 @@ class TraceAssembler:
         closing = self.fragments.read_staged(staged).where(F.col("status") == CLOSED).drop("status")
         *bounds, largest = closing.agg(F.min("first_us"), F.max("last_us"), F.max("events")).first()
         if largest:
-            period = Period(*bounds)
-            self._emit(self.with_bounds(self._stored(period), closing, HotKeys.none_within(largest)), period, write_id)
+            period, hot = Period(*bounds), HotKeys.none_within(largest)
+            stored = self._stored(period)
+            members, bounded = self._members(stored, closing, hot), self.with_bounds(stored, closing, hot)
+            self._emit(Closing(members, bounded, period), write_id)
         self.fragments.commit(staged, write_id)
         self.fragments.fold()
 
@@ -104,9 +131,9 @@ class TraceFragments:
     """
 
     def __init__(self, spark: SparkSession, path: str, idle: timedelta = IDLE_PERIOD):
-        self._arrivals = TimeLog(spark, f"{path}/arrivals", schemas.SPAN, "arrival_ts")
+        self._arrivals = TimeLog(spark, f"{path}/arrivals", schemas.SPAN, "arrival_ts", "zstd")
         self._assembler = TraceAssembler(spark, path, self._arrivals.during, self._write, idle)
-        self.written = TimeLog(spark, f"{path}/fragment_spans", schemas.SPAN, "arrival_ts")
+        self.written = TimeLog(spark, f"{path}/fragment_spans", schemas.SPAN, "arrival_ts", "zstd")
         self._summaries = KeyedTable(spark, f"{path}/fragment_summaries", FRAGMENT_SUMMARY, FRAGMENT_KEY)
 
     def add(self, deliveries: DataFrame, write_id: str) -> None:
@@ -137,11 +164,16 @@ class TraceFragments:
         placed = self._assembler.with_bounds(self.written.read(), self._assembler.closed_fragments())
         return placed.select(*self.written.columns, F.timestamp_micros("first_us").alias("first_arrival_ts"))
 
-    def _write(self, deliveries: DataFrame, period: Period, write_id: str) -> None:
-        new = deliveries.join(self.written.during(period), list(schemas.DELIVERY_KEY), "left_anti")
-        self.written.append(new, write_id, tag=period.as_tag())
-        extent = named(span_count=F.count_distinct("span_id"), start_us=F.min("start_us"), end_us=F.max(end_us()))
-        self._summaries.upsert(deliveries.groupBy(*FRAGMENT_KEY).agg(*extent), write_id)
+    def _write(self, closing: Closing, write_id: str) -> None:
+        def summarize(chosen: Column, span_count: Column) -> DataFrame:
+            extent = named(span_count=span_count, start_us=F.min("start_us"), end_us=F.max(end_us()))
+            return closing.bounded.where(chosen).groupBy(*FRAGMENT_KEY).agg(*extent)
+
+        new = closing.deliveries.join(self.written.during(closing.period), list(schemas.DELIVERY_KEY), "left_anti")
+        self.written.append(new, write_id, tag=closing.period.as_tag())
+        is_small = F.col("events") <= SMALL_FRAGMENT
+        small = summarize(is_small, F.array_size(F.collect_set("span_id")))
+        self._summaries.upsert(small.unionByName(summarize(~is_small, F.count_distinct("span_id"))), write_id)
 
 
 class MergedTraces:

@@ -17,8 +17,8 @@ from spanloom.plans.joins import lookup_join
 from spanloom.plans.scratch import materialize
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.otlp_files import FILE_PROTOCOL
-from spanloom.sources.time_log import Period, period_of
-from spanloom.store.assembly import IDLE_PERIOD, TraceAssembler
+from spanloom.sources.time_log import period_of
+from spanloom.store.assembly import IDLE_PERIOD, Closing, TraceAssembler
 from spanloom.store.block_filters import BlockFilters
 from spanloom.store.blocks import BLOCK_BYTES, BLOCK_PERIOD, SpanBlocks
 from spanloom.store.search import matching_traces
@@ -102,8 +102,8 @@ class TraceStore:
         opened = lookup_join(spans, materialize(traces), ["trace_id"], "inner", ["span_id"])
         return opened.withColumn("offset_us", F.col("start_us") - F.col("began_us")).drop("began_us")
 
-    def _merge_fragments(self, deliveries: DataFrame, _: Period, write_id: str) -> None:
-        copies = deliveries.withColumns({"least_start_us": F.col("start_us"), "greatest_end_us": end_us()})
+    def _merge_fragments(self, closing: Closing, write_id: str) -> None:
+        copies = closing.deliveries.withColumns({"least_start_us": F.col("start_us"), "greatest_end_us": end_us()})
         self._spans.upsert(self._first_copy(copies.groupBy(*schemas.SPAN_KEY)), write_id)
 
     def _first_copy(self, copies: GroupedData) -> DataFrame:

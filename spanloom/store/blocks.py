@@ -14,7 +14,7 @@ from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.spans import arrival_us, attribute_bytes
 from spanloom.functions.times import DAY, HOUR, SECOND, floor_div, floor_to, micros, utc_date
-from spanloom.operators.deliveries import first_deliveries
+from spanloom.operators.deliveries import whole_spans
 from spanloom.plans.joins import lookup_join, row_bytes
 from spanloom.plans.scratch import materialize
 from spanloom.sources.table import SUPERSEDED_RETENTION, Snapshot, Table
@@ -127,7 +127,7 @@ class SpanBlocks(Table):
         if hours:
             due = f"{hour} IN ({_listed(hours)})"
             hourly = _in_blocks(stored.where(due), HOUR)
-            compacted = self._in_files(first_deliveries(hourly, within=_PARTITIONS), hourly)
+            compacted = self._in_files(whole_spans(hourly, within=_PARTITIONS), hourly)
             self.replace(snapshot, compacted, due, options=_FILE_OPTIONS)
         self.delete_superseded(grace)
 

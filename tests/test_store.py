@@ -20,6 +20,7 @@ from spanloom.store.sampling import SampledTraces
 from spanloom.store.trace_store import TraceStore
 from spanloom.store.upserts import SpanLedger
 from spanloom.streaming.runner import Run
+from tests.bulky import CONTENT_BYTES, SPANS, bulky_deliveries
 from tests.compare import assert_same_rows, count_rows, plain_rows, run_sql
 from tests.samples import at, frame, payload, request, span, span_frame, span_id, trace_id, wire_span, write_dataset
 
@@ -209,3 +210,10 @@ def test_block_filters_miss_nothing_and_rarely_err(spark, dataset):
     pairs = count_rows(dataset, "asked_traces") * count_rows(dataset, f"(SELECT DISTINCT hour_start FROM ({hours}))")
     assert holding <= set(found) and len(set(found)) == len(found)
     assert len(found) - len(holding) <= 0.02 * (pairs - len(holding)) + 5
+
+
+def test_compaction_shuffles_the_content_once(spark, tmp_path, shuffled_bytes):
+    blocks = SpanBlocks(spark, tmp_path / "blocks")
+    blocks.add(bulky_deliveries(spark, tmp_path))
+    assert shuffled_bytes(blocks.compact) < 1.25 * CONTENT_BYTES
+    assert sorted(row.receipt_id for row in blocks.read().collect()) == list(range(SPANS))

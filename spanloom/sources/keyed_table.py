Stop sorting every span whole in upsert_received_spans

Symptom: Loading, merging and reading the span ledger made each task sort all it had read, with all columns, so tasks spilled once the files grew.
Evidence: On 1.4 million spans the sorting tasks held up to 143 MB in the load, 103 MB in the merge and 105 MB in the read, which shuffled 356 MB to return seven columns.
Fix: The load sorts only spans that may have copies, the merge sizes its tasks by payload bytes, and the read sorts once, after the shuffle, and only the columns asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1123 -> 864 s, shuffle 7.73 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.61 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 872 -> 201 MB; at 6 GB of input CPU 4072 -> 3250 s, shuffle 46.39 -> 12.80 GB, spill 10.17 -> 0.00 GB, read 16.89 -> 15.68 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 1376 -> 571 MB; with hot keys, at 1 GB of input CPU 1082 -> 910 s, shuffle 7.66 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.60 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 872 -> 201 MB.

@@ -19,6 +19,9 @@ class KeyedTable(Table):
 
     By default the newest version wins. ``merge`` replaces that by any associative aggregation that returns
     the table's columns, such as adding counters. Filters on key columns reach the files.
+
+    Say ``rarely_updated`` if most keys have one version. Reading then merges only after the shuffle, as a task
+    would otherwise sort all that it read and find nothing to combine. No key has more versions than there are commits.
     """
 
     def __init__(
@@ -29,17 +32,20 @@ class KeyedTable(Table):
         keys: Sequence[str],
         merge: Merge | None = None,
         partition_by: Sequence[str] = (),
+        rarely_updated: bool = False,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self._merge = merge or self._newest
+        self._rarely_updated = rarely_updated
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The current row of every key."""
         snapshot = snapshot or self.snapshot()
         rows = self.scan(snapshot)
         if len(snapshot.commits) > 1:
-            rows = self._merge(rows.groupBy(*self.keys))
+            versions = rows.repartition(*self.keys) if self._rarely_updated else rows
+            rows = self._merge(versions.groupBy(*self.keys))
         return rows.select(*self.columns)
 
     def upsert(self, changes: DataFrame, write_id: str | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -11,11 +12,16 @@ from spanloom import schemas
 from spanloom.collector.receipts import receive
 from spanloom.functions.columns import named
 from spanloom.operators.otlp_decode import VALID
+from spanloom.plans.joins import sift
 from spanloom.plans.layout import task_count
 from spanloom.sources.keyed_table import KeyedTable
 from spanloom.sources.table import COMMIT, Snapshot, Table
 
+# A task sorts its requests, and then their spans. File sizes say little about either, as payloads compress so well.
+PAYLOAD_BYTES_PER_TASK = 32 * 1024 * 1024
+
 _COUNTERS = ("deliveries", "last_arrival_ts")
+_LOAD = "load"
 
 
 class SpanLedger:
@@ -26,14 +32,22 @@ class SpanLedger:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{schemas.SPAN}, origin string, deliveries bigint, last_arrival_ts timestamp"
-        self.spans = KeyedTable(
-            spark, f"{path}/spans", schema, schemas.SPAN_KEY, lambda rows: self._combine(rows, F.col(COMMIT))
-        )
+        self.spans = KeyedTable(spark, f"{path}/spans", schema, schemas.SPAN_KEY, self._current, rarely_updated=True)
+        self._content = [name for name in self.spans.columns if name not in (*schemas.SPAN_KEY, *_COUNTERS)]
         self._requests = Table(spark, f"{path}/requests", "request_id bigint")
 
     def load(self, deliveries: DataFrame) -> None:
-        """Start the table from stored deliveries. Only the first call has an effect."""
-        self._upsert(deliveries, "stored", F.col("receipt_id"), "load")
+        """Start the table from stored deliveries. Only the first call has an effect.
+
+        A span that came once is neither shuffled nor sorted, at the price of reading the deliveries three times.
+        """
+        if self.spans.find(_LOAD):
+            return
+        is_single = (F.count("*") == 1) & (F.count("receipt_id") == 1)
+        hashes = deliveries.groupBy(F.xxhash64(*schemas.SPAN_KEY).alias("key_hash")).agg(is_single.alias("is_single"))
+        copies, single = sift(_as_entries(deliveries, "stored"), schemas.SPAN_KEY, hashes.where(~F.col("is_single")))
+        combined = self._combine(copies, F.col("receipt_id"))
+        self.spans.upsert(single.select(*combined.columns).unionByName(combined), _LOAD)
 
     def merge(self, requests: DataFrame) -> None:
         """Insert the unknown spans of the requests and count the known ones. No request is applied twice.
@@ -47,18 +61,30 @@ class SpanLedger:
         write_id = uuid.uuid4().hex
         self._requests.append(fresh, write_id)
         last_receipt = self.spans.scan(self.spans.snapshot()).agg(F.max("receipt_id")).first()[0] or 0
-        received = receive(fresh, last_receipt + 1, task_count(requests)).where(F.col("outcome") == VALID)
+        received = receive(fresh, last_receipt + 1, _decoding_tasks(requests)).where(F.col("outcome") == VALID)
         self._upsert(received, "inserted", F.struct("request_id", "position"), write_id)
 
     def _upsert(self, deliveries: DataFrame, origin: str, order: Column, write_id: str) -> None:
-        single = {"origin": F.lit(origin), "deliveries": F.lit(1), "last_arrival_ts": F.col("arrival_ts")}
-        copies = deliveries.withColumns(single).groupBy(*schemas.SPAN_KEY)
-        self.spans.upsert(self._combine(copies, order), write_id)
-
-    def _combine(self, copies: GroupedData, order: Column) -> DataFrame:
-        content = [name for name in self.spans.columns if name not in (*schemas.SPAN_KEY, *_COUNTERS)]
-        merged = copies.agg(
-            F.min_by(F.struct(*content), order).alias("first"),
-            *named(deliveries=F.sum("deliveries"), last_arrival_ts=F.max("last_arrival_ts")),
-        )
-        return merged.select(*schemas.SPAN_KEY, "first.*", *_COUNTERS)
+        self.spans.upsert(self._combine(_as_entries(deliveries, origin), order), write_id)
+
+    def _combine(self, copies: DataFrame, order: Column) -> DataFrame:
+        first = F.min_by(F.struct(*self._content), order).alias("first")
+        return copies.groupBy(*schemas.SPAN_KEY).agg(first, *_totals()).select(*schemas.SPAN_KEY, "first.*", *_COUNTERS)
+
+    def _current(self, versions: GroupedData) -> DataFrame:
+        """A commit holds a span once, so each column can be picked by itself, and those not asked for stay unread."""
+        return versions.agg(*(F.min_by(name, COMMIT).alias(name) for name in self._content), *_totals())
+
+
+def _as_entries(deliveries: DataFrame, origin: str) -> DataFrame:
+    single = {"origin": F.lit(origin), "deliveries": F.lit(1), "last_arrival_ts": F.col("arrival_ts")}
+    return deliveries.withColumns(single)
+
+
+def _totals() -> list[Column]:
+    return named(deliveries=F.sum("deliveries"), last_arrival_ts=F.max("last_arrival_ts"))
+
+
+def _decoding_tasks(requests: DataFrame) -> int:
+    payload_bytes = requests.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    return max(task_count(requests), math.ceil(payload_bytes / PAYLOAD_BYTES_PER_TASK))

@@ -38,18 +38,30 @@ def first_deliveries(
     return spans.select(*keys, "first.*", *over_copies)
 
 
-def whole_spans(deliveries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def whole_spans(deliveries: DataFrame, within: Sequence[str] = (), repeated: DataFrame | None = None) -> DataFrame:
     """``first_deliveries`` with all columns, where a span that came once is neither shuffled nor sorted.
 
     Hashes of the ids tell which spans may have copies. The deliveries are read three times, so they should be stored.
+    A caller that has their ``delivery_counts`` spares one read by passing the rows with a hash as ``repeated``.
     """
     keys = [*within, *schemas.SPAN_KEY]
     identified = deliveries.dropna(subset=list(schemas.SPAN_KEY))
-    repeated = identified.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > 1)
+    if repeated is None:
+        repeated = identified.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > 1)
     copies, single = sift(identified, keys, repeated)
     return single.unionByName(materialize(first_deliveries(copies, within=within)))
 
 
+def delivery_counts(deliveries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Counts that add up to the deliveries of each group of ``within``.
+
+    A span that may have copies in its group has a ``count`` of its own, beside its ``key_hash``. The others share one.
+    """
+    per_span = deliveries.groupBy(*within, F.xxhash64(*within, *schemas.SPAN_KEY).alias("key_hash")).count()
+    if_repeated = F.when(F.col("count") > 1, F.col("key_hash")).alias("key_hash")
+    return per_span.groupBy(*within, if_repeated).agg(F.sum("count").alias("count"))
+
+
 def save_by_span(deliveries: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
     """Store deliveries as a new bucketed table, over which ``first_deliveries`` needs no shuffle."""
     keys = list(reversed(schemas.SPAN_KEY))

@@ -14,7 +14,7 @@ from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.spans import arrival_us, attribute_bytes
 from spanloom.functions.times import DAY, HOUR, SECOND, floor_div, floor_to, micros, utc_date
-from spanloom.operators.deliveries import whole_spans
+from spanloom.operators.deliveries import delivery_counts, whole_spans
 from spanloom.plans.joins import lookup_join, row_bytes
 from spanloom.plans.scratch import materialize
 from spanloom.sources.table import SUPERSEDED_RETENTION, Snapshot, Table
@@ -82,17 +82,24 @@ class SpanBlocks(Table):
         exact, compacted = (f"{_BLOCK_START_SECONDS} IN ({_listed(starts)})" for starts in (seconds, hours))
         return self.read().where(f"{exact} OR ({_BLOCK_SECONDS} = 3600 AND {compacted})")
 
-    def add(self, deliveries: DataFrame, write_id: str | None = None) -> None:
-        """Store the deliveries unchanged. Only their arrival times are read beforehand, to size the blocks."""
+    def add(self, deliveries: DataFrame, write_id: str | None = None) -> DataFrame | None:
+        """Store the deliveries unchanged. Only their arrival times are read beforehand, once, to size the blocks.
+
+        Returns each ``block`` with the ``count``, ``first_us`` and ``last_us`` of the arrivals that it gained, or None
+        if a write with this id had already finished.
+        """
         if self.find(write_id):
-            return
-        count, *period = deliveries.agg(F.count("*"), F.min(arrival_us()), F.max(arrival_us())).first()
+            return None
+        if "request_no" not in deliveries.columns:
+            deliveries = deliveries.withColumn("request_no", F.lit(None))
+        rows = _in_blocks(deliveries.select(*self.columns[: -len(_PARTITIONS)]), self.period_us)
+        arrivals = named(count=F.count("*"), first_us=F.min(arrival_us()), last_us=F.max(arrival_us()))
+        sizes = materialize(rows.groupBy("block").agg(*arrivals))
+        count, *period = sizes.agg(F.sum("count"), F.min("first_us"), F.max("last_us")).first()
         if count:
-            if "request_no" not in deliveries.columns:
-                deliveries = deliveries.withColumn("request_no", F.lit(None))
-            rows = _in_blocks(deliveries.select(*self.columns[: -len(_PARTITIONS)]), self.period_us)
-            files = self._in_files(rows, None if count <= ROWS_PER_LANE else rows)
+            files = self._in_files(rows, None if count <= ROWS_PER_LANE else sizes)
             self.append(files, write_id, _FILE_OPTIONS, Period(*period).as_tag())
+        return sizes
 
     def follow(self, deliveries: DataFrame, run: Run, upkeep: Upkeep | None = None) -> StreamingQuery:
         """Store a stream of deliveries. A late row joins the block of its own arrival time.
@@ -118,17 +125,24 @@ class SpanBlocks(Table):
         files stay for ``grace``, so that running queries can finish; then see ``delete_superseded``.
         """
         snapshot = self.snapshot()
-        stored = super().read(snapshot)
         hour = f"floor({_BLOCK_START_SECONDS} / 3600)"
-        small = stored.where(f"{_BLOCK_SECONDS} < 3600")
+        stored, within = super().read(snapshot).withColumn("hour", F.expr(hour)), ["hour", "block"]
+        is_small = F.expr(_BLOCK_SECONDS) < 3600
+        small = stored.where(is_small)
         if before is not None:
             small = small.where((F.expr(hour) + 1) * 3600 <= before.timestamp())
-        hours = sorted(row[0] for row in small.selectExpr(hour).distinct().collect())
+        counts = materialize(delivery_counts(_in_blocks(small, HOUR), within))
+        hours = sorted(row.hour for row in counts.select("hour").distinct().collect())
         if hours:
             due = f"{hour} IN ({_listed(hours)})"
             hourly = _in_blocks(stored.where(due), HOUR)
-            compacted = self._in_files(whole_spans(hourly, within=_PARTITIONS), hourly)
-            self.replace(snapshot, compacted, due, options=_FILE_OPTIONS)
+            # Latecomers must be counted together with the block that their hour already has.
+            if not stored.where(due).where(~is_small).isEmpty():
+                counts = materialize(delivery_counts(hourly, within))
+            spans = whole_spans(hourly, within, repeated=counts.dropna(subset="key_hash")).drop("hour")
+            # One row per hour, so no more to broadcast than the list of hours that is in the plan already.
+            sizes = counts.groupBy("block").agg(F.sum("count").alias("count"))
+            self.replace(snapshot, self._in_files(spans, sizes, fits=True), due, options=_FILE_OPTIONS)
         self.delete_superseded(grace)
 
     def expire(self, retention: timedelta | None = None, grace: timedelta = SUPERSEDED_RETENTION) -> None:
@@ -156,21 +170,22 @@ class SpanBlocks(Table):
         due = f"arrival_date <= date_from_unix_date({cutoff_us // DAY})"
         rows = lookup_join(stored.where(due), old_traces.where("lives"), ["trace_id"], "left", ["receipt_id"])
         kept = rows.where(F.col("lives") | (arrival_us() >= cutoff_us)).drop("lives")
-        self.replace(snapshot, self._in_files(kept, stored.where(due)), due, options=_FILE_OPTIONS)
+        sizes = materialize(stored.where(due).groupBy("block").count())
+        self.replace(snapshot, self._in_files(kept, sizes), due, options=_FILE_OPTIONS)
 
-    def _in_files(self, rows: DataFrame, sized_by: DataFrame | None) -> DataFrame:
-        """Deal each block into lanes by its rows in ``sized_by``, and number a lane's files by a running byte sum.
+    def _in_files(self, rows: DataFrame, sizes: DataFrame | None, fits: bool | None = None) -> DataFrame:
+        """Deal each block into lanes by its ``count`` in ``sizes``, and number a lane's files by a running byte sum.
 
-        Without ``sized_by`` the write is small. It then costs by its files and folders, so each core gets whole hours.
+        Without ``sizes`` the write is small. It then costs by its files and folders, so each core gets whole hours.
         """
         lane, order = [*_PARTITIONS, "lane"], ["trace_id", "receipt_id"]
         size = row_bytes(rows.drop("attributes", *_PARTITIONS)) + attribute_bytes()
-        if sized_by is None:
+        if sizes is None:
             cores = self.spark.sparkContext.defaultParallelism
             laned = rows.withColumn("lane", F.lit(0)).repartition(cores, "arrival_date", "arrival_hour")
         else:
-            lanes = materialize(sized_by.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")))
-            laned = lookup_join(rows, lanes, ["block"], "inner", ["receipt_id"])
+            lanes = sizes.select("block", F.ceil(F.col("count") / ROWS_PER_LANE).alias("lanes"))
+            laned = lookup_join(rows, lanes, ["block"], "inner", ["receipt_id"], fits)
             laned = laned.withColumn("lane", F.pmod(F.xxhash64("receipt_id"), F.col("lanes")))
         earlier = Window.partitionBy(*lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         file_no = floor_div(F.zeroifnull(F.col("bytes_before")), self.max_file_bytes)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from spanloom import schemas
 from spanloom.functions.columns import named
 from spanloom.functions.entries import entry_count
-from spanloom.functions.spans import arrival_us, end_us
-from spanloom.functions.times import HOUR, floor_to, window_start
+from spanloom.functions.spans import end_us
+from spanloom.functions.times import HOUR, window_start
 from spanloom.plans.scratch import materialize, scratch_path
 from spanloom.sources.dataset import Pace, read_table, stream_table
 from spanloom.store import search
@@ -78,10 +78,10 @@ def compact_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spans in five-minute blocks and compact those; returns each hour before and after."""
     blocks = SpanBlocks(spark, scratch_path(spark, "span-table"))
     deliveries = read_table(spark, data_dir, "spans")
-    blocks.add(deliveries)
+    added = blocks.add(deliveries)
     blocks.compact()
-    stored = named(blocks_before=F.count_distinct(floor_to(arrival_us(), blocks.period_us)), rows_before=F.count("*"))
-    before = deliveries.groupBy(window_start(arrival_us(), HOUR).alias("hour_start")).agg(*stored)
+    stored = named(blocks_before=F.count("*"), rows_before=F.sum("count"))
+    before = added.groupBy(window_start("first_us", HOUR).alias("hour_start")).agg(*stored)
     after = blocks.read().groupBy(F.col("block_start").alias("hour_start"))
     return before.join(after.agg(F.count("*").alias("rows_after"), *block_extent()), "hour_start")
 

@@ -89,3 +89,20 @@ def shuffled_bytes(spark: SparkSession) -> Callable[[Callable[[], object]], int]
         return sum(size for file, size in sizes().items() if file not in earlier)
 
     return measure
+
+
+@pytest.fixture
+def rows_read(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Runs an action and gives the number of rows that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(action: Callable[[], object]) -> int:
+        first_job = context.dagScheduler().numTotalJobs()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        jobs = range(first_job, context.dagScheduler().numTotalJobs())
+        stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+        kept = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in kept)
+
+    return measure

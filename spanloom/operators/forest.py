@@ -48,19 +48,25 @@ class Forest:
 
     @classmethod
     def of(
-        cls, deliveries: DataFrame, *columns: ColumnOrName, quadratic: bool = False, by_span_count: bool = False
+        cls,
+        deliveries: DataFrame,
+        *columns: ColumnOrName,
+        quadratic: bool = False,
+        by_span_count: bool = False,
+        sizes: DataFrame | None = None,
     ) -> Forest:
         """The forest of first deliveries, with their ids and the given columns.
 
         Say ``quadratic`` for work that may touch every ancestor of every span, such as spelling out paths.
         Traces are sized by deliveries, which is cheap. ``by_span_count`` sizes them by distinct spans, for
-        callers that need traces with equally many spans to be treated alike.
+        callers that need traces with equally many spans to be treated alike. Pass ``sizes``, the ``count`` of each
+        ``trace_id``, when a smaller table tells them. They only steer which way a trace is walked.
         """
         rows = deliveries.select(*schemas.SPAN_KEY, "receipt_id", "parent_span_id", *columns)
         content = rows.columns[3:]
         if by_span_count:
             rows = materialize(first_deliveries(rows))
-        small, large = _split_by_size(rows, QUADRATIC_PACK_LIMIT if quadratic else PACK_LIMIT)
+        small, large = _split_by_size(rows, QUADRATIC_PACK_LIMIT if quadratic else PACK_LIMIT, sizes)
         forest = cls(["span_id", *content], _pack(small, content))
         if large is None:
             return forest
@@ -209,9 +215,11 @@ def _lineage(index: Column) -> Column:
     return F.aggregate(passes, start, double, lambda walk: F.array_compact(F.array_distinct(walk["path"])))
 
 
-def _split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    oversized = rows.groupBy("trace_id").count().where(F.col("count") > limit).select("trace_id")
-    listed = [row.trace_id for row in oversized.take(MAX_LISTED_TRACES + 1)]
+def _split_by_size(rows: DataFrame, limit: int, sizes: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    sizes = rows.groupBy("trace_id").count() if sizes is None else sizes
+    oversized = sizes.where(F.col("count") > limit).select("trace_id")
+    # Without an order, Spark would look for these few rows in one job after another.
+    listed = [row.trace_id for row in oversized.orderBy("trace_id").take(MAX_LISTED_TRACES + 1)]
     if not listed:
         return rows, None
     if len(listed) <= MAX_LISTED_TRACES:

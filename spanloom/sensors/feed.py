@@ -48,11 +48,14 @@ class SensorFeed:
     tracing: Tracing | None = None
     log: TextLog | None = None
 
-    def publish(self, ticks: DataFrame, write_id: str | None = None) -> None:
-        """Publish a table of ticks. Repeating a call with the same ``write_id`` finishes it and adds nothing."""
+    def publish(self, ticks: DataFrame, write_id: str | None = None, spread: bool = True) -> None:
+        """Publish a table of ticks. Repeating a call with the same ``write_id`` finishes it and adds nothing.
+
+        Turn ``spread`` off for ticks that are repartitioned already, as counting their tasks would run that shuffle.
+        """
         messages = route_readings(ticks)
         if self.tracing:
-            messages = self.tracing.tracer.on_publish(spread_out(messages))
+            messages = self.tracing.tracer.on_publish(spread_out(messages) if spread else messages)
             self.tracing.exporter.export(self.tracing.tracer.producer_spans(messages), write_id)
         if self.log:
             records = ticks.withColumnsRenamed({"tick_id": "record_id", "sensor_name": "msg_key"})

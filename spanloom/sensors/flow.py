@@ -28,6 +28,9 @@ from spanloom.streaming.runner import Run
 # Bounds the spans that one task sorts for export, and the files of which the merge caches one per core and topic.
 TICKS_PER_TASK = 100_000
 
+# The feed records one span for a reading, and the merge two.
+SPANS_PER_READING = 3
+
 
 class ReadingFlow:
     """Feed, merge, span export and span ingestion, with everything they keep under one folder."""
@@ -46,20 +49,22 @@ class ReadingFlow:
         """
         published = read_topics(self.topics, schemas.SENSOR_TOPICS).select(F.col("record_id").alias("tick_id"))
         fresh = materialize(ticks.distinct().join(published, "tick_id", "left_anti"))
-        dealt = fresh.repartition(max(task_count(fresh), math.ceil(fresh.count() / TICKS_PER_TASK)), "tick_id")
-        SensorFeed(self.topics, self._tracing("sensor-feed")).publish(dealt, fingerprint(fresh, "tick_id"))
+        write_id, count = fingerprint(fresh, "tick_id")
+        dealt = fresh.repartition(max(task_count(fresh), math.ceil(count / TICKS_PER_TASK)), "tick_id")
+        SensorFeed(self.topics, self._tracing("sensor-feed")).publish(dealt, write_id, spread=False)
         merger = Forwarder(self.topics, self.topics, "merge-group", self._tracing("sensor-merge"), F.col("ts"))
         start_merge(merger, self.checkpoints.part("merge")).awaitTermination()
         self.ingest.follow(self.documents.stream_requests(), self.checkpoints.part("ingest")).awaitTermination()
 
     def traced_readings(self) -> DataFrame:
         """Each output message with the size of the stored trace that it names and the path to its own span."""
-        forest = Forest.of(self.ingest.spans(), "span_name", quadratic=True)
-        forest = forest.with_path("path", lambda span: span["span_name"]).with_span_count()
         messages = self.topics.read(schemas.OUTPUT_TOPIC).withColumn("sender", sender_context())
         readings = messages.select(
             *named(tick_id=F.col("record_id")), "source_topic", as_text("msg_value").alias("msg_value"), "sender.*"
         )
+        sizes = readings.groupBy("trace_id").agg((SPANS_PER_READING * F.count("trace_id")).alias("count"))
+        forest = Forest.of(self.ingest.spans(), "span_name", quadratic=True, sizes=sizes)
+        forest = forest.with_path("path", lambda span: span["span_name"]).with_span_count()
         traced = forest.describe(readings).withColumn("path", F.col("path.labels"))
         return traced.select("tick_id", "source_topic", "msg_value", "trace_id", "span_count", "path")
 

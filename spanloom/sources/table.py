@@ -72,10 +72,13 @@ class Snapshot:
         return _any(self.hidden)
 
 
-def fingerprint(rows: DataFrame, *keys: Column | str) -> str:
-    """A name for a set of distinct rows. As a write id, it makes a rerun on the same rows the same write."""
-    digest = rows.agg(F.bit_xor(F.xxhash64(*keys))).first()[0] or 0
-    return f"{digest % 2**64:016x}"
+def fingerprint(rows: DataFrame, *keys: Column | str) -> tuple[str, int]:
+    """A name for a set of distinct rows, and their number.
+
+    As a write id, the name makes a rerun on the same rows the same write.
+    """
+    digest, count = rows.agg(F.bit_xor(F.xxhash64(*keys)), F.count("*")).first()
+    return f"{(digest or 0) % 2**64:016x}", count
 
 
 class Table:

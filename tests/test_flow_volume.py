@@ -1,16 +1,25 @@
-"""What the way from a tick to its trace writes and shuffles."""
+"""What the way from a tick to its trace reads, writes and shuffles."""
 
 import gzip
 import json
 
 import pytest
 
+from spanloom import schemas
 from spanloom.operators import forest
 from spanloom.operators.forest import Forest
+from spanloom.sensors.flow import ReadingFlow
 from spanloom.sources import otlp_files
+from spanloom.sources.dataset import read_table
 from spanloom.sources.otlp_files import OtlpFiles
-from tests.compare import assert_same_rows
-from tests.samples import span, span_frame, span_id, trace_id
+from tests.compare import assert_same_rows, plain_rows
+from tests.samples import at, frame, span, span_frame, span_id, trace_id, write_dataset
+
+TICKS = 1_000
+
+
+def tick(number: int | None, pressure: int | None = 1_000) -> dict:
+    return {"tick_id": number, "ts": at(0), "pressure": pressure}
 
 
 def test_documents_are_written_as_small_compressed_files(spark, tmp_path, monkeypatch):
@@ -36,3 +45,34 @@ def test_describing_spans_is_a_left_join(spark, monkeypatch, pack_limit):
     ids = [(trace_id(trace), span_id(number)) for trace in (1, 1, 2, 3) for number in (None, *range(7))]
     wanted = spark.createDataFrame([*ids, (None, None)], "trace_id string, span_id string")
     assert_same_rows(trees.describe(wanted), wanted.join(trees.rows(), wanted.columns, "left"))
+
+
+def test_ticks_and_spans_are_not_read_just_to_count_them(spark, tmp_path, rows_read):
+    data_dir = write_dataset(tmp_path, {"sensor_ticks": [tick(n) for n in range(TICKS)]})
+    flow = ReadingFlow(spark, tmp_path / "flow")
+    # The input; the new ticks for the write id, the spans and the messages; and the messages for the merge.
+    assert rows_read(lambda: flow.run(read_table(spark, data_dir, "sensor_ticks"))) // TICKS == 5
+    # Each output message twice, and its three spans once.
+    assert rows_read(lambda: flow.traced_readings().collect()) // TICKS == 5
+
+
+def test_a_trace_of_many_readings_stays_spread_and_odd_ticks_are_traced(spark, tmp_path, monkeypatch):
+    def watched(trees, wanted, describe=Forest.describe):
+        spread.append(trees.spread.select("trace_id").distinct().count())
+        return describe(trees, wanted)
+
+    flow, spread = ReadingFlow(spark, tmp_path), []
+    monkeypatch.setattr(Forest, "describe", watched)
+    same_id = [tick(3, pressure) for pressure in range(30)]
+    flow.run(frame(spark, [tick(1), tick(1), tick(2, None), tick(None), *same_id], schemas.SENSOR_TICK))
+    flow.topics.publish(spark.createDataFrame([(schemas.OUTPUT_TOPIC, 4, b"")], ["topic", "record_id", "msg_value"]))
+    traced = flow.traced_readings().groupBy("tick_id", "span_count", "path").count()
+    path = "pressure-topic publish > pressure-topic process > output-topic publish"
+    assert plain_rows(traced) == [(1, 3, path, 1), (3, 32, path, 30), (4, None, None, 1), (None, 3, path, 1)]
+    assert spread == [1]
+
+
+def test_no_ticks_give_no_readings(spark, tmp_path):
+    flow = ReadingFlow(spark, tmp_path)
+    flow.run(frame(spark, [], schemas.SENSOR_TICK))
+    assert flow.traced_readings().collect() == []
